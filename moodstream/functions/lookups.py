@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import zlib
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,6 +39,11 @@ def lookup(table: Mapping[str, object], value_type: str) -> Callable[[Column], C
     return lambda key: F.get(maps, (F.crc32(key.cast("binary")) % len(buckets)).cast("int"))[key]
 
 
+def known_indices(terms: Sequence[str], words: Column) -> Column:
+    """The position in ``terms`` of each of the ``words`` that is among them."""
+    return F.array_compact(F.transform(words, lookup({term: index for index, term in enumerate(terms)}, "int")))
+
+
 def _constant(value: object, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type, {"mode": "FAILFAST"})
 

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The patterns that define cleaning, in Java syntax: \s, \w, \p{Alpha} and \p{Alnum} are ASCII only.
+# The patterns that define cleaning, in Java syntax: \s, \w and \p{Alnum} are ASCII only.
 LINK_PREFIX = r"^(?:https?://(?:www\.)?|www\.)"
 WHOLE_LINK = r"(?<!\p{Alnum})(?i:https?://|www\.)\S*"
 HASHTAG = r"#\S*"
 NON_LETTER = r"[^A-Za-z ]"
 QUOTE_OR_GAP = r'"|\s{2,}'
-LETTER_RUN = r"\p{Alpha}{3,}"
-TAG = r"(?<!\w)[#@]\w+"
+NON_ASCII = r"\P{ASCII}+"
+LETTER_RUN = r"[a-z]{3,}"
+TAG = r"[#@](?<!\w.)\w+"
 
 # A word is a run of Unicode letters and digits, the marks attached to them, and underscores. Its
 # ends are spelled out because the meaning of \b differs between Java 17 and Java 21.
@@ -25,17 +26,17 @@ SHORT_OR_KEPT_WORD = rf"\w{{1,2}}+(?![{_WORD_START}]|(?<!_)\p{{Mn}})\s?|({_WORD}
 
 def strip_link_prefix(text: Column) -> Column:
     """Delete a lower-case ``http://``, ``https://`` or ``www.`` at the very start; the host stays."""
-    return F.regexp_replace(text, LINK_PREFIX, "")
+    return _replace_if(text.startswith("http") | text.startswith("www."), text, LINK_PREFIX)
 
 
 def strip_whole_links(text: Column) -> Column:
     """Delete every link, wherever it stands and in any case, up to the next white space."""
-    return F.regexp_replace(text, WHOLE_LINK, "")
+    return _replace_if(_may_hold_link(text), text, WHOLE_LINK)
 
 
 def count_links(text: Column) -> Column:
     """The number of links that ``strip_whole_links`` deletes; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(WHOLE_LINK)), F.lit(0))
+    return F.when(_may_hold_link(text), F.regexp_count(text, F.lit(WHOLE_LINK))).otherwise(0)
 
 
 def strip_mentions(text: Column) -> Column:
@@ -44,12 +45,12 @@ def strip_mentions(text: Column) -> Column:
     This also takes the first label of a mail domain, and joins its neighbours: ``abc@ def`` gives
     ``abcdef``.
     """
-    return F.regexp_replace(F.trim(text), MENTION, "")
+    return _replace_if(text.contains("@"), F.trim(text), MENTION)
 
 
 def strip_hashtags(text: Column) -> Column:
     """Trim, then delete from each ``#`` to the next white space, even inside a word."""
-    return F.regexp_replace(F.trim(text), HASHTAG, "")
+    return _replace_if(text.contains("#"), F.trim(text), HASHTAG)
 
 
 def strip_non_letters(text: Column) -> Column:
@@ -87,6 +88,28 @@ def tokenize(text: Column) -> Column:
     return split_at_spaces(lowercase(text))
 
 
+def words(text: Column, whole_links: bool = False) -> Column:
+    """All the steps in one: the lower-case runs of three or more letters outside links, mentions and tags.
+
+    One extraction stands for the steps on non-letters, spaces and short words, and for the split.
+    Non-ASCII characters are blanked before case is folded, because a few of them fold to ASCII letters.
+    """
+    unlinked = strip_whole_links(text) if whole_links else strip_link_prefix(text)
+    unmentioned = _replace_if(text.contains("@"), unlinked, MENTION)
+    needs_blanking = text.contains("#") | (F.octet_length(text) != F.length(text))
+    plain = _replace_if(needs_blanking, unmentioned, f"{HASHTAG}|{NON_ASCII}", " ")
+    return find_all(F.lower(plain), LETTER_RUN)
+
+
 def tags(text: Column) -> Column:
     """The distinct hashtags and mentions of a raw text, in lower case and with their sign."""
     return F.array_distinct(F.transform(find_all(text, TAG), lambda tag: F.lower(tag)))
+
+
+def _may_hold_link(text: Column) -> Column:
+    return text.contains("://") | text.contains("w.") | text.contains("W.")
+
+
+def _replace_if(may_match: Column, text: Column, pattern: str, replacement: str = "") -> Column:
+    """Run a pattern only on rows that pass a cheap test. Most posts hold no link, mention or tag."""
+    return F.when(may_match, F.regexp_replace(text, pattern, replacement)).otherwise(text)

@@ -23,22 +23,16 @@ class Cleaner:
     stop_words: frozenset[str]
     whole_links: bool = False
 
-    def letter_runs(self, text: Column) -> Column:
-        """The candidate words in their original case, stop words included.
-
-        One extraction stands for five single steps: non-letters, spaces, case, short words and the
-        split. Case is folded afterwards, because a few non-ASCII letters fold to ASCII ones.
-        """
-        unlinked = steps.strip_whole_links(text) if self.whole_links else steps.strip_link_prefix(text)
-        return steps.find_all(steps.strip_hashtags(steps.strip_mentions(unlinked)), steps.LETTER_RUN)
-
     def words(self, text: Column) -> Column:
-        """The lower-case words, stop words included."""
-        return F.transform(self.letter_runs(text), lambda run: F.lower(run))
+        """The tokens with the stop words still among them. Scoring and counting work from these."""
+        return steps.words(text, self.whole_links)
 
     def is_stop_word(self, word: Column) -> Column:
         return word.isin(sorted(self.stop_words))
 
+    def has_token(self, words: Column) -> Column:
+        return F.exists(words, lambda word: ~self.is_stop_word(word))
+
     def without_stop_words(self, words: Column) -> Column:
         """Remove stop words from an array of lower-case words."""
         return F.filter(words, lambda word: ~self.is_stop_word(word))

@@ -25,8 +25,9 @@ MAX_DAYS = 100_000
 
 def write_clean_feed(posts: DataFrame, cleaner: Cleaner, path: str) -> None:
     """Store the posts that have tokens, with the tokens joined by commas, in place of an earlier table."""
+    tokens = F.array_join(cleaner.without_stop_words(F.col("words")), ",")
     cleaned = keep_with_tokens(posts, cleaner).select(
-        "post_id", utc_day(F.col("received_at")).alias("day"), F.array_join("tokens", ",").alias("clean_tokens")
+        "post_id", utc_day(F.col("received_at")).alias("day"), tokens.alias("clean_tokens")
     )
     cleaned.write.mode("overwrite").parquet(path)
 

@@ -25,7 +25,7 @@ from moodstream.models.naive_bayes import NaiveBayes
 from moodstream.models.vocabulary import DEFAULT_RULE, VocabularyRule, term_statistics
 from moodstream.operators import metrics
 from moodstream.operators.diagnostics import scores_of_each
-from moodstream.operators.words import with_tokens
+from moodstream.operators.words import with_words
 
 PENALTIES = (0.001, 0.01, 0.1, 1.0)
 VOCABULARY_SIZES = (100, 500, 2000, 10_000)
@@ -117,7 +117,7 @@ def cross_validate_naive_bayes(corpus: DataFrame, cleaner: Cleaner, n_folds: int
     """
     rows = of_classes(corpus).withColumn("fold", fold_number(F.col("id"), n_folds))
     sizes = collect_bounded(rows.where(F.col("fold").isNotNull()).groupBy("fold", "class").count(), 2 * n_folds, "cells")
-    tokenized = with_tokens(rows, cleaner, "text")
+    tokenized = rows.withColumn("tokens", cleaner.tokens(F.col("text")))
 
     def class_rows_without(fold: int) -> Counter:
         return sum((Counter({label: n_rows}) for other, label, n_rows in sizes if other != fold), Counter())
@@ -132,8 +132,9 @@ def cross_validate_naive_bayes(corpus: DataFrame, cleaner: Cleaner, n_folds: int
         models = map_concurrently(corpus.sparkSession, fit_without, range(n_folds), threads=n_folds)
 
     fold = F.col("fold")
-    margin = F.coalesce(*(F.when(fold == index, model.margin(F.col("tokens"))) for index, model in enumerate(models)))
-    scores = metrics.weighted_scores(tokenized.withColumn("predicted", verdict(margin)), "class", "predicted", by=["fold"])
+    margin = F.coalesce(*(F.when(fold == index, model.margin(F.col("words"))) for index, model in enumerate(models)))
+    scored = with_words(rows, cleaner, "text").withColumn("predicted", verdict(margin))
+    scores = metrics.weighted_scores(scored, "class", "predicted", by=["fold"])
     return scores.where(fold.isNotNull()).select(
         "fold",
         F.get(constant_array((class_rows_without(index).total() for index in range(n_folds)), "bigint"), fold).alias("n_train"),

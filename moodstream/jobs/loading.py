@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,25 +11,35 @@ from pyspark.sql import functions as F
 from moodstream.sources import csv_records
 
 
-def load_files(spark: SparkSession, path: str, layout: Mapping[str, str], output: str) -> DataFrame:
+class Loaded(NamedTuple):
+    """Both have file, line number, the typed fields and ``status``; the quarantine adds the raw ``line``."""
+
+    records: DataFrame
+    quarantine: DataFrame
+
+
+def load_files(spark: SparkSession, path: str, layout: Mapping[str, str], output: str) -> Loaded:
     """``load_lines`` for the files under ``path``."""
     return load_lines(csv_records.read_lines(spark, path), layout, output)
 
 
-def load_lines(lines: DataFrame, layout: Mapping[str, str], output: str) -> DataFrame:
-    """Write sound records to ``output/records`` and all others to ``output/quarantine``.
+def load_lines(lines: DataFrame, layout: Mapping[str, str], output: str) -> Loaded:
+    """Write sound records to ``output/table=records`` and all others to ``output/table=quarantine``.
 
-    Both keep file and line number; the quarantine also keeps the raw line, the status and whatever
-    could be read. A rerun replaces both. Returns every record with its status, read back from them.
+    Both are written in one pass over the lines, in place of an earlier load, and returned as read back.
     """
-    parsed = csv_records.parse_records(lines, layout)
-    columns = ["file_id", "line_no", *layout]
     is_ok = F.col("status") == "ok"
-    records = _store(parsed.where(is_ok).select(*columns), f"{output}/records")
-    quarantine = _store(parsed.where(~is_ok).select(*columns, "status", "line"), f"{output}/quarantine")
-    return records.withColumn("status", F.lit("ok")).unionByName(quarantine.drop("line"))
-
-
-def _store(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    sorted_out = csv_records.parse_records(lines, layout).select(
+        "file_id",
+        "line_no",
+        *layout,
+        "status",
+        F.when(~is_ok, F.col("line")).alias("line"),
+        F.when(is_ok, "records").otherwise("quarantine").alias("table"),
+    )
+    sorted_out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("table").parquet(output)
+    stored = lines.sparkSession.read.schema(sorted_out.schema).parquet(output)
+    return Loaded(
+        records=stored.where(F.col("table") == "records").drop("table", "line"),
+        quarantine=stored.where(F.col("table") == "quarantine").drop("table"),
+    )

@@ -51,7 +51,7 @@ def score_as_of_arrival(posts: DataFrame, published: Sequence[PublishedModel]) -
     for entry in sorted(published, key=lambda entry: (entry.published_at, entry.model_id)):
         is_out = F.col("received_at") >= F.lit(entry.published_at)
         live_id = F.when(is_out, entry.model_id).otherwise(live_id)
-        margin = F.when(is_out, entry.model.margin(F.col("tokens"))).otherwise(margin)
+        margin = F.when(is_out, entry.model.margin(F.col("words"))).otherwise(margin)
     cleaner = shared_cleaner([entry.model for entry in published])
     return keep_with_tokens(posts, cleaner).withColumns({"model_id": live_id, "predicted": verdict(margin)})
 

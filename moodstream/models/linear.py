@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from moodstream.execution import collect_bounded, local_frame
 from moodstream.functions.arrays import bind
-from moodstream.functions.lookups import constant_array, lookup
+from moodstream.functions.lookups import constant_array, known_indices, lookup
 from moodstream.functions.tokens import Cleaner
-from moodstream.operators.words import keep_with_tokens, with_tokens
+from moodstream.operators.words import keep_with_tokens, with_words
 
 _STORED = (
     "stop_words array<string>, whole_links boolean, terms array<string>, weights array<double>, intercept double"
@@ -66,59 +66,63 @@ class LinearModel:
         row = (*cleaning, list(self.weights), list(self.weights.values()), self.intercept)
         local_frame(spark, [row], _STORED).write.mode("overwrite").parquet(path)
 
+    @property
+    def usable_weights(self) -> dict[str, float]:
+        """The weights of the terms that can be tokens. With these, stop words need not be removed first."""
+        return {term: weight for term, weight in self.weights.items() if term not in self.cleaner.stop_words}
+
     def weight_lookup(self) -> Callable[[Column], Column]:
-        """A function from a token to its weight, or null if the model does not know it."""
-        return lookup(self.weights, "double")
+        """A function from a word to its weight, or null for a stop word or an unknown one."""
+        return lookup(self.usable_weights, "double")
 
-    def margin(self, tokens: Column) -> Column:
+    def margin(self, words: Column) -> Column:
         weight = self.weight_lookup()
-        return F.aggregate(
-            tokens, F.lit(self.intercept), lambda total, token: total + F.coalesce(weight(token), F.lit(0.0))
-        )
+        return F.aggregate(words, F.lit(self.intercept), lambda total, word: total + F.coalesce(weight(word), F.lit(0.0)))
 
     def score(self, rows: DataFrame, text: str = "value") -> DataFrame:
-        """Add ``tokens``, ``margin`` and ``predicted`` to a table or stream. Every row stays."""
-        return self.score_tokens(with_tokens(rows, self.cleaner, text))
+        """Add ``words``, ``margin`` and ``predicted`` to a table or stream. Every row stays."""
+        return self._score_words(with_words(rows, self.cleaner, text))
 
     def score_nonempty(self, rows: DataFrame, text: str = "value") -> DataFrame:
         """Like ``score``, without the rows that have no token and so say nothing."""
-        return self.score_tokens(keep_with_tokens(rows, self.cleaner, text))
-
-    def score_tokens(self, rows: DataFrame) -> DataFrame:
-        """Add ``margin`` and ``predicted`` to rows that have ``tokens`` already."""
-        scored = rows.withColumn("margin", self.margin(F.col("tokens")))
-        return scored.withColumn("predicted", verdict(F.col("margin")))
+        return self._score_words(keep_with_tokens(rows, self.cleaner, text))
 
     def terms(self, spark: SparkSession) -> DataFrame:
         """``term``, ``term_index`` and ``weight``, with the ``intercept`` on every row."""
         rows = [(term, index, weight, self.intercept) for index, (term, weight) in enumerate(self.weights.items())]
         return local_frame(spark, rows, "term string, term_index int, weight double, intercept double")
 
+    def _score_words(self, rows: DataFrame) -> DataFrame:
+        scored = rows.withColumn("margin", self.margin(F.col("words")))
+        return scored.withColumn("predicted", verdict(F.col("margin")))
+
 
 def verdict(margin: Column) -> Column:
     return (margin > 0).cast("double")
 
 
-def margins(models: Sequence[LinearModel], tokens: Column) -> Column:
-    """The margin under each model, as an array. Each token is looked up once for all of them."""
+def margins(models: Sequence[LinearModel], words: Column) -> Column:
+    """The margin under each model, as an array. Each word is looked up once for all of them."""
     if not models:
         return F.array().cast("array<double>")
-    terms = list(dict.fromkeys(term for model in models for term in model.weights))
-    index = lookup({term: position for position, term in enumerate(terms)}, "int")
+    tables = [model.usable_weights for model in models]
+    terms = list(dict.fromkeys(term for table in tables for term in table))
 
-    def margin(model: LinearModel, indices: Column) -> Column:
-        weights = constant_array((model.weights.get(term, 0.0) for term in terms), "double")
-        return F.aggregate(indices, F.lit(model.intercept), lambda total, i: total + F.get(weights, i))
+    def margin(table: Mapping[str, float], intercept: float, indices: Column) -> Column:
+        weights = constant_array((table.get(term, 0.0) for term in terms), "double")
+        return F.aggregate(indices, F.lit(intercept), lambda total, index: total + F.get(weights, index))
 
-    known = F.array_compact(F.transform(tokens, index))
-    return bind(known, lambda indices: F.array(*(margin(model, indices) for model in models)))
+    return bind(
+        known_indices(terms, words),
+        lambda indices: F.array(*(margin(table, model.intercept, indices) for table, model in zip(tables, models))),
+    )
 
 
 def text_margins(models: Sequence[LinearModel], text: Column) -> Column:
     """``margins`` from raw text, which is cleaned once if all the models clean it in the same way."""
     if len({model.cleaner for model in models}) > 1:
-        return F.array(*(model.margin(model.cleaner.tokens(text)) for model in models))
-    return margins(models, shared_cleaner(models).tokens(text))
+        return F.array(*(model.margin(model.cleaner.words(text)) for model in models))
+    return margins(models, shared_cleaner(models).words(text))
 
 
 def shared_cleaner(models: Sequence[LinearModel]) -> Cleaner:

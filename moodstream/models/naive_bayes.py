@@ -99,7 +99,7 @@ class NaiveBayes:
         if not self.class_rows:
             raise ValueError("The model was fitted on no rows.")
         class_models = [self._class_model(label) for label in self.classes]
-        scored = rows.withColumn("scores", margins(class_models, self.cleaner.tokens(F.col(text))))
+        scored = rows.withColumn("scores", margins(class_models, self.cleaner.words(F.col(text))))
         scores = F.col("scores")
         # Working from the best score keeps the exponentials finite however long the text is.
         odds = F.aggregate(scores, F.lit(0.0), lambda total, score: total + F.exp(score - F.array_max(scores)))

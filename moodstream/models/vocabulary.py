@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from moodstream.execution import collect_bounded, local_frame
-from moodstream.functions.arrays import tally
-from moodstream.functions.lookups import MAX_ENTRIES, constant_array, lookup
+from moodstream.functions.lookups import MAX_ENTRIES, constant_array, known_indices
 
 _STORED = "term string, term_index int, n_occurrences bigint, n_rows bigint"
 
@@ -104,11 +103,11 @@ class Vocabulary:
 
     def count_rows(self, rows: DataFrame, *keep: str) -> DataFrame:
         """The term counts as rows of ``term_index``, ``term`` and ``count``; zeros are not listed."""
-        index = lookup({term: position for position, term in enumerate(self.terms)}, "int")
-        counts = tally(F.array_compact(F.transform("tokens", index)))
-        listed = rows.select(*keep, F.inline(counts).alias("term_index", "count"))
+        known = rows.select(*keep, known_indices(self.terms, F.col("tokens")).alias("known"))
+        listed = known.select("*", F.explode(F.array_distinct("known")).alias("term_index"))
+        count = F.size("known") - F.size(F.array_remove("known", F.col("term_index")))
         term = F.get(constant_array(self.terms, "string"), F.col("term_index"))
-        return listed.select(*keep, "term_index", term.alias("term"), "count")
+        return listed.select(*keep, "term_index", term.alias("term"), count.alias("count"))
 
     def tf_idf_rows(self, rows: DataFrame, n_training_rows: int, *keep: str) -> DataFrame:
         """Like ``count_rows``, with each count as a ``weight`` that grows with the term's rarity."""

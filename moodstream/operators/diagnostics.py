@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from moodstream.execution import collect_bounded, local_frame
 from moodstream.functions.arrays import tally
-from moodstream.functions.lookups import constant_array
+from moodstream.functions.lookups import constant_array, known_indices
 from moodstream.functions.numbers import exact
 from moodstream.functions.times import utc_day
 from moodstream.functions.tokens import Cleaner
@@ -19,14 +19,14 @@ from moodstream.models.learners import of_classes
 from moodstream.models.linear import LinearModel, margins, shared_cleaner, text_margins, verdict
 from moodstream.operators.deliveries import first_deliveries
 from moodstream.operators.metrics import weighted_scores
-from moodstream.operators.words import keep_with_tokens, with_tokens
+from moodstream.operators.words import keep_with_tokens
 
 QUANTILES = (0.05, 0.25, 0.5, 0.75, 0.95)
 
 
 def score_with_known_count(rows: DataFrame, model: LinearModel, text: str = "value") -> DataFrame:
     """``model.score``, plus ``n_known``: the token occurrences on which the margin rests."""
-    weights = F.array_compact(F.transform(model.cleaner.tokens(F.col(text)), model.weight_lookup()))
+    weights = F.array_compact(F.transform(model.cleaner.words(F.col(text)), model.weight_lookup()))
     margin = F.aggregate("weights", F.lit(model.intercept), lambda total, weight: total + weight)
     scored = rows.withColumn("weights", weights).withColumns({"n_known": F.size("weights"), "margin": margin})
     return scored.withColumn("predicted", verdict(F.col("margin"))).drop("weights")
@@ -55,17 +55,26 @@ def explain_predictions(posts: DataFrame, model: LinearModel, k: int = 3) -> Dat
 
     Terms are ranked inside the row, so only ``k`` of them per post are shuffled.
     """
-    weight = model.weight_lookup()
+    terms, term_weights = zip(*sorted(model.usable_weights.items())) if model.usable_weights else ((), ())
+    weights = constant_array(term_weights, "double")
 
     def contribution(entry: Column) -> Column:
-        amount = weight(entry["value"]) * entry["count"]
-        return F.struct((-F.abs(amount)).alias("weakness"), entry["value"].alias("term"), amount.alias("contribution"))
+        amount = F.get(weights, entry["value"]) * entry["count"]
+        return F.struct((-F.abs(amount)).alias("weakness"), entry["value"].alias("index"), amount.alias("amount"))
 
-    known = F.filter("tokens", lambda token: weight(token).isNotNull())
-    strongest = F.slice(F.sort_array(F.transform(tally(known), contribution)), 1, k)
-    explained = model.score(posts).select("post_id", "received_at", "predicted", strongest.alias("strongest"))
-    listed = first_deliveries(explained).select("post_id", "predicted", F.posexplode("strongest").alias("position", "entry"))
-    return listed.select("post_id", (F.col("position") + 1).alias("rank"), "entry.term", "entry.contribution", "predicted")
+    margin = F.aggregate("known", F.lit(model.intercept), lambda total, index: total + F.get(weights, index))
+    strongest = F.slice(F.sort_array(F.transform(tally(F.col("known")), contribution)), 1, k)
+    explained = posts.withColumn("known", known_indices(terms, model.cleaner.words(F.col("value")))).select(
+        "post_id", "received_at", verdict(margin).alias("predicted"), strongest.alias("strongest")
+    )
+    listed = first_deliveries(explained).select("*", F.posexplode("strongest").alias("position", "entry"))
+    return listed.select(
+        "post_id",
+        (F.col("position") + 1).alias("rank"),
+        F.get(constant_array(terms, "string"), F.col("entry.index")).alias("term"),
+        F.col("entry.amount").alias("contribution"),
+        "predicted",
+    )
 
 
 def vocabulary_coverage(posts: DataFrame, model: LinearModel) -> DataFrame:
@@ -75,7 +84,7 @@ def vocabulary_coverage(posts: DataFrame, model: LinearModel) -> DataFrame:
     null word if it has none, and grouping by day and word leaves one row per distinct unknown word.
     """
     weight = model.weight_lookup()
-    sized = with_tokens(posts, model.cleaner).select(
+    sized = posts.withColumn("tokens", model.cleaner.tokens(F.col("value"))).select(
         utc_day(F.col("received_at")).alias("day"),
         F.size("tokens").alias("n_tokens"),
         F.filter("tokens", lambda token: weight(token).isNull()).alias("unknown"),
@@ -126,7 +135,7 @@ def model_disagreement(posts: DataFrame, published: Sequence[PublishedModel]) ->
     """
     published = sorted(published, key=lambda entry: entry.model_id)
     models = [entry.model for entry in published]
-    verdicts = F.transform(margins(models, F.col("tokens")), lambda margin: margin > 0)
+    verdicts = F.transform(margins(models, F.col("words")), lambda margin: margin > 0)
     patterns = keep_with_tokens(posts, shared_cleaner(models)).groupBy(verdicts.alias("positive")).count()
     # A pattern without posts keeps every pair of models in the report when the feed is empty.
     no_posts = local_frame(posts.sparkSession, [([False] * len(models), 0)], "positive array<boolean>, count bigint")
@@ -134,8 +143,8 @@ def model_disagreement(posts: DataFrame, published: Sequence[PublishedModel]) ->
     ids = constant_array((entry.model_id for entry in published), "bigint")
     changes = (
         patterns.unionByName(no_posts)
-        .select("*", F.posexplode("positive").alias("old", "was_positive"))
-        .select("*", F.posexplode("positive").alias("new", "is_positive"))
+        .select("*", F.posexplode_outer("positive").alias("old", "was_positive"))
+        .select("*", F.posexplode_outer("positive").alias("new", "is_positive"))
         .where(F.col("old") < F.col("new"))
     )
     was, now = F.col("was_positive"), F.col("is_positive")

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodstream.execution import materialize
 from moodstream.functions.numbers import is_finite, ratio_or_zero
 from moodstream.operators.ranking import ordered_slices
 
@@ -128,7 +129,7 @@ def threshold_sweep(rows: DataFrame, truth: str, margin: str, steps_per_unit: in
     """
     threshold = F.floor(F.col(margin) * steps_per_unit) / steps_per_unit
     steps = margin_counts(rows.withColumn("threshold", threshold), truth, "threshold")
-    steps = steps.withColumn("unit", F.floor("threshold"))
+    steps = materialize(steps.withColumn("unit", F.floor("threshold")), "thresholds")
     units = steps.groupBy("unit").agg(*(F.sum(name).alias(name) for name in ("n_positive", "n_negative")))
     downwards = Window.orderBy(F.desc("unit"))
     above = units.select(

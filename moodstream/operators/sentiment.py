@@ -18,14 +18,15 @@ from moodstream.operators.words import TOP_WORDS, most_frequent_first
 
 def with_verdict(posts: DataFrame, model: LinearModel) -> DataFrame:
     """Add ``predicted``, which is null for a post without tokens."""
-    scored = model.score(posts).withColumn("predicted", F.when(F.size("tokens") > 0, F.col("predicted")))
-    return scored.drop("tokens", "margin")
+    predicted = F.when(model.cleaner.has_token(F.col("words")), F.col("predicted"))
+    return model.score(posts).withColumn("predicted", predicted).drop("words", "margin")
 
 
 def top_words_by_sentiment(posts: DataFrame, model: LinearModel, k: int = TOP_WORDS) -> DataFrame:
     """Each day's ``k`` most frequent words among positive posts and among negative ones."""
     scored = model.score(posts).withColumn("day", utc_day(F.col("received_at")))
-    counts = scored.select("day", "predicted", F.explode("tokens").alias("word")).groupBy("day", "predicted", "word").count()
+    words = scored.select("day", "predicted", F.explode("words").alias("word"))
+    counts = words.where(~model.cleaner.is_stop_word(F.col("word"))).groupBy("day", "predicted", "word").count()
     ranked = top_per_group(counts, ["day", "predicted"], most_frequent_first(), k)
     return ranked.select("day", "predicted", "rank", "word", "count")
 

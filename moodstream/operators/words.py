@@ -13,23 +13,23 @@ from moodstream.operators.ranking import top_overall, top_per_group
 TOP_WORDS = 10
 
 
-def with_tokens(rows: DataFrame, cleaner: Cleaner, text: str = "value") -> DataFrame:
-    """Add the array column ``tokens``."""
-    return with_column_once(rows, "tokens", cleaner.tokens(F.col(text)))
+def with_words(rows: DataFrame, cleaner: Cleaner, text: str = "value") -> DataFrame:
+    """Add the array column ``words``: the tokens with the stop words still among them."""
+    return with_column_once(rows, "words", cleaner.words(F.col(text)))
 
 
 def keep_with_tokens(rows: DataFrame, cleaner: Cleaner, text: str = "value") -> DataFrame:
-    """Add ``tokens`` and keep the rows that have at least one."""
-    return with_tokens(rows, cleaner, text).where(F.size("tokens") > 0)
+    """Add ``words`` and keep the rows in which at least one is no stop word."""
+    return with_words(rows, cleaner, text).where(cleaner.has_token(F.col("words")))
 
 
 def word_rows(rows: DataFrame, cleaner: Cleaner, *keep: Column | str, text: str = "value") -> DataFrame:
     """One row per token occurrence, with the columns ``keep`` and ``word``.
 
-    Case and stop words are handled after the explode, which keeps the step in one generated loop.
+    Stop words are dropped after the explode, which keeps the whole step in one generated loop.
     """
-    runs = rows.select(*keep, F.explode(cleaner.letter_runs(F.col(text))).alias("word"))
-    return runs.withColumn("word", F.lower("word")).where(~cleaner.is_stop_word(F.col("word")))
+    words = rows.select(*keep, F.explode(cleaner.words(F.col(text))).alias("word"))
+    return words.where(~cleaner.is_stop_word(F.col("word")))
 
 
 def word_positions(rows: DataFrame, cleaner: Cleaner, *keep: str, text: str = "value") -> DataFrame:

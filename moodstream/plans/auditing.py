@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from moodstream.execution import spread
 from moodstream.jobs import audits, loading
 from moodstream.operators import metrics
 from moodstream.session import scratch_path
@@ -13,19 +14,17 @@ from moodstream.sources.tables import Tables
 
 def scan_labelled_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the raw corpus files with its status, after faulty ones were set aside."""
-    lines = Tables(spark, data_dir).read("corpus_lines")
-    return loading.load_lines(lines, CORPUS_LAYOUT, scratch_path(spark, "corpus"))
+    return _load(spread(Tables(spark, data_dir).read("corpus_lines")), CORPUS_LAYOUT)
 
 
 def scan_audit_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the raw audit files with its status, after faulty ones were set aside."""
-    lines = Tables(spark, data_dir).read("audit_lines")
-    return loading.load_lines(lines, AUDIT_LAYOUT, scratch_path(spark, "audit"))
+    return _load(spread(Tables(spark, data_dir).read("audit_lines")), AUDIT_LAYOUT)
 
 
 def audit_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weighted F1 of the logged predictions in the raw audit files."""
-    return audits.audit_lines(Tables(spark, data_dir).read("audit_lines"))
+    return audits.audit_lines(spread(Tables(spark, data_dir).read("audit_lines")))
 
 
 def weighted_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +74,8 @@ def capture_audit_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "sheets")
     audits.write_sheets(tables.posts(), tables.current_model(), path)
     return audits.read_sheets(spark, path)
+
+
+def _load(lines: DataFrame, layout: dict[str, str]) -> DataFrame:
+    loaded = loading.load_lines(lines, layout, scratch_path(lines.sparkSession, "loaded"))
+    return loaded.records.unionByName(loaded.quarantine.drop("line"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import TimestampType
 
-from moodstream.execution import MAX_TASK_BYTES, spread, stored_bytes, task_count
+from moodstream.execution import MAX_TASK_BYTES, MIN_TASK_BYTES, spread, stored_bytes, task_count
 from moodstream.session import scratch_path, settings
 from moodstream.sources import feeds
 from moodstream.sources.folders import Folder
@@ -19,6 +19,9 @@ from moodstream.streaming import runtime
 
 MAX_INSTALMENTS = 100
 
+# A table in time order puts each instalment into few files; small row groups let many tasks share one.
+_ROW_GROUP_BYTES = 1 << 20
+
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 # Where the state is sure to be small, the fixed cost of each batch is all that matters.
 _SMALL_STATE = {
@@ -68,7 +71,7 @@ class Replay:
         for number, (rows, order) in enumerate(self._tables):
             instalment = sum((F.coalesce(_position(rows, order) > cut, F.lit(False)).cast("int") for cut in cuts), F.lit(0))
             waiting = spread(rows).withColumn("instalment", instalment).write.partitionBy("instalment")
-            waiting.parquet(f"{self._folder.path}/waiting-{number}")
+            waiting.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(f"{self._folder.path}/waiting-{number}")
         for instalment in range(len(cuts) + 1):
             for number, (rows, _) in enumerate(self._tables):
                 waiting, feed = f"waiting-{number}/instalment={instalment}", f"feed-{number}-{instalment}"
@@ -79,7 +82,10 @@ class Replay:
     @contextmanager
     def sized_session(self) -> Iterator[None]:
         """Fit the state to the tables. The first run fixes its partitions, and AQE cannot merge them."""
-        options = {"spark.sql.shuffle.partitions": task_count(self.spark, self._n_bytes)}
+        options = {
+            "spark.sql.shuffle.partitions": task_count(self.spark, self._n_bytes),
+            "spark.sql.files.openCostInBytes": MIN_TASK_BYTES,
+        }
         if self._n_bytes < MAX_TASK_BYTES:
             options.update(_SMALL_STATE)
         if self._folder.is_local:
