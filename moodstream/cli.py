@@ -84,7 +84,10 @@ def live(spark: SparkSession, args: Arguments) -> None:
         lines = feeds.socket_feed(spark, address.hostname, address.port)
         queries = monitor.start_landed_monitor(lines, args.model, args.output, snapshot_trigger=snapshots)
     else:
-        feed = feeds.table_feed(spark, args.feed, SCHEMAS["posts"]) if args.parquet else feeds.line_feed(spark, args.feed)
+        if args.parquet:
+            feed = feeds.table_feed(spark, args.feed, SCHEMAS["posts"])
+        else:
+            feed = feeds.line_feed(spark, args.feed)
         trigger = runtime.CATCH_UP if args.once else runtime.CONTINUOUSLY
         queries = monitor.start_monitor(feed, args.model, args.output, trigger=trigger, snapshot_trigger=snapshots)
     runtime.await_all(queries)

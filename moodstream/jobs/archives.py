@@ -52,7 +52,7 @@ def archive_scores(posts: DataFrame, published: PublishedModel, path: str) -> No
         utc_day(F.col("received_at")).alias("day"),
     )
     writer = scored.hint("rebalance", "day").write.partitionBy("day").mode("overwrite")
-    writer.option("partitionOverwriteMode", "dynamic").parquet(path)
+    writer.option("partitionOverwriteMode", "DYNAMIC").parquet(path)
 
 
 def backfill_scores(posts: DataFrame, published: PublishedModel, path: str) -> None:
@@ -97,7 +97,8 @@ class WordTotals:
         if new_days or not self._table.note():
             day = F.col("day")
             words = daily_word_rows(_of_days(posts, new_days), cleaner)
-            changes = words.select("word", F.lit(1).cast("bigint").alias("count"), day.alias("first_day"), day.alias("last_day"))
+            once = F.lit(1).cast("bigint")
+            changes = words.select("word", once.alias("count"), day.alias("first_day"), day.alias("last_day"))
             self._table.merge(changes, {"days": sorted(day.isoformat() for day in merged | new_days)})
         return new_days
 

@@ -35,7 +35,7 @@ def write_sheets(posts: DataFrame, model: LinearModel, path: str) -> None:
         utc_day(F.col("received_at")).alias("day"),
     )
     writer = sheets.hint("rebalance", "day").write.partitionBy("day").mode("overwrite")
-    writer.options(**csv_files.WRITE_OPTIONS, header=True, partitionOverwriteMode="dynamic").csv(path)
+    writer.options(**csv_files.WRITE_OPTIONS, header=True, partitionOverwriteMode="DYNAMIC").csv(path)
 
 
 def read_sheets(spark: SparkSession, path: str) -> DataFrame:

@@ -22,6 +22,7 @@ from moodstream.models.featurisers import FEATURISERS
 from moodstream.models.learners import THREE_CLASSES, count_features, of_classes
 from moodstream.models.linear import LinearModel, verdict
 from moodstream.models.naive_bayes import NaiveBayes
+from moodstream.models.svm_optimum import fit_to_optimum
 from moodstream.models.vocabulary import DEFAULT_RULE, VocabularyRule, term_statistics
 from moodstream.operators import metrics
 from moodstream.operators.diagnostics import scores_of_each
@@ -72,12 +73,12 @@ def naive_bayes_predictions(corpus: DataFrame, cleaner: Cleaner) -> DataFrame:
     return model.score(test).select("id", "class", "predicted", "probability")
 
 
-def converged_svm(corpus: DataFrame, cleaner: Cleaner, max_iterations: int = 500) -> DataFrame:
-    """The SVM's weights when the solver runs until it stops improving, and the objective that they reach."""
+def converged_svm(corpus: DataFrame, cleaner: Cleaner) -> DataFrame:
+    """The SVM's weights at its optimum on the whole corpus, and the objective that they reach."""
     with count_features(of_classes(corpus), cleaner) as features:
-        model = features.fit_svm(learners.svm(max_iterations=max_iterations))
-        objective = features.svm_objective(model)
-    return model.terms(corpus.sparkSession).select("term", "weight", "intercept", F.lit(objective).alias("objective"))
+        optimum = fit_to_optimum(features)
+    terms = optimum.model.terms(corpus.sparkSession)
+    return terms.select("term", "weight", "intercept", F.lit(optimum.objective).alias("objective"))
 
 
 def tune_svm(corpus: DataFrame, cleaner: Cleaner, penalties: Sequence[float] = PENALTIES) -> DataFrame:
@@ -116,7 +117,8 @@ def cross_validate_naive_bayes(corpus: DataFrame, cleaner: Cleaner, n_folds: int
     every model is summed, and once to score each row with the model that has not seen it.
     """
     rows = of_classes(corpus).withColumn("fold", fold_number(F.col("id"), n_folds))
-    sizes = collect_bounded(rows.where(F.col("fold").isNotNull()).groupBy("fold", "class").count(), 2 * n_folds, "cells")
+    cells = rows.where(F.col("fold").isNotNull()).groupBy("fold", "class").count()
+    sizes = collect_bounded(cells, 2 * n_folds, "cells")
     tokenized = rows.withColumn("tokens", cleaner.tokens(F.col("text")))
 
     def class_rows_without(fold: int) -> Counter:
@@ -135,9 +137,10 @@ def cross_validate_naive_bayes(corpus: DataFrame, cleaner: Cleaner, n_folds: int
     margin = F.coalesce(*(F.when(fold == index, model.margin(F.col("words"))) for index, model in enumerate(models)))
     scored = with_words(rows, cleaner, "text").withColumn("predicted", verdict(margin))
     scores = metrics.weighted_scores(scored, "class", "predicted", by=["fold"])
+    n_train = constant_array((class_rows_without(index).total() for index in range(n_folds)), "bigint")
     return scores.where(fold.isNotNull()).select(
         "fold",
-        F.get(constant_array((class_rows_without(index).total() for index in range(n_folds)), "bigint"), fold).alias("n_train"),
+        F.get(n_train, fold).alias("n_train"),
         F.col("n_used").alias("n_test"),
         F.get(constant_array((len(model.weights) for model in models), "bigint"), fold).alias("n_terms"),
         "weighted_f1",
@@ -157,23 +160,27 @@ def compare_models(
     """
     spark = corpus.sparkSession
     labelled = of_classes(corpus).where(F.col("id").isNotNull())
-    rows = labelled.select("id", "class", is_training(F.col("id")).alias("is_training"), cleaner.tokens(F.col("text")).alias("tokens"))
+    rows = labelled.select(
+        "id", "class", is_training(F.col("id")).alias("is_training"), cleaner.tokens(F.col("text")).alias("tokens")
+    )
 
     with ExitStack() as caches:
         tokenized = caches.enter_context(cached(rows))
-        sizes = collect_bounded(tokenized.groupBy("is_training", "class").count(), 4, "cells")
-        training_rows = Counter({label: n_rows for trains, label, n_rows in sizes if trains})
-        test_rows = Counter({label: n_rows for trains, label, n_rows in sizes if not trains})
+        sizes = tokenized.groupBy("is_training", "class").agg(F.count("*"), F.sum(F.size("tokens"))).collect()
+        training_rows = Counter({label: n_rows for trains, label, n_rows, _ in sizes if trains})
+        test_rows = Counter({label: n_rows for trains, label, n_rows, _ in sizes if not trains})
+        n_tokens = sum(size[-1] for size in sizes)
 
         def featurise(name: str) -> DataFrame:
             features = featurisers[name](tokenized)
-            return caches.enter_context(cached(features.select(learners.as_label(F.col("class")), "is_training", "features")))
+            needed = features.select(learners.as_label(F.col("class")), "is_training", "features")
+            return caches.enter_context(cached(needed))
 
         features = dict(zip(featurisers, map_concurrently(spark, featurise, featurisers)))
 
         def test_cells(pair: tuple[str, str]) -> list[tuple]:
             data = features[pair[0]]
-            fitted = candidates[pair[1]]().fit(data.where("is_training"))
+            fitted = candidates[pair[1]]().fit(learners.sized_for_solver(data.where("is_training"), n_tokens))
             cells = metrics.confusion_counts(fitted.transform(data.where("not is_training")), "label", "prediction")
             return [(*pair, *cell) for cell in collect_bounded(cells, 4, "cells")]
 
@@ -196,5 +203,6 @@ def compare_models(
 
 
 def _cell_scores(spark: SparkSession, cells: list[tuple]) -> DataFrame:
-    table = local_frame(spark, cells, "featuriser string, learner string, truth double, predicted double, n_rows bigint")
+    schema = "featuriser string, learner string, truth double, predicted double, n_rows bigint"
+    table = local_frame(spark, cells, schema)
     return metrics.weighted_scores(table, "truth", "predicted", by=["featuriser", "learner"], weight="n_rows")

@@ -37,7 +37,7 @@ def load_lines(lines: DataFrame, layout: Mapping[str, str], output: str) -> Load
         F.when(~is_ok, F.col("line")).alias("line"),
         F.when(is_ok, "records").otherwise("quarantine").alias("table"),
     )
-    sorted_out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("table").parquet(output)
+    sorted_out.write.mode("overwrite").option("partitionOverwriteMode", "STATIC").partitionBy("table").parquet(output)
     stored = lines.sparkSession.read.schema(sorted_out.schema).parquet(output)
     return Loaded(
         records=stored.where(F.col("table") == "records").drop("table", "line"),

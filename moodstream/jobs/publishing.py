@@ -34,7 +34,8 @@ def retrain_with_audit(corpus: DataFrame, sheet: DataFrame, model_path: str) ->
     """
     spark = corpus.sparkSession
     current = LinearModel.load(spark, model_path)
-    audited = of_two_hands(sheet).select(F.col("hand").alias("class"), "text", is_training(F.col("post_id")).alias("trains"))
+    trains = is_training(F.col("post_id"))
+    audited = of_two_hands(sheet).select(F.col("hand").alias("class"), "text", trains.alias("trains"))
     training = learners.of_classes(corpus).select("class", "text").unionByName(audited.where("trains").drop("trains"))
     with learners.count_features(training, current.cleaner) as features:
         candidate, n_train = features.fit_svm(), features.rows.count()

@@ -68,6 +68,8 @@ def _with_terms(headers: Sequence[Row], model_terms: DataFrame, cleaner: Cleaner
     ):
         weights[model_id][term] = weight
     return [
-        PublishedModel(model_id, _EPOCH + timedelta(microseconds=micros), LinearModel(cleaner, weights[model_id], intercept))
+        PublishedModel(
+            model_id, _EPOCH + timedelta(microseconds=micros), LinearModel(cleaner, weights[model_id], intercept)
+        )
         for model_id, micros, intercept in headers
     ]

@@ -38,10 +38,11 @@ class HashedTfIdf:
     def term_rows(self, rows: DataFrame, *keep: str) -> DataFrame:
         """One row per distinct ``term`` of a row, with its own count and its bucket's count and weight."""
         n_buckets = len(self.rarity)
+        buckets = F.transform("tokens", lambda token: bucket_of(token, n_buckets))
         counted = rows.select(
             *keep,
             tally(F.col("tokens")).alias("terms"),
-            F.map_from_entries(tally(F.transform("tokens", lambda token: bucket_of(token, n_buckets)))).alias("buckets"),
+            F.map_from_entries(tally(buckets)).alias("buckets"),
         )
         terms = counted.select("*", F.inline_outer("terms").alias("term", "term_count"))
         return (

@@ -14,7 +14,6 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +29,7 @@ TWO_CLASSES = (0.0, 1.0)
 THREE_CLASSES = (0.0, 1.0, 2.0)
 SVM_PENALTY = 0.1
 SVM_ITERATIONS = 10
+_SMALL_CORPUS_TOKENS = 2_000_000
 
 
 def svm(penalty: float = SVM_PENALTY, max_iterations: int = SVM_ITERATIONS) -> LinearSVC:
@@ -65,6 +65,11 @@ def as_label(class_index: Column, n_classes: int = 2) -> Column:
     return class_index.cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": n_classes}})
 
 
+def sized_for_solver(rows: DataFrame, n_tokens: int) -> DataFrame:
+    """Put a small training set into few partitions; beyond five, MLlib adds a shuffle to every step."""
+    return rows.coalesce(5) if n_tokens < _SMALL_CORPUS_TOKENS else rows
+
+
 @dataclass(frozen=True)
 class CountFeatures:
     """Training rows as ``class``, ``tokens`` and count ``features``, under a vocabulary fitted on them."""
@@ -74,16 +79,9 @@ class CountFeatures:
     rows: DataFrame
 
     def fit_svm(self, learner: LinearSVC | None = None) -> LinearModel:
-        fitted = (learner or svm()).fit(self.rows.select(as_label(F.col("class")), "features"))
+        fitted = (learner or svm()).fit(self._for_solver(as_label(F.col("class"))))
         return LinearModel.fitted(self.cleaner, self.vocabulary.terms, fitted.coefficients, fitted.intercept)
 
-    def svm_objective(self, model: LinearModel, penalty: float = SVM_PENALTY) -> float:
-        """What the SVM minimises: mean hinge loss plus half the penalty on the standardised weights."""
-        hinge = F.greatest(1 - (2 * F.col("class") - 1) * model.margin(F.col("tokens")), F.lit(0.0))
-        loss, deviations = self.rows.agg(F.avg(hinge), Summarizer.std(F.col("features"))).first()
-        standardised = deviations.toArray() * [model.weights[term] for term in self.vocabulary.terms]
-        return loss + penalty / 2 * float(standardised @ standardised)
-
     def class_probabilities(self, learner: Classifier, rows: DataFrame, classes: Sequence[float]) -> DataFrame:
         """Fit ``learner``, then add ``probabilities`` and the likeliest class as ``predicted`` to ``rows``.
 
@@ -95,12 +93,16 @@ class CountFeatures:
             scored = rows.withColumn("trained", F.array(F.lit(1.0)))
         else:
             label = as_label(F.array_position(constant_array(trained, "double"), F.col("class")) - 1, len(trained))
-            fitted = learner.fit(self.rows.select(label, "features"))
+            fitted = learner.fit(self._for_solver(label))
             features = self.vocabulary.vectorize(rows.withColumn("tokens", self.cleaner.tokens(F.col("text"))))
             scored = fitted.transform(features).withColumn("trained", vector_to_array(F.col("probability")))
         by_class = (F.col("trained")[trained.index(label)] if label in trained else F.lit(0.0) for label in classes)
         predicted = F.get(constant_array(classes, "double"), index_of_max(F.col("probabilities")))
-        return scored.select(*rows.columns, F.array(*by_class).alias("probabilities")).withColumn("predicted", predicted)
+        listed = scored.select(*rows.columns, F.array(*by_class).alias("probabilities"))
+        return listed.withColumn("predicted", predicted)
+
+    def _for_solver(self, label: Column) -> DataFrame:
+        return sized_for_solver(self.rows.select(label, "features"), sum(self.vocabulary.n_occurrences))
 
 
 @contextmanager

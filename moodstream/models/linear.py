@@ -77,7 +77,9 @@ class LinearModel:
 
     def margin(self, words: Column) -> Column:
         weight = self.weight_lookup()
-        return F.aggregate(words, F.lit(self.intercept), lambda total, word: total + F.coalesce(weight(word), F.lit(0.0)))
+        return F.aggregate(
+            words, F.lit(self.intercept), lambda total, word: total + F.coalesce(weight(word), F.lit(0.0))
+        )
 
     def score(self, rows: DataFrame, text: str = "value") -> DataFrame:
         """Add ``words``, ``margin`` and ``predicted`` to a table or stream. Every row stays."""

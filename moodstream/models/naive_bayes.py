@@ -50,7 +50,9 @@ class NaiveBayes:
         allow_empty: bool = False,
     ) -> NaiveBayes:
         """Fit on ``term_statistics`` by ``class``, which may be split further by other columns."""
-        in_class = (F.sum(F.when(F.col("class") == label, F.col("n_occurrences")).otherwise(0)) for label in sorted(class_rows))
+        in_class = (
+            F.sum(F.when(F.col("class") == label, F.col("n_occurrences")).otherwise(0)) for label in sorted(class_rows)
+        )
         totals = statistics.groupBy("term").agg(
             F.sum("n_occurrences").alias("n_occurrences"),
             F.sum("n_rows").alias("n_rows"),
@@ -89,7 +91,8 @@ class NaiveBayes:
         if not set(self.class_rows) <= {0, 1}:
             raise ValueError(f"Log odds need the classes 0 and 1, not {self.classes}.")
         if len(self.class_rows) < 2:
-            return LinearModel(self.cleaner, dict.fromkeys(self.occurrences, 0.0), 1.0 if 1 in self.class_rows else -1.0)
+            intercept = 1.0 if 1 in self.class_rows else -1.0
+            return LinearModel(self.cleaner, dict.fromkeys(self.occurrences, 0.0), intercept)
         negative, positive = self._class_model(0), self._class_model(1)
         weights = {term: weight - negative.weights[term] for term, weight in positive.weights.items()}
         return LinearModel(self.cleaner, weights, positive.intercept - negative.intercept)
@@ -107,7 +110,8 @@ class NaiveBayes:
         return scored.withColumns({"predicted": predicted, "probability": 1 / odds}).drop("scores")
 
     def _class_model(self, label: float) -> LinearModel:
-        return LinearModel.fitted(self.cleaner, list(self.occurrences), self.log_likelihoods(label), self.log_prior(label))
+        terms = list(self.occurrences)
+        return LinearModel.fitted(self.cleaner, terms, self.log_likelihoods(label), self.log_prior(label))
 
     def _occurrences_in(self, label: float) -> list[int]:
         position = self.classes.index(label)

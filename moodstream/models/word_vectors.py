@@ -42,7 +42,8 @@ class SkipGram:
         min_count = self._least_trained_count(counts)
         trained = self._train(rows, counts, min_count)
         rare = counts.where(F.col("n_occurrences") < min_count).select("word")
-        return WordVectors(self.n_dimensions, counts, trained, materialize(self._place(rare, rows, trained), "rare-words"))
+        placed = materialize(self._place(rare, rows, trained), "rare-words")
+        return WordVectors(self.n_dimensions, counts, trained, placed)
 
     def _least_trained_count(self, counts: DataFrame) -> int:
         """The lowest count that no more than ``max_trained_words`` words reach."""

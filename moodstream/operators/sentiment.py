@@ -36,7 +36,8 @@ def tag_sentiment(posts: DataFrame, model: LinearModel) -> DataFrame:
 
     Posts are scored where they lie, so only tags and verdicts are shuffled to find first deliveries.
     """
-    tagged = with_verdict(posts, model).select("post_id", "received_at", "predicted", text.tags(F.col("value")).alias("tags"))
+    tags = text.tags(F.col("value")).alias("tags")
+    tagged = with_verdict(posts, model).select("post_id", "received_at", "predicted", tags)
     return (
         first_deliveries(tagged)
         .select(F.explode("tags").alias("tag"), "predicted")

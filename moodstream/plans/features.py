@@ -59,8 +59,12 @@ def post_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = SkipGram().fit(corpus)
     means = materialize(vectors.mean_vectors(corpus, "id"), "mean-vectors")
     scaled = means.withColumn("scaled", MinMaxScale.fit(means, "mean").scale(F.col("mean")))
-    n_dimensions = vectors.n_dimensions
-    return scaled.select("id", "n_tokens", *_coordinates("mean", "m", n_dimensions), *_coordinates("scaled", "x", n_dimensions))
+    return scaled.select(
+        "id",
+        "n_tokens",
+        *_coordinates("mean", "m", vectors.n_dimensions),
+        *_coordinates("scaled", "x", vectors.n_dimensions),
+    )
 
 
 def min_max_scale(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,9 @@ def query_live_table(spark: SparkSession, data_dir: str) -> DataFrame:
     model, replay = tables.current_model(), _replay_posts(tables)
     table_name = f"hot_words_{uuid.uuid4().hex}"
     with replay.sized_session():
-        query = rankings.start_top_words(*replay.feeds(), model.cleaner, replay.output, table_name, 1000, runtime.CONTINUOUSLY)
+        query = rankings.start_top_words(
+            *replay.feeds(), model.cleaner, replay.output, table_name, k=1000, trigger=runtime.CONTINUOUSLY
+        )
         try:
             for _ in replay.instalments():
                 query.processAllAvailable()

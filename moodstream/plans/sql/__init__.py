@@ -7,9 +7,23 @@ Spark results with. ``_shared.sql`` holds the common table expressions that all
 from __future__ import annotations
 
 from importlib.resources import files
+from string import Template
 
 _FOLDER = files(__name__)
 
+# The patterns that statements name with a dollar sign, in RE2 syntax. RE2 cannot look around, so a pattern
+# captures the neighbouring character that it has to see, and the statement puts that back.
+_PATTERNS = {
+    "link_prefix": r"^(https?://(www\.)?|www\.)",
+    "whole_link": r"(^|[^A-Za-z0-9])(?:[hH][tT][tT][pP][sS]?://|[wW]{3}\.)[^ \t\n\v\f\r]*",
+    "mention": (
+        r"@+(?:(?:[\p{L}\p{Nd}]\p{Mn}*|_)+|[^@\p{L}\p{Nd}_\n\r\x{85}\x{2028}\x{2029}]"
+        r"[^\p{L}\p{Nd}_\n\r\x{85}\x{2028}\x{2029}]*([\p{L}\p{Nd}_]))"
+    ),
+    "hashtag": r"#[^ \t\n\v\f\r]*",
+    "field": r'("(?:[^"]|"")*"|[^",][^,]*|)',
+}
+
 
 def names() -> list[str]:
     """The queries that have a statement."""
@@ -18,5 +32,7 @@ def names() -> list[str]:
 
 
 def statement(name: str) -> str:
+    """Patterns go in as literals, because DuckDB compiles any other pattern again for every row."""
     shared, body = (_FOLDER.joinpath(f"{stem}.sql").read_text(encoding="utf-8") for stem in ("_shared", name))
-    return f"{shared}\nSELECT * FROM (\n{body})"
+    literals = {key: f"'{pattern}'" for key, pattern in _PATTERNS.items()}
+    return Template(f"{shared}\nSELECT * FROM (\n{body})").safe_substitute(literals)

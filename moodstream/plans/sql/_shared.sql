@@ -1,11 +1,4 @@
-WITH patterns AS (
-    -- RE2 has no look-ahead, so a mention that ends before a word captures that word's first character.
-    SELECT '^(https?://(www\.)?|www\.)' AS link_prefix,
-           '@+(?:(?:[\p{L}\p{Nd}]\p{Mn}*|_)+|[^@\p{L}\p{Nd}_\n\r\x{85}\x{2028}\x{2029}]'
-               || '[^\p{L}\p{Nd}_\n\r\x{85}\x{2028}\x{2029}]*([\p{L}\p{Nd}_]))' AS mention,
-           '#[^ \t\n\v\f\r]*' AS hashtag,
-           (SELECT coalesce(list(word), []) FROM stop_words) AS stop_list
-),
+WITH stops AS (SELECT coalesce(list(word), []) AS stop_list FROM stop_words),
 texts AS (
     SELECT value AS text FROM posts UNION SELECT text FROM labelled_posts UNION SELECT text FROM audit_sheet
 ),
@@ -13,11 +6,11 @@ text_words AS (
     SELECT text, stop_list, list_transform(
         regexp_extract_all(
             regexp_replace(
-                regexp_replace(regexp_replace(coalesce(text, ''), link_prefix, ''), mention, '\1', 'g'),
-                hashtag, '', 'g'),
+                regexp_replace(regexp_replace(coalesce(text, ''), $link_prefix, ''), $mention, '\1', 'g'),
+                $hashtag, '', 'g'),
             '[A-Za-z]{3,}'),
         lambda w: lower(w)) AS words
-    FROM texts, patterns
+    FROM texts, stops
 ),
 text_tokens AS (
     SELECT text, words, list_filter(words, lambda w: NOT list_contains(stop_list, w)) AS tokens FROM text_words
@@ -77,13 +70,12 @@ audit_classes AS (
 ),
 csv_fields AS (
     SELECT source, file_id, line_no,
-           regexp_full_match(line, field || '(,' || field || ')*') AS is_sound,
+           regexp_full_match(line, $field || '(,' || $field || ')*') AS is_sound,
            list_transform(
-               regexp_extract_all(line || ',', field || ',', 1),
+               regexp_extract_all(line || ',', $field || ',', 1),
                lambda f: nullif(CASE WHEN f LIKE '"%' THEN replace(f[2:-2], '""', '"') ELSE f END, '')
            ) AS fields
-    FROM (SELECT 'corpus' AS source, * FROM corpus_lines UNION ALL BY NAME SELECT 'audit' AS source, * FROM audit_lines),
-         (SELECT '("(?:[^"]|"")*"|[^",][^,]*|)' AS field)
+    FROM (SELECT 'corpus' AS source, * FROM corpus_lines UNION ALL BY NAME SELECT 'audit' AS source, * FROM audit_lines)
     WHERE line_no <> 1 AND trim(line, ' ') <> ''
 ),
 csv_records AS (

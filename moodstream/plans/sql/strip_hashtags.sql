@@ -1,2 +1,2 @@
-SELECT post_id, received_at, regexp_replace(trim(value, ' '), hashtag, '', 'g') AS cleaned
-FROM posts, patterns
+SELECT post_id, received_at, regexp_replace(trim(value, ' '), $hashtag, '', 'g') AS cleaned
+FROM posts

@@ -41,4 +41,5 @@ def start_stamping(posts: DataFrame, output: str, trigger: Trigger = CONTINUOUSL
 
 
 def read_stamps(spark: SparkSession, output: str) -> DataFrame:
-    return runtime.read_rows(spark, output, "post_id bigint, received_at timestamp, batch_id bigint, batch_time timestamp")
+    schema = "post_id bigint, received_at timestamp, batch_id bigint, batch_time timestamp"
+    return runtime.read_rows(spark, output, schema)

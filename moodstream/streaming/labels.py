@@ -29,7 +29,8 @@ def start_audit_scores(sheet: DataFrame, output: str, trigger: Trigger = CONTINU
         table.replace(scores.select("n_used", "accuracy", "weighted_f1"), note)
 
     writer = metrics.confusion_counts(sheet, "hand", "pred").writeStream.outputMode("complete")
-    return runtime.start(sheet.sparkSession, writer.foreachBatch(runtime.once_per_batch(table.note, publish)), output, trigger)
+    handler = runtime.once_per_batch(table.note, publish)
+    return runtime.start(sheet.sparkSession, writer.foreachBatch(handler), output, trigger)
 
 
 def read_audit_scores(spark: SparkSession, output: str) -> DataFrame:
@@ -65,7 +66,8 @@ def start_naive_bayes_updates(
     def publish(changed: DataFrame, batch_id: int) -> None:
         is_total = F.col("term") == _EVERY_ROW
         candidates = changed.where(is_total | (F.col("n_rows") >= rule.min_rows))
-        leaders = candidates.orderBy(is_total.desc(), F.desc(F.col("n0") + F.col("n1")), "term").take(rule.max_terms + 1)
+        ranked = candidates.orderBy(is_total.desc(), F.desc(F.col("n0") + F.col("n1")), "term")
+        leaders = ranked.take(rule.max_terms + 1)
 
         previous = log.latest()
         known = {**previous["terms"], _EVERY_ROW: previous["class_rows"]} if previous else {_EVERY_ROW: [0, 0]}
@@ -91,8 +93,6 @@ def read_naive_bayes(spark: SparkSession, output: str) -> DataFrame:
     """Each term's occurrences ``n0`` and ``n1`` by class, its log-odds ``weight`` and the ``intercept``."""
     model = load_naive_bayes(spark, output)
     intercept = model.log_prior(1) - model.log_prior(0)
-    rows = [
-        (term, *counts, positive - negative, intercept)
-        for (term, counts), negative, positive in zip(model.occurrences.items(), model.log_likelihoods(0), model.log_likelihoods(1))
-    ]
+    weights = [positive - negative for negative, positive in zip(model.log_likelihoods(0), model.log_likelihoods(1))]
+    rows = [(term, *counts, weight, intercept) for (term, counts), weight in zip(model.occurrences.items(), weights)]
     return local_frame(spark, rows, "term string, n0 bigint, n1 bigint, weight double, intercept double")

@@ -69,7 +69,8 @@ class Replay:
         """Let the next instalment into the feeds at each step. Each table is read and written once."""
         cuts = self._cuts()
         for number, (rows, order) in enumerate(self._tables):
-            instalment = sum((F.coalesce(_position(rows, order) > cut, F.lit(False)).cast("int") for cut in cuts), F.lit(0))
+            passed = (F.coalesce(_position(rows, order) > cut, F.lit(False)).cast("int") for cut in cuts)
+            instalment = sum(passed, F.lit(0))
             waiting = spread(rows).withColumn("instalment", instalment).write.partitionBy("instalment")
             waiting.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(f"{self._folder.path}/waiting-{number}")
         for instalment in range(len(cuts) + 1):

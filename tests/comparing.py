@@ -31,7 +31,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Same column names and types, and the same rows in any order; doubles may differ in the last digits."""
     found = _plain(actual.toArrow() if isinstance(actual, DataFrame) else actual)
     expected = _plain(expected)
-    assert [(field.name, field.type) for field in found.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (found.column_names, found.schema.types) == (expected.column_names, expected.schema.types)
     assert found.num_rows == expected.num_rows
     for got, wanted in zip(_sorted_rows(found), _sorted_rows(expected)):
         assert all(map(_same_value, got, wanted)), f"{got} != {wanted}"
