@@ -71,7 +71,8 @@ def start_unscored_report(
     in the one and its first in the other: four timestamps of state, however often it is repeated.
 
     A delivery is settled when both streams have moved past its wait. Rows with a null ``post_id`` are
-    heartbeats: they move the time of a quiet or finished stream on, and are never reported.
+    heartbeats: they move the time of a quiet or finished stream on, and are never reported. Spark saves
+    only the slower stream's time, so after a restart nothing is settled until both have sent a row again.
     """
     wait = F.expr(f"interval {int(wait_minutes)} minutes")
     deliveries = posts.select("post_id", F.col("received_at").alias("at"), F.lit("delivery").alias("kind"))
