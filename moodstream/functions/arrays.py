@@ -13,6 +13,11 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def occurrences(values: Column, value: Column) -> Column:
+    """How often ``value`` is among ``values``. Where the distinct values have no bound, use ``tally``."""
+    return F.size(values) - F.size(F.array_remove(values, value))
+
+
 def tally(values: Column) -> Column:
     """``(value, count)`` for each distinct element, in ascending order.
 

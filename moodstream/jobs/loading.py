@@ -26,7 +26,7 @@ def load_files(spark: SparkSession, path: str, layout: Mapping[str, str], output
 def load_lines(lines: DataFrame, layout: Mapping[str, str], output: str) -> Loaded:
     """Write sound records to ``output/table=records`` and all others to ``output/table=quarantine``.
 
-    Both are written in one pass over the lines, in place of an earlier load, and returned as read back.
+    ``output`` must be new. Both are written in one pass over the lines, and returned as read back.
     """
     is_ok = F.col("status") == "ok"
     sorted_out = csv_records.parse_records(lines, layout).select(
@@ -37,7 +37,7 @@ def load_lines(lines: DataFrame, layout: Mapping[str, str], output: str) -> Load
         F.when(~is_ok, F.col("line")).alias("line"),
         F.when(is_ok, "records").otherwise("quarantine").alias("table"),
     )
-    sorted_out.write.mode("overwrite").option("partitionOverwriteMode", "STATIC").partitionBy("table").parquet(output)
+    sorted_out.write.partitionBy("table").parquet(output)
     stored = lines.sparkSession.read.schema(sorted_out.schema).parquet(output)
     return Loaded(
         records=stored.where(F.col("table") == "records").drop("table", "line"),

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from moodstream.execution import collect_bounded, local_frame
+from moodstream.functions.arrays import occurrences
 from moodstream.functions.lookups import MAX_ENTRIES, constant_array, known_indices
 
 _STORED = "term string, term_index int, n_occurrences bigint, n_rows bigint"
@@ -52,9 +53,9 @@ DEFAULT_RULE = VocabularyRule()
 def occurrence_rows(rows: DataFrame, *keep: Column | str) -> DataFrame:
     """One row per element of ``tokens``: the ``term``, and whether it ``is_first`` of its kind in its row."""
     ordered = rows.select(*keep, F.sort_array("tokens").alias("ordered"))
-    occurrences = ordered.select("*", F.posexplode_outer("ordered").alias("position", "term"))
+    listed = ordered.select("*", F.posexplode_outer("ordered").alias("position", "term"))
     is_first = ~F.col("term").eqNullSafe(F.get("ordered", F.col("position") - 1))
-    return occurrences.where(F.col("term").isNotNull()).withColumn("is_first", is_first).drop("ordered", "position")
+    return listed.where(F.col("term").isNotNull()).withColumn("is_first", is_first).drop("ordered", "position")
 
 
 def term_statistics(rows: DataFrame, *by: str) -> DataFrame:
@@ -105,7 +106,7 @@ class Vocabulary:
         """The term counts as rows of ``term_index``, ``term`` and ``count``; zeros are not listed."""
         known = rows.select(*keep, known_indices(self.terms, F.col("tokens")).alias("known"))
         listed = known.select("*", F.explode(F.array_distinct("known")).alias("term_index"))
-        count = F.size("known") - F.size(F.array_remove("known", F.col("term_index")))
+        count = occurrences(F.col("known"), F.col("term_index"))
         term = F.get(constant_array(self.terms, "string"), F.col("term_index"))
         return listed.select(*keep, "term_index", term.alias("term"), count.alias("count"))
 

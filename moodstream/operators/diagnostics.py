@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodstream.execution import collect_bounded, local_frame
-from moodstream.functions.arrays import tally
+from moodstream.functions.arrays import occurrences
 from moodstream.functions.lookups import constant_array, known_indices
 from moodstream.functions.numbers import exact
 from moodstream.functions.times import utc_day
@@ -58,12 +58,12 @@ def explain_predictions(posts: DataFrame, model: LinearModel, k: int = 3) -> Dat
     terms, term_weights = zip(*sorted(model.usable_weights.items())) if model.usable_weights else ((), ())
     weights = constant_array(term_weights, "double")
 
-    def contribution(entry: Column) -> Column:
-        amount = F.get(weights, entry["value"]) * entry["count"]
-        return F.struct((-F.abs(amount)).alias("weakness"), entry["value"].alias("index"), amount.alias("amount"))
+    def contribution(index: Column) -> Column:
+        amount = F.get(weights, index) * occurrences(F.col("known"), index)
+        return F.struct((-F.abs(amount)).alias("weakness"), index.alias("index"), amount.alias("amount"))
 
     margin = F.aggregate("known", F.lit(model.intercept), lambda total, index: total + F.get(weights, index))
-    strongest = F.slice(F.sort_array(F.transform(tally(F.col("known")), contribution)), 1, k)
+    strongest = F.slice(F.sort_array(F.transform(F.array_distinct("known"), contribution)), 1, k)
     explained = posts.withColumn("known", known_indices(terms, model.cleaner.words(F.col("value")))).select(
         "post_id", "received_at", verdict(margin).alias("predicted"), strongest.alias("strongest")
     )

@@ -77,5 +77,5 @@ def capture_audit_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _load(lines: DataFrame, layout: dict[str, str]) -> DataFrame:
-    loaded = loading.load_lines(lines, layout, scratch_path(lines.sparkSession, "loaded"))
+    loaded = loading.load_lines(lines, layout, f"{scratch_path(lines.sparkSession, 'loaded')}/tables")
     return loaded.records.unionByName(loaded.quarantine.drop("line"))

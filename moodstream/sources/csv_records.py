@@ -38,15 +38,17 @@ def decimal_number(field: Column) -> Column:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_id`` (the file's path), ``line_no`` from 1 and ``line`` for all files under ``path``.
 
-    Large files are read in blocks by many tasks. A first pass counts the lines of each block, so that
-    lines are numbered where they lie, without a shuffle or one task per file.
+    Large files are read in blocks by many tasks, and lines are numbered from the sizes of the blocks before
+    them, without a shuffle or one task per file. The lines are stored first, because Spark cuts files by the
+    number of cores and a second scan could cut them elsewhere.
     """
-    lines = spark.read.text(path).select(
+    scanned = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line"),
     )
+    lines = materialize(scanned, "lines")
     blocks = lines.groupBy("file_id", "block").agg(F.min("position").alias("first"), F.count("*").alias("n"))
     lines_before = F.sum("n").over(Window.partitionBy("file_id").orderBy("block")) - F.col("n")
     offsets = blocks.select("file_id", "block", (lines_before - F.col("first") + 1).alias("offset"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodstream.functions.times import MICROS_PER_HOUR, period_number
+from moodstream.operators.copies import fold_copies, repeat_rows
 from moodstream.streaming import runtime
 from moodstream.streaming.runtime import CONTINUOUSLY, Trigger
 
@@ -26,22 +27,26 @@ def join_verdicts(
 
     The watermarks and the time bound let Spark forget rows that can no longer find a partner. The hour
     of arrival is part of the key, which spreads a post that keeps being redelivered over many tasks; a
-    verdict is offered under each hour that it could answer, which is usually one.
+    verdict is offered under each hour that it could answer, which is usually one. No key can spread exact
+    copies, so these pass through the join and its state as counts.
     """
     wait = F.expr(f"interval {int(wait_minutes)} minutes")
     arrival, scoring = F.col("received_at"), F.col("scored_at")
-    left = posts.select("post_id", "received_at", "value", _hour(arrival).alias("hour"))
-    right = verdicts.select(
+    left = fold_copies(posts.select("post_id", "received_at", "value"), "n_posts").withColumn("hour", _hour(arrival))
+    right = fold_copies(verdicts.select("post_id", "scored_at", "predicted"), "n_verdicts").select(
         F.col("post_id").alias("scored_id"),
         "scored_at",
         "predicted",
+        "n_verdicts",
         F.explode(F.sequence(_hour(scoring - wait), _hour(scoring))).alias("answered_hour"),
     )
     same_key = (F.col("post_id") == F.col("scored_id")) & (F.col("hour") == F.col("answered_hour"))
     pairs = left.withWatermark("received_at", max_disorder).join(
         right.withWatermark("scored_at", max_disorder), same_key & (scoring >= arrival) & (scoring <= arrival + wait)
     )
-    return pairs.select("post_id", "received_at", "scored_at", "value", "predicted")
+    n_pairs = (F.col("n_posts") * F.col("n_verdicts")).alias("n_pairs")
+    counted = pairs.select("post_id", "received_at", "scored_at", "value", "predicted", n_pairs)
+    return repeat_rows(counted, "n_pairs").drop("n_pairs")
 
 
 def start_joining(
@@ -114,13 +119,5 @@ def read_unscored(spark: SparkSession, output: str) -> DataFrame:
     return runtime.read_rows(spark, output, "post_id bigint, received_at timestamp, reason string")
 
 
-def repeat_rows(rows: DataFrame, count: str, chunk: int = 100_000) -> DataFrame:
-    """Each row ``count`` times. A huge count is cut into chunks, which are expanded in separate tasks."""
-    starts = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1, F.lit(chunk).cast("bigint")))
-    chunks = rows.withColumn("chunk_start", starts).repartition(*rows.columns, "chunk_start")
-    size = F.least(F.col(count) - F.col("chunk_start"), F.lit(chunk)).cast("int")
-    return chunks.withColumn("copy", F.explode(F.array_repeat(F.lit(0), size))).drop("chunk_start", "copy")
-
-
 def _hour(instant: Column) -> Column:
     return period_number(instant, MICROS_PER_HOUR)

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from moodstream import execution, session
 from moodstream.execution import TooManyRowsError, local_frame
 from moodstream.functions import arrays, lookups, splits, times
-from moodstream.operators import ranking
-from moodstream.streaming.verdicts import repeat_rows
+from moodstream.operators import copies, ranking
 from tests.samples import at, rows_of
 
 
@@ -69,7 +68,18 @@ def test_top_per_group_with_one_huge_group(spark, k):
 
 def test_repeat_rows_across_chunks(spark):
     rows = local_frame(spark, [("a", 1), ("b", 10), ("c", 23)], "key string, n bigint")
-    assert Counter(row.key for row in repeat_rows(rows, "n", chunk=10).collect()) == {"a": 1, "b": 10, "c": 23}
+    assert Counter(row.key for row in copies.repeat_rows(rows, "n", chunk=10).collect()) == {"a": 1, "b": 10, "c": 23}
+
+
+def test_folded_copies_come_back_as_the_same_rows_in_many_tasks(spark):
+    odd = [(None, None, None), (at(), "", 0.0), (at(), "", -0.0), (at(), None, float("nan"))] * 2
+    rows = local_frame(spark, odd + [(at(), "good", 1.0)] * 4000, "t timestamp, text string, x double").coalesce(1)
+    with session.settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 100}):
+        folded = copies.fold_copies(rows, "n")
+        repeated = copies.repeat_rows(folded, "n").withColumn("task", F.spark_partition_id()).drop("n").collect()
+        assert folded.count() == 4 + 41
+    assert Counter(repr(row[:3]) for row in repeated) == Counter(repr(tuple(row)) for row in rows.collect())
+    assert max(Counter(row.task for row in repeated).values()) < len(repeated) / 3
 
 
 def test_only_small_tables_get_a_broadcast_hint(spark):

@@ -206,6 +206,12 @@ def test_verdicts_find_their_posts_whichever_stream_is_ahead(spark, job):
     assert rows_in_state(query) < before / 2
 
 
+def test_a_flood_of_copies_is_held_in_the_join_as_a_count(spark, job):
+    running = job(verdicts.start_joining, "posts", "prediction_log")
+    [query] = running.deliver([post(1, "advert", minutes=20)] * 5000, [(1, at(minutes=21), 1.0)] * 3)
+    assert verdicts.read_joined(spark, running.output).count() == 15_000 and rows_in_state(query) == 2
+
+
 def test_posts_are_reported_as_unscored_once_both_streams_move_on_in_one_run(spark, job):
     running = job(verdicts.start_unscored_report, "posts", "prediction_log")
     posts = [post(number, None, minutes=7) for number in (1, 2, 3, 3, 4, 5)]
