@@ -163,7 +163,7 @@ _PATH_HELP = {
 
 
 def _corpus(spark: SparkSession, args: Arguments) -> DataFrame:
-    return spread(csv_files.read_corpus(spark, args.corpus, multiline=not args.single_line))
+    return csv_files.read_corpus(spark, args.corpus, multiline=not args.single_line)
 
 
 def _table(spark: SparkSession, path: str, name: str) -> DataFrame:

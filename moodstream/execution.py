@@ -41,15 +41,15 @@ def task_count(spark: SparkSession, n_bytes: int) -> int:
     return max(1, busy, math.ceil(n_bytes / MAX_TASK_BYTES))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Repartition a scan that is too small for Spark to split; larger ones are left as they are.
+def spread(scan: DataFrame, splittable: bool = True) -> DataFrame:
+    """Repartition a scan that Spark would read in too few tasks; any other is left as it is.
 
-    Cleaning text costs far more than shuffling it, so a few megabytes in one task would leave most
-    cores idle for most of the job.
+    Cleaning text costs far more than shuffling it. A few megabytes, or a few large files that are not
+    ``splittable``, would leave most cores idle for most of the job.
     """
     n_bytes = stored_bytes(scan)
     tasks = task_count(scan.sparkSession, n_bytes)
-    n_splits = math.ceil(n_bytes / MIN_SPLIT_BYTES)
+    n_splits = math.ceil(n_bytes / MIN_SPLIT_BYTES) if splittable else len(scan.inputFiles())
     return scan.repartition(tasks) if tasks >= 2 * max(1, n_splits) else scan
 
 

@@ -7,10 +7,9 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
-from contextlib import ExitStack
 
 from pyspark.ml.classification import Classifier
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodstream.execution import cached, collect_bounded, local_frame, map_concurrently
@@ -164,32 +163,25 @@ def compare_models(
         "id", "class", is_training(F.col("id")).alias("is_training"), cleaner.tokens(F.col("text")).alias("tokens")
     )
 
-    with ExitStack() as caches:
-        tokenized = caches.enter_context(cached(rows))
+    with cached(rows) as tokenized:
         sizes = tokenized.groupBy("is_training", "class").agg(F.count("*"), F.sum(F.size("tokens"))).collect()
         training_rows = Counter({label: n_rows for trains, label, n_rows, _ in sizes if trains})
         test_rows = Counter({label: n_rows for trains, label, n_rows, _ in sizes if not trains})
         n_tokens = sum(size[-1] for size in sizes)
 
-        def featurise(name: str) -> DataFrame:
-            features = featurisers[name](tokenized)
-            needed = features.select(learners.as_label(F.col("class")), "is_training", "features")
-            return caches.enter_context(cached(needed))
+        def cells_of(featuriser: str) -> list[tuple]:
+            features = featurisers[featuriser](tokenized)
+            with cached(features.select(learners.as_label(F.col("class")), "is_training", "features")) as data:
+                training = learners.sized_for_solver(data.where("is_training"), n_tokens)
+                test = data.where("not is_training")
+                found = map_concurrently(spark, lambda make: _test_cells(make(), training, test), candidates.values())
+            return [(featuriser, learner, *cell) for learner, cells in zip(candidates, found) for cell in cells]
 
-        features = dict(zip(featurisers, map_concurrently(spark, featurise, featurisers)))
-
-        def test_cells(pair: tuple[str, str]) -> list[tuple]:
-            data = features[pair[0]]
-            fitted = candidates[pair[1]]().fit(learners.sized_for_solver(data.where("is_training"), n_tokens))
-            cells = metrics.confusion_counts(fitted.transform(data.where("not is_training")), "label", "prediction")
-            return [(*pair, *cell) for cell in collect_bounded(cells, 4, "cells")]
-
-        pairs = [(featuriser, learner) for learner in candidates for featuriser in featurisers]
-        cells = [cell for found in map_concurrently(spark, test_cells, pairs) for cell in found]
+        cells = [cell for found in map_concurrently(spark, cells_of, featurisers) for cell in found]
 
     commonest = 1.0 if training_rows[1] > training_rows[0] else 0.0
     baseline = _cell_scores(spark, [("", "", label, commonest, n_rows) for label, n_rows in test_rows.items()])
-    no_test_rows = [(*pair, None, None, 0) for pair in pairs]
+    no_test_rows = [(featuriser, learner, None, None, 0) for featuriser in featurisers for learner in candidates]
     best_first = Window.orderBy(F.desc("weighted_f1"), "featuriser", "learner")
     return _cell_scores(spark, cells + no_test_rows).select(
         "featuriser",
@@ -202,6 +194,11 @@ def compare_models(
     )
 
 
+def _test_cells(learner: Classifier, training: DataFrame, test: DataFrame) -> list[Row]:
+    cells = metrics.confusion_counts(learner.fit(training).transform(test), "label", "prediction")
+    return collect_bounded(cells, 4, "cells")
+
+
 def _cell_scores(spark: SparkSession, cells: list[tuple]) -> DataFrame:
     schema = "featuriser string, learner string, truth double, predicted double, n_rows bigint"
     table = local_frame(spark, cells, schema)

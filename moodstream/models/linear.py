@@ -55,7 +55,7 @@ class LinearModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LinearModel:
         stored = collect_bounded(spark.read.schema(_STORED).parquet(path), 1, f"model in {path}")
-        if not stored or None in stored[0]:
+        if not stored or None in tuple(stored[0]):
             raise ValueError(f"{path} holds no saved model.")
         stop_words, whole_links, terms, weights, intercept = stored[0]
         return cls(Cleaner(frozenset(stop_words), whole_links), dict(zip(terms, weights, strict=True)), intercept)

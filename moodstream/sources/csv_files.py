@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodstream.execution import spread
 from moodstream.sources.csv_records import decimal_number
 
 # RFC 4180 quoting. Naming the line end stops the parser from rewriting line breaks inside a text.
@@ -28,10 +29,11 @@ def read_corpus(spark: SparkSession, path: str, multiline: bool = True) -> DataF
     """A training corpus: files with a header and the fields ``id``, ``class`` and ``text``.
 
     Bad numbers become null and extra fields are dropped. Ids keep all their digits, because the split
-    rests on them. If no text holds a line break, turn ``multiline`` off: large files are then split
-    over many tasks, and an unclosed quote spoils only its own line.
+    rests on them. If no text holds a line break, turn ``multiline`` off: large files are then parsed
+    by many tasks, and an unclosed quote spoils only its own line.
     """
-    fields = _read_fields(spark, path, "id string, class string, text string", multiline)
+    scan = _read_fields(spark, path, "id string, class string, text string", multiline)
+    fields = spread(scan, splittable=not multiline)
     return fields.select(
         F.col("id").try_cast("decimal(38,0)").try_cast("bigint").alias("id"),
         decimal_number(F.col("class")).alias("class"),

@@ -34,12 +34,12 @@ ODD_TEXTS = [
     "abc@ def @@ghi @\njkl mail bob@example.com @",
     "https://www.example.com/good see HTTP://example.com/bad xwww.film.org",
     "page#top great#a#b ##day @Bob_1 (@ann) #good film",
-    "Café WOW 100% İstanbul Kelvin ΟΔΟΣ naïve 😀 今日は a_ _b",
+    "Café WOW 100% İstanbul \u212aelvin ΟΔΟΣ naïve 😀 今日は a_ _b",
     "good " * 3000 + "bad",
     "x" * 5000,
 ]
 FUZZ_PIECES = [
-    *"@@@###    __..,'\"/:\\\n\r\t\v\f\x85  ́️12aIé今😀𝐀Kİ",
+    *"@@@###    __..,'\"/:\\\n\r\t\v\f\x85  ́️12aIé今😀𝐀\u212aİ",
     *("good", "BAD", "the", "Film", "ab", "xyz", "http://", "https://", "www.", "WWW."),
 ]
 

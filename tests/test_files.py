@@ -48,6 +48,15 @@ def test_bad_numbers_in_a_corpus_become_null(spark, tmp_path, multiline):
     ]
 
 
+def test_one_large_corpus_file_is_spread_over_the_cores(spark, tmp_path):
+    text = "good film\n" * 100
+    (tmp_path / "corpus.csv").write_text("Id,class,text\n" + f'1,0,"{text}"\n' * 30_000)
+    corpus = csv_files.read_corpus(spark, str(tmp_path))
+    by_task = corpus.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(row["count"] for row in by_task) == 30_000
+    assert len(by_task) == spark.sparkContext.defaultParallelism
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_by_many_tasks(spark, tmp_path):
     sizes = {"large.csv": 3000, "small.csv": 5}
     for name, n_lines in sizes.items():

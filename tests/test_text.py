@@ -36,7 +36,7 @@ def test_worked_examples_with_the_english_stop_list(spark):
         "not good": ["good"],
         "I don't like it": ["like"],
         "didn't like": ["didn", "like"],
-        "Kelvin İstanbul IRIS": ["elvin", "stanbul", "iris"],
+        "\u212aelvin İstanbul IRIS": ["elvin", "stanbul", "iris"],
         "ok :)": [],
         None: [],
     }
@@ -79,12 +79,13 @@ def test_fused_cleaning_equals_the_single_steps_in_turn(spark, cleaner):
 
 
 def test_lowercase_follows_unicode_and_not_the_locale(spark):
-    values = ["IRIS É", "İ", "ΟΔΟΣ ΣΑ", "Kß", *TEXTS]
+    values = ["IRIS É", "İ", "ΟΔΟΣ ΣΑ", "\u212aß", *TEXTS]
     assert apply(spark, text.lowercase, values) == [value.lower() for value in values]
 
 
 def test_spaces_and_non_letters(spark):
-    assert apply(spark, text.squeeze_spaces, [' a  "b"\tc \n d  ']) == ["a  b \tc d "]
+    assert apply(spark, text.squeeze_spaces, [' a  "b"\tc \n d  ']) == ["a  b \tc d"]
+    assert apply(spark, text.squeeze_spaces, [' "a" ', "a \n"]) == [" a ", "a "]
     assert apply(spark, text.strip_non_letters, ["a😀1\té B"]) == ["a     B"]
 
 
