@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import CountVectorizer
 
 from moodstream import LinearModel, cli
+from moodstream.execution import local_frame
+from moodstream.models import learners
 from moodstream.sources import csv_files
 from moodstream.streaming import monitor
 from tests import samples
@@ -47,6 +51,25 @@ def test_the_holdout_takes_a_corpus_path(run, corpus):
     assert rows_of(run("holdout", corpus, "--max-terms", 2), "n_terms", "weighted_f1") == [(2, 1.0)]
 
 
+def test_the_comparison_lists_the_best_pair_first(run, corpus):
+    ranking = run("compare", corpus).collect()
+    assert [row.rank for row in ranking] == list(range(1, 13)) and ranking[0].weighted_f1 == 1
+
+
+def test_an_adopted_pipeline_is_replaced_by_a_better_model(spark, run, corpus, tmp_path):
+    pipeline, model, sheet = tmp_path / "pipeline", tmp_path / "model", tmp_path / "sheet.parquet"
+    upside_down = local_frame(spark, [(0.0, ["good"]), (1.0, ["bad"])], "label double, tokens array<string>")
+    stages = [CountVectorizer(inputCol="tokens", outputCol="features"), learners.svm()]
+    Pipeline(stages=stages).fit(upside_down).save(str(pipeline))
+    run("adopt", pipeline, model)
+    assert LinearModel.load(spark, str(model)).weights["good"] < 0
+
+    labelled = [(key, text, None, label) for key, label, text in samples.separable_corpus(100)]
+    samples.write_parquet(sheet, "audit_sheet", labelled)
+    assert run("retrain", corpus, sheet, model).first().promoted
+    assert LinearModel.load(spark, str(model)).weights["good"] > 0
+
+
 def test_stored_posts_are_scored_and_cut_into_sheets(spark, run, model_path, tmp_path):
     posts = tmp_path / "posts.parquet"
     samples.write_parquet(posts, "posts", [post(1, "good\nfilm"), post(2, None)])
