@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from moodstream.session import scratch_path
+from moodstream.session import scratch_path, settings
+from moodstream.sources.folders import Folder
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -24,6 +26,7 @@ MIN_TASK_BYTES = 256 << 10
 MIN_SPLIT_BYTES = 4 << 20
 MAX_TASK_BYTES = 128 << 20
 MAX_BROADCAST_ROWS = 500_000
+RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 class TooManyRowsError(ValueError):
@@ -73,7 +76,31 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to shared scratch space and read them from there, cutting their lineage."""
-    path = f"{scratch_path(rows.sparkSession, label)}/rows"
+    return _write_and_read(rows, f"{scratch_path(rows.sparkSession, label)}/rows")
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a ``store`` function that works like ``materialize``, for tables that end with the block.
+
+    The shuffle files behind each table are released as soon as it is written, so a job of many steps
+    needs the disk of its largest step, not of all of them.
+    """
+    folder, names = Folder(spark, scratch_path(spark, label)), []
+
+    def store(rows: DataFrame) -> DataFrame:
+        names.append(name := uuid.uuid4().hex)
+        with settings(spark, RELEASE_SHUFFLE_FILES):
+            return _write_and_read(rows, f"{folder.path}/{name}")
+
+    try:
+        yield store
+    finally:
+        for name in names:
+            folder.discard(name)
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

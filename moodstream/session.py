@@ -1,11 +1,15 @@
-"""The Spark session, temporary changes to its settings, and scratch space on shared storage."""
+"""The Spark session, temporary changes to its settings, and what it keeps on shared storage."""
 
 from __future__ import annotations
 
+import functools
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -47,6 +51,22 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return path
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application, so that tasks can run its Python code."""
+    context = spark.sparkContext
+    name = f"moodstream-{context.applicationId}.zip"
+    package = Path(__file__).parent
+    if not package.is_dir() or any(path.endswith(name) for path in context.listFiles):
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for source in sorted(package.rglob("*.py")):
+            archive.write(source, source.relative_to(package.parent))
+    folder = Folder(spark, scratch_path(spark, "code"))
+    folder.publish(name, content.getvalue())
+    context.addPyFile(f"{folder.path}/{name}")
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
@@ -54,5 +74,9 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="moodstream-"))
-    return context.getCheckpointDir()
+    return _single_machine_root()
+
+
+@functools.cache
+def _single_machine_root() -> str:
+    return tempfile.mkdtemp(prefix="moodstream-")

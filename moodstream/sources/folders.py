@@ -44,12 +44,12 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, content: str) -> None:
+    def publish(self, name: str, content: bytes) -> None:
         """Add a small file that appears whole or not at all. An existing file is never replaced."""
         target, draft = self._child(name), self._child(f"_{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(content.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):

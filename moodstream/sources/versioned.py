@@ -34,7 +34,7 @@ class CommitLog:
         """Add and return the version that follows ``after``. Fails if another job got there first."""
         document = {**content, "version": after["version"] + 1 if after else 0}
         name = f"{document['version']:012d}.json"
-        self._folder.publish_text(name, json.dumps(document))
+        self._folder.publish(name, json.dumps(document).encode())
         self._written.append(name)
         if len(self._written) > KEPT_VERSIONS:
             self._folder.discard(self._written.pop(0))
