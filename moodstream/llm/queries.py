@@ -6,8 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodstream.execution import spread
-from moodstream.llm import chat, packing, quality, sharding, token_counts, warc
+from moodstream.llm import (
+    chat,
+    decontamination,
+    line_dedup,
+    near_duplicates,
+    packing,
+    quality,
+    repeated_spans,
+    sharding,
+    token_counts,
+    warc,
+)
 from moodstream.llm.frames import text_or_empty
+from moodstream.llm.minhash import MinHash
 from moodstream.llm.tokenizer_files import tokenizer_path
 from moodstream.session import scratch_path
 
@@ -38,6 +50,35 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.piece_digests(packing.pack_sequences(docs, tokenizer_path(PACKING_TOKENIZER)))
 
 
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where a link means that 85% of the five-word shingles are shared."""
+    docs = spread(read_table(spark, data_dir, "documents"))
+    return near_duplicates.find_groups(docs, MinHash(threshold_percent=85))
+
+
+def remove_repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when strings of 50 bytes that an earlier document has are cut out."""
+    return repeated_spans.remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that equal or nearly equal an earlier line of the corpus."""
+    deduplicated = line_dedup.deduplicate_lines(read_table(spark, data_dir, "documents"))
+    return deduplicated.select("doc_id", "n_lines", "n_removed_lines", "text")
+
+
+def flag_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document has 13 words in a row of a benchmark item, two of which may be replaced."""
+    docs = spread(read_table(spark, data_dir, "documents"))
+    return decontamination.contamination_report(docs, read_table(spark, data_dir, "benchmark"))
+
+
 def assess_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, the lines that it loses, and whether it is kept."""
     assessed = quality.assess(spread(read_table(spark, data_dir, "documents")))
