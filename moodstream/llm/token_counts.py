@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from moodstream.functions.arrays import bind
 from moodstream.llm.batches import FragmentCache, binary_array, raw_bytes, text_slices
 from moodstream.llm.frames import id_and_text
 from moodstream.llm.tokenizer_files import broadcast_tokenizer
@@ -27,8 +28,10 @@ COUNT = np.dtype(">i4")
 STEP = np.dtype(np.int16)
 SPACE_MARK = "▁"  # how SentencePiece writes a space
 BARRIER = "\x00"
-COUNTED_BYTES = 4 << 20
-MAX_REMEMBERED_PAIRS = 1 << 19
+MAX_TOKEN_CHARS = 32
+COUNTED_BYTES = 2 << 20
+CACHE_BYTES = 80 << 20
+MAX_REMEMBERED_PAIRS = 1 << 17
 
 
 class PrefixCounter:
@@ -51,7 +54,7 @@ class PrefixCounter:
             encoded = list(piece.encode())
             self._may_join[encoded[:-1], encoded[1:]] = True
         self._compatible = functools.lru_cache(MAX_REMEMBERED_PAIRS)(self._encodes_apart)
-        self._cache = FragmentCache(lambda fragments: map(self._steps, fragments))
+        self._cache = FragmentCache(lambda fragments: map(self._steps, fragments), CACHE_BYTES)
 
     def count(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each text, the counts of its first 0, 1, 2 ... characters; all end to end, and their offsets.
@@ -98,6 +101,8 @@ class PrefixCounter:
         unchanged = self._library.normalize(probe) == f" {probe}".replace(" ", SPACE_MARK)
         if not (unchanged and self._library.is_byte(self._barrier[-1])):
             raise ValueError("Prefix counts need a BPE model with byte fallback that does not normalise text.")
+        if max(map(len, self._ids)) > MAX_TOKEN_CHARS:
+            raise ValueError(f"Prefix counts need tokens of at most {MAX_TOKEN_CHARS} characters.")
 
 
 @functools.lru_cache(maxsize=1)
@@ -146,17 +151,23 @@ def total_tokens(prefix_counts: Column) -> Column:
 
 
 def longest_prefix(prefix_counts: Column, budget: int) -> Column:
-    """The most characters from the start that come to at most ``budget`` tokens; cut the text there."""
+    """The most characters from the start that come to at most ``budget`` tokens; cut the text there.
+
+    Every longer prefix has a token end within any ``MAX_TOKEN_CHARS`` characters. So once that many prefixes
+    in a row are over budget all later ones are, and a binary search finds the last that is not.
+    """
     if budget < 0:
         raise ValueError("A budget cannot be negative.")
 
-    @F.arrow_udf("long")
-    def search(tables: pa.Array) -> pa.Array:
-        found = [table and np.flatnonzero(np.frombuffer(table, COUNT) <= budget)[-1] for table in tables.to_pylist()]
-        return pa.array(found, pa.int64())
+    def search(table: Column) -> Column:
+        def advance(reached: Column, stride: Column) -> Column:
+            ahead = F.sequence(reached + stride, reached + stride + MAX_TOKEN_CHARS - 1)
+            fits = F.exists(ahead, lambda n_chars: tokens_of_prefix(table, n_chars) <= budget)
+            return F.when((reached + stride <= _n_chars(table)) & fits, reached + stride).otherwise(reached)
+
+        return F.aggregate(F.lit([1 << power for power in reversed(range(29))]), F.lit(0), advance)
 
-    over_budget = total_tokens(prefix_counts) > budget
-    return F.coalesce(search(F.when(over_budget, prefix_counts)), _n_chars(prefix_counts))
+    return F.when(total_tokens(prefix_counts) <= budget, _n_chars(prefix_counts)).otherwise(bind(prefix_counts, search))
 
 
 def _n_chars(prefix_counts: Column) -> Column:
