@@ -73,14 +73,17 @@ def write_archives(
     spark = pages.sparkSession
     ship_library(spark)
     date = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    records = _planned_records(pages, min_revisit_bytes)
-    archive = random_group(group_count(pages, "html", archive_bytes), "page_id", "url", "digest")
+    archive = random_group(group_count(pages, "html", archive_bytes), "page_id", "digest").alias("archive")
+    records = _described(pages).select(archive, "*").groupBy("archive")
+    revisits = _revisits(_described(pages), min_revisit_bytes).select(archive, "*").groupBy("archive")
 
-    def compress(key: tuple[pa.Scalar], members: pa.Table) -> pa.Table:
+    def compress(members: pa.Table, revisiting: pa.Table) -> pa.Table:
+        originals = {(row["page_id"], row["digest"]): row["refers_to"] for row in revisiting.to_pylist()}
         ordered = members.sort_by([(name, "ascending") for name in ("url", "page_id", "digest")]).to_pylist()
-        return pa.table({"content": [compress_records([_record(page, date) for page in ordered], level)]})
+        written = [_record(page, originals.get((page["page_id"], page["digest"])), date) for page in ordered]
+        return pa.table({"content": [compress_records(written, level)]})
 
-    archives = records.withColumn("archive", archive).groupBy("archive").applyInArrow(compress, "content binary")
+    archives = records.cogroup(revisits).applyInArrow(compress, "content binary")
     # The text writer copies bytes as they are. Its line ending is an empty frame, which readers skip.
     writer = archives.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1)
     writer.text(path, compression="none", lineSep=EMPTY_SKIPPABLE_FRAME.decode("ascii"))
@@ -147,21 +150,22 @@ def decompress_records(archive: bytes) -> Iterator[tuple[int, bytes]]:
         yield start, b"".join(pieces)
 
 
-def _planned_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """Find the revisits on digests alone. Payloads are then joined by page, however often one is copied."""
+def _described(pages: DataFrame) -> DataFrame:
     payload = text_or_empty("html").cast("binary")
-    described = pages.select(
+    return pages.select(
         F.col("page_id").cast("long").alias("page_id"),
         "url",
         payload.alias("payload"),
         F.length(payload).cast("long").alias("size"),
         F.sha2(payload, 256).alias("digest"),
     )
+
+
+def _revisits(described: DataFrame, min_revisit_bytes: int) -> DataFrame:
+    """``page_id, digest, refers_to``, found on digests alone, so that payloads are shuffled only once."""
     sizeable = described.where(F.col("size") >= min_revisit_bytes).select("page_id", "digest").distinct()
     originals = sizeable.groupBy("digest").agg(F.min("page_id").alias("refers_to"))
-    revisits = sizeable.join(originals, "digest").where(F.col("page_id") > F.col("refers_to"))
-    planned = described.join(revisits, ["page_id", "digest"], "left")
-    return planned.withColumn("payload", F.when(F.col("refers_to").isNull(), F.col("payload")))
+    return sizeable.join(originals, "digest").where(F.col("page_id") > F.col("refers_to"))
 
 
 def _train_dictionary(records: Sequence[bytes], level: int) -> zstandard.ZstdCompressionDict | None:
@@ -174,10 +178,10 @@ def _train_dictionary(records: Sequence[bytes], level: int) -> zstandard.ZstdCom
     return zstandard.train_dictionary(size, samples, k=256, d=8, split_point=1.0, level=level)
 
 
-def _record(page: Mapping, date: str) -> bytes:
+def _record(page: Mapping, refers_to: int | None, date: str) -> bytes:
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {page['size']}"
-    block = http.encode() + BLANK_LINE + (page["payload"] or b"")
-    is_revisit = page["refers_to"] is not None
+    is_revisit = refers_to is not None
+    block = http.encode() + BLANK_LINE + (b"" if is_revisit else page["payload"])
     fields = {
         "WARC-Type": "revisit" if is_revisit else "response",
         "WARC-Record-ID": _record_id(page["page_id"], page["digest"]),
@@ -185,9 +189,9 @@ def _record(page: Mapping, date: str) -> bytes:
         "WARC-Target-URI": quote(page["url"] or "about:blank", URI_CHARACTERS),
         "WARC-Payload-Digest": f"sha256:{page['digest']}",
         "WARC-Profile": IDENTICAL_PAYLOAD if is_revisit else None,
-        "WARC-Refers-To": _record_id(page["refers_to"], page["digest"]) if is_revisit else None,
+        "WARC-Refers-To": _record_id(refers_to, page["digest"]) if is_revisit else None,
         "Page-ID": page["page_id"],
-        "Refers-To-Page-ID": page["refers_to"],
+        "Refers-To-Page-ID": refers_to,
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": len(block),
     }
