@@ -6,19 +6,19 @@ import argparse
 from collections.abc import Callable, Sequence
 from urllib.parse import urlsplit
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from moodstream.execution import spread
 from moodstream.functions.tokens import Cleaner
-from moodstream.jobs import audits, experiments, loading, publishing
+from moodstream.jobs import audits, experiments, loading, publishing, repairs
 from moodstream.models.linear import LinearModel
 from moodstream.models.vocabulary import DEFAULT_RULE, VocabularyRule
 from moodstream.plans.directory import named_queries
 from moodstream.session import build_session
 from moodstream.sources import csv_files, csv_records, feeds, stop_lists
 from moodstream.sources.tables import SCHEMAS
-from moodstream.streaming import monitor, rankings, runtime
+from moodstream.sources.versioned import VersionedTable
+from moodstream.streaming import compaction, monitor, rankings, runtime
 
 LAYOUTS = {"corpus": csv_records.CORPUS_LAYOUT, "audit": csv_records.AUDIT_LAYOUT}
 SHOWN_ROWS = 30
@@ -33,7 +33,13 @@ def holdout(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def compare(spark: SparkSession, args: Arguments) -> DataFrame:
     """Rank all pairs of featuriser and learner on one hold-out split."""
-    return experiments.compare_models(_corpus(spark, args), _cleaner(spark, args)).orderBy("rank")
+    return experiments.compare_models(_corpus(spark, args), _cleaner(spark, args), args.max_forest_rows).orderBy("rank")
+
+
+def pairs(spark: SparkSession, args: Arguments) -> None:
+    """Save all compared pairs, so that the live job can load whichever is chosen."""
+    for by_learner in publishing.publish_pairs(_corpus(spark, args), _cleaner(spark, args), args.output).values():
+        print(*by_learner.values(), sep="\n")
 
 
 def train(spark: SparkSession, args: Arguments) -> None:
@@ -49,7 +55,7 @@ def retrain(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def adopt(spark: SparkSession, args: Arguments) -> None:
     """Publish a saved MLlib pipeline of term counts and a linear SVM as a model."""
-    LinearModel.from_pipeline(PipelineModel.load(args.pipeline), _cleaner(spark, args)).save(spark, args.model)
+    publishing.adopt_pipeline(spark, args.pipeline, args.model, _cleaner(spark, args))
 
 
 def score(spark: SparkSession, args: Arguments) -> None:
@@ -64,8 +70,25 @@ def sheets(spark: SparkSession, args: Arguments) -> None:
 
 
 def audit(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Measure logged predictions against the hand labels in text,pred,hand files."""
-    return audits.audit_files(spark, args.files, args.multiline)
+    """Measure the predictions in filled-in sheets against their hand labels, day by day."""
+    return audits.audit_files(spark, args.files) if args.single_line else audits.audit_sheets(spark, args.files)
+
+
+def repair(spark: SparkSession, args: Arguments) -> None:
+    """Complete a verdict log with the model's verdicts on the posts that it missed."""
+    posts, log = _table(spark, args.posts, "posts"), _table(spark, args.log, "prediction_log")
+    repairs.write_completed(posts, log, LinearModel.load(spark, args.model), args.output)
+
+
+def compact(spark: SparkSession, args: Arguments) -> None:
+    """Roll the CSV files that live scoring has finished into a table by day."""
+    compaction.compact(spark, args.scored, args.output)
+
+
+def expired(spark: SparkSession, args: Arguments) -> None:
+    """List what earlier runs left in a table's folder and no kept version needs. Nothing is deleted."""
+    for path in VersionedTable(spark, args.table).expired_paths():
+        print(path)
 
 
 def load(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -121,13 +144,18 @@ def build_parser() -> argparse.ArgumentParser:
     vocabulary.add_argument("--min-rows", type=int, default=DEFAULT_RULE.min_rows, help="rows that a term must be in")
 
     command(holdout, parents=[corpus, cleaning, vocabulary])
-    command(compare, parents=[corpus, cleaning])
+    comparing = command(compare, parents=[corpus, cleaning])
+    comparing.add_argument("--max-forest-rows", type=int, help="fit the forests on a sample of about this size")
+    command(pairs, "output", parents=[corpus, cleaning])
     command(train, "model", parents=[corpus, cleaning, vocabulary])
     command(retrain, "sheet", "model", parents=[corpus])
     command(adopt, "pipeline", "model", parents=[cleaning])
     command(score, "posts", "model", "output")
     command(sheets, "posts", "model", "output")
-    command(audit, "files").add_argument("--multiline", action="store_true", help="texts may hold line breaks")
+    command(audit, "files").add_argument("--single-line", action="store_true", help="logs of one record per line")
+    command(repair, "posts", "log", "model", "output")
+    command(compact, "scored", "output")
+    command(expired, "table")
     command(load, "files", "output").add_argument("--layout", choices=LAYOUTS, default="corpus")
 
     watching = command(live, "feed", "model", "output")
@@ -155,6 +183,9 @@ _PATH_HELP = {
     "model": "the model's folder",
     "pipeline": "a saved MLlib PipelineModel",
     "posts": "a Parquet table of posts",
+    "log": "a Parquet table of post_id, scored_at and predicted",
+    "scored": "the folder 'scored' in the output of the live job",
+    "table": "a versioned table's folder, which holds 'commits' and 'data'",
     "sheet": "a Parquet table of post_id, text and hand",
     "files": "a CSV file or a folder of them, each with a header",
     "feed": "a folder that receives text files with one post per line, or tcp://HOST:PORT",

@@ -23,6 +23,14 @@ class Cleaner:
     stop_words: frozenset[str]
     whole_links: bool = False
 
+    @classmethod
+    def described_by(cls, description: dict) -> Cleaner:
+        return cls(frozenset(description["stop_words"]), description["whole_links"])
+
+    def describe(self) -> dict:
+        """The rules in a form that can be saved as JSON."""
+        return {"stop_words": sorted(self.stop_words), "whole_links": self.whole_links}
+
     def words(self, text: Column) -> Column:
         """The tokens with the stop words still among them. Scoring and counting work from these."""
         return steps.words(text, self.whole_links)

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from moodstream.execution import broadcast_if_small, local_frame, materialize
+from moodstream.execution import broadcast_if_small, materialize
 from moodstream.functions.splits import shuffle_key
 from moodstream.functions.times import utc_day
-from moodstream.models.catalog import PublishedModel
+from moodstream.models.catalog import Catalog
 from moodstream.models.learners import TWO_CLASSES
 from moodstream.models.linear import LinearModel, verdict
 from moodstream.operators import metrics
@@ -18,7 +18,7 @@ from moodstream.operators.deliveries import first_deliveries
 from moodstream.operators.diagnostics import margins_by_model
 from moodstream.operators.ranking import top_per_group
 from moodstream.operators.sentiment import with_verdict
-from moodstream.sources import csv_files, csv_records
+from moodstream.sources import csv_files, csv_records, csv_sheets
 
 SHEET_SCHEMA = "text string, pred double, hand double, day date"
 
@@ -43,14 +43,13 @@ def read_sheets(spark: SparkSession, path: str) -> DataFrame:
     return csv_files.read_csv(spark, path, SHEET_SCHEMA, header=True).select("day", "text", "pred", "hand")
 
 
-def audit_files(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """The weighted F1 of the predictions in ``text,pred,hand`` files against their hand labels.
+def audit_sheets(spark: SparkSession, path: str) -> DataFrame:
+    """The audit for each day of the filled-in sheets of ``write_sheets``. Texts may span lines."""
+    return audit_records(csv_sheets.read_records(spark, path), by=["day"])
 
-    Files hold one record per line. Set ``multiline`` for the sheets of ``write_sheets``, whose quoted
-    texts may hold line breaks.
-    """
-    if multiline:
-        return audit_records(csv_files.read_audit_sheets(spark, path))
+
+def audit_files(spark: SparkSession, path: str) -> DataFrame:
+    """The audit of ``text,pred,hand`` logs that hold one record per line. For sheets, use ``audit_sheets``."""
     return audit_lines(csv_records.read_lines(spark, path))
 
 
@@ -59,10 +58,10 @@ def audit_lines(lines: DataFrame) -> DataFrame:
     return audit_records(csv_records.parse_records(lines, csv_records.AUDIT_LAYOUT))
 
 
-def audit_records(records: DataFrame) -> DataFrame:
+def audit_records(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """All records, those with both ``pred`` and ``hand``, and the weighted F1 of the latter."""
-    scores = metrics.weighted_scores(records, "hand", "pred")
-    return scores.select((F.col("n_used") + F.col("n_skipped")).alias("n_records"), "n_used", "weighted_f1")
+    scores = metrics.weighted_scores(records, "hand", "pred", by)
+    return scores.select(*by, (F.col("n_used") + F.col("n_skipped")).alias("n_records"), "n_used", "weighted_f1")
 
 
 def audit_by_day(sheet: DataFrame, posts: DataFrame) -> DataFrame:
@@ -77,18 +76,20 @@ def audit_by_day(sheet: DataFrame, posts: DataFrame) -> DataFrame:
     return scores.select("day", "n_used", "accuracy", "weighted_f1")
 
 
-def audit_models(sheet: DataFrame, published: Sequence[PublishedModel]) -> DataFrame:
+def audit_models(sheet: DataFrame, catalog: Catalog) -> DataFrame:
     """Weighted F1 and ROC area of each model on the posts that people labelled 0 or 1."""
-    scored = margins_by_model(of_two_hands(sheet), published, "hand")
-    counts = materialize(metrics.margin_counts(scored, "hand", "margin", by=["model_id"]), "margins")
+    labelled = of_two_hands(sheet)
+    counts = catalog.report(
+        lambda group: metrics.margin_counts(margins_by_model(labelled, group, "hand"), "hand", "margin", by=["model_id"])
+    )
     cells = counts.withColumn("predicted", verdict(F.col("margin"))).unpivot(
         ["model_id", "predicted"], ["n_negative", "n_positive"], "hand", "n_rows"
     )
     cells = cells.withColumn("hand", (F.col("hand") == "n_positive").cast("double"))
     f1 = metrics.weighted_scores(cells, "hand", "predicted", by=["model_id"], weight="n_rows")
-    models = local_frame(sheet.sparkSession, [(entry.model_id,) for entry in published], "model_id bigint")
     return (
-        models.join(f1, "model_id", "left")
+        catalog.saved_models.select("model_id")
+        .join(f1, "model_id", "left")
         .join(metrics.roc_auc(counts, "margin", by=["model_id"]), "model_id", "left")
         .select("model_id", F.coalesce("n_used", F.lit(0)).alias("n_used"), "weighted_f1", "roc_auc")
     )

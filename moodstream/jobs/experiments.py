@@ -7,9 +7,10 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
+from typing import TypeVar
 
 from pyspark.ml.classification import Classifier
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodstream.execution import cached, collect_bounded, local_frame, map_concurrently
@@ -17,7 +18,8 @@ from moodstream.functions.lookups import constant_array
 from moodstream.functions.splits import fold_number, is_training, split_bucket
 from moodstream.functions.tokens import Cleaner
 from moodstream.models import learners
-from moodstream.models.featurisers import FEATURISERS
+from moodstream.models.classifier import TextClassifier
+from moodstream.models.featurisers import FEATURISERS, TextFeaturiser
 from moodstream.models.learners import THREE_CLASSES, count_features, of_classes
 from moodstream.models.linear import LinearModel, verdict
 from moodstream.models.naive_bayes import NaiveBayes
@@ -27,6 +29,9 @@ from moodstream.operators import metrics
 from moodstream.operators.diagnostics import scores_of_each
 from moodstream.operators.words import with_words
 
+Result = TypeVar("Result")
+
+CONCURRENT_FITS = 6
 PENALTIES = (0.001, 0.01, 0.1, 1.0)
 VOCABULARY_SIZES = (100, 500, 2000, 10_000)
 
@@ -39,15 +44,17 @@ def split_corpus(corpus: DataFrame, classes: Sequence[float] = learners.TWO_CLAS
 
 def holdout_report(corpus: DataFrame, cleaner: Cleaner, rule: VocabularyRule = DEFAULT_RULE) -> DataFrame:
     """Fit the linear SVM and report its confusion cells and weighted scores on the test rows."""
-    training, test = split_corpus(corpus)
-    with count_features(training, cleaner, rule) as features:
-        model, n_train = features.fit_svm(), features.rows.count()
-    return metrics.weighted_scores(model.score(test, "text"), "class", "predicted").select(
-        F.lit(n_train).cast("bigint").alias("n_train"),
-        F.col("n_used").alias("n_test"),
-        F.lit(len(model.weights)).cast("bigint").alias("n_terms"),
-        *("tp", "fp", "fn", "tn", "weighted_f1", "weighted_precision", "weighted_recall"),
-    )
+    with cached(corpus.select("id", "class", "text")) as parsed:
+        training, test = split_corpus(parsed)
+        with count_features(training, cleaner, rule) as features:
+            model, n_train = features.fit_svm(), features.rows.count()
+        report = metrics.weighted_scores(model.score(test, "text"), "class", "predicted").select(
+            F.lit(n_train).cast("bigint").alias("n_train"),
+            F.col("n_used").alias("n_test"),
+            F.lit(len(model.weights)).cast("bigint").alias("n_terms"),
+            *("tp", "fp", "fn", "tn", "weighted_f1", "weighted_precision", "weighted_recall"),
+        )
+        return local_frame(corpus.sparkSession, collect_bounded(report, 1, "reports"), report.schema)
 
 
 def svm_predictions(corpus: DataFrame, cleaner: Cleaner) -> DataFrame:
@@ -56,11 +63,13 @@ def svm_predictions(corpus: DataFrame, cleaner: Cleaner) -> DataFrame:
     return learners.fit_svm(training, cleaner).score(test, "text").select("id", "class", "margin", "predicted")
 
 
-def three_class_predictions(corpus: DataFrame, cleaner: Cleaner, learner: Classifier) -> DataFrame:
+def three_class_predictions(
+    corpus: DataFrame, cleaner: Cleaner, learner: Classifier, max_rows: int | None = None
+) -> DataFrame:
     """Each test row's probabilities ``p0``, ``p1`` and ``p2`` of being negative, positive and neutral."""
     training, test = split_corpus(corpus, THREE_CLASSES)
     with count_features(training, cleaner) as features:
-        scored = features.class_probabilities(learner, test, THREE_CLASSES)
+        scored = features.class_probabilities(learner, test, THREE_CLASSES, max_rows)
     probabilities = (F.col("probabilities")[index].alias(f"p{index}") for index in range(len(THREE_CLASSES)))
     return scored.select("id", "class", *probabilities, "predicted")
 
@@ -146,42 +155,62 @@ def cross_validate_naive_bayes(corpus: DataFrame, cleaner: Cleaner, n_folds: int
     )
 
 
-def compare_models(
+def with_each_pair(
     corpus: DataFrame,
     cleaner: Cleaner,
-    featurisers: Mapping[str, Callable[[DataFrame], DataFrame]] = FEATURISERS,
+    use: Callable[[str, str, TextClassifier, DataFrame], Result],
     candidates: Mapping[str, Callable[[], Classifier]] = learners.LEARNERS,
-) -> DataFrame:
-    """Rank every pair of featuriser and learner by weighted F1 on one shared split.
+    max_forest_rows: int | None = None,
+) -> dict[str, dict[str, Result]]:
+    """Fit every pair of featuriser and learner on the training rows, and give what ``use`` makes of each.
 
-    ``baseline_f1`` is the score of always answering the commonest training class; a pair that does no
-    better has learned nothing. The text is cleaned once and each featuriser is fitted once.
+    ``use`` gets the two names, the model, and the test rows as ``label`` and ``features``. The text is cleaned
+    once, each featuriser is fitted once, and at most ``CONCURRENT_FITS`` learners run at a time. A forest needs
+    a dense row of bins for each training row; ``max_forest_rows`` bounds that by a sample.
     """
     spark = corpus.sparkSession
-    labelled = of_classes(corpus).where(F.col("id").isNotNull())
-    rows = labelled.select(
-        "id", "class", is_training(F.col("id")).alias("is_training"), cleaner.tokens(F.col("text")).alias("tokens")
+    training, test = (
+        rows.select("id", "class", cleaner.tokens(F.col("text")).alias("tokens")) for rows in split_corpus(corpus)
     )
+    n_rows, label = training.count(), learners.as_label(F.col("class"))
+
+    with cached(learners.in_training_order(training, n_rows)) as tokenized, cached(test) as held_out:
+        tokenized.count()
 
-    with cached(rows) as tokenized:
-        sizes = tokenized.groupBy("is_training", "class").agg(F.count("*"), F.sum(F.size("tokens"))).collect()
-        training_rows = Counter({label: n_rows for trains, label, n_rows, _ in sizes if trains})
-        test_rows = Counter({label: n_rows for trains, label, n_rows, _ in sizes if not trains})
-        n_tokens = sum(size[-1] for size in sizes)
+        def pairs_of(name: str) -> dict[str, Result]:
+            featuriser = TextFeaturiser(cleaner, FEATURISERS[name].fit(tokenized))
+            features = featuriser.fitted.vectorize(tokenized)
+            if not featuriser.fitted.row_by_row:
+                features = learners.in_training_order(features, n_rows)
+            test_features = featuriser.fitted.vectorize(held_out).select(label, "features")
+            with cached(features.select("id", label, "features")) as data, cached(test_features):
 
-        def cells_of(featuriser: str) -> list[tuple]:
-            features = featurisers[featuriser](tokenized)
-            with cached(features.select(learners.as_label(F.col("class")), "is_training", "features")) as data:
-                training = learners.sized_for_solver(data.where("is_training"), n_tokens)
-                test = data.where("not is_training")
-                found = map_concurrently(spark, lambda make: _test_cells(make(), training, test), candidates.values())
-            return [(featuriser, learner, *cell) for learner, cells in zip(candidates, found) for cell in cells]
+                def fit(learner: str) -> Result:
+                    rows = learners.sample_of(data, max_forest_rows if learner == "random_forest" else None)
+                    return use(name, learner, TextClassifier(featuriser, candidates[learner]().fit(rows)), test_features)
 
-        cells = [cell for found in map_concurrently(spark, cells_of, featurisers) for cell in found]
+                threads = max(1, CONCURRENT_FITS // len(FEATURISERS))
+                return dict(zip(candidates, map_concurrently(spark, fit, candidates, threads)))
+
+        return dict(zip(FEATURISERS, map_concurrently(spark, pairs_of, FEATURISERS)))
+
+
+def compare_models(corpus: DataFrame, cleaner: Cleaner, max_forest_rows: int | None = None) -> DataFrame:
+    """Rank every pair of featuriser and learner by weighted F1 on one shared split.
+
+    ``baseline_f1`` is the score of always answering the commonest training class; a pair that does no
+    better has learned nothing.
+    """
+    spark = corpus.sparkSession
+    training_rows, test_rows = (
+        Counter(dict(collect_bounded(rows.groupBy("class").count(), 2, "classes"))) for rows in split_corpus(corpus)
+    )
+    found = with_each_pair(corpus, cleaner, _test_cells, max_forest_rows=max_forest_rows)
+    cells = [cell for by_learner in found.values() for own in by_learner.values() for cell in own]
 
     commonest = 1.0 if training_rows[1] > training_rows[0] else 0.0
     baseline = _cell_scores(spark, [("", "", label, commonest, n_rows) for label, n_rows in test_rows.items()])
-    no_test_rows = [(featuriser, learner, None, None, 0) for featuriser in featurisers for learner in candidates]
+    no_test_rows = [(featuriser, learner, None, None, 0) for featuriser in found for learner in found[featuriser]]
     best_first = Window.orderBy(F.desc("weighted_f1"), "featuriser", "learner")
     return _cell_scores(spark, cells + no_test_rows).select(
         "featuriser",
@@ -194,9 +223,9 @@ def compare_models(
     )
 
 
-def _test_cells(learner: Classifier, training: DataFrame, test: DataFrame) -> list[Row]:
-    cells = metrics.confusion_counts(learner.fit(training).transform(test), "label", "prediction")
-    return collect_bounded(cells, 4, "cells")
+def _test_cells(featuriser: str, learner: str, model: TextClassifier, test: DataFrame) -> list[tuple]:
+    cells = metrics.confusion_counts(model.learned.transform(test), "label", "prediction")
+    return [(featuriser, learner, *cell) for cell in collect_bounded(cells, 4, "cells")]
 
 
 def _cell_scores(spark: SparkSession, cells: list[tuple]) -> DataFrame:

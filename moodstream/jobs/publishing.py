@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodstream.execution import local_frame
 from moodstream.functions.splits import is_training
 from moodstream.functions.tokens import Cleaner
+from moodstream.jobs import experiments
 from moodstream.jobs.audits import of_two_hands
 from moodstream.models import learners
+from moodstream.models.classifier import TextClassifier
 from moodstream.models.linear import LinearModel
 from moodstream.models.vocabulary import DEFAULT_RULE, VocabularyRule
 from moodstream.operators.diagnostics import scores_of_each
@@ -26,6 +29,25 @@ def train_and_publish(
     return LinearModel.load(corpus.sparkSession, model_path)
 
 
+def adopt_pipeline(spark: SparkSession, pipeline_path: str, model_path: str, cleaner: Cleaner) -> LinearModel:
+    """Publish a saved MLlib pipeline of term counts and a linear SVM, with the cleaning it was trained on.
+
+    The pipeline's folder is only read. Returns the model as loaded again.
+    """
+    LinearModel.from_pipeline(PipelineModel.load(pipeline_path), cleaner).save(spark, model_path)
+    return LinearModel.load(spark, model_path)
+
+
+def publish_pairs(corpus: DataFrame, cleaner: Cleaner, folder: str) -> dict[str, dict[str, str]]:
+    """Save every pair that ``compare_models`` ranks. Gives each one's path, by featuriser and learner."""
+
+    def save(featuriser: str, learner: str, model: TextClassifier, _: DataFrame) -> str:
+        model.save(corpus.sparkSession, path := f"{folder}/{featuriser}-{learner}")
+        return path
+
+    return experiments.with_each_pair(corpus, cleaner, save)
+
+
 def retrain_with_audit(corpus: DataFrame, sheet: DataFrame, model_path: str) -> DataFrame:
     """Retrain with the hand labels added, and publish only if that beats the model at ``model_path``.
 
@@ -34,13 +56,13 @@ def retrain_with_audit(corpus: DataFrame, sheet: DataFrame, model_path: str) ->
     """
     spark = corpus.sparkSession
     current = LinearModel.load(spark, model_path)
-    trains = is_training(F.col("post_id"))
-    audited = of_two_hands(sheet).select(F.col("hand").alias("class"), "text", trains.alias("trains"))
-    training = learners.of_classes(corpus).select("class", "text").unionByName(audited.where("trains").drop("trains"))
+    trains = is_training(F.col("id"))
+    audited = of_two_hands(sheet).select(F.col("post_id").alias("id"), F.col("hand").alias("class"), "text")
+    training = learners.of_classes(corpus).select("id", "class", "text").unionByName(audited.where(trains))
     with learners.count_features(training, current.cleaner) as features:
         candidate, n_train = features.fit_svm(), features.rows.count()
 
-    (n_test, current_f1), (_, new_f1) = scores_of_each([current, candidate], audited.where("not trains"))
+    (n_test, current_f1), (_, new_f1) = scores_of_each([current, candidate], audited.where(~trains))
     promoted = n_test > 0 and new_f1 > current_f1
     if promoted:
         candidate.save(spark, model_path)

@@ -1,22 +1,27 @@
-"""The published models, kept as a table of models and a table of their terms."""
+"""The published models, kept as a table of models and a table of their terms.
+
+Their number grows with every retraining, so they are never loaded all at once: a job takes the one or two
+that it needs, or works through them in groups of bounded size.
+"""
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from moodstream.execution import collect_bounded
 from moodstream.functions.lookups import MAX_ENTRIES
 from moodstream.functions.tokens import Cleaner
-from moodstream.models.linear import LinearModel, shared_cleaner, verdict
+from moodstream.models.linear import LinearModel, verdict
 from moodstream.operators.words import keep_with_tokens
+from moodstream.session import scratch_path
 
-MAX_MODELS = 100
+MODELS_PER_GROUP = 32
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
@@ -27,49 +32,97 @@ class PublishedModel:
     model: LinearModel
 
 
-def load_all(saved_models: DataFrame, model_terms: DataFrame, cleaner: Cleaner) -> list[PublishedModel]:
-    """Every model, in order of ``model_id``."""
-    headers = collect_bounded(_headers(saved_models), MAX_MODELS, "published models")
-    return _with_terms(sorted(headers), model_terms, cleaner)
-
-
-def load_current(saved_models: DataFrame, model_terms: DataFrame, cleaner: Cleaner) -> PublishedModel:
-    """The model with the greatest ``model_id``."""
-    newest = _headers(saved_models).orderBy(F.desc("model_id")).take(1)
-    if not newest:
-        raise LookupError("No model has been published.")
-    return _with_terms(newest, model_terms, cleaner)[0]
-
-
-def score_as_of_arrival(posts: DataFrame, published: Sequence[PublishedModel]) -> DataFrame:
-    """Add ``model_id`` and ``predicted`` from the model that was live at each row's ``received_at``.
-
-    Both are null before the first model. Rows without tokens are left out.
-    """
-    live_id: Column = F.lit(None).cast("bigint")
-    margin: Column = F.lit(None).cast("double")
-    for entry in sorted(published, key=lambda entry: (entry.published_at, entry.model_id)):
-        is_out = F.col("received_at") >= F.lit(entry.published_at)
-        live_id = F.when(is_out, entry.model_id).otherwise(live_id)
-        margin = F.when(is_out, entry.model.margin(F.col("words"))).otherwise(margin)
-    cleaner = shared_cleaner([entry.model for entry in published])
-    return keep_with_tokens(posts, cleaner).withColumns({"model_id": live_id, "predicted": verdict(margin)})
-
-
-def _headers(saved_models: DataFrame) -> DataFrame:
-    return saved_models.select("model_id", F.unix_micros("published_at").alias("micros"), "intercept")
-
-
-def _with_terms(headers: Sequence[Row], model_terms: DataFrame, cleaner: Cleaner) -> list[PublishedModel]:
-    wanted = model_terms.where(F.col("model_id").isin([header.model_id for header in headers]))
-    weights = defaultdict(dict)
-    for model_id, term, weight in collect_bounded(
-        wanted.select("model_id", "term", "weight"), MAX_ENTRIES, "model terms"
-    ):
-        weights[model_id][term] = weight
-    return [
-        PublishedModel(
-            model_id, _EPOCH + timedelta(microseconds=micros), LinearModel(cleaner, weights[model_id], intercept)
-        )
-        for model_id, micros, intercept in headers
-    ]
+@dataclass(frozen=True)
+class Catalog:
+    """``saved_models(model_id, published_at, intercept)`` and ``model_terms(model_id, term, weight)``."""
+
+    saved_models: DataFrame
+    model_terms: DataFrame
+    cleaner: Cleaner
+
+    def first(self) -> PublishedModel:
+        """The model with the smallest ``model_id``."""
+        return self._one(F.asc("model_id"))
+
+    def current(self) -> PublishedModel:
+        """The model with the greatest ``model_id``."""
+        return self._one(F.desc("model_id"))
+
+    def groups(self) -> Iterator[list[PublishedModel]]:
+        """All models in order of ``model_id``, a few at a time. An empty catalogue is one empty group."""
+        return map(self._with_terms, self._in_groups(self._headers(), "model_id"))
+
+    def report(self, build: Callable[[list[PublishedModel]], DataFrame]) -> DataFrame:
+        """The rows that ``build`` gives for each group. Each group's are stored before the next is loaded."""
+        spark = self.saved_models.sparkSession
+        path = scratch_path(spark, "model-report")
+        for group in self.groups():
+            rows = build(group)
+            rows.write.mode("append").parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    def score_as_of_arrival(self, posts: DataFrame) -> Iterator[DataFrame]:
+        """Add ``model_id`` and ``predicted`` from the model that was live at each row's ``received_at``.
+
+        Both are null before the first model, and rows without tokens are left out. Only the models that were
+        live during ``posts`` are loaded. The result comes in parts, one for each group's stretch of time.
+        """
+        arrival = F.unix_micros("received_at")
+        earliest, latest = posts.agg(F.min(arrival), F.max(arrival)).first()
+        until = F.lead("micros").over(Window.orderBy("micros", "model_id"))
+        overlaps = F.coalesce(F.col("until") > F.greatest("micros", F.lit(earliest)), F.lit(True))
+        live = self._headers().withColumn("until", until).where(overlaps & (F.col("micros") <= F.lit(latest)))
+
+        remaining = posts
+        for headers in self._in_groups(live, "micros"):
+            is_later = F.coalesce(arrival >= F.lit(headers[-1].until if headers else None), F.lit(False))
+            yield self._score_by_time(remaining.where(~is_later), self._with_terms(headers))
+            remaining = posts.where(is_later)
+
+    def _score_by_time(self, posts: DataFrame, in_order: Sequence[PublishedModel]) -> DataFrame:
+        def of_live_model(value: Callable[[PublishedModel], Column], data_type: str) -> Column:
+            chosen = F.when(F.lit(False), F.lit(None).cast(data_type))
+            for entry in reversed(in_order):
+                chosen = chosen.when(F.col("received_at") >= F.lit(entry.published_at), value(entry))
+            return chosen
+
+        margin = of_live_model(lambda entry: entry.model.margin(F.col("words")), "double")
+        model_id = of_live_model(lambda entry: F.lit(entry.model_id), "bigint")
+        return keep_with_tokens(posts, self.cleaner).withColumns({"model_id": model_id, "predicted": verdict(margin)})
+
+    def _one(self, order: Column) -> PublishedModel:
+        found = self._headers().orderBy(order).take(1)
+        if not found:
+            raise LookupError("No model has been published.")
+        return self._with_terms(found)[0]
+
+    def _headers(self) -> DataFrame:
+        return self.saved_models.select("model_id", F.unix_micros("published_at").alias("micros"), "intercept")
+
+    def _in_groups(self, headers: DataFrame, order: str) -> Iterator[list[Row]]:
+        """Cut the headers into groups whose terms together fit into one query."""
+        sizes = self.model_terms.groupBy("model_id").agg(F.count("*").alias("n_terms"))
+        sized = headers.join(sizes, "model_id", "left").fillna({"n_terms": 0})
+        group: list[Row] = []
+        for header in sized.orderBy(order).toLocalIterator():
+            if len(group) == MODELS_PER_GROUP or group and sum(h.n_terms for h in [*group, header]) > MAX_ENTRIES:
+                yield group
+                group = []
+            group.append(header)
+        yield group
+
+    def _with_terms(self, headers: Sequence[Row]) -> list[PublishedModel]:
+        wanted = self.model_terms.where(F.col("model_id").isin([header.model_id for header in headers]))
+        weights = defaultdict(dict)
+        for model_id, term, weight in collect_bounded(
+            wanted.select("model_id", "term", "weight"), MAX_ENTRIES, "terms of one model"
+        ):
+            weights[model_id][term] = weight
+        return [
+            PublishedModel(
+                header.model_id,
+                _EPOCH + timedelta(microseconds=header.micros),
+                LinearModel(self.cleaner, weights[header.model_id], header.intercept),
+            )
+            for header in headers
+        ]

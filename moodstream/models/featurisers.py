@@ -1,40 +1,144 @@
-"""The three ways to turn tokens into MLlib ``features``.
-
-Each takes rows with ``id``, ``class``, ``is_training`` and ``tokens``, is fitted on the training rows
-alone, and returns the features of all rows.
-"""
+"""The three ways to turn tokens into MLlib ``features``, each fitted once and then saved and reused."""
 
 from __future__ import annotations
 
-from pyspark.ml.feature import IDF, HashingTF
+import uuid
+from dataclasses import asdict, dataclass, field
+from typing import Any, ClassVar
+
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodstream.execution import materialize
-from moodstream.models.hashing import N_BUCKETS
+from moodstream.functions.tokens import Cleaner
+from moodstream.models.hashing import HashedTfIdf
 from moodstream.models.scaling import MinMaxScale
 from moodstream.models.vocabulary import Vocabulary
-from moodstream.models.word_vectors import SkipGram
+from moodstream.models.word_vectors import SkipGram, WordVectors
+from moodstream.sources import artefacts
 
+KIND = "featuriser"
 
-def counts(rows: DataFrame) -> DataFrame:
+
+@dataclass(frozen=True)
+class Counts:
     """Counts of the most frequent terms."""
-    return Vocabulary.fit(rows.where("is_training")).vectorize(rows)
+
+    name: ClassVar[str] = "counts"
+    row_by_row: ClassVar[bool] = True
+    vocabulary: Vocabulary
+
+    @classmethod
+    def fit(cls, rows: DataFrame) -> Counts:
+        return cls(Vocabulary.fit(rows))
+
+    def vectorize(self, rows: DataFrame) -> DataFrame:
+        return self.vocabulary.vectorize(rows)
+
+    def store(self, folder: str) -> dict[str, Any]:
+        return asdict(self.vocabulary)
+
+    @classmethod
+    def restore(cls, spark: SparkSession, folder: str, state: dict[str, Any]) -> Counts:
+        return cls(Vocabulary(**{name: tuple(values) for name, values in state.items()}))
 
 
-def hashed_tf_idf(rows: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class HashedCounts:
     """Counts in hash buckets, weighted by the rarity of each bucket."""
-    hashed = HashingTF(numFeatures=N_BUCKETS, inputCol="tokens", outputCol="counts").transform(rows)
-    return IDF(inputCol="counts", outputCol="features").fit(hashed.where("is_training")).transform(hashed)
 
+    name: ClassVar[str] = "hashed_tf_idf"
+    row_by_row: ClassVar[bool] = True
+    weights: HashedTfIdf
+
+    @classmethod
+    def fit(cls, rows: DataFrame) -> HashedCounts:
+        return cls(HashedTfIdf.fit(rows))
+
+    def vectorize(self, rows: DataFrame) -> DataFrame:
+        return self.weights.vectorize(rows)
+
+    def store(self, folder: str) -> dict[str, Any]:
+        return asdict(self.weights)
+
+    @classmethod
+    def restore(cls, spark: SparkSession, folder: str, state: dict[str, Any]) -> HashedCounts:
+        return cls(HashedTfIdf(tuple(state["rarity"])))
+
+
+@dataclass(frozen=True)
+class MeanWordVectors:
+    """The mean of the learned word vectors, scaled and clipped to the range 0 to 1.
+
+    The vectors are joined from a table, so a stream has to be featurised batch by batch.
+    """
+
+    name: ClassVar[str] = "word2vec"
+    row_by_row: ClassVar[bool] = False
+    vectors: WordVectors
+    scale: MinMaxScale
+
+    @classmethod
+    def fit(cls, rows: DataFrame) -> MeanWordVectors:
+        vectors = SkipGram().fit(rows)
+        return cls(vectors, MinMaxScale.fit(vectors.with_means(rows.select("tokens")), "mean"))
+
+    def embed(self, rows: DataFrame) -> DataFrame:
+        """Add ``n_known``, the ``mean`` and that mean ``scaled``, as arrays."""
+        return self.vectors.with_means(rows).withColumn("scaled", self.scale.scale(F.col("mean")))
+
+    def vectorize(self, rows: DataFrame) -> DataFrame:
+        return self.embed(rows).select(*rows.columns, array_to_vector(F.col("scaled")).alias("features"))
+
+    def store(self, folder: str) -> dict[str, Any]:
+        self.vectors.save(f"{folder}/vectors")
+        return {"n_dimensions": self.vectors.n_dimensions, **asdict(self.scale)}
+
+    @classmethod
+    def restore(cls, spark: SparkSession, folder: str, state: dict[str, Any]) -> MeanWordVectors:
+        vectors = WordVectors.load(spark, f"{folder}/vectors", state["n_dimensions"])
+        return cls(vectors, MinMaxScale(tuple(state["lows"]), tuple(state["highs"])))
+
+
+FEATURISERS = {kind.name: kind for kind in (Counts, HashedCounts, MeanWordVectors)}
+
+
+@dataclass(frozen=True)
+class TextFeaturiser:
+    """Cleaning rules and a fitted featuriser: from raw text to features. Copies of one fit are equal."""
+
+    cleaner: Cleaner
+    fitted: Counts | HashedCounts | MeanWordVectors = field(compare=False)
+    fit_id: str = field(default_factory=lambda: uuid.uuid4().hex)
+
+    @classmethod
+    def fit(cls, name: str, rows: DataFrame, cleaner: Cleaner, text: str = "text") -> TextFeaturiser:
+        """Fit the featuriser of ``FEATURISERS`` that has this ``name`` on all of ``rows``."""
+        return cls(cleaner, FEATURISERS[name].fit(rows.select(cleaner.tokens(F.col(text)).alias("tokens"))))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> TextFeaturiser:
+        manifest = artefacts.read(spark, path, KIND)
+        return cls.restore(spark, f"{path}/{manifest['parts']}", manifest)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store everything in one folder, in place of an earlier featuriser."""
+        parts = artefacts.new_parts_name()
+        artefacts.publish(spark, path, KIND, {"parts": parts, **self.store(f"{path}/{parts}")})
+
+    def store(self, folder: str) -> dict[str, Any]:
+        """Write any tables into a new ``folder``, and give the rest for a manifest."""
+        described = {"cleaner": self.cleaner.describe(), "featuriser": self.fitted.name, "fit_id": self.fit_id}
+        return {**described, "state": self.fitted.store(folder)}
 
-def word2vec(rows: DataFrame) -> DataFrame:
-    """The mean of the learned word vectors, scaled and clipped to the range 0 to 1."""
-    vectors = SkipGram().fit(rows.where("is_training"))
-    means = materialize(vectors.mean_vectors(rows, "id", "class", "is_training"), "mean-vectors")
-    scale = MinMaxScale.fit(means.where("is_training"), "mean")
-    return means.withColumn("features", array_to_vector(scale.scale(F.col("mean"))))
+    @classmethod
+    def restore(cls, spark: SparkSession, folder: str, manifest: dict[str, Any]) -> TextFeaturiser:
+        fitted = FEATURISERS[manifest["featuriser"]].restore(spark, folder, manifest["state"])
+        return cls(Cleaner.described_by(manifest["cleaner"]), fitted, manifest["fit_id"])
 
+    def with_tokens(self, rows: DataFrame, text: str = "value") -> DataFrame:
+        return rows.withColumn("tokens", self.cleaner.tokens(F.col(text)))
 
-FEATURISERS = {"counts": counts, "hashed_tf_idf": hashed_tf_idf, "word2vec": word2vec}
+    def vectorize(self, rows: DataFrame, text: str = "value") -> DataFrame:
+        """Add ``tokens`` and ``features`` to every row."""
+        return self.fitted.vectorize(self.with_tokens(rows, text))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +37,14 @@ class HashedTfIdf:
         total = n_rows.get(_EVERY_ROW, 0)
         return cls(tuple(inverse_frequency(n_rows.get(bucket, 0), total) for bucket in range(n_buckets)))
 
+    def vectorize(self, rows: DataFrame) -> DataFrame:
+        """Add ``features``, the weights of ``term_rows`` as a sparse MLlib vector."""
+        n_buckets = len(self.rarity)
+        hashed = rows.withColumn("buckets", F.transform("tokens", lambda token: bucket_of(token, n_buckets).cast("string")))
+        counter = CountVectorizerModel.from_vocabulary(list(map(str, range(n_buckets))), "buckets", "bucket_counts")
+        weigher = ElementwiseProduct(scalingVec=Vectors.dense(self.rarity), inputCol="bucket_counts", outputCol="features")
+        return weigher.transform(counter.transform(hashed)).drop("buckets", "bucket_counts")
+
     def term_rows(self, rows: DataFrame, *keep: str) -> DataFrame:
         """One row per distinct ``term`` of a row, with its own count and its bucket's count and weight."""
         n_buckets = len(self.rarity)

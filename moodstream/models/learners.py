@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -29,7 +30,7 @@ TWO_CLASSES = (0.0, 1.0)
 THREE_CLASSES = (0.0, 1.0, 2.0)
 SVM_PENALTY = 0.1
 SVM_ITERATIONS = 10
-_SMALL_CORPUS_TOKENS = 2_000_000
+_ROWS_PER_TASK = 100_000
 
 
 def svm(penalty: float = SVM_PENALTY, max_iterations: int = SVM_ITERATIONS) -> LinearSVC:
@@ -65,27 +66,43 @@ def as_label(class_index: Column, n_classes: int = 2) -> Column:
     return class_index.cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": n_classes}})
 
 
-def sized_for_solver(rows: DataFrame, n_tokens: int) -> DataFrame:
-    """Put a small training set into few partitions; beyond five, MLlib adds a shuffle to every step."""
-    return rows.coalesce(5) if n_tokens < _SMALL_CORPUS_TOKENS else rows
+def in_training_order(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Lay out ``n_rows`` of ``id``, ``class`` and ``tokens`` by their content alone.
+
+    MLlib draws a forest's samples partition by partition, so only a fixed layout gives the same model for any
+    input files and any number of cores. Every partition adds to the cost of each step, so they are kept few.
+    """
+    n_partitions = max(1, math.ceil(math.sqrt(n_rows / 2000)), math.ceil(n_rows / _ROWS_PER_TASK))
+    content = F.xxhash64("id", "class", "tokens")
+    return rows.repartition(n_partitions, content).sortWithinPartitions(content)
+
+
+def sample_of(rows: DataFrame, max_rows: int | None) -> DataFrame:
+    """All rows, or about ``max_rows`` of them drawn by a hash of ``id``."""
+    if max_rows is None:
+        return rows
+    return rows.where(F.pmod(F.xxhash64("id", F.lit(SEED)), F.lit(max(1, rows.count()))) < max_rows)
 
 
 @dataclass(frozen=True)
 class CountFeatures:
-    """Training rows as ``class``, ``tokens`` and count ``features``, under a vocabulary fitted on them."""
+    """Training rows as ``id``, ``class``, ``tokens`` and count ``features``, under a vocabulary fitted on them."""
 
     cleaner: Cleaner
     vocabulary: Vocabulary
     rows: DataFrame
 
     def fit_svm(self, learner: LinearSVC | None = None) -> LinearModel:
-        fitted = (learner or svm()).fit(self._for_solver(as_label(F.col("class"))))
+        fitted = (learner or svm()).fit(self.rows.select(as_label(F.col("class")), "features"))
         return LinearModel.fitted(self.cleaner, self.vocabulary.terms, fitted.coefficients, fitted.intercept)
 
-    def class_probabilities(self, learner: Classifier, rows: DataFrame, classes: Sequence[float]) -> DataFrame:
+    def class_probabilities(
+        self, learner: Classifier, rows: DataFrame, classes: Sequence[float], max_rows: int | None = None
+    ) -> DataFrame:
         """Fit ``learner``, then add ``probabilities`` and the likeliest class as ``predicted`` to ``rows``.
 
-        The probabilities follow ``classes``; a class without training rows gets 0.
+        The probabilities follow ``classes``; a class without training rows gets 0. With ``max_rows`` the
+        learner sees only a sample of that size, which bounds the cost of a forest.
         """
         found = collect_bounded(self.rows.select("class").distinct(), len(classes), "classes")
         trained = sorted(row["class"] for row in found)
@@ -93,7 +110,7 @@ class CountFeatures:
             scored = rows.withColumn("trained", F.array(F.lit(1.0)))
         else:
             label = as_label(F.array_position(constant_array(trained, "double"), F.col("class")) - 1, len(trained))
-            fitted = learner.fit(self._for_solver(label))
+            fitted = learner.fit(sample_of(self.rows, max_rows).select(label, "features"))
             features = self.vocabulary.vectorize(rows.withColumn("tokens", self.cleaner.tokens(F.col("text"))))
             scored = fitted.transform(features).withColumn("trained", vector_to_array(F.col("probability")))
         by_class = (F.col("trained")[trained.index(label)] if label in trained else F.lit(0.0) for label in classes)
@@ -101,16 +118,14 @@ class CountFeatures:
         listed = scored.select(*rows.columns, F.array(*by_class).alias("probabilities"))
         return listed.withColumn("predicted", predicted)
 
-    def _for_solver(self, label: Column) -> DataFrame:
-        return sized_for_solver(self.rows.select(label, "features"), sum(self.vocabulary.n_occurrences))
-
 
 @contextmanager
 def count_features(
     training: DataFrame, cleaner: Cleaner, rule: VocabularyRule = DEFAULT_RULE
 ) -> Iterator[CountFeatures]:
     """Clean the ``text`` of the training rows once, and keep the tokens cached for the fits in the block."""
-    with cached(training.select("class", cleaner.tokens(F.col("text")).alias("tokens"))) as tokenized:
+    rows = training.select("id", "class", cleaner.tokens(F.col("text")).alias("tokens"))
+    with cached(in_training_order(rows, training.count())) as tokenized:
         vocabulary = Vocabulary.fit(tokenized, rule)
         yield CountFeatures(cleaner, vocabulary, vocabulary.vectorize(tokenized))
 

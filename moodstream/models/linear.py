@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LinearSVCModel
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodstream.execution import collect_bounded, local_frame
+from moodstream.execution import local_frame
 from moodstream.functions.arrays import bind
 from moodstream.functions.lookups import constant_array, known_indices, lookup
 from moodstream.functions.tokens import Cleaner
 from moodstream.operators.words import keep_with_tokens, with_words
+from moodstream.sources import artefacts
 
-_STORED = (
-    "stop_words array<string>, whole_links boolean, terms array<string>, weights array<double>, intercept double"
-)
+KIND = "model"
 _WEIGHT_GRID = 2.0**36
 
 
@@ -29,6 +32,7 @@ class LinearModel:
     nothing. A margin above 0 means positive (1), anything else negative (0).
     """
 
+    row_by_row: ClassVar[bool] = True
     cleaner: Cleaner
     weights: Mapping[str, float]
     intercept: float
@@ -46,25 +50,31 @@ class LinearModel:
 
     @classmethod
     def from_pipeline(cls, pipeline: PipelineModel, cleaner: Cleaner) -> LinearModel:
-        """Adopt an MLlib pipeline that ends in a ``CountVectorizerModel`` and a ``LinearSVCModel``."""
-        vectorizer, svm = pipeline.stages[-2:]
-        if vectorizer.getBinary() or vectorizer.getMinTF() != 1:
-            raise ValueError("Only a pipeline over plain term counts can be adopted.")
-        return cls.fitted(cleaner, vectorizer.vocabulary, svm.coefficients, svm.intercept - svm.getThreshold())
+        """Adopt an MLlib pipeline of term counts and a linear SVM, unless margins or verdicts would change."""
+        if [type(stage) for stage in pipeline.stages] != [CountVectorizerModel, LinearSVCModel]:
+            raise ValueError("Only a pipeline of a CountVectorizerModel and then a LinearSVCModel can be adopted.")
+        vectorizer, svm = pipeline.stages
+        terms, weights = vectorizer.vocabulary, svm.coefficients.toArray().tolist()
+        faults = {
+            "it does not use plain term counts": vectorizer.getBinary() or vectorizer.getMinTF() not in (0, 1),
+            "its SVM does not read the term counts": svm.getFeaturesCol() != vectorizer.getOutputCol(),
+            "its terms and weights do not match one to one": not len(set(terms)) == len(terms) == len(weights),
+            "a weight is not finite": not all(map(math.isfinite, [*weights, svm.intercept])),
+            "its threshold is not 0": svm.getThreshold() != 0,
+        }
+        if found := [fault for fault, applies in faults.items() if applies]:
+            raise ValueError(f"The pipeline cannot be adopted with the same margins: {', and '.join(found)}.")
+        return cls(cleaner, dict(zip(terms, weights)), svm.intercept)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LinearModel:
-        stored = collect_bounded(spark.read.schema(_STORED).parquet(path), 1, f"model in {path}")
-        if not stored or None in tuple(stored[0]):
-            raise ValueError(f"{path} holds no saved model.")
-        stop_words, whole_links, terms, weights, intercept = stored[0]
-        return cls(Cleaner(frozenset(stop_words), whole_links), dict(zip(terms, weights, strict=True)), intercept)
+        stored = artefacts.read(spark, path, KIND)
+        return cls(Cleaner.described_by(stored["cleaner"]), stored["weights"], stored["intercept"])
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store everything that scoring needs as one Parquet row, in place of what ``path`` held."""
-        cleaning = sorted(self.cleaner.stop_words), self.cleaner.whole_links
-        row = (*cleaning, list(self.weights), list(self.weights.values()), self.intercept)
-        local_frame(spark, [row], _STORED).write.mode("overwrite").parquet(path)
+        """Store everything that scoring needs as one file, which replaces an earlier model in one step."""
+        stored = {"cleaner": self.cleaner.describe(), "weights": dict(self.weights), "intercept": self.intercept}
+        artefacts.publish(spark, path, KIND, stored)
 
     @property
     def usable_weights(self) -> dict[str, float]:

@@ -1,118 +1,163 @@
 """Skip-gram vectors for every word of a corpus, and posts as the mean of their words' vectors.
 
-MLlib's trainer holds its whole vocabulary in every task, but the number of distinct words grows with
-the corpus. So it is given the most frequent words up to a bound. Any words beyond the bound stay in a
-table, and each is placed at the mean of the trained words that occur around it.
+The number of distinct words grows with the corpus, so the vectors stay in a table. Training is skip-gram with
+negative sampling, with one vector for a word in both its roles, by mini-batch gradient ascent: each round joins
+its share of the word pairs with the vectors and sums the gradient per word. The rounds together see each pair once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodstream.execution import local_frame, materialize
+from moodstream.execution import materialize, scratch_tables
+from moodstream.functions.arrays import bind
+from moodstream.functions.lookups import constant_array
 from moodstream.functions.splits import SEED
 
-# Coordinates are snapped to this grid, on which sums are exact and so independent of word order.
-_GRID = float(2**24)
-_WHOLE_TEXT = 2**31 - 1
+_STORED = "word string, n_occurrences bigint, vector array<double>"
+# Values are snapped to this grid, on which sums are exact and so independent of order and partitioning.
+_GRID = float(2**20)
+_INITIAL_RANGE = 0.05
+_DAMPING_PAIRS = 4
 
 
 @dataclass(frozen=True)
 class SkipGram:
-    """Training settings. ``max_trained_words`` bounds what the trainer holds and what is broadcast."""
+    """Training settings.
+
+    A word's step is its mean gradient in the round times ``step_size``, so rare words learn as fast as
+    frequent ones. All words share one weighted sample of ``n_noise_words`` as their negatives.
+    """
 
     n_dimensions: int = 3
     window: int = 5
-    n_passes: int = 1
-    max_trained_words: int = 250_000
+    n_rounds: int = 4
+    step_size: float = 7.0
+    n_noise_words: int = 64
     seed: int = SEED
 
     def fit(self, rows: DataFrame) -> WordVectors:
-        """Learn from the column ``tokens``. It is read several times, so cache or store ``rows`` first."""
-        words = rows.select(F.explode_outer("tokens").alias("word")).where(F.col("word").isNotNull())
-        counts = materialize(words.groupBy("word").agg(F.count("*").alias("n_occurrences")), "word-counts")
-        if counts.count() <= self.max_trained_words:
-            return WordVectors(self.n_dimensions, counts, self._train(rows, counts, min_count=1), None)
-
-        min_count = self._least_trained_count(counts)
-        trained = self._train(rows, counts, min_count)
-        rare = counts.where(F.col("n_occurrences") < min_count).select("word")
-        placed = materialize(self._place(rare, rows, trained), "rare-words")
-        return WordVectors(self.n_dimensions, counts, trained, placed)
-
-    def _least_trained_count(self, counts: DataFrame) -> int:
-        """The lowest count that no more than ``max_trained_words`` words reach."""
-        frequent = counts.orderBy(F.desc("n_occurrences")).limit(self.max_trained_words + 1)
-        return frequent.agg(F.min("n_occurrences")).first()[0] + 1
-
-    def _train(self, rows: DataFrame, counts: DataFrame, min_count: int) -> DataFrame:
-        if counts.where(F.col("n_occurrences") >= min_count).isEmpty():
-            return local_frame(rows.sparkSession, [], "word string, vector array<double>")
-        trainer = Word2Vec(
-            inputCol="tokens",
-            vectorSize=self.n_dimensions,
-            windowSize=self.window,
-            maxIter=self.n_passes,
-            minCount=min_count,
-            maxSentenceLength=_WHOLE_TEXT,
-            numPartitions=rows.rdd.getNumPartitions(),
-            seed=self.seed,
+        """Learn from the column ``tokens``. The result does not depend on how the rows are partitioned."""
+        with scratch_tables(rows.sparkSession, "skip-gram") as store:
+            texts = store(rows.groupBy("tokens").agg(F.count("*").alias("n_copies")))
+            pairs = store(self._pairs(texts))
+            words = texts.select(F.explode("tokens").alias("word"), "n_copies")
+            counts = words.groupBy("word").agg(F.sum("n_copies").alias("n_occurrences"))
+            vectors = counts.withColumn("vector", self.initial_vector(F.col("word")))
+            for number in range(self.n_rounds):
+                vectors = self._step(store(vectors), self._share(pairs, number))
+            return WordVectors(self.n_dimensions, materialize(vectors, "word-vectors"))
+
+    def initial_vector(self, word: Column) -> Column:
+        """A small vector that looks random and depends on the word alone."""
+        return self._vector(lambda dim: (2 * self._uniform(word, dim) - 1) * _INITIAL_RANGE)
+
+    def _pairs(self, texts: DataFrame) -> DataFrame:
+        """``one, other, n_pairs``: how often two different words stand within a window of each other."""
+        places = texts.select("n_copies", "tokens", F.posexplode("tokens").alias("position", "word"))
+        following = F.explode(F.slice("tokens", F.col("position") + 2, self.window)).alias("next")
+        near = places.select("n_copies", "word", following).where(F.col("word") != F.col("next"))
+        pair = F.least("word", "next").alias("one"), F.greatest("word", "next").alias("other")
+        return near.groupBy(*pair).agg(F.sum("n_copies").alias("n_pairs"))
+
+    def _share(self, pairs: DataFrame, number: int) -> DataFrame:
+        """The occurrences of each pair are dealt out to the rounds in turn."""
+        turn = F.pmod(F.hash("one", "other", F.lit(self.seed)).cast("bigint") + number, F.lit(self.n_rounds))
+        dealt = pairs.withColumn("n_pairs", F.call_function("div", F.col("n_pairs") + turn, F.lit(self.n_rounds)))
+        return dealt.where(F.col("n_pairs") > 0)
+
+    def _step(self, vectors: DataFrame, pairs: DataFrame) -> DataFrame:
+        """Each word moves towards its neighbours and away from the noise words."""
+        for side in ("one", "other"):
+            pairs = pairs.join(vectors.select(F.col("word").alias(side), F.col("vector").alias(f"{side}_vector")), side)
+        error = _sigmoid(-self._dot(F.col("one_vector"), F.col("other_vector")))
+        both_ways = F.array(
+            F.struct(F.col("one").alias("word"), F.col("other_vector").alias("context")),
+            F.struct(F.col("other").alias("word"), F.col("one_vector").alias("context")),
         )
-        vectors = trainer.fit(rows).getVectors()
-        snapped = F.transform(vector_to_array(F.col("vector")), _snap)
-        return materialize(vectors.select("word", snapped.alias("vector")), "trained-words")
-
-    def _place(self, rare: DataFrame, rows: DataFrame, trained: DataFrame) -> DataFrame:
-        """Rare words at the mean of their trained neighbours, or at the origin if they have none."""
-        occurrences = rows.select("tokens", F.posexplode("tokens").alias("position", "word"))
-        untrained = occurrences.join(F.broadcast(trained), "word", "left_anti")
-        first = F.greatest(F.col("position") - self.window, F.lit(0))
-        around = F.slice("tokens", first + 1, F.col("position") + self.window + 1 - first)
-        contexts = untrained.select("word", F.explode(around).alias("neighbour")).join(
-            F.broadcast(trained.withColumnRenamed("word", "neighbour")), "neighbour"
+        seen = pairs.withColumn("error", error).select("n_pairs", "error", F.inline(both_ways))
+        pulls = (_snap(F.col("error") * F.col("context")[dim]) * F.col("n_pairs") for dim in range(self.n_dimensions))
+        sums = seen.groupBy("word").agg(F.sum("n_pairs").alias("n_pairs"), F.array(*map(F.sum, pulls)).alias("pull"))
+
+        own, n_pairs = F.col("vector"), F.col("n_pairs")
+        rate = self.step_size / (n_pairs + _DAMPING_PAIRS)
+        moved = bind(
+            self._push(own, vectors),
+            lambda push: self._vector(lambda dim: own[dim] + rate * (F.col("pull")[dim] - n_pairs * push[dim])),
         )
-        means = [_snap(F.avg(F.col("vector")[dim])) for dim in range(self.n_dimensions)]
-        placed = contexts.groupBy("word").agg(F.array(*means).alias("vector"))
-        origin = F.array_repeat(F.lit(0.0), self.n_dimensions)
-        return rare.join(placed, "word", "left").withColumn("vector", F.coalesce("vector", origin))
+        updated = F.when(n_pairs.isNull(), own).otherwise(moved)
+        return vectors.join(sums, "word", "left").select("word", "n_occurrences", updated.alias("vector"))
+
+    def _push(self, own: Column, vectors: DataFrame) -> Column:
+        """The expected gradient of one negative sample, over a priority sample of the words by frequency."""
+        priority = F.col("n_occurrences") / (1 - self._uniform(F.col("word"), -1))
+        ranked = vectors.select(priority.alias("priority"), "word", "n_occurrences", "vector")
+        drawn = ranked.orderBy(F.desc("priority"), "word").take(self.n_noise_words + 1)
+        threshold = drawn.pop().priority if len(drawn) > self.n_noise_words else 0
+        weights = [max(row.n_occurrences, threshold) for row in drawn]
+        noise = [[*row.vector, weight / sum(weights)] for row, weight in zip(drawn, weights)]
+
+        def add(total: Column, word: Column) -> Column:
+            error = word[self.n_dimensions] * _sigmoid(self._dot(own, word))
+            return bind(error, lambda size: F.array(*(total[dim] + size * word[dim] for dim in range(self.n_dimensions))))
+
+        return F.aggregate(constant_array(noise, "array<double>"), self._zeros(), add)
+
+    def _zeros(self) -> Column:
+        return constant_array([0.0] * self.n_dimensions, "double")
+
+    def _vector(self, coordinate: Callable[[int], Column]) -> Column:
+        return F.array(*(_snap(coordinate(dim)) for dim in range(self.n_dimensions)))
+
+    def _dot(self, one: Column, other: Column) -> Column:
+        return sum(one[dim] * other[dim] for dim in range(self.n_dimensions))
+
+    def _uniform(self, word: Column, stream: int) -> Column:
+        return F.pmod(F.xxhash64(word, F.lit(self.seed), F.lit(stream)), F.lit(2**40)) / float(2**40)
 
 
 @dataclass(frozen=True)
 class WordVectors:
-    """``trained`` is of bounded size; ``rare``, if there is any, grows with the corpus but has no hot word."""
+    """``table`` has ``word``, ``n_occurrences`` and ``vector`` for every word of the corpus."""
 
     n_dimensions: int
-    counts: DataFrame
-    trained: DataFrame
-    rare: DataFrame | None
+    table: DataFrame
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, n_dimensions: int) -> WordVectors:
+        return cls(n_dimensions, spark.read.schema(_STORED).parquet(path))
 
-    def table(self) -> DataFrame:
-        """``word``, ``n_occurrences`` and ``vector`` for every word of the corpus."""
-        return self._attach(self.counts)
+    def save(self, path: str) -> None:
+        """Store the vectors in a new folder."""
+        self.table.write.parquet(path)
 
-    def mean_vectors(self, rows: DataFrame, *key: str) -> DataFrame:
-        """``n_tokens`` and the ``mean`` vector of each row, which the columns ``key`` must identify.
+    def with_means(self, rows: DataFrame) -> DataFrame:
+        """Add the ``mean`` vector of each row's ``tokens``, and ``n_known``, the tokens that have a vector.
 
-        Unknown tokens count as zeros, and so does a row without tokens.
+        Unknown tokens count as zeros, and so does a row without tokens. Each distinct text is looked up once,
+        and Spark splits the joins where a word or a text is hot. ``rows`` is read twice and cannot be a stream.
         """
-        words = self._attach(rows.select(*key, F.explode_outer("tokens").alias("word")))
-        n_tokens = F.count("word")
-        means = [F.coalesce(F.sum(F.col("vector")[dim]) / n_tokens, F.lit(0.0)) for dim in range(self.n_dimensions)]
-        return words.groupBy(*key).agg(n_tokens.cast("int").alias("n_tokens"), F.array(*means).alias("mean"))
-
-    def _attach(self, words: DataFrame) -> DataFrame:
-        """Add each word's ``vector``. Frequent words are never shuffled, so they cause no skew."""
-        looked_up = words.join(F.broadcast(self.trained), "word", "left")
-        if self.rare is None:
-            return looked_up
-        is_settled = F.col("vector").isNotNull() | F.col("word").isNull()
-        others = looked_up.where(~is_settled).drop("vector").join(self.rare, "word", "left")
-        return looked_up.where(is_settled).unionByName(others)
+        keyed = rows.withColumn("text_key", F.unhex(F.md5(F.array_join("tokens", " "))))
+        words = keyed.select("text_key", "tokens").distinct().select("text_key", F.explode("tokens").alias("word"))
+        sums = (
+            words.join(self.table, "word")
+            .groupBy("text_key")
+            .agg(
+                F.count("*").cast("int").alias("n_known"),
+                F.array(*(F.sum(F.col("vector")[dim]) for dim in range(self.n_dimensions))).alias("mean"),
+            )
+        )
+        mean = (F.coalesce(F.try_divide(F.col("mean")[dim], F.size("tokens")), F.lit(0.0)) for dim in range(self.n_dimensions))
+        found = keyed.join(sums, "text_key", "left").drop("text_key")
+        return found.withColumns({"n_known": F.coalesce("n_known", F.lit(0)), "mean": F.array(*mean)})
+
+
+def _sigmoid(value: Column) -> Column:
+    return 1 / (1 + F.exp(-value))
 
 
 def _snap(value: Column) -> Column:

@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from moodstream.execution import cached
+
 
 def fold_copies(rows: DataFrame, count: str) -> DataFrame:
     """Equal rows that one task reads together become one, with their number in the column ``count``.
@@ -31,5 +33,15 @@ def repeat_rows(rows: DataFrame, count: str, chunk: int = 100_000) -> DataFrame:
     n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     starts = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1, F.lit(chunk).cast("bigint")))
     chunks = rows.withColumn("chunk_start", starts).repartition(n_tasks)
-    size = F.least(F.col(count) - F.col("chunk_start"), F.lit(chunk)).cast("int")
-    return chunks.withColumn("copy", F.explode(F.array_repeat(F.lit(0), size))).drop("chunk_start", "copy")
+    return _repeat(chunks, F.least(F.col(count) - F.col("chunk_start"), F.lit(chunk))).drop("chunk_start")
+
+
+def unfolded(rows: DataFrame, count: str, max_in_place: int = 100) -> Iterator[DataFrame]:
+    """Yield ``rows`` as they were before folding, while they are cached. Only the large counts are shuffled."""
+    with cached(rows):
+        is_small = F.col(count) <= max_in_place
+        yield _repeat(rows.where(is_small), F.col(count)).union(repeat_rows(rows.where(~is_small), count)).drop(count)
+
+
+def _repeat(rows: DataFrame, times: Column) -> DataFrame:
+    return rows.withColumn("copy", F.explode(F.array_repeat(F.lit(0), times.cast("int")))).drop("copy")

@@ -8,15 +8,15 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodstream.execution import collect_bounded, local_frame
+from moodstream.execution import collect_bounded, local_frame, materialize
 from moodstream.functions.arrays import occurrences
 from moodstream.functions.lookups import constant_array, known_indices
 from moodstream.functions.numbers import exact
 from moodstream.functions.times import utc_day
 from moodstream.functions.tokens import Cleaner
-from moodstream.models.catalog import PublishedModel
+from moodstream.models.catalog import Catalog, PublishedModel
 from moodstream.models.learners import of_classes
-from moodstream.models.linear import LinearModel, margins, shared_cleaner, text_margins, verdict
+from moodstream.models.linear import LinearModel, margins, text_margins, verdict
 from moodstream.operators.deliveries import first_deliveries
 from moodstream.operators.metrics import weighted_scores
 from moodstream.operators.words import keep_with_tokens
@@ -127,20 +127,25 @@ def margin_quantiles(
     return listed.select("day", F.get(levels, F.col("position")).alias("q"), "n_rows", "margin")
 
 
-def model_disagreement(posts: DataFrame, published: Sequence[PublishedModel]) -> DataFrame:
+def model_disagreement(posts: DataFrame, catalog: Catalog) -> DataFrame:
     """For each older and newer model, how many verdicts on the feed would flip, and which way.
 
-    Posts are first reduced to counts per pattern of verdicts, so the feed is read once and the work on
-    pairs of models does not grow with it.
+    Posts are first reduced to counts per pattern of verdicts, so the feed is cleaned once and the work on
+    pairs of models does not grow with it. Each group of models extends the patterns of the groups before it.
     """
-    published = sorted(published, key=lambda entry: entry.model_id)
-    models = [entry.model for entry in published]
-    verdicts = F.transform(margins(models, F.col("words")), lambda margin: margin > 0)
-    patterns = keep_with_tokens(posts, shared_cleaner(models)).groupBy(verdicts.alias("positive")).count()
+    worded = keep_with_tokens(posts, catalog.cleaner).select("words", F.array().cast("array<boolean>").alias("positive"))
+    model_ids: list[int] = []
+    for group in catalog.groups():
+        if model_ids:
+            worded = materialize(worded, "verdict-patterns")
+        verdicts = F.transform(margins([entry.model for entry in group], F.col("words")), lambda margin: margin > 0)
+        worded = worded.withColumn("positive", F.concat("positive", verdicts))
+        model_ids += [entry.model_id for entry in group]
+    patterns = worded.groupBy("positive").count()
     # A pattern without posts keeps every pair of models in the report when the feed is empty.
-    no_posts = local_frame(posts.sparkSession, [([False] * len(models), 0)], "positive array<boolean>, count bigint")
+    no_posts = local_frame(posts.sparkSession, [([False] * len(model_ids), 0)], "positive array<boolean>, count bigint")
 
-    ids = constant_array((entry.model_id for entry in published), "bigint")
+    ids = constant_array(model_ids, "bigint")
     changes = (
         patterns.unionByName(no_posts)
         .select("*", F.posexplode_outer("positive").alias("old", "was_positive"))

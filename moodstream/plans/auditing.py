@@ -53,7 +53,7 @@ def audit_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """F1 and ROC area of every published model on the hand-labelled posts."""
     tables = Tables(spark, data_dir)
-    return audits.audit_models(tables.audit_sheet(), tables.published_models())
+    return audits.audit_models(tables.audit_sheet(), tables.catalog())
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

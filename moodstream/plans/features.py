@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodstream.execution import materialize
+from moodstream.execution import cached, materialize
 from moodstream.functions.splits import TRAIN_PERCENT, split_bucket
+from moodstream.models.featurisers import HashedCounts, MeanWordVectors, TextFeaturiser
 from moodstream.models.hashing import HashedTfIdf
 from moodstream.models.scaling import MinMaxScale
 from moodstream.models.vocabulary import Vocabulary
 from moodstream.models.word_vectors import SkipGram
+from moodstream.operators.deliveries import first_deliveries
 from moodstream.session import scratch_path
 from moodstream.sources.tables import Tables
 
@@ -49,15 +51,16 @@ def hashed_tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word2vec(spark: SparkSession, data_dir: str) -> DataFrame:
     """A three-dimensional skip-gram vector for every word of the corpus."""
-    vectors = SkipGram().fit(materialize(_corpus_tokens(spark, data_dir).select("tokens"), "tokens"))
-    return vectors.table().select("word", "n_occurrences", *_coordinates("vector", "v", vectors.n_dimensions))
+    vectors = SkipGram().fit(_corpus_tokens(spark, data_dir))
+    return vectors.table.select("word", "n_occurrences", *_coordinates("vector", "v", vectors.n_dimensions))
 
 
 def post_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled post as the mean of its word vectors (``m``), and that scaled to 0 to 1 (``x``)."""
-    corpus = materialize(_corpus_tokens(spark, data_dir), "tokens")
-    vectors = SkipGram().fit(corpus)
-    means = materialize(vectors.mean_vectors(corpus, "id"), "mean-vectors")
+    with cached(_corpus_tokens(spark, data_dir)) as corpus:
+        vectors = SkipGram().fit(corpus)
+        means = vectors.with_means(corpus).select("id", F.size("tokens").alias("n_tokens"), "mean")
+        means = materialize(means, "mean-vectors")
     scaled = means.withColumn("scaled", MinMaxScale.fit(means, "mean").scale(F.col("mean")))
     return scaled.select(
         "id",
@@ -67,6 +70,30 @@ def post_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reuse_hashed_featuriser(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus and each post of the feed under hashed TF-IDF that was fitted on the corpus, saved and loaded."""
+    tables = Tables(spark, data_dir)
+    featuriser = _saved_and_loaded(HashedCounts.name, tables)
+    corpus = tables.corpus().select(F.lit("corpus").alias("source"), "id", F.col("text").alias("value"))
+    first = first_deliveries(tables.read("posts").select("post_id", "received_at", "value"))
+    feed = first.select(F.lit("feed").alias("source"), F.col("post_id").alias("id"), "value")
+    terms = featuriser.fitted.weights.term_rows(featuriser.with_tokens(corpus.union(feed)), "source", "id")
+    return terms.drop("bucket_count")
+
+
+def reuse_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus's word vectors after saving and loading, and each delivery's scaled features under them."""
+    tables = Tables(spark, data_dir)
+    featuriser = _saved_and_loaded(MeanWordVectors.name, tables)
+    vectors = featuriser.fitted.vectors
+    words = vectors.table.select(F.lit("word").alias("section"), "word", F.col("vector").alias("x"))
+    posts = featuriser.fitted.embed(featuriser.with_tokens(tables.posts())).select(
+        F.lit("post").alias("section"), "post_id", "received_at", "n_known", F.col("scaled").alias("x")
+    )
+    both = words.unionByName(posts, allowMissingColumns=True)
+    return both.select("section", "word", "post_id", "received_at", "n_known", *_coordinates("x", "x", vectors.n_dimensions))
+
+
 def min_max_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every element of the stored embeddings, scaled to 0 to 1 within its dimension."""
     embeddings = Tables(spark, data_dir).read("embeddings")
@@ -80,5 +107,11 @@ def _corpus_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.corpus().select("id", tables.cleaner().tokens(F.col("text")).alias("tokens"))
 
 
+def _saved_and_loaded(name: str, tables: Tables) -> TextFeaturiser:
+    path = scratch_path(tables.spark, "featuriser")
+    TextFeaturiser.fit(name, tables.corpus(), tables.cleaner()).save(tables.spark, path)
+    return TextFeaturiser.load(tables.spark, path)
+
+
 def _coordinates(vector: str, prefix: str, n_dimensions: int) -> list:
     return [F.col(vector)[dim].alias(f"{prefix}{dim + 1}") for dim in range(n_dimensions)]

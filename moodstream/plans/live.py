@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodstream.execution import local_frame
 from moodstream.jobs import publishing
+from moodstream.models.learners import LEARNERS
 from moodstream.session import scratch_path
 from moodstream.sources.tables import Tables
-from moodstream.streaming import hourly, intake, labels, monitor, rankings, runtime, scoring, verdicts
+from moodstream.streaming import compaction, hourly, intake, labels, monitor, rankings, runtime, scoring, verdicts
 from moodstream.streaming.replay import Replay
 
 UNKNOWN_HOT_WORDS = """
@@ -39,6 +42,20 @@ def live_sentiment_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.read_sentiment_feed(spark, _replay_posts(tables, n_instalments=3).run(job))
 
 
+def compact_scored_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table by day into which the live job's CSV files are rolled: midway, at the end and once more."""
+    tables = Tables(spark, data_dir)
+    job = partial(scoring.start_sentiment_feed, model_path=_saved_current_model(tables))
+    replay, table = _replay_posts(tables, n_instalments=4), scratch_path(spark, "compacted")
+    for instalment in replay.instalments():
+        replay.catch_up(job)
+        if instalment == 1:
+            compaction.compact(spark, replay.output, table)
+    for _ in range(2):
+        compaction.compact(spark, replay.output, table)
+    return compaction.read_compacted(spark, table)
+
+
 def live_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last snapshot of the ten most frequent words since the feed began."""
     tables = Tables(spark, data_dir)
@@ -93,10 +110,18 @@ def train_then_serve(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.read_served(spark, _replay_posts(tables).run(partial(scoring.start_serving, model_path=model_path)))
 
 
+def serve_compared_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's verdicts under all twelve compared pairs, from a streaming job that knows only their folders."""
+    tables = Tables(spark, data_dir)
+    paths = publishing.publish_pairs(tables.corpus(), tables.cleaner(), scratch_path(spark, "pairs"))
+    output = _replay_posts(tables).run(partial(scoring.start_serving_pairs, model_paths=paths))
+    return scoring.read_served_pairs(spark, output, LEARNERS)
+
+
 def stream_model_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery's verdict under the model that was live when it arrived."""
     tables = Tables(spark, data_dir)
-    job = partial(scoring.start_model_swap, load_models=tables.published_models)
+    job = partial(scoring.start_model_swap, open_catalog=tables.catalog)
     return scoring.read_model_swap(spark, _replay_posts(tables).run(job))
 
 
@@ -121,6 +146,18 @@ def stream_join_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.read_joined(spark, replay.run(verdicts.start_joining))
 
 
+def stream_unscored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deliveries that got no usable verdict within ten minutes, up to the very end of the feed."""
+    tables = Tables(spark, data_dir)
+    posts = tables.read("posts").select("post_id", "received_at")
+    replay = Replay((posts, "received_at"), (tables.read("prediction_log"), "scored_at"))
+    replay.run(verdicts.start_unscored_report)
+    last_second = posts.agg(F.max(F.unix_seconds("received_at"))).first()[0] or 0
+    verdicts.mark_complete(spark, replay.output, datetime.fromtimestamp(last_second + 1, timezone.utc))
+    replay.catch_up(verdicts.start_unscored_report)
+    return verdicts.read_unscored(spark, replay.output)
+
+
 def stream_audit_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running audit score once all hand labels have come in."""
     sheet = Tables(spark, data_dir).read("audit_sheet").select("post_id", "pred", "hand")

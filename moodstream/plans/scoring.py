@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodstream.execution import local_frame, map_concurrently
-from moodstream.jobs import archives
+from moodstream.jobs import archives, repairs
 from moodstream.models.catalog import PublishedModel
 from moodstream.models.linear import LinearModel
 from moodstream.operators import diagnostics, sentiment
@@ -60,18 +60,16 @@ def approx_margin_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many verdicts on the feed would flip between each two model versions."""
     tables = Tables(spark, data_dir)
-    return diagnostics.model_disagreement(tables.posts(), tables.published_models())
+    return diagnostics.model_disagreement(tables.posts(), tables.catalog())
 
 
 def backfill_scored_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive by day, scored by the first model and then rescored from the current one's first day."""
     tables = Tables(spark, data_dir)
-    posts, published = tables.posts(), tables.published_models()
-    if not published:
-        raise LookupError("No model has been published.")
+    posts, catalog = tables.posts(), tables.catalog()
     path = scratch_path(spark, "archive")
-    archives.archive_scores(posts, published[0], path)
-    archives.backfill_scores(posts, published[-1], path)
+    archives.archive_scores(posts, catalog.first(), path)
+    archives.backfill_scores(posts, catalog.current(), path)
     return archives.archive_summary(archives.read_archive(spark, path))
 
 
@@ -85,12 +83,22 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
         entry.model.save(spark, path)
         return replace(entry, model=LinearModel.load(spark, path))
 
-    loaded = map_concurrently(spark, reload, tables.published_models())
-    sizes = [(entry.model_id, len(entry.model.weights), entry.model.intercept) for entry in loaded]
-    scored = diagnostics.margins_by_model(tables.corpus(), loaded)
-    positives = scored.groupBy("model_id").agg(F.count_if(F.col("margin") > 0).alias("n_positive"))
-    models = local_frame(spark, sizes, "model_id bigint, n_terms bigint, intercept double")
-    return models.join(positives, "model_id", "left").fillna({"n_positive": 0})
+    def describe(group: list[PublishedModel]) -> DataFrame:
+        loaded = map_concurrently(spark, reload, group)
+        sizes = [(entry.model_id, len(entry.model.weights), entry.model.intercept) for entry in loaded]
+        scored = diagnostics.margins_by_model(tables.corpus(), loaded)
+        positives = scored.groupBy("model_id").agg(F.count_if(F.col("margin") > 0).alias("n_positive"))
+        models = local_frame(spark, sizes, "model_id bigint, n_terms bigint, intercept double")
+        return models.join(positives, "model_id", "left").fillna({"n_positive": 0})
+
+    return tables.catalog().report(describe)
+
+
+def rescore_missed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivery's logged verdict if one came in time, and the current model's if not."""
+    tables, path = Tables(spark, data_dir), scratch_path(spark, "completed")
+    repairs.write_completed(tables.posts(), tables.read("prediction_log"), tables.current_model(), path)
+    return repairs.read_completed(spark, path)
 
 
 def _posts_and_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, LinearModel]:

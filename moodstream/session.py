@@ -16,6 +16,12 @@ from pyspark.sql import SparkSession
 from moodstream.sources.folders import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+# For sessions whose streams checkpoint to local disk, where Hadoop's default rename starts several processes.
+LOCAL_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
 
 
 def build_session(app_name: str = "moodstream") -> SparkSession:

@@ -32,7 +32,8 @@ def read_corpus(spark: SparkSession, path: str, multiline: bool = True) -> DataF
     rests on them. If no text holds a line break, turn ``multiline`` off: large files are then parsed
     by many tasks, and an unclosed quote spoils only its own line.
     """
-    scan = _read_fields(spark, path, "id string, class string, text string", multiline)
+    # People may have edited the files, so any kind of line end is accepted.
+    scan = spark.read.csv(path, "id string, class string, text string", header=True, escape='"', multiLine=multiline)
     fields = spread(scan, splittable=not multiline)
     return fields.select(
         F.col("id").try_cast("decimal(38,0)").try_cast("bigint").alias("id"),
@@ -41,17 +42,6 @@ def read_corpus(spark: SparkSession, path: str, multiline: bool = True) -> DataF
     )
 
 
-def read_audit_sheets(spark: SparkSession, path: str) -> DataFrame:
-    """Filled-in audit sheets: files with a header and the fields ``text``, ``pred`` and ``hand``."""
-    fields = _read_fields(spark, path, "text string, pred string, hand string", multiline=True)
-    return fields.withColumns({name: decimal_number(F.col(name)) for name in ("pred", "hand")})
-
-
 def write_corpus(corpus: DataFrame, path: str) -> None:
     """Export labelled posts to a new folder, in the form that ``read_corpus`` reads."""
     corpus.select("id", "class", "text").write.options(**WRITE_OPTIONS, header=True).csv(path)
-
-
-def _read_fields(spark: SparkSession, path: str, schema: str, multiline: bool) -> DataFrame:
-    """Files that people may have edited, so any kind of line end is accepted."""
-    return spark.read.csv(path, schema, header=True, escape='"', multiLine=multiline)

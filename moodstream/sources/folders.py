@@ -15,10 +15,7 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._root = self._hadoop_path(path)
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-
-    @property
-    def is_local(self) -> bool:
-        return self._files.getUri().getScheme() == "file"
+        self._spark = spark
 
     def create(self) -> None:
         self._files.mkdirs(self._root)
@@ -37,6 +34,9 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(self._root))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._child(name))
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:
@@ -46,16 +46,21 @@ class Folder:
 
     def publish(self, name: str, content: bytes) -> None:
         """Add a small file that appears whole or not at all. An existing file is never replaced."""
-        target, draft = self._child(name), self._child(f"_{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(content)
-        finally:
-            stream.close()
+        target, draft = self._child(name), self._draft(self._files, content)
         if self._files.exists(target) or not self._files.rename(draft, target):
             self._files.delete(draft, False)
             raise FileExistsError(f"{self.path}/{name} was written by another job.")
 
+    def replace(self, name: str, content: bytes) -> None:
+        """Give a small file new content in one step: readers find the old or the new, even if this fails."""
+        if self._files.getUri().getScheme() == "file":
+            # Without checksum files, which could not be swapped together with the file.
+            files = self._files.getRawFileSystem()
+            if not files.rename(self._draft(files, content), self._child(name)):
+                raise OSError(f"Could not replace {name} in {self.path}.")
+        else:
+            self._rename_over(self._draft(self._files, content), self._child(name))
+
     def move(self, name: str, new_name: str) -> bool:
         """Rename an entry; false if there is none."""
         if not self._files.exists(self._child(name)):
@@ -68,5 +73,20 @@ class Folder:
         """Remove an entry that the caller made in this run."""
         self._files.delete(self._child(name), True)
 
+    def _draft(self, files, content: bytes):
+        draft = self._child(f"_{uuid.uuid4().hex}")
+        stream = files.create(draft, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return draft
+
+    def _rename_over(self, source, target) -> None:
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
+        options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf()).rename(source, target, options)
+
     def _child(self, name: str):
         return self._hadoop_path(self._root, name)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodstream.execution import spread
 from moodstream.functions.tokens import Cleaner
-from moodstream.models import catalog
+from moodstream.models.catalog import Catalog
 from moodstream.models.linear import LinearModel
 from moodstream.sources.stop_lists import stop_words_from_table
 
@@ -17,6 +17,7 @@ SCHEMAS = {
     "audit_sheet": "post_id bigint, text string, pred double, hand double",
     "corpus_lines": "file_id bigint, line_no bigint, line string",
     "audit_lines": "file_id bigint, line_no bigint, line string",
+    "filled_sheets": "file_id bigint, day date, content string",
     "saved_models": "model_id bigint, published_at timestamp, intercept double",
     "model_terms": "model_id bigint, term string, weight double",
     "stop_words": "word string",
@@ -51,10 +52,10 @@ class Tables:
         """Cleaning with the stored stop list."""
         return Cleaner(stop_words_from_table(self.read("stop_words")), whole_links)
 
-    def published_models(self) -> list[catalog.PublishedModel]:
-        """Every published model, in order of ``model_id``."""
-        return catalog.load_all(self.read("saved_models"), self.read("model_terms"), self.cleaner())
+    def catalog(self) -> Catalog:
+        """The published models, with the stored stop list."""
+        return Catalog(self.read("saved_models"), self.read("model_terms"), self.cleaner())
 
     def current_model(self) -> LinearModel:
         """The published model with the greatest ``model_id``."""
-        return catalog.load_current(self.read("saved_models"), self.read("model_terms"), self.cleaner()).model
+        return self.catalog().current().model

@@ -30,6 +30,16 @@ class CommitLog:
         names = self._folder.names()
         return json.loads(self._folder.read_text(names[-1])) if names else None
 
+    def kept(self) -> list[dict[str, Any]]:
+        """The last ``KEPT_VERSIONS`` documents and the one before, which a running read may still use."""
+        return [json.loads(self._folder.read_text(name)) for name in self._folder.names()[-KEPT_VERSIONS - 1 :]]
+
+    def expired_paths(self) -> list[str]:
+        return [f"{self._folder.path}/{name}" for name in self._folder.names()[: -KEPT_VERSIONS - 1]]
+
+    def expired_documents(self) -> list[dict[str, Any]]:
+        return [json.loads(self._folder.read_text(name)) for name in self._folder.names()[: -KEPT_VERSIONS - 1]]
+
     def commit(self, content: dict[str, Any], after: dict[str, Any] | None) -> dict[str, Any]:
         """Add and return the version that follows ``after``. Fails if another job got there first."""
         document = {**content, "version": after["version"] + 1 if after else 0}
@@ -47,7 +57,7 @@ class VersionedTable:
     ``combine`` reduces rows that describe the same thing to one, for instance by summing counts or by
     keeping the newest. It must give the same result however the rows are grouped. Superseded folders
     that this object wrote are removed ``KEPT_VERSIONS`` commits later, which lets running reads finish;
-    those of earlier runs are left alone.
+    those of earlier runs are left alone, and ``expired_paths`` lists them for whoever owns the storage.
     """
 
     def __init__(
@@ -72,6 +82,15 @@ class VersionedTable:
         rows = self._scan(head["parts"], StructType.fromJson(head["schema"]))
         return rows if len(head["parts"]) == 1 else self._combine(rows)
 
+    def expired_paths(self) -> list[str]:
+        """The parts that only expired commits name, and then those commits. They can be deleted at any time."""
+
+        def parts_of(commits: list[dict[str, Any]]) -> set[str]:
+            return {part["name"] for commit in commits for part in commit["parts"]}
+
+        unused = parts_of(self._log.expired_documents()) - parts_of(self._log.kept())
+        return [*(f"{self._data.path}/{name}" for name in self._data.names() if name in unused), *self._log.expired_paths()]
+
     def replace(self, rows: DataFrame, note: dict[str, Any]) -> None:
         """Make ``rows`` the whole table."""
         self._commit(rows, note, self._log.latest(), kept=[], n_updates=1)

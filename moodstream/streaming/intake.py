@@ -37,7 +37,7 @@ def start_stamping(posts: DataFrame, output: str, trigger: Trigger = CONTINUOUSL
     All rows of a batch share it, which makes it useless as a key.
     """
     stamped = posts.select("post_id", "received_at", F.current_timestamp().alias("batch_time"))
-    return runtime.append_batches(stamped, lambda batch: batch, output, trigger)
+    return runtime.append_batches(stamped, lambda batch: [batch], output, trigger)
 
 
 def read_stamps(spark: SparkSession, output: str) -> DataFrame:

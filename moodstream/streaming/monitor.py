@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from moodstream.models.linear import LinearModel
+from moodstream.models.classifier import load_model
 from moodstream.sources import feeds
 from moodstream.sources.folders import Folder
 from moodstream.streaming import intake, rankings, runtime, scoring
@@ -28,7 +28,7 @@ def start_monitor(
     Each has its own checkpoint and resumes on its own. Pass the queries to ``runtime.await_all``, which
     stops both if either fails.
     """
-    cleaner = LinearModel.load(posts.sparkSession, model_path).cleaner
+    cleaner = load_model(posts.sparkSession, model_path).cleaner
     scored = scoring.start_sentiment_feed(posts, model_path, f"{output}/scored", trigger)
     with runtime.stopped_on_error(scored):
         ranked = rankings.start_top_words(posts, cleaner, f"{output}/top_words", table_name, trigger=snapshot_trigger)

@@ -17,6 +17,7 @@ from moodstream.functions.tokens import Cleaner
 from moodstream.operators.ranking import top_per_group
 from moodstream.operators.words import TOP_WORDS, most_frequent_first, word_counts, word_rows
 from moodstream.sources import csv_files
+from moodstream.sources.folders import Folder
 from moodstream.sources.versioned import CommitLog, VersionedTable
 from moodstream.streaming import runtime
 from moodstream.streaming.runtime import CONTINUOUSLY, Trigger
@@ -45,17 +46,16 @@ class LiveRanking:
             counts[word] = max(count, counts.get(word, 0))
         ranking = sorted(counts.items(), key=lambda entry: (-entry[1], entry[0]))[: self._k]
         self._latest = self._log.commit({"k": self._k, "batch_id": batch_id, "ranking": ranking}, after=self._latest)
-        snapshot = self._publish_table().coalesce(1).sortWithinPartitions("rank").select("word", "count")
-        snapshot.write.mode("overwrite").csv(f"{self._output}/snapshot")
+        self._publish_table()
+        lines = "".join(f"{word},{count}\n" for word, count in ranking)
+        Folder(self._spark, f"{self._output}/snapshot").replace("top_words.csv", lines.encode())
 
     def _ranking(self) -> list:
         return self._latest["ranking"] if self._latest else []
 
-    def _publish_table(self) -> DataFrame:
+    def _publish_table(self) -> None:
         rows = [(word, count, rank) for rank, (word, count) in enumerate(self._ranking(), start=1)]
-        table = local_frame(self._spark, rows, "word string, count bigint, rank int")
-        table.createOrReplaceTempView(self._table_name)
-        return table
+        local_frame(self._spark, rows, "word string, count bigint, rank int").createOrReplaceTempView(self._table_name)
 
 
 def start_top_words(
@@ -69,7 +69,7 @@ def start_top_words(
     """Count every word since the feed began, and publish the top ``k`` after each batch.
 
     ``table_name`` answers SQL with ``word``, ``count`` and ``rank`` from the moment the job starts. The
-    snapshot in ``output/snapshot`` has no header and is in rank order.
+    snapshot in ``output/snapshot`` has no header, is in rank order and is replaced in one step.
     """
     ranking = LiveRanking(posts.sparkSession, output, table_name, k)
     writer = word_counts(posts, cleaner).writeStream.outputMode("update").foreachBatch(ranking.update)

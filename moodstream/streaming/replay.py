@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import TimestampType
 
-from moodstream.execution import MAX_TASK_BYTES, MIN_TASK_BYTES, spread, stored_bytes, task_count
+from moodstream.execution import MIN_TASK_BYTES, spread, stored_bytes, task_count
 from moodstream.session import scratch_path, settings
 from moodstream.sources import feeds
 from moodstream.sources.folders import Folder
@@ -22,17 +22,6 @@ MAX_INSTALMENTS = 100
 # A table in time order puts each instalment into few files; small row groups let many tasks share one.
 _ROW_GROUP_BYTES = 1 << 20
 
-_STREAMING = "org.apache.spark.sql.execution.streaming"
-# Where the state is sure to be small, the fixed cost of each batch is all that matters.
-_SMALL_STATE = {
-    runtime.STATE_STORE: f"{_STREAMING}.state.HDFSBackedStateStoreProvider",
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-}
-# Hadoop's default way to rename a local file starts several processes each time.
-_LOCAL_CHECKPOINTS = {
-    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-}
-
 
 class Replay:
     """Feeds stored tables to a job in instalments, each table in the order of one of its columns.
@@ -59,12 +48,16 @@ class Replay:
 
     def run(self, start_job: Callable[..., StreamingQuery | Sequence[StreamingQuery]]) -> str:
         """Run ``start_job(*feeds, output=..., trigger=...)`` on each instalment; returns the output folder."""
-        with self.sized_session():
-            for _ in self.instalments():
-                started = start_job(*self.feeds(), output=self.output, trigger=runtime.CATCH_UP)
-                runtime.await_all(started if isinstance(started, Sequence) else [started])
+        for _ in self.instalments():
+            self.catch_up(start_job)
         return self.output
 
+    def catch_up(self, start_job: Callable[..., StreamingQuery | Sequence[StreamingQuery]]) -> None:
+        """Run the job once, on whatever has been let into its feeds since it last ran."""
+        with self.sized_session():
+            started = start_job(*self.feeds(), output=self.output, trigger=runtime.CATCH_UP)
+            runtime.await_all(started if isinstance(started, Sequence) else [started])
+
     def instalments(self) -> Iterator[int]:
         """Let the next instalment into the feeds at each step. Each table is read and written once."""
         cuts = self._cuts()
@@ -87,10 +80,6 @@ class Replay:
             "spark.sql.shuffle.partitions": task_count(self.spark, self._n_bytes),
             "spark.sql.files.openCostInBytes": MIN_TASK_BYTES,
         }
-        if self._n_bytes < MAX_TASK_BYTES:
-            options.update(_SMALL_STATE)
-        if self._folder.is_local:
-            options.update(_LOCAL_CHECKPOINTS)
         with settings(self.spark, options):
             yield
 

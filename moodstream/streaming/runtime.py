@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterator, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
 
@@ -62,20 +63,29 @@ def append_rows(
 
 def append_batches(
     rows: DataFrame,
-    finish: Callable[[DataFrame], DataFrame],
+    finish: Callable[[DataFrame], Iterable[DataFrame]],
     output: str,
     trigger: Trigger,
+    file_format: str = "parquet",
     emits_on_watermark: bool = False,
+    **options: object,
 ) -> StreamingQuery:
-    """Apply ``finish`` to each batch and store the result in a folder named after the ``batch_id``.
+    """Store the parts that ``finish`` makes of each batch in a folder named after the ``batch_id``.
 
-    A batch that is run again after a stop replaces its own folder, so nothing is stored twice.
+    The folder gets its name only when it is complete, and a batch that is run again after a stop finds it
+    there. So readers see whole batches, and nothing is stored twice.
     """
+    folder = Folder(rows.sparkSession, rows_path(output))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        finish(batch).write.mode("overwrite").parquet(f"{rows_path(output)}/batch_id={batch_id}")
-
-    Folder(rows.sparkSession, rows_path(output)).create()
+        if folder.has(name := f"batch_id={batch_id}"):
+            return _run_for_state(batch)
+        draft = f"_{uuid.uuid4().hex}"
+        for part in finish(batch):
+            part.write.format(file_format).options(**options).mode("append").save(f"{folder.path}/{draft}")
+        folder.move(draft, name)
+
+    folder.create()
     return start(rows.sparkSession, rows.writeStream.foreachBatch(write), output, trigger, emits_on_watermark)
 
 
@@ -98,8 +108,7 @@ def once_per_batch(
         if batch_id > committed:
             apply(batch, {"batch_id": batch_id})
         elif batch_id == committed:
-            # The batch still has to run, or Spark's own state would miss it.
-            batch.write.format("noop").mode("append").save()
+            _run_for_state(batch)
         else:
             raise RuntimeError(f"The output holds batch {committed} but the checkpoint is at {batch_id}.")
 
@@ -130,3 +139,8 @@ def await_all(queries: Sequence[StreamingQuery], poll_seconds: float = 0.05) ->
     finally:
         for query in queries:
             query.stop()
+
+
+def _run_for_state(batch: DataFrame) -> None:
+    """A batch whose result is stored already still has to run, or Spark's own state would miss it."""
+    batch.write.format("noop").mode("append").save()

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from moodstream.models.catalog import PublishedModel, score_as_of_arrival
+from moodstream.execution import map_concurrently
+from moodstream.models.catalog import Catalog
+from moodstream.models.classifier import TextClassifier, load_model, score_side_by_side
 from moodstream.models.linear import LinearModel
 from moodstream.operators.deliveries import latest_deliveries
 from moodstream.operators.sentiment import with_verdict
@@ -17,25 +19,35 @@ from moodstream.sources.versioned import VersionedTable
 from moodstream.streaming import runtime
 from moodstream.streaming.runtime import CONTINUOUSLY, Trigger
 
+FEED_SCHEMA = "scored_at timestamp, post_id bigint, value string, predicted double, received_at timestamp"
+
 
 def start_sentiment_feed(
     posts: DataFrame, model_path: str, output: str, trigger: Trigger = CONTINUOUSLY
 ) -> StreamingQuery:
-    """Append ``scored_at``, ``post_id``, the raw text and the verdict to CSV files without a header.
+    """Append the fields of ``FEED_SCHEMA`` to CSV files without a header, under any kind of saved model.
 
-    Posts without tokens are left out. A feed of bare lines has no ids, so that field stays empty.
+    Posts without tokens are left out. A feed of bare lines has no ids or arrival times, so those stay empty.
     """
-    model = LinearModel.load(posts.sparkSession, model_path)
-    post_id = F.col("post_id") if "post_id" in posts.columns else F.lit(None).cast("bigint")
-    scored = model.score_nonempty(posts).select(
-        F.current_timestamp().alias("scored_at"), post_id.alias("post_id"), "value", "predicted"
-    )
-    return runtime.append_rows(scored, output, trigger, "csv", **csv_files.WRITE_OPTIONS, header=False)
+    model = load_model(posts.sparkSession, model_path)
+
+    def if_present(name: str, data_type: str) -> Column:
+        return (F.col(name) if name in posts.columns else F.lit(None).cast(data_type)).alias(name)
+
+    def score(rows: DataFrame) -> DataFrame:
+        return model.score_nonempty(rows).select("scored_at", "post_id", "value", "predicted", "received_at")
+
+    stamp = F.current_timestamp().alias("scored_at")
+    stamped = posts.select(stamp, if_present("post_id", "bigint"), "value", if_present("received_at", "timestamp"))
+    options = {"file_format": "csv", "header": False, **csv_files.WRITE_OPTIONS}
+    if model.row_by_row:
+        return runtime.append_rows(score(stamped), output, trigger, **options)
+    return runtime.append_batches(stamped, lambda batch: [score(batch)], output, trigger, **options)
 
 
 def read_sentiment_feed(spark: SparkSession, output: str) -> DataFrame:
-    schema = "scored_at timestamp, post_id bigint, value string, predicted double"
-    return csv_files.read_csv(spark, runtime.rows_path(output), schema, header=False)
+    stored = csv_files.read_csv(spark, runtime.rows_path(output), FEED_SCHEMA, header=False)
+    return stored.select("scored_at", "post_id", "value", "predicted")
 
 
 def start_serving(posts: DataFrame, model_path: str, output: str, trigger: Trigger = CONTINUOUSLY) -> StreamingQuery:
@@ -48,19 +60,43 @@ def read_served(spark: SparkSession, output: str) -> DataFrame:
     return runtime.read_rows(spark, output, "post_id bigint, received_at timestamp, margin double, predicted double")
 
 
+def start_serving_pairs(
+    posts: DataFrame, model_paths: Mapping[str, Mapping[str, str]], output: str, trigger: Trigger = CONTINUOUSLY
+) -> StreamingQuery:
+    """Score the feed with several saved classifiers, whose folders are given by featuriser and learner.
+
+    Appends a row for each delivery with a token and each ``featuriser``, with a column for each learner.
+    """
+    spark = posts.sparkSession
+
+    def load(paths: Mapping[str, str]) -> dict[str, TextClassifier]:
+        return {learner: TextClassifier.load(spark, path) for learner, path in paths.items()}
+
+    models = dict(zip(model_paths, map_concurrently(spark, load, model_paths.values())))
+
+    def score(batch: DataFrame) -> Iterator[DataFrame]:
+        for featuriser, own in models.items():
+            yield score_side_by_side(batch, own).select("post_id", "received_at", F.lit(featuriser).alias("featuriser"), *own)
+
+    return runtime.append_batches(posts.select("post_id", "received_at", "value"), score, output, trigger)
+
+
+def read_served_pairs(spark: SparkSession, output: str, learners: Iterable[str]) -> DataFrame:
+    verdicts = "".join(f", {learner} double" for learner in learners)
+    return runtime.read_rows(spark, output, f"post_id bigint, received_at timestamp, featuriser string{verdicts}")
+
+
 def start_model_swap(
-    posts: DataFrame,
-    load_models: Callable[[], Sequence[PublishedModel]],
-    output: str,
-    trigger: Trigger = CONTINUOUSLY,
+    posts: DataFrame, open_catalog: Callable[[], Catalog], output: str, trigger: Trigger = CONTINUOUSLY
 ) -> StreamingQuery:
     """Score each post with the model that was live when it arrived, so that a replay agrees.
 
-    The models are loaded for every batch, so a new one takes over without a restart.
+    The catalogue is opened for every batch, so a new model takes over without a restart.
     """
 
-    def score(batch: DataFrame) -> DataFrame:
-        return score_as_of_arrival(batch, load_models()).select("post_id", "received_at", "model_id", "predicted")
+    def score(batch: DataFrame) -> Iterator[DataFrame]:
+        parts = open_catalog().score_as_of_arrival(batch)
+        return (part.select("post_id", "received_at", "model_id", "predicted") for part in parts)
 
     return runtime.append_batches(posts.select("post_id", "received_at", "value"), score, output, trigger)
 

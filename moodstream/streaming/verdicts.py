@@ -7,23 +7,30 @@ default covers streams in which any row may be an hour early or late.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from moodstream.execution import local_frame
 from moodstream.functions.times import MICROS_PER_HOUR, period_number
-from moodstream.operators.copies import fold_copies, repeat_rows
+from moodstream.operators.copies import fold_copies, unfolded
+from moodstream.sources import feeds
+from moodstream.sources.folders import Folder
 from moodstream.streaming import runtime
 from moodstream.streaming.runtime import CONTINUOUSLY, Trigger
 
 WAIT_MINUTES = 10
 MAX_DISORDER = "3 hours"
+_MARK = "until timestamp"
 
 
 def join_verdicts(
     posts: DataFrame, verdicts: DataFrame, wait_minutes: int = WAIT_MINUTES, max_disorder: str = MAX_DISORDER
 ) -> DataFrame:
-    """One row per delivery and verdict that answers it.
+    """Each delivery with each verdict that answers it; ``n_pairs`` is how many equal pairs a row stands for.
 
     The watermarks and the time bound let Spark forget rows that can no longer find a partner. The hour
     of arrival is part of the key, which spreads a post that keeps being redelivered over many tasks; a
@@ -45,15 +52,14 @@ def join_verdicts(
         right.withWatermark("scored_at", max_disorder), same_key & (scoring >= arrival) & (scoring <= arrival + wait)
     )
     n_pairs = (F.col("n_posts") * F.col("n_verdicts")).alias("n_pairs")
-    counted = pairs.select("post_id", "received_at", "scored_at", "value", "predicted", n_pairs)
-    return repeat_rows(counted, "n_pairs").drop("n_pairs")
+    return pairs.select("post_id", "received_at", "scored_at", "value", "predicted", n_pairs)
 
 
 def start_joining(
     posts: DataFrame, verdicts: DataFrame, output: str, trigger: Trigger = CONTINUOUSLY
 ) -> StreamingQuery:
     """Append each pair of ``join_verdicts`` to a Parquet table."""
-    return runtime.append_rows(join_verdicts(posts, verdicts), output, trigger)
+    return runtime.append_batches(join_verdicts(posts, verdicts), lambda pairs: unfolded(pairs, "n_pairs"), output, trigger)
 
 
 def read_joined(spark: SparkSession, output: str) -> DataFrame:
@@ -75,15 +81,21 @@ def start_unscored_report(
     end of its own period and the start of the next. It is therefore enough to know a post's last verdict
     in the one and its first in the other: four timestamps of state, however often it is repeated.
 
-    A delivery is settled when both streams have moved past its wait. Rows with a null ``post_id`` are
-    heartbeats: they move the time of a quiet or finished stream on, and are never reported. Spark saves
-    only the slower stream's time, so after a restart nothing is settled until both have sent a row again.
+    A delivery is settled when both streams have moved past its wait, or when ``mark_complete`` says that
+    nothing more will come. Rows with a null ``post_id`` are heartbeats, which move one stream's time on and are
+    never reported. Spark saves only the slower stream's time, so after a restart both have to move again.
     """
     wait = F.expr(f"interval {int(wait_minutes)} minutes")
-    deliveries = posts.select("post_id", F.col("received_at").alias("at"), F.lit("delivery").alias("kind"))
-    kind = F.when(F.col("predicted").isNull(), "failure").otherwise("verdict")
-    answers = verdicts.select("post_id", F.col("scored_at").alias("at"), kind.alias("kind"))
-    events = deliveries.withWatermark("at", max_disorder).unionByName(answers.withWatermark("at", max_disorder))
+    Folder(posts.sparkSession, f"{output}/complete").create()
+    far_enough = F.col("until") + F.expr(f"interval {max_disorder}") + 3 * wait
+
+    def timed(rows: DataFrame, time: str, kind: Column) -> DataFrame:
+        marks = feeds.table_feed(rows.sparkSession, f"{output}/complete", _MARK).select(far_enough.alias("at"))
+        own = rows.select("post_id", F.col(time).alias("at"), kind.alias("kind"))
+        return own.unionByName(marks, allowMissingColumns=True).withWatermark("at", max_disorder)
+
+    answer_kind = F.when(F.col("predicted").isNull(), "failure").otherwise("verdict")
+    events = timed(posts, "received_at", F.lit("delivery")).unionByName(timed(verdicts, "scored_at", answer_kind))
 
     at, is_delivery = F.col("at"), F.col("kind") == "delivery"
     in_own_period = at < F.col("window.start") + wait
@@ -99,7 +111,7 @@ def start_unscored_report(
         .agg(F.count("*").alias("n_copies"), *(extreme.alias(name) for name, extreme in extremes.items()))
     )
 
-    def settle(closed: DataFrame) -> DataFrame:
+    def settle(closed: DataFrame) -> Iterator[DataFrame]:
         of_post = Window.partitionBy("window", "post_id")
         arrival = F.col("received_at")
 
@@ -110,11 +122,19 @@ def start_unscored_report(
         reason = F.when(answered_by("verdict"), None).when(answered_by("failure"), "failed").otherwise("missing")
         judged = closed.withColumn("received_at", F.timestamp_micros("arrival")).withColumn("reason", reason)
         reported = judged.dropna(subset=["post_id", "received_at", "reason"])
-        return repeat_rows(reported, "n_copies").select("post_id", "received_at", "reason")
+        return unfolded(reported.select("post_id", "received_at", "reason", "n_copies"), "n_copies")
 
     return runtime.append_batches(periods, settle, output, trigger, emits_on_watermark=True)
 
 
+def mark_complete(spark: SparkSession, output: str, until: datetime) -> None:
+    """Tell the report in ``output`` that both feeds have ended, and that no post came after ``until``.
+
+    Its next batch then settles the last deliveries too. Call this once the job has caught up with the feeds.
+    """
+    local_frame(spark, [(until,)], _MARK).write.mode("append").parquet(f"{output}/complete")
+
+
 def read_unscored(spark: SparkSession, output: str) -> DataFrame:
     return runtime.read_rows(spark, output, "post_id bigint, received_at timestamp, reason string")
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from moodstream import Cleaner, LinearModel
+from moodstream.session import LOCAL_CHECKPOINTS
 from tests import samples
 
 
@@ -19,7 +20,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory):
         .config("spark.driver.extraJavaOptions", "-Duser.language=tr -Duser.country=TR")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        .config(map=LOCAL_CHECKPOINTS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
