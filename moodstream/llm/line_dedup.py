@@ -22,8 +22,11 @@ N_BLOCKS, BLOCK_BITS = 4, 32
 # A run of separators other than a single space.
 SEPARATORS = r"(?! [\p{L}\p{M}\p{N}])[^\p{L}\p{M}\p{N}]+"
 DIGITS = "0123456789"
-TWO_LANES = (1 << 32) | 1
-CHEAP_EDIT_LIMITS = (12, 96)
+# The lowest bit of each lane of a 64-bit sum.
+EIGHT_LANES, TWO_LANES = 0x0101010101010101, 0x0000000100000001
+WORDS_PER_TALLY = 127  # what the highest lane of a signed sum can count
+# Characters of a piece, and the edits allowed in it, for the cheap proofs that two lines are similar.
+PIECEWISE_TRIALS = ((256, 12), (4096, 96))
 SLICE_ROWS = 256
 
 
@@ -103,36 +106,53 @@ def _line_numbers(lines: DataFrame) -> DataFrame:
 def _fingerprints(docs: DataFrame) -> DataFrame:
     """``line, digest, blocks`` for each line with a word: its place, a hash of it, and its SimHash.
 
-    Each word votes on all bits with its length as the weight, so frequent short words do not make unrelated
-    lines alike. Words with equal letters vote alike whatever their digits. One 64-bit sum counts the votes
-    of two bits, and the documents are dealt out beforehand so that no sums need to be shuffled.
+    Each distinct word has one vote on every bit, so words that a line repeats do not make it look like
+    unrelated lines that repeat them too. Words with equal letters vote alike whatever their digits. A 64-bit sum
+    counts eight bits at once for a stretch of words, and wider sums add up the stretches. The documents are dealt
+    out beforehand, so that no sums need to be shuffled.
     """
-    keys = ("doc_id", "text_hash")
+    keys, halves = ("doc_id", "text_hash"), range(N_BLOCKS // 2)
     dealt = docs.select(_document().alias("document"), "text").select("document.*", "text").repartition(*keys)
     lines = dealt.select(*keys, F.posexplode(F.split("text", "\n")).alias("number", "raw"))
-    lines = lines.select(*keys, "number", F.explode(F.array(normalise(F.col("raw")))).alias("plain"))
-    digested = lines.where(F.col("plain") != "").withColumn("digest", F.xxhash64("plain"))
-    words = digested.select(*keys, "number", "digest", F.explode(F.split(_fold_digits(F.col("plain")), " ")).alias("word"))
+    lines = with_column_once(lines, "plain", normalise(F.col("raw"))).where(F.col("plain") != "")
+    own_words = F.array_distinct(F.split(_fold_digits(F.col("plain")), " "))
+    line = (*keys, "number", "digest")
+    words = with_column_once(lines, "digest", F.xxhash64("plain")).select(*line, F.posexplode(own_words))
     votes = words.select(
-        *keys,
-        "number",
-        "digest",
-        F.octet_length("word").cast("long").alias("weight"),
-        *(F.xxhash64(F.lit(half), "word").alias(f"hash_{half}") for half in range(N_BLOCKS // 2)),
+        *line,
+        F.expr(f"pos div {WORDS_PER_TALLY} AS stretch"),
+        *(F.xxhash64(F.lit(half), "col").alias(f"hash_{half}") for half in halves),
     )
-    lanes = [(half, bit) for half in range(N_BLOCKS // 2) for bit in range(BLOCK_BITS)]
-    sums = votes.groupBy(*keys, "number", "digest").agg(
-        F.expr("sum(weight) AS total"),
-        *(F.expr(f"sum(((hash_{h} >> {bit}) & {TWO_LANES}) * weight) AS sum_{h}_{bit}") for h, bit in lanes),
+    tallies = votes.groupBy(*line, "stretch").agg(
+        F.count("*").alias("n_words"),
+        *(F.expr(f"sum((hash_{h} >> {bit}) & {EIGHT_LANES}) AS tally_{h}_{bit}") for h in halves for bit in range(8)),
     )
 
-    def block(half: int, lane: int) -> Column:
-        won = (f"(total - 2 * ((sum_{half}_{bit} >> {32 * lane}) & {(1 << 32) - 1})) >>> 63" for bit in range(BLOCK_BITS))
-        return F.expr(" | ".join(f"(({sign}) << {bit})" for bit, sign in enumerate(won)))
+    def sums_of(half: int) -> Column:
+        lanes = (f"(tally_{half}_{bit % 8} >> {bit - bit % 8}) & {0xFF * TWO_LANES}" for bit in range(BLOCK_BITS))
+        return F.array(*(F.expr(f"sum({votes})") for votes in lanes))
 
-    place = F.struct(F.struct(*keys).alias("document"), "number")
-    blocks = F.array(*(block(half, lane) for half in range(N_BLOCKS // 2) for lane in range(2)))
-    return sums.select(place.alias("line"), "digest", blocks.alias("blocks"))
+    sums = tallies.groupBy(*line).agg(F.sum("n_words").alias("total"), F.array(*map(sums_of, halves)).alias("sums"))
+    blocks = F.flatten(F.transform("sums", lambda own: _majorities(own, F.col("total"))))
+    return sums.select(F.struct(F.struct(*keys).alias("document"), "number").alias("line"), "digest", blocks.alias("blocks"))
+
+
+def _majorities(sums: Column, n_votes: Column) -> Column:
+    """Two blocks, one for each lane of ``sums``: a bit is set if more than half of the votes are for it.
+
+    This is a loop because the code for all bits, spelt out, is too long for the JVM to compile.
+    """
+
+    def decide(bias: Column) -> Column:
+        return F.aggregate(
+            F.reverse(sums),
+            F.lit(0).cast("long"),
+            lambda bits, votes: F.shiftleft(bits, 1).bitwiseOR(F.shiftright(votes + bias, 30).bitwiseAND(TWO_LANES)),
+            lambda bits: F.array(bits.bitwiseAND((1 << BLOCK_BITS) - 1), F.shiftrightunsigned(bits, BLOCK_BITS)),
+        )
+
+    # With this bias, a lane carries into its bit 30 just when it has the majority.
+    return bind(((1 << 30) - 1 - F.shiftright(n_votes, 1)) * TWO_LANES, decide)
 
 
 def _fold_digits(plain: Column) -> Column:
@@ -196,9 +216,25 @@ def _normalised_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _within_edits(one: Column, other: Column, similarity: LineSimilarity) -> Column:
-    """The cost of a bounded edit distance grows with its bound, so small bounds are tried first."""
-    limit = (F.greatest(F.length(one), F.length(other)).cast("long") * similarity.max_edit_percent / 100).cast("int")
+    """Whether the edit distance is within the limit. Its cost grows with the square of the length.
+
+    Edits that match the lines piece by piece also match them as a whole, so cheap proofs are tried first.
+    """
+    length = F.greatest(F.length(one), F.length(other)).cast("long")
+    limit = F.call_function("div", length * similarity.max_edit_percent, F.lit(100))
+
+    def piecewise(n_pieces: Column, max_edits: Column) -> Column:
+        def piece(line: Column, number: Column) -> Column:
+            start, end = (F.call_function("div", at * F.length(line), n_pieces) for at in (number, number + 1))
+            return F.substring(line, (start + 1).cast("int"), (end - start).cast("int"))
+
+        bound = F.least(max_edits, F.call_function("div", limit, n_pieces)).cast("int")
+        return F.forall(
+            F.sequence(F.lit(0), n_pieces - 1),
+            lambda number: F.call_function("levenshtein", piece(one, number), piece(other, number), bound) >= 0,
+        )
+
     within = F.lit(False)
-    for bound in (*(F.least(limit, F.lit(cheap)) for cheap in CHEAP_EDIT_LIMITS), limit):
-        within = within | (F.call_function("levenshtein", one, other, bound) >= 0)
-    return within
+    for piece_chars, max_edits in PIECEWISE_TRIALS:
+        within = within | piecewise(F.ceil(length / piece_chars), F.lit(max_edits))
+    return within | piecewise(F.lit(1).cast("long"), limit)

@@ -18,13 +18,13 @@ def normalise(line):
 
 def simhashes(spark, lines):
     """The 128 votes of each line, counted one by one."""
-    split = {line: re.sub("[0-9]+", "0", line).split() for line in lines}
+    split = {line: set(re.sub("[0-9]+", "0", line).split()) for line in lines}
     words = local_frame(spark, [(word,) for word in set().union(*split.values())], "word string")
     halves = words.select("word", *(F.xxhash64(F.lit(half), "word") for half in range(2))).collect()
     hashes = {word: low % 2**64 | high % 2**64 << 64 for word, low, high in halves}
 
     def vote(own, bit):
-        return sum(len(word.encode()) * (1 if hashes[word] >> bit & 1 else -1) for word in own) > 0
+        return sum(1 if hashes[word] >> bit & 1 else -1 for word in own) > 0
 
     return {line: sum(vote(own, bit) << bit for bit in range(128)) for line, own in split.items()}
 
@@ -78,6 +78,21 @@ def test_groups_equal_a_comparison_of_all_pairs_even_in_tiny_slices(spark):
     assert {row.doc_id: row.text for row in found} == expected_texts(spark, rows)
 
 
+def test_hashes_count_each_distinct_word_once_in_lines_of_any_length(spark):
+    lines = [" ".join(made_up.words(n, n)) for n in (1, 2, 127, 128, 300, 5000)] + ["ba de " * 500 + "fi 12 345"]
+    found = line_dedup._fingerprints(made_up.documents(spark, [(1, "\n".join(lines))])).collect()
+    hashes = {lines[row.line.number]: sum(block << 32 * at for at, block in enumerate(row.blocks)) for row in found}
+    assert hashes == simhashes(spark, lines)
+
+
+def test_proofs_by_pieces_agree_with_the_whole_edit_distance(spark):
+    base = " ".join(made_up.words(2, 200))[:1000]
+    others = [base[n:] for n in (10, 150, 151)] + [base[:400] + "#" * n + base[400 + n :] for n in (5, 150, 151)]
+    pairs = local_frame(spark, [(base, other) for other in others], "one string, other string")
+    within = line_dedup._within_edits(F.col("one"), F.col("other"), line_dedup.LineSimilarity())
+    assert [row[0] for row in pairs.select(within).collect()] == [True, True, False] * 2
+
+
 def test_odd_rows_and_very_long_lines(spark):
     long_line, shared = made_up.prose(1, 20_000, line_words=20_000), "This line is in several texts."
     rows = [
