@@ -17,19 +17,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodstream.execution import materialize
 from moodstream.llm.batches import HashedWords, mix, odd_multipliers, offsets_of, ranges, text_slices
-from moodstream.llm.frames import id_and_text, text_or_empty
+from moodstream.llm.frames import FILTER_PROBES, filter_bits, id_and_text, text_or_empty
 from moodstream.session import ship_library
 
 WINDOWS = "id long, start long, words array<long>, seeds array<long>"
 HASHED_BYTES = 1 << 20
 FILTER_BITS_PER_SEED = 256
 MAX_FILTER_WORDS = 1 << 21
-FILTER_PROBES = 4
 
 
 @dataclass(frozen=True)
@@ -182,13 +181,8 @@ def _windows(
 def _bloom_filter(sought: DataFrame, n_seeds: int) -> np.ndarray:
     """A blocked Bloom filter: a seed's low bits choose a word, and its high bits a few bits of that word."""
     n_words = min(MAX_FILTER_WORDS, 1 << (n_seeds * FILTER_BITS_PER_SEED // 64).bit_length())
-
-    def bit(probe: int) -> Column:
-        position = F.shiftright("seed", 58 - 6 * probe).bitwiseAND(63).cast("int")
-        return F.call_function("shiftleft", F.lit(1).cast("long"), position)
-
-    bits = sought.select(F.pmod("seed", F.lit(n_words)).alias("word"), F.explode(F.array(*map(bit, range(FILTER_PROBES)))))
-    filled = bits.groupBy("word").agg(F.bit_or("col").alias("bits")).toArrow()
+    by_word = sought.groupBy(F.pmod("seed", F.lit(n_words)).alias("word"))
+    filled = by_word.agg(F.bit_or(filter_bits(F.col("seed"))).alias("bits")).toArrow()
     words = np.zeros(n_words, np.int64)
     words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
     return words.view(np.uint64)

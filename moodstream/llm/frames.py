@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+FILTER_WORDS = 1 << 19
+FILTER_PROBES = 4
+
 
 def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
@@ -38,3 +42,22 @@ def group_count(rows: DataFrame, column: str, group_bytes: int) -> int:
 def random_group(n_groups: int | Column, *keys: str | Column) -> Column:
     """A group number that looks random but is the same whenever a lost task is run again."""
     return F.pmod(F.xxhash64(*keys), n_groups).cast("int")
+
+
+def filter_bits(hashed: Column) -> Column:
+    """The few bits that a 64-bit hash sets in its word of a blocked Bloom filter. Its low bits choose the word."""
+    one = F.lit(1).cast("long")
+    places = (F.shiftright(hashed, 58 - 6 * probe).bitwiseAND(63).cast("int") for probe in range(FILTER_PROBES))
+    return reduce(lambda bits, bit: bits.bitwiseOR(bit), (F.call_function("shiftleft", one, place) for place in places))
+
+
+def likely_among(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The rows whose ``key`` occurs in ``wanted``, and a few others, so that a join need not shuffle the rest.
+
+    Only a Bloom filter of at most ``FILTER_WORDS`` words is broadcast. Many millions of wanted keys fill it up,
+    and it then lets all rows pass.
+    """
+    word, bits = F.pmod(F.xxhash64(key), F.lit(FILTER_WORDS)), filter_bits(F.xxhash64(key))
+    bloom = wanted.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
+    passes = (word == F.col("filter_word")) & (bits.bitwiseAND(F.col("filter_bits")) == bits)
+    return rows.join(F.broadcast(bloom), passes, "left_semi")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from moodstream.execution import materialize, scratch_tables
 from moodstream.llm.batches import binary_array, offsets_of, ranges, text_slices
 from moodstream.llm.components import component_of, connected_components
-from moodstream.llm.frames import id_and_text, unused_name
+from moodstream.llm.frames import id_and_text, likely_among, unused_name
 from moodstream.llm.linking import BlockSize, link_within_groups
 from moodstream.llm.minhash import MinHash
 from moodstream.session import ship_library
@@ -59,10 +59,11 @@ def find_groups(
         buckets = distinct.select(F.explode("bands").alias("group"), "doc_id", F.lit(0).alias("n_bytes"))
         sketches = distinct.select("doc_id", F.col("sketch").alias("payload"))
         likely = link_within_groups(buckets, sketches, partial(_compare_sketches, minhash), sketch_block, store)
-        neighbourhoods = component_of(distinct, "doc_id", connected_components(likely, store), "group")
+        neighbourhoods = connected_components(likely, store)
 
-        members = neighbourhoods.select("group", "doc_id", "n_bytes")
-        texts = rows.withColumnRenamed("text", "payload")
+        members = component_of(distinct, "doc_id", neighbourhoods, "group").select("group", "doc_id", "n_bytes")
+        with_neighbours = neighbourhoods.select(F.explode(F.array("node", "component")).alias("doc_id"))
+        texts = likely_among(rows, "doc_id", with_neighbours).withColumnRenamed("text", "payload")
         confirmed = link_within_groups(members, texts, partial(_compare_sets, minhash), text_block, store)
         components = connected_components(confirmed.union(by_set.select("doc_id", "first_id")), store)
 
