@@ -16,7 +16,7 @@ from moodstream.execution import materialize, scratch_tables, with_column_once
 from moodstream.functions.arrays import bind
 from moodstream.functions.text import lowercase
 from moodstream.llm.components import Store, component_of, connected_components
-from moodstream.llm.frames import random_group, unused_name
+from moodstream.llm.frames import likely_among, random_group, unused_name
 
 N_BLOCKS, BLOCK_BITS = 4, 32
 # A run of separators other than a single space.
@@ -206,7 +206,8 @@ def _linked_lines(
 
 def _normalised_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``line, plain`` for the wanted lines."""
-    texts = docs.select(_document().alias("document"), "text").join(_line_numbers(wanted), "document")
+    texts = likely_among(docs.select(_document().alias("document"), "text"), "document", wanted.select("line.document"))
+    texts = texts.join(_line_numbers(wanted), "document")
     chosen = bind(
         F.split("text", "\n"),
         lambda lines: F.transform("numbers", lambda at: F.struct(at.alias("number"), F.get(lines, at).alias("raw"))),
