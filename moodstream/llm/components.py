@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodstream.llm.frames import summary_by
+
 Store = Callable[[DataFrame], DataFrame]
 
 
@@ -34,14 +36,14 @@ def component_of(rows: DataFrame, node: str, components: DataFrame, name: str) -
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node, and its other smaller neighbours, on its smallest neighbour."""
-    smallest = edges.groupBy("node").agg(F.min("parent").alias("smallest"))
+    smallest = summary_by(edges, "node", F.min("parent").alias("smallest"))
     moved = F.when(F.col("parent") == F.col("smallest"), F.col("node")).otherwise(F.col("parent"))
     return edges.join(smallest, "node").select(moved.alias("node"), F.col("smallest").alias("parent"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang the larger neighbours of each node on its smallest neighbour."""
-    smallest = edges.groupBy(F.col("node").alias("middle")).agg(F.min("parent").alias("smallest"))
+    smallest = summary_by(edges, "node", F.min("parent").alias("smallest")).withColumnRenamed("node", "middle")
     joined = edges.select("node", F.col("parent").alias("middle")).join(smallest, "middle", "left")
     return joined.select("node", F.coalesce("smallest", "middle").alias("parent")).distinct()
 

@@ -44,6 +44,15 @@ def random_group(n_groups: int | Column, *keys: str | Column) -> Column:
     return F.pmod(F.xxhash64(*keys), n_groups).cast("int")
 
 
+def summary_by(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """``key`` and its aggregates, for a join with rows of which one key may hold very many.
+
+    Spark splits a skewed join only if it shuffles both sides for it. Grouping by a struct keeps it from
+    reusing the partitioning of the aggregate instead.
+    """
+    return rows.groupBy(F.struct(key).alias(key)).agg(*aggregates).withColumn(key, F.col(key)[key])
+
+
 def filter_bits(hashed: Column) -> Column:
     """The few bits that a 64-bit hash sets in its word of a blocked Bloom filter. Its low bits choose the word."""
     one = F.lit(1).cast("long")

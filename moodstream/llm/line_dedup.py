@@ -16,7 +16,7 @@ from moodstream.execution import materialize, scratch_tables, with_column_once
 from moodstream.functions.arrays import bind
 from moodstream.functions.text import lowercase
 from moodstream.llm.components import Store, component_of, connected_components
-from moodstream.llm.frames import likely_among, random_group, unused_name
+from moodstream.llm.frames import likely_among, random_group, summary_by, unused_name
 
 N_BLOCKS, BLOCK_BITS = 4, 32
 # A run of separators other than a single space.
@@ -170,7 +170,7 @@ def _linked_lines(
     """
     in_buckets = lines.select("line", "blocks", F.posexplode("blocks").alias("block", "value"))
     in_buckets = in_buckets.select((F.shiftleft("value", 8) + F.col("block")).alias("bucket"), "line", "blocks")
-    sizes = in_buckets.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    sizes = summary_by(in_buckets, "bucket", F.count("*").alias("size")).where(F.col("size") > 1)
     members = in_buckets.join(sizes, "bucket").withColumn("n_slices", F.ceil(F.col("size") / slice_rows).cast("int"))
     members = store(members.withColumn("slice", random_group(F.col("n_slices"), "bucket", "line")))
     texts = store(_normalised_texts(docs, members))
@@ -190,7 +190,7 @@ def _linked_lines(
 
     labelled = store(component_of(members.where(F.col("size") > 2), "line", components, "component"))
     shares = labelled.groupBy("bucket", "component").count()
-    main = shares.groupBy("bucket").agg(F.max(F.struct("count", "component")).component.alias("main"))
+    main = summary_by(shares, "bucket", F.max(F.struct("count", "component")).component.alias("main"))
     outsiders = labelled.join(main, "bucket").where(F.col("component") != F.col("main"))
     outsiders = outsiders.select(
         "bucket",

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodstream.llm.components import Store
-from moodstream.llm.frames import random_group
+from moodstream.llm.frames import random_group, summary_by
 
 # Given a tile's payloads, makes a test of which of several members are similar to one member.
 Comparison = Callable[[list], Callable[[int, np.ndarray], np.ndarray]]
@@ -47,8 +47,8 @@ def link_within_groups(
 
     ``members`` is ``group, doc_id, n_bytes`` and ``payloads`` is ``doc_id, payload``.
     """
-    groups = members.groupBy("group").agg(
-        F.count("*").alias("n_members"), F.min("doc_id").alias("anchor"), size.count().alias("n_blocks")
+    groups = summary_by(
+        members, "group", F.count("*").alias("n_members"), F.min("doc_id").alias("anchor"), size.count().alias("n_blocks")
     )
     shared = store(members.join(groups.where(F.col("n_members") > 1), "group").drop("n_members"))
     own_block = random_group(F.col("n_blocks"), "group", "doc_id")
@@ -66,7 +66,7 @@ def link_within_groups(
     roots = forest.groupBy("group", "doc_id").agg(F.min("root").alias("root"))
     split = split.join(roots, ["group", "doc_id"], "left").withColumn("known_root", F.coalesce("root", "doc_id"))
     split = store(split.withColumn("asks", F.col("known_root") != F.col("anchor")))
-    loose_groups = split.where("asks").groupBy("group").agg(size.count().alias("n_loose_blocks"))
+    loose_groups = summary_by(split.where("asks"), "group", size.count().alias("n_loose_blocks"))
     placed = split.join(loose_groups, "group")
     asking = placed.where("asks").withColumn("block", F.explode(_all_blocks("n_blocks")))
     asking = asking.withColumn("other_block", random_group(F.col("n_loose_blocks"), "doc_id"))

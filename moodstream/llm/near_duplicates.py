@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from moodstream.execution import materialize, scratch_tables
 from moodstream.llm.batches import binary_array, offsets_of, ranges, text_slices
 from moodstream.llm.components import component_of, connected_components
-from moodstream.llm.frames import id_and_text, likely_among, unused_name
+from moodstream.llm.frames import id_and_text, likely_among, summary_by, unused_name
 from moodstream.llm.linking import BlockSize, link_within_groups
 from moodstream.llm.minhash import MinHash
 from moodstream.session import ship_library
@@ -52,7 +52,7 @@ def find_groups(
     with scratch_tables(docs.sparkSession, "near-duplicates") as store:
         signatures = store(rows.mapInArrow(partial(_sign, minhash), SIGNATURES))
         comparable = signatures.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-        firsts = comparable.groupBy("set_digest").agg(F.min("doc_id").alias("first_id"))
+        firsts = summary_by(comparable, "set_digest", F.min("doc_id").alias("first_id"))
         by_set = store(comparable.join(firsts, "set_digest"))
         distinct = by_set.where(F.col("doc_id") == F.col("first_id"))
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from moodstream.llm.frames import group_count, random_group, text_or_empty
+from moodstream.llm.frames import group_count, random_group, summary_by, text_or_empty
 from moodstream.session import ship_library
 from moodstream.sources.folders import Folder
 
@@ -164,7 +164,7 @@ def _described(pages: DataFrame) -> DataFrame:
 def _revisits(described: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """``page_id, digest, refers_to``, found on digests alone, so that payloads are shuffled only once."""
     sizeable = described.where(F.col("size") >= min_revisit_bytes).select("page_id", "digest").distinct()
-    originals = sizeable.groupBy("digest").agg(F.min("page_id").alias("refers_to"))
+    originals = summary_by(sizeable, "digest", F.min("page_id").alias("refers_to"))
     return sizeable.join(originals, "digest").where(F.col("page_id") > F.col("refers_to"))
 
 

@@ -1,8 +1,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from moodstream.llm import frames
+from moodstream.session import settings
 
 
 @pytest.mark.parametrize(("n_words", "most_passing"), [(frames.FILTER_WORDS, 210), (2, 20_000)])
@@ -10,3 +12,17 @@ def test_a_filter_loses_no_wanted_row_even_when_it_is_full(spark, monkeypatch, n
     monkeypatch.setattr(frames, "FILTER_WORDS", n_words)
     passing = [row.id for row in frames.likely_among(spark.range(20_000), "id", spark.range(0, 20_000, 100)).collect()]
     assert set(range(0, 20_000, 100)) <= set(passing) and len(set(passing)) == len(passing) <= most_passing
+
+
+def test_spark_splits_the_join_of_a_hot_key_with_its_summary(spark):
+    rows = spark.range(30_000, numPartitions=6).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0))
+    joined = rows.join(frames.summary_by(rows, "key", F.count("*").alias("n")), "key")
+    tiny_limits = {
+        "spark.sql.shuffle.partitions": 20,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+    }
+    with settings(spark, tiny_limits):
+        assert sorted(row.n for row in joined.collect()) == [1] * 20_000 + [10_000] * 10_000
+    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
