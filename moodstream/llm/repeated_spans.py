@@ -19,6 +19,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 
 from moodstream.llm.batches import binary_array, list_array, mix, odd_multipliers, offsets_of, raw_bytes, run_starts
@@ -117,7 +118,7 @@ class _Job:
     def find_repeats(self, bucket: int, inbox: pa.Table) -> pa.Table:
         if bucket < 0:
             return _messages(*_open(inbox, REPEAT), bucket)
-        records, senders = _open(inbox, self.sent_phrase)
+        records, senders = _open(_recoded(inbox, zstandard.ZstdDecompressor().decompress), self.sent_phrase)
         repeats = np.zeros(len(records), REPEAT)
         repeats["trigger"] = records["trigger"]
         slices = records["slice"] % -(-len(records) // SORTED_PHRASES)
@@ -159,6 +160,7 @@ class _Job:
     def _phrase_messages(self, chunk: _Chunk, parse: Parse, routes: np.ndarray | None, own: int) -> pa.Table:
         """Send each phrase by its route, or else by its bytes. Copies within the chunk are settled at once.
 
+        Phrases are most of the shuffle, and its own codec hardly shrinks short texts, so they go compressed.
         What is settled travels back to the chunk through a bucket of its own, with a negative number.
         """
         records = np.zeros(len(parse.trigger), self.sent_phrase)
@@ -174,6 +176,7 @@ class _Job:
         routes = _content_hashes(records["phrase"]["context"]) if routes is None else routes[first]
         records["slice"] = routes >> np.uint64(48)
         sent = _messages(records, (routes % np.uint64(self.n_buckets)).astype(np.int64), own)
+        sent = _recoded(sent, zstandard.ZstdCompressor(level=1).compress)
         return pa.concat_tables([sent, _messages(settled, np.full(len(settled), -1 - own), own)])
 
 
@@ -204,6 +207,11 @@ def _messages(records: np.ndarray, recipients: np.ndarray, sender: int) -> pa.Ta
     )
 
 
+def _recoded(messages: pa.Table, code: Callable[[bytes], bytes]) -> pa.Table:
+    records = pa.array(map(code, messages["records"].to_pylist()), pa.binary())
+    return messages.set_column(messages.column_names.index("records"), "records", records)
+
+
 def _open(inbox: pa.Table, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The records of all messages, and the sender of each."""
     data, offsets = raw_bytes(inbox["records"].combine_chunks())
