@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import math
 import string
 import unicodedata
 from collections import Counter
@@ -83,6 +85,27 @@ def count_matrix(token_lists: Sequence[Sequence[str]], terms: Sequence[str]) ->
     return matrix
 
 
+def bucket(key: int) -> int:
+    """From 0 to 99; rows from 80 on are held out."""
+    return int(hashlib.md5(f"42:{key}".encode()).hexdigest()[:8], 16) % 100
+
+
+def naive_bayes(rows: Sequence[tuple[float, list[str]]], max_terms: int = 2000):
+    """Fit on ``(class, tokens)`` of two classes; gives the vocabulary and a function from tokens to a verdict."""
+    occurrences = Counter(word for _, found in rows for word in found)
+    n_rows = Counter(word for _, found in rows for word in set(found))
+    terms = sorted((word for word in n_rows if n_rows[word] >= 5), key=lambda word: (-occurrences[word], word))
+    terms = set(terms[:max_terms])
+    counts = [Counter(w for own, found in rows if own == label for w in found if w in terms) for label in (0, 1)]
+    priors = [math.log(1 + sum(own == label for own, _ in rows)) for label in (0, 1)]
+    totals = [own.total() + len(terms) for own in counts]
+
+    def score(label: int, found: list[str]) -> float:
+        return priors[label] + sum(math.log((counts[label][w] + 1) / totals[label]) for w in found if w in terms)
+
+    return terms, lambda found: float(score(1, found) > score(0, found))
+
+
 def weighted_f1(pairs: Iterable[tuple[float, float]]) -> float:
     """From pairs of true and predicted class."""
     pairs = list(pairs)

@@ -1,13 +1,16 @@
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import SparkSession
 
 from moodstream import Cleaner, LinearModel
 from moodstream.session import LOCAL_CHECKPOINTS
+from moodstream.sources.folders import Folder
 from tests import samples
 
 
@@ -59,3 +62,22 @@ def model(cleaner: Cleaner) -> LinearModel:
 def model_path(spark: SparkSession, model: LinearModel, tmp_path: Path) -> str:
     model.save(spark, str(tmp_path / "model"))
     return str(tmp_path / "model")
+
+
+@pytest.fixture
+def full_disk():
+    """A block in which each small file with the given content is half written and then fails."""
+    write = Folder._draft
+
+    @contextmanager
+    def block(containing: bytes = b""):
+        def fail(folder: Folder, files, content: bytes):
+            if containing not in content:
+                return write(folder, files, content)
+            write(folder, files, content[: len(content) // 2])
+            raise OSError("No space left on device")
+
+        with mock.patch.object(Folder, "_draft", fail):
+            yield
+
+    return block

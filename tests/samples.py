@@ -47,6 +47,7 @@ _ARROW_TYPES = {
     "bigint": pa.int64(),
     "double": pa.float64(),
     "string": pa.string(),
+    "date": pa.date32(),
     "timestamp": pa.timestamp("us", "UTC"),
     "array<float>": pa.list_(pa.float32()),
 }
@@ -123,6 +124,17 @@ def awkward_tables() -> dict[str, list[tuple]]:
     records = [",".join(draw.choices(fields, k=draw.choice([1, 2, 3, 3, 3, 4]))) for _ in range(400)]
     lines = ["header", "", "  ", *records]
     numbered = [(number % 2, number // 2 + 1, line) for number, line in enumerate(["header", *lines])]
+    spanning = ['"two\nlines",1,1', '"looks like\nx,0,1\na record",0,0', 'a"b\\,1,0,"note\n""x"""', ",1,1", "", "x,1"]
+    closed = [record for record in records if '"open' not in record and '"a"b' not in record]
+    sheets = [
+        "text,pred,hand\n" + "\n".join(spanning + closed[:100]) + "\n",
+        "\ufefftext,pred,hand\r\n" + "\r\n".join(closed[100:] + spanning),
+        'text,pred,hand\na,0,"0"',
+        'text,pred,hand\na,1,0\n"cut off,1,1\nb,1,1',
+        "text,pred,hand\nunlabelled,1,\n",
+        "text,pred,hand",
+        "",
+    ]
     weights = {"good": 1.0, "bad": -1.0, "film": 0.25, "dull": -0.5, "the": 9.0, "cast": 0.0}
     return {
         "posts": posts,
@@ -136,6 +148,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
         ],
         "corpus_lines": numbered,
         "audit_lines": numbered,
+        "filled_sheets": [(key, at(days=key // 2).date(), sheet) for key, sheet in [*enumerate(sheets), (-1, sheets[0])]],
         "saved_models": [
             (2, at(hours=6), 0.0),
             (5, at(days=1, hours=5), -0.5),

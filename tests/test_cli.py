@@ -8,9 +8,10 @@ from pyspark.ml.feature import CountVectorizer
 
 from moodstream import LinearModel, cli
 from moodstream.execution import local_frame
+from moodstream.jobs import repairs
 from moodstream.models import learners
 from moodstream.sources import csv_files
-from moodstream.streaming import monitor
+from moodstream.streaming import compaction, monitor
 from tests import samples
 from tests.samples import post, rows_of
 
@@ -45,6 +46,9 @@ def test_a_trained_model_scores_a_folder_of_lines(spark, run, corpus, tmp_path):
         (None, None, "bad", 3),
         (None, None, "good", 2),
     ]
+    run("compact", output / "scored", tmp_path / "table")
+    compacted = compaction.read_compacted(spark, str(tmp_path / "table"))
+    assert rows_of(compacted.where("day is not null"), "value") == [("Good, good!",), ("bad bad bad",)]
 
 
 def test_the_holdout_takes_a_corpus_path(run, corpus):
@@ -76,7 +80,17 @@ def test_stored_posts_are_scored_and_cut_into_sheets(spark, run, model_path, tmp
     run("score", posts, model_path, tmp_path / "scored")
     assert rows_of(spark.read.parquet(str(tmp_path / "scored")), "post_id", "margin") == [(1, 1.125), (2, -0.125)]
     run("sheets", posts, model_path, tmp_path / "sheets")
-    assert rows_of(run("audit", tmp_path / "sheets", "--multiline")) == [(1, 0, None)]
+    assert rows_of(run("audit", tmp_path / "sheets")) == [(samples.START.date(), 1, 0, None)]
+
+
+def test_a_log_is_repaired_and_nothing_of_a_young_table_has_expired(spark, run, model_path, tmp_path, capsys):
+    posts, log, output = tmp_path / "posts.parquet", tmp_path / "log.parquet", tmp_path / "completed"
+    samples.write_parquet(posts, "posts", [post(1, "good"), post(2, "good")])
+    samples.write_parquet(log, "prediction_log", [(1, samples.START, 0.0)])
+    run("repair", posts, log, model_path, output)
+    assert rows_of(repairs.read_completed(spark, str(output)), "source", "predicted") == [("log", 0.0), ("rescored", 1.0)]
+    run("expired", output)
+    assert capsys.readouterr().out == ""
 
 
 def test_loading_reports_the_records_by_status(run, tmp_path):

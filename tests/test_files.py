@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from moodstream import LinearModel
 from moodstream.execution import local_frame
-from moodstream.jobs import archives, audits, loading
+from moodstream.jobs import archives, audits, loading, repairs
 from moodstream.models.catalog import PublishedModel
 from moodstream.session import settings
-from moodstream.sources import csv_files, csv_records, versioned
+from moodstream.sources import csv_files, csv_records, csv_sheets, versioned
 from moodstream.sources.versioned import CommitLog, VersionedTable
 from tests import samples
 from tests.samples import at, post, rows_of
@@ -83,7 +83,8 @@ def test_the_audit_of_files_leaves_unusable_records_out(spark, tmp_path):
 
 
 def test_sheets_are_replaced_by_day_and_audited_once_filled_in(spark, model, tmp_path):
-    sheets, filled = tmp_path / "sheets", tmp_path / "filled.csv"
+    sheets, filled = tmp_path / "sheets", tmp_path / "filled" / f"day={FIRST_DAY}" / "sheet.csv"
+    filled.parent.mkdir(parents=True)
     first_load = [post(1, 'good,\n"film"'), post(2, "bad"), post(3, "dull", days=1)]
     audits.write_sheets(samples.table(spark, "posts", first_load), model, str(sheets))
     audits.write_sheets(samples.table(spark, "posts", [post(4, "film", days=1)]), model, str(sheets))
@@ -98,7 +99,42 @@ def test_sheets_are_replaced_by_day_and_audited_once_filled_in(spark, model, tmp
         header, *records = csv.reader(blank)
         csv.writer(labelled).writerows([header, *([text, pred, pred] for text, pred, _ in records)])
     assert header == ["text", "pred", "hand"]
-    assert rows_of(audits.audit_files(spark, str(filled), multiline=True)) == [(2, 2, 1.0)]
+    assert rows_of(audits.audit_sheets(spark, str(tmp_path / "filled"))) == [(FIRST_DAY, 2, 2, 1.0)]
+
+
+def test_quoted_texts_in_sheets_run_across_lines_to_their_closing_quote_or_the_end(spark, tmp_path):
+    records = ['"a\r\nb,0,0\r\n""c""",1, 0 ,"note\r\nx,1,1"', "", 'plain "quote\\,"1",1e0', "short", '"open,1,1\r\nd,0,0']
+    (tmp_path / "sheet.csv").write_bytes("\r\n".join(["\ufefftext,pred,hand", *records]).encode())
+    assert rows_of(csv_sheets.read_records(spark, str(tmp_path)), "text", "pred", "hand") == [
+        ('a\r\nb,0,0\r\n"c"', 1.0, 0.0),
+        ("open,1,1\r\nd,0,0", None, None),
+        ('plain "quote\\', 1.0, 1.0),
+        ("short", None, None),
+    ]
+
+
+def test_a_repair_keeps_timely_verdicts_and_replaces_the_earlier_table(spark, model, tmp_path):
+    posts = [post(1, None), post(2, "good"), post(2, "good"), post(3, "good"), post(4, "the"), post(5, "bad", minutes=9)]
+    log = [
+        *((1, at(minutes=10), verdict) for verdict in (1.0, 0.0)),
+        (2, at(), None),
+        (2, at(minutes=10, microseconds=1), 0.0),
+        (3, at(microseconds=-1), 1.0),
+        (3, at(minutes=1), 0.0),
+        (5, at(minutes=18), 1.0),
+        (5, at(minutes=19), 0.0),
+    ]
+    for verdicts in ([], log):
+        tables = samples.table(spark, "posts", posts), samples.table(spark, "prediction_log", verdicts)
+        repairs.write_completed(*tables, model, str(tmp_path))
+    assert rows_of(repairs.read_completed(spark, str(tmp_path)), "post_id", "source", "predicted") == [
+        (1, "log", 0.0),
+        (2, "rescored", 1.0),
+        (2, "rescored", 1.0),
+        (3, "log", 0.0),
+        (4, "tokenless", None),
+        (5, "log", 1.0),
+    ]
 
 
 def test_a_backfill_leaves_the_files_of_older_days_alone(spark, model, tmp_path):
@@ -145,6 +181,19 @@ def test_upserts_keep_few_parts_and_remove_only_their_own(spark, tmp_path, monke
     assert of_an_earlier_run.exists() and len(list((tmp_path / "data").iterdir())) == 4
 
 
+def test_what_earlier_runs_left_behind_is_listed_but_not_removed(spark, tmp_path):
+    (tmp_path / "data" / "not-of-this-table").mkdir(parents=True)
+    for number in range(25):
+        VersionedTable(spark, str(tmp_path)).replace(spark.range(number, number + 1, numPartitions=1), {})
+    expired = {Path(path) for path in VersionedTable(spark, str(tmp_path)).expired_paths()}
+    assert all(path.exists() for path in expired)
+
+    commits = sorted(set((tmp_path / "commits").glob("*.json")) - expired)
+    parts = set((tmp_path / "data").iterdir()) - expired - {tmp_path / "data" / "not-of-this-table"}
+    assert [int(path.stem) for path in commits] == list(range(14, 25))
+    assert rows_of(spark.read.parquet(*map(str, parts))) == [(number,) for number in range(14, 25)]
+
+
 def test_a_second_writer_is_refused(spark, tmp_path):
     first = CommitLog(spark, str(tmp_path)).commit({"by": "first"}, after=None)
     with pytest.raises(FileExistsError, match="another job"):

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from moodstream import Cleaner, LinearModel
 from moodstream.execution import local_frame
-from moodstream.models import catalog, learners
+from moodstream.models import learners
+from moodstream.models.featurisers import FEATURISERS, TextFeaturiser
+from moodstream.models.hashing import HashedTfIdf
 from moodstream.models.linear import text_margins
 from moodstream.models.naive_bayes import NaiveBayes
 from moodstream.models.scaling import MinMaxScale
@@ -114,17 +116,72 @@ def test_words_used_together_lie_close(spark, data_dir):
     assert neighbour_distance_ratio({row.word: row[2:] for row in rows}, tokens.values()) < 0.9
 
 
-def test_words_beyond_the_bound_are_placed_among_their_neighbours(spark):
-    texts = [["good", "film", "bad"]] * 20 + [["rare", "good", "bad"], ["alone"], [], ["far", *["odd"] * 5, "good"]]
-    rows = local_frame(spark, enumerate(texts), "id int, tokens array<string>")
-    fitted = SkipGram(max_trained_words=3).fit(rows)
-    vectors = {row.word: np.array(row.vector) for row in fitted.table().collect()}
-    assert fitted.trained.count() == 3 and len(vectors) == 7
-    assert vectors["rare"] == pytest.approx((vectors["good"] + vectors["bad"]) / 2, abs=1e-6)
-    assert vectors["odd"] == pytest.approx(vectors["good"]) and not vectors["alone"].any() and not vectors["far"].any()
-    for key, n_tokens, mean in fitted.mean_vectors(rows, "id").collect():
-        assert n_tokens == len(texts[key])
-        assert mean == pytest.approx(sum((vectors[word] for word in texts[key]), np.zeros(3)) / max(n_tokens, 1))
+def test_the_rarest_words_are_trained_and_partitioning_changes_nothing(spark):
+    topics = [["good", "fine", "nice"], ["rain", "wind", "snow"]]
+    texts = [*topics * 20, ["once", *topics[0]], ["seldom", *topics[1]], ["alone"], []]
+    rows, training = local_frame(spark, enumerate(texts), "id int, tokens array<string>"), SkipGram()
+    fitted = training.fit(rows.coalesce(1))
+    assert rows_of(fitted.table) == rows_of(training.fit(rows.repartition(7)).table)
+
+    both = fitted.table.select("word", "vector", training.initial_vector(F.col("word"))).collect()
+    assert [word for word, vector, initial in both if vector == initial] == ["alone"]
+    vectors = {word: np.array(vector) for word, vector, _ in both}
+    for rare, near, far in (("once", "good", "rain"), ("seldom", "rain", "good")):
+        assert np.linalg.norm(vectors[rare] - vectors[near]) < np.linalg.norm(vectors[rare] - vectors[far])
+    for key, mean in fitted.with_means(rows).select("id", "mean").collect():
+        assert mean == pytest.approx(sum((vectors[word] for word in texts[key]), np.zeros(3)) / max(len(texts[key]), 1))
+
+
+@pytest.mark.parametrize("name", FEATURISERS)
+def test_a_saved_featuriser_gives_unseen_rows_the_same_features(spark, cleaner, tmp_path, name):
+    fitted = TextFeaturiser.fit(name, samples.table(spark, "labelled_posts", samples.separable_corpus(60)), cleaner)
+    fitted.save(spark, str(tmp_path))
+    unseen = local_frame(spark, enumerate(["Good, good film", "bad zebra", "zebra", None]), "id int, value string")
+    before, after = (
+        dict(featuriser.vectorize(unseen).select("id", "features").collect())
+        for featuriser in (fitted, TextFeaturiser.load(spark, str(tmp_path)))
+    )
+    assert before == after and len(after) == 4 and after[0] != after[1]
+
+
+def test_hashed_vectors_hold_the_weights_that_are_listed_by_term(films):
+    weights = HashedTfIdf.fit(films)
+    vectors = dict(weights.vectorize(films).select("id", "features").collect())
+    listed = rows_of(weights.term_rows(films, "id"), "id", "bucket", "weight")
+    assert listed == sorted((key, *entry) for key, own in vectors.items() for entry in zip(own.indices, own.values))
+
+
+def test_the_feed_gets_the_bucket_weights_of_the_corpus(spark, awkward_dir):
+    corpus, stop_words = corpus_tokens(spark, awkward_dir), Tables(spark, awkward_dir).cleaner().stop_words
+    latest_first = rows_of(Tables(spark, awkward_dir).read("posts"), "post_id", "received_at", "value")[::-1]
+    tokens = {("corpus", key): found for key, found in corpus.items()}
+    tokens |= {("feed", key): brute_force.tokens(value, stop_words) for key, _, value in latest_first}
+    rows = features.reuse_hashed_featuriser(spark, awkward_dir).collect()
+    assert sorted(row[:4] for row in rows) == sorted((*key, *n) for key in tokens for n in Counter(tokens[key]).items())
+
+    bucket_of = {row.term: row.bucket for row in rows}
+    assert set(rows_of(features.hashed_tf_idf(spark, awkward_dir), "term", "bucket")) <= set(bucket_of.items())
+    n_rows = Counter(bucket for found in corpus.values() for bucket in set(map(bucket_of.get, found)))
+    for row in rows:
+        in_bucket = list(map(bucket_of.get, tokens[row.source, row.id])).count(row.bucket)
+        assert row.weight == pytest.approx(in_bucket * math.log((len(corpus) + 1) / (n_rows[row.bucket] + 1)))
+
+
+def test_the_feed_is_embedded_in_the_space_of_the_corpus(spark, awkward_dir):
+    corpus, tables = corpus_tokens(spark, awkward_dir), Tables(spark, awkward_dir)
+    found = features.reuse_word_vectors(spark, awkward_dir)
+    vectors = {word: np.array(x) for word, *x in rows_of(found.where("section = 'word'"), "word", "x1", "x2", "x3")}
+    assert set(vectors) == set().union(*corpus.values())
+
+    def mean(tokens):
+        return sum((vectors[word] for word in tokens if word in vectors), np.zeros(3)) / max(len(tokens), 1)
+
+    means, stop_words = np.array([mean(tokens) for tokens in corpus.values()]), tables.cleaner().stop_words
+    embedded = rows_of(found.where("section = 'post'"), "post_id", "received_at", "n_known", "x1", "x2", "x3")
+    for post, row in zip(rows_of(tables.read("posts"), "post_id", "received_at", "value"), embedded, strict=True):
+        tokens = brute_force.tokens(post[2], stop_words)
+        assert row[:3] == (*post[:2], sum(word in vectors for word in tokens))
+        assert row[3:] == pytest.approx(np.clip((mean(tokens) - means.min(axis=0)) / np.ptp(means, axis=0), 0, 1))
 
 
 def test_post_embeddings_depend_on_the_bag_of_words_alone(spark, awkward_dir):
@@ -142,10 +199,16 @@ def test_post_embeddings_depend_on_the_bag_of_words_alone(spark, awkward_dir):
 
 def test_a_model_is_loaded_as_it_was_saved_and_leaves_nothing_of_an_earlier_one(spark, model, model_path):
     assert LinearModel.load(spark, model_path) == model
-    Path(model_path, "left-over.txt").write_text("from an earlier model")
     other = LinearModel(Cleaner(frozenset(), whole_links=True), {}, 0.1)
     other.save(spark, model_path)
-    assert LinearModel.load(spark, model_path) == other and not Path(model_path, "left-over.txt").exists()
+    assert LinearModel.load(spark, model_path) == other
+    assert not any("film" in path.read_text() for path in Path(model_path).iterdir())
+
+
+def test_a_save_that_fails_leaves_the_earlier_model(spark, model, model_path, full_disk):
+    with full_disk(), pytest.raises(OSError, match="No space"):
+        LinearModel(model.cleaner, {"other": 1.0}, 0.0).save(spark, model_path)
+    assert LinearModel.load(spark, model_path) == model
 
 
 def test_a_folder_without_a_model_is_refused(spark, films, tmp_path):
@@ -163,16 +226,14 @@ def test_an_adopted_pipeline_scores_as_mllib_does(spark, cleaner):
     scored = LinearModel.from_pipeline(pipeline, cleaner).score(corpus, "text")
     assert dict(rows_of(scored, "id", "margin")) == pytest.approx(expected, abs=1e-9)
 
+    pipeline.stages[0].setBinary(True)
+    pipeline.stages[1].setThreshold(0.5)
+    with pytest.raises(ValueError, match="plain term counts, and its threshold is not 0"):
+        LinearModel.from_pipeline(pipeline, cleaner)
+
 
 def test_models_with_different_stop_lists_each_clean_in_their_own_way(spark, model):
     keeps_negations = LinearModel(Cleaner(frozenset()), {"not": -4.0, "good": 1.0}, 0.0)
     stops_them = LinearModel(model.cleaner, keeps_negations.weights, 0.0)
     both = text_margins([keeps_negations, stops_them], F.lit("not good"))
     assert spark.range(1).select(both).first()[0] == [-3.0, 1.0]
-
-
-def test_an_empty_catalogue_has_no_current_model(spark, cleaner):
-    tables = samples.table(spark, "saved_models", []), samples.table(spark, "model_terms", [])
-    assert catalog.load_all(*tables, cleaner) == []
-    with pytest.raises(LookupError, match="No model"):
-        catalog.load_current(*tables, cleaner)

@@ -11,14 +11,16 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from moodstream import LinearModel
-from moodstream.models.catalog import PublishedModel
+from moodstream.models import learners
+from moodstream.models.catalog import Catalog
+from moodstream.models.classifier import TextClassifier
+from moodstream.models.featurisers import FEATURISERS, TextFeaturiser
 from moodstream.models.vocabulary import VocabularyRule
 from moodstream.plans import live
 from moodstream.session import settings
 from moodstream.sources import feeds
 from moodstream.sources.tables import SCHEMAS, Tables
-from moodstream.streaming import hourly, intake, labels, monitor, rankings, runtime, scoring, verdicts
+from moodstream.streaming import compaction, hourly, intake, labels, monitor, rankings, runtime, scoring, verdicts
 from tests import samples
 from tests.samples import at, post, rows_of
 
@@ -102,6 +104,52 @@ def test_a_word_outside_the_ranking_keeps_its_count(spark, job, cleaner):
         rankings.LiveRanking(spark, running.output, "best_word", k=2)
 
 
+def test_a_snapshot_that_cannot_be_written_leaves_the_earlier_one(spark, job, cleaner, full_disk):
+    running = job(partial(rankings.start_top_words, cleaner=cleaner, table_name="best_word", k=1))
+    running.deliver([post(1, "good")])
+    with full_disk(b"bad,2"), pytest.raises(StreamingQueryException, match="No space"):
+        running.deliver([post(2, "bad bad")])
+    assert rows_of(rankings.read_snapshot(spark, running.output)) == [("good", 1)]
+    running.deliver([])
+    assert rows_of(rankings.read_snapshot(spark, running.output)) == [("bad", 2)]
+
+
+@pytest.mark.parametrize("name", FEATURISERS)
+def test_the_live_job_serves_a_classifier_on_any_features(spark, job, cleaner, tmp_path, name):
+    corpus = learners.of_classes(samples.table(spark, "labelled_posts", samples.separable_corpus(60)))
+    featuriser = TextFeaturiser.fit(name, corpus, cleaner)
+    rows = featuriser.vectorize(corpus, "text").select(learners.as_label(F.col("class")), "features")
+    forest = learners.random_forest(n_trees=5).setFeatureSubsetStrategy("all")
+    TextClassifier(featuriser, forest.fit(rows)).save(spark, str(tmp_path / "pair"))
+
+    running = job(partial(scoring.start_sentiment_feed, model_path=str(tmp_path / "pair")))
+    running.deliver([post(1, "good film, good"), post(2, "bad plot bad"), post(3, "the"), post(4, None)])
+    running.repeat_last_batch()
+    scored = rows_of(scoring.read_sentiment_feed(spark, running.output), "post_id", "value", "predicted")
+    assert scored == [(1, "good film, good", 1.0), (2, "bad plot bad", 0.0)]
+
+
+def test_compaction_takes_each_scored_row_once_and_leaves_the_live_job_alone(spark, job, model_path, tmp_path):
+    running, table = job(partial(scoring.start_sentiment_feed, model_path=model_path)), tmp_path / "table"
+    running.deliver([post(1, ' "good",\n film '), post(2, "bad", days=1)])
+    running.deliver([post(3, "bad")] * 2)
+    compaction.compact(spark, running.output, str(table))
+    assert len(list(table.rglob("*.parquet"))) == 2
+
+    running.deliver([post(4, "good")])
+    Path(running.output, "rows", "part-of-an-unfinished-batch.csv").write_text(",5,good,1.0,\n")
+    live_files = {path: path.stat().st_mtime_ns for path in Path(running.output).rglob("*")}
+    for _ in range(2):
+        compaction.compact(spark, running.output, str(table))
+    assert live_files == {path: path.stat().st_mtime_ns for path in Path(running.output).rglob("*")}
+    assert rows_of(compaction.read_compacted(spark, str(table)), "post_id", "day", "value") == [
+        (1, at().date(), ' "good",\n film '),
+        (2, at(days=1).date(), "bad"),
+        *[(3, at().date(), "bad")] * 2,
+        (4, at().date(), "good"),
+    ]
+
+
 def test_a_failing_output_stops_the_other(spark, tmp_path):
     (tmp_path / "feed").mkdir()
     (tmp_path / "feed" / "lines.txt").write_text("good\n")
@@ -155,11 +203,15 @@ def test_an_older_delivery_never_replaces_a_newer_one(spark, job, model):
     assert latest == [(1, "good", 1.0), (2, "the", None), (3, "bad", 0.0), (4, "film", 1.0)]
 
 
-def test_a_new_model_takes_over_from_the_moment_it_was_published(spark, job, model, cleaner):
-    published = [PublishedModel(1, at(hours=1), model)]
-    running = job(partial(scoring.start_model_swap, load_models=lambda: published))
+def test_a_new_model_takes_over_from_the_moment_it_was_published(spark, job, cleaner):
+    published, terms = [(1, at(hours=1), 0.0)], samples.table(spark, "model_terms", [(1, "good", 1.0)])
+
+    def open_catalog():
+        return Catalog(samples.table(spark, "saved_models", published), terms, cleaner)
+
+    running = job(partial(scoring.start_model_swap, open_catalog=open_catalog))
     running.deliver([post(1, "good"), post(2, "good", hours=1)])
-    published.append(PublishedModel(2, at(hours=3), LinearModel(cleaner, {}, -1.0)))
+    published.append((2, at(hours=3), -1.0))
     running.deliver([post(3, "good", hours=2), post(4, "good", hours=3)])
     running.repeat_last_batch()
     scored = rows_of(scoring.read_model_swap(spark, running.output), "post_id", "model_id", "predicted")
@@ -228,6 +280,15 @@ def test_posts_are_reported_as_unscored_once_both_streams_move_on_in_one_run(spa
     assert reported == [(2, "failed"), (3, "missing"), (3, "missing"), (5, "missing")]
 
 
+def test_the_last_posts_are_reported_once_the_feeds_are_marked_complete(spark, job):
+    running = job(verdicts.start_unscored_report, "posts", "prediction_log")
+    running.deliver([post(1, None), post(2, None, minutes=9)], [(1, at(minutes=1), 1.0)])
+    assert verdicts.read_unscored(spark, running.output).isEmpty()
+    verdicts.mark_complete(spark, running.output, at(minutes=9))
+    running.deliver([], [])
+    assert rows_of(verdicts.read_unscored(spark, running.output), "post_id", "reason") == [(2, "missing")]
+
+
 def test_the_running_audit_scores_all_labels_so_far(spark, job):
     running = job(labels.start_audit_scores, "audit_sheet")
     running.deliver([(1, None, 1.0, None)])

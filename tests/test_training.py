@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from moodstream import LinearModel
 from moodstream.jobs import experiments, publishing
 from moodstream.models import learners
+from moodstream.models.featurisers import FEATURISERS
 from moodstream.models.svm_optimum import fit_to_optimum
 from moodstream.models.vocabulary import EmptyVocabularyError, Vocabulary
 from moodstream.plans import live, training
@@ -104,6 +105,22 @@ def test_the_forest_separates_positive_posts(tables):
     assert brute_force.roc_auc(positive, others) >= 0.75
 
 
+def test_the_forest_does_not_depend_on_how_the_corpus_is_partitioned(tables):
+    corpus, cleaner = tables.read("labelled_posts"), tables.cleaner()
+    one, other = (
+        samples.rows_of(experiments.three_class_predictions(rows, cleaner, learners.random_forest(n_trees=10)))
+        for rows in (corpus.coalesce(1), corpus.repartition(13))
+    )
+    assert one == other
+
+
+def test_a_bound_on_the_rows_of_a_fit_draws_a_repeatable_sample(spark):
+    rows = spark.range(5000)
+    drawn = samples.rows_of(learners.sample_of(rows, 500))
+    assert 400 < len(drawn) < 600 and drawn == samples.rows_of(learners.sample_of(rows.repartition(3), 500))
+    assert learners.sample_of(rows, 5000).count() == learners.sample_of(rows, None).count() == 5000
+
+
 @pytest.mark.parametrize("learner", [learners.logistic, learners.random_forest])
 @pytest.mark.parametrize("classes", [(0.0, 2.0), (2.0,)])
 def test_classes_without_training_rows_get_no_probability(separable, cleaner, learner, classes):
@@ -165,3 +182,47 @@ def test_a_freshly_trained_model_serves_the_feed(tables):
         verdicts[row.post_id].append(row.predicted)
     labels = tables.audit_sheet().where("hand in (0, 1)").collect()
     assert np.mean([verdict == row.hand for row in labels for verdict in verdicts[row.post_id]]) >= 0.7
+
+
+@pytest.fixture(scope="module")
+def bucketed_corpus(tables):
+    """``bucket, class, tokens`` for each row of class 0 or 1."""
+    stop_words, rows = tables.cleaner().stop_words, learners.of_classes(tables.corpus()).collect()
+    return [(brute_force.bucket(row.id), row["class"], brute_force.tokens(row.text, stop_words)) for row in rows]
+
+
+def naive_bayes_report(corpus, held_out, max_terms=2000):
+    """``n_train, n_test, n_terms, weighted_f1`` when the buckets in ``held_out`` are the test rows."""
+    fitted_on, tested = ([row[1:] for row in corpus if (row[0] in held_out) == side] for side in (False, True))
+    terms, predict = brute_force.naive_bayes(fitted_on, max_terms)
+    f1 = brute_force.weighted_f1((label, predict(found)) for label, found in tested)
+    return len(fitted_on), len(tested), len(terms), pytest.approx(f1)
+
+
+def test_each_fold_is_scored_by_a_model_of_the_others(tables, bucketed_corpus):
+    expected = [(fold, *naive_bayes_report(bucketed_corpus, range(20 * fold, 20 * fold + 20))) for fold in range(5)]
+    assert samples.rows_of(training.cross_validate_naive_bayes(tables.spark, tables.data_dir)) == expected
+
+
+def test_each_vocabulary_size_is_scored_as_if_fitted_on_its_own(tables, bucketed_corpus):
+    sizes = experiments.VOCABULARY_SIZES
+    expected = [(size, *naive_bayes_report(bucketed_corpus, range(80, 100), size)[2:]) for size in sizes]
+    assert samples.rows_of(training.tune_vocabulary_size(tables.spark, tables.data_dir)) == expected
+
+
+def test_all_twelve_pairs_serve_the_feed(tables, bucketed_corpus):
+    served, stop_words = defaultdict(dict), tables.cleaner().stop_words
+    posts = [(row.post_id, row.received_at, brute_force.tokens(row.value, stop_words)) for row in tables.posts().collect()]
+    tokens = {(key, arrival): tuple(found) for key, arrival, found in posts if found}
+    rows = live.serve_compared_models(tables.spark, tables.data_dir).collect()
+    assert sorted(row[:3] for row in rows) == sorted((*post[:2], name) for post in posts if post[2] for name in FEATURISERS)
+    for row in rows:
+        assert set(row[3:]) <= {0.0, 1.0} and served[row.featuriser].setdefault(tokens[row[:2]], row)[3:] == row[3:]
+
+    _, predict = brute_force.naive_bayes([row[1:] for row in bucketed_corpus if row[0] < 80])
+    assert all(row.naive_bayes == predict(found) for found, row in served["counts"].items())
+    hands = dict(tables.audit_sheet().where("hand in (0, 1)").select("post_id", "hand").collect())
+    for name, least in (("counts", 0.7), ("hashed_tf_idf", 0.58)):
+        audited = [row for row in rows if row.featuriser == name and row.post_id in hands]
+        for learner in ("svm", "naive_bayes"):
+            assert np.mean([row[learner] == hands[row.post_id] for row in audited]) >= least
