@@ -58,10 +58,9 @@ class _Problem:
         return np.append(weights, position[-1] - weights @ self._means)
 
     def evaluate(self, position: np.ndarray, width: float) -> _Point:
-        sums = self._sum_by_class_and_term(position, width)
-        _, hinge, linear, curve = sums[:, -1].sum(axis=0)
-        mass = sums[:, -1, 0]
-        pulls = (sums[:, :-1, 0] - np.outer(mass, self._means)) * self._scales
+        sums, (hinge, linear, curve) = self._means_over_rows(position, width)
+        mass = sums[:, -1]
+        pulls = (sums[:, :-1] - np.outer(mass, self._means)) * self._scales
         penalty = self._penalty / 2 * position[:-1] @ position[:-1]
 
         # The dual needs both classes to pull equally hard, so the stronger one is scaled down.
@@ -76,22 +75,26 @@ class _Problem:
             smoothing_gap=hinge - linear,
         )
 
-    def _sum_by_class_and_term(self, position: np.ndarray, width: float) -> np.ndarray:
-        """Means of each row's ``pull``, the slope of its smoothed loss, and of three parts of that loss."""
+    def _means_over_rows(self, position: np.ndarray, width: float) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's ``pull``, the slope of its smoothed loss, by class and term; and three parts of that loss.
+
+        The parts are summed once for each row, under the indices that follow the intercept's.
+        """
         weights = constant_array(self.raw_weights(position).tolist(), "double")
         margin = F.aggregate("known", F.lit(0.0), lambda total, index: total + F.get(weights, index))
-        summed = ("pull", "greatest(shortfall, 0d)", "pull * shortfall", "pull * (1 - pull)")
+        parts = dict(enumerate(("greatest(shortfall, 0d)", "pull * shortfall", "pull * (1 - pull)"), len(position)))
+        cases = " ".join(f"when {index} then {part}" for index, part in parts.items())
         cells = (
             self._rows.withColumn("shortfall", 1 - F.expr("2 * label - 1") * margin)
             .selectExpr("*", f"least(greatest(shortfall / {width}d + 0.5d, 0d), 1d) as pull")
-            .selectExpr("*", "explode_outer(known) as term")
+            .withColumn("term", F.explode_outer(F.concat("known", F.lit(list(parts)))))
             .groupBy("label", "term")
-            .agg(*(F.expr(f"sum({part})") for part in summed))
+            .agg(F.expr(f"sum(case term {cases} else pull end)"))
         )
-        labels, terms, *parts = (column.to_numpy() for column in cells.toArrow().columns)
-        sums = np.zeros((2, len(position), len(parts)))
-        sums[labels, terms] = np.column_stack(parts)
-        return sums / self._n_rows
+        labels, terms, totals = (column.to_numpy() for column in cells.toArrow().columns)
+        means = np.zeros((2, len(position) + len(parts)))
+        means[labels, terms] = totals / self._n_rows
+        return means[:, : len(position)], means[:, len(position) :].sum(axis=0)
 
 
 def fit_to_optimum(
