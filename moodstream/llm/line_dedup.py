@@ -7,6 +7,7 @@ linked if their hashes are close overall and their edit distance is small.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,9 +20,10 @@ from moodstream.llm.components import Store, component_of, connected_components
 from moodstream.llm.frames import likely_among, random_group, summary_by, unused_name
 
 N_BLOCKS, BLOCK_BITS = 4, 32
-# A run of separators other than a single space.
-SEPARATORS = r"(?! [\p{L}\p{M}\p{N}])[^\p{L}\p{M}\p{N}]+"
-DIGITS = "0123456789"
+HALVES = range(N_BLOCKS // 2)
+# A run of letters, marks and digits. Naming a to z first spares most characters the slower tests.
+WORD = r"[a-z\p{L}\p{M}\p{N}]++"
+DIGIT = "[0-9]"
 # The lowest bit of each lane of a 64-bit sum.
 EIGHT_LANES, TWO_LANES = 0x0101010101010101, 0x0000000100000001
 WORDS_PER_TALLY = 127  # what the highest lane of a signed sum can count
@@ -69,8 +71,8 @@ def drop_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimila
 
 
 def normalise(line: Column) -> Column:
-    """The runs of letters and digits in lower case, with single spaces between them."""
-    return F.trim(F.regexp_replace(lowercase(line), SEPARATORS, " "))
+    """The words of a line: its runs of letters and digits, in lower case."""
+    return F.regexp_extract_all(lowercase(line), F.lit(WORD), 0)
 
 
 def _mark_repeats(docs: DataFrame, similarity: LineSimilarity, slice_rows: int) -> tuple[DataFrame, str]:
@@ -111,53 +113,44 @@ def _fingerprints(docs: DataFrame) -> DataFrame:
     counts eight bits at once for a stretch of words, and wider sums add up the stretches. The documents are dealt
     out beforehand, so that no sums need to be shuffled.
     """
-    keys, halves = ("doc_id", "text_hash"), range(N_BLOCKS // 2)
+    keys = ("doc_id", "text_hash")
     dealt = docs.select(_document().alias("document"), "text").select("document.*", "text").repartition(*keys)
     lines = dealt.select(*keys, F.posexplode(F.split("text", "\n")).alias("number", "raw"))
-    lines = with_column_once(lines, "plain", normalise(F.col("raw"))).where(F.col("plain") != "")
-    own_words = F.array_distinct(F.split(_fold_digits(F.col("plain")), " "))
+    lines = with_column_once(lines, "words", normalise(F.col("raw")))
+    folded = F.split(F.regexp_replace(F.array_join("words", " "), f"{DIGIT}+", "0"), " ")
+    own_words = F.array_distinct(F.when(F.col("raw").rlike(DIGIT), folded).otherwise(F.col("words")))
     line = (*keys, "number", "digest")
-    words = with_column_once(lines, "digest", F.xxhash64("plain")).select(*line, F.posexplode(own_words))
+    words = with_column_once(lines, "digest", F.xxhash64("words")).select(*line, F.posexplode(own_words))
     votes = words.select(
         *line,
         F.expr(f"pos div {WORDS_PER_TALLY} AS stretch"),
-        *(F.xxhash64(F.lit(half), "col").alias(f"hash_{half}") for half in halves),
+        *(F.xxhash64(F.lit(half), "col").alias(f"hash_{half}") for half in HALVES),
     )
     tallies = votes.groupBy(*line, "stretch").agg(
         F.count("*").alias("n_words"),
-        *(F.expr(f"sum((hash_{h} >> {bit}) & {EIGHT_LANES}) AS tally_{h}_{bit}") for h in halves for bit in range(8)),
+        *(F.expr(f"sum((hash_{h} >> {bit}) & {EIGHT_LANES}) AS tally_{h}_{bit}") for h in HALVES for bit in range(8)),
+    )
+    return _majorities(tallies, line).select(
+        F.struct(F.struct(*keys).alias("document"), "number").alias("line"), "digest", "blocks"
     )
 
-    def sums_of(half: int) -> Column:
-        lanes = (f"(tally_{half}_{bit % 8} >> {bit - bit % 8}) & {0xFF * TWO_LANES}" for bit in range(BLOCK_BITS))
-        return F.array(*(F.expr(f"sum({votes})") for votes in lanes))
-
-    sums = tallies.groupBy(*line).agg(F.sum("n_words").alias("total"), F.array(*map(sums_of, halves)).alias("sums"))
-    blocks = F.flatten(F.transform("sums", lambda own: _majorities(own, F.col("total"))))
-    return sums.select(F.struct(F.struct(*keys).alias("document"), "number").alias("line"), "digest", blocks.alias("blocks"))
-
-
-def _majorities(sums: Column, n_votes: Column) -> Column:
-    """Two blocks, one for each lane of ``sums``: a bit is set if more than half of the votes are for it.
 
-    This is a loop because the code for all bits, spelt out, is too long for the JVM to compile.
-    """
+def _majorities(tallies: DataFrame, line: Sequence[str]) -> DataFrame:
+    """Add up each line's tallies; in its ``blocks`` a bit is set if more than half of the words voted for it."""
 
-    def decide(bias: Column) -> Column:
-        return F.aggregate(
-            F.reverse(sums),
-            F.lit(0).cast("long"),
-            lambda bits, votes: F.shiftleft(bits, 1).bitwiseOR(F.shiftright(votes + bias, 30).bitwiseAND(TWO_LANES)),
-            lambda bits: F.array(bits.bitwiseAND((1 << BLOCK_BITS) - 1), F.shiftrightunsigned(bits, BLOCK_BITS)),
-        )
+    def votes(half: int, bit: int) -> Column:
+        lanes = f"(tally_{half}_{bit % 8} >> {bit - bit % 8}) & {0xFF * TWO_LANES}"
+        return F.expr(f"coalesce(sum({lanes}), 0) AS votes_{half}_{bit}")
 
     # With this bias, a lane carries into its bit 30 just when it has the majority.
-    return bind(((1 << 30) - 1 - F.shiftright(n_votes, 1)) * TWO_LANES, decide)
-
-
-def _fold_digits(plain: Column) -> Column:
-    has_digit = F.greatest(*(plain.contains(digit) for digit in DIGITS))
-    return F.when(has_digit, F.regexp_replace(plain, "[0-9]+", "0")).otherwise(plain)
+    bias = F.expr(f"({(1 << 30) - 1} - (coalesce(sum(n_words), 0) >> 1)) * {TWO_LANES} AS bias")
+    hashed = tallies.groupBy(*line).agg(bias, *(votes(half, bit) for half in HALVES for bit in range(BLOCK_BITS)))
+    # One step for each half: in a single step, the generated code is too long for the JVM to compile.
+    for half in HALVES:
+        won = (f"((((votes_{half}_{bit} + bias) >> 30) & {TWO_LANES}) << {bit})" for bit in range(BLOCK_BITS))
+        hashed = with_column_once(hashed, f"half_{half}", F.expr(" | ".join(won)))
+    blocks = (F.expr(f"(half_{half} >>> {at}) & {(1 << BLOCK_BITS) - 1}") for half in HALVES for at in (0, BLOCK_BITS))
+    return hashed.select(*line, F.array(*blocks).alias("blocks"))
 
 
 def _linked_lines(
@@ -184,8 +177,9 @@ def _linked_lines(
         return both.where(_within_edits(F.col("plain"), F.col("other_plain"), similarity)).select("line", "other")
 
     in_order = Window.partitionBy("bucket", "slice").orderBy("blocks", "line")
-    neighbours = members.withColumns({"other": F.lag("line").over(in_order), "other_blocks": F.lag("blocks").over(in_order)})
-    first_links = store(verified(neighbours.where(close(F.col("blocks"), F.col("other_blocks"))).select("line", "other")))
+    before = {"other": F.lag("line").over(in_order), "other_blocks": F.lag("blocks").over(in_order)}
+    neighbours = members.withColumns(before).where(close(F.col("blocks"), F.col("other_blocks")))
+    first_links = store(verified(neighbours.select("line", "other")))
     components = connected_components(first_links, store)
 
     labelled = store(component_of(members.where(F.col("size") > 2), "line", components, "component"))
@@ -213,7 +207,7 @@ def _normalised_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         lambda lines: F.transform("numbers", lambda at: F.struct(at.alias("number"), F.get(lines, at).alias("raw"))),
     )
     found = texts.dropDuplicates(["document"]).select("document", F.inline(chosen))
-    return found.select(F.struct("document", "number").alias("line"), normalise(F.col("raw")).alias("plain"))
+    return found.select(F.struct("document", "number").alias("line"), F.array_join(normalise(F.col("raw")), " ").alias("plain"))
 
 
 def _within_edits(one: Column, other: Column, similarity: LineSimilarity) -> Column:
