@@ -79,10 +79,13 @@ def _mark_repeats(docs: DataFrame, similarity: LineSimilarity, slice_rows: int)
     """``docs`` with the numbers of the lines to remove, or null, in a new column; and that column's name."""
     with scratch_tables(docs.sparkSession, "line-dedup") as store:
         occurrences = store(_fingerprints(docs))
-        lines = store(occurrences.groupBy("digest", "blocks").agg(F.min("line").alias("line")).drop("digest"))
-        linked = _linked_lines(docs, lines, similarity, slice_rows, store)
-        kept = lines.join(linked.select(F.col("node").alias("line")), "line", "left_anti")
-        removed = materialize(_line_numbers(occurrences.join(kept, "line", "left_anti")), "removed-lines")
+        equal = occurrences.groupBy("digest", "blocks")
+        lines = store(equal.agg(F.min("line").alias("line"), F.count("*").alias("n_copies")))
+        linked = _linked_lines(docs, lines, similarity, slice_rows, store).select(F.col("node").alias("line"))
+        repeated = lines.where(F.col("n_copies") > 1).select("digest", "blocks", F.col("line").alias("first"))
+        copies = likely_among(occurrences, "digest", repeated).join(repeated, ["digest", "blocks"])
+        later = copies.where(F.col("line") != F.col("first")).select("line")
+        removed = materialize(_line_numbers(later.union(linked)), "removed-lines")
     owner, numbers = unused_name(docs.columns, "owner"), unused_name(docs.columns, "numbers")
     return docs.withColumn(owner, _document()).join(removed.toDF(owner, numbers), owner, "left").drop(owner), numbers
 
@@ -163,8 +166,9 @@ def _linked_lines(
     """
     in_buckets = lines.select("line", "blocks", F.posexplode("blocks").alias("block", "value"))
     in_buckets = in_buckets.select((F.shiftleft("value", 8) + F.col("block")).alias("bucket"), "line", "blocks")
-    sizes = summary_by(in_buckets, "bucket", F.count("*").alias("size")).where(F.col("size") > 1)
-    members = in_buckets.join(sizes, "bucket").withColumn("n_slices", F.ceil(F.col("size") / slice_rows).cast("int"))
+    sizes = store(in_buckets.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1))
+    members = likely_among(in_buckets, "bucket", sizes).join(sizes, "bucket")
+    members = members.withColumn("n_slices", F.ceil(F.col("size") / slice_rows).cast("int"))
     members = store(members.withColumn("slice", random_group(F.col("n_slices"), "bucket", "line")))
     texts = store(_normalised_texts(docs, members))
 
