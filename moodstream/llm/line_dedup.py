@@ -2,7 +2,7 @@
 
 Lines are normalised and given a SimHash. Two are *candidates* if their hashes agree in a whole block; by the
 pigeonhole principle that holds whenever they differ in fewer bits than there are blocks. Candidates are
-linked if their hashes are close overall and their edit distance is small.
+linked if their hashes are close overall and few words have to be added, dropped or replaced to make them equal.
 """
 
 from __future__ import annotations
@@ -24,17 +24,18 @@ HALVES = range(N_BLOCKS // 2)
 # A run of letters, marks and digits. Naming a to z first spares most characters the slower tests.
 WORD = r"[a-z\p{L}\p{M}\p{N}]++"
 DIGIT = "[0-9]"
+WORD_CODES = range(0x10000, 0x110000)  # the code points that stand for words in an edit distance
 # The lowest bit of each lane of a 64-bit sum.
 EIGHT_LANES, TWO_LANES = 0x0101010101010101, 0x0000000100000001
 WORDS_PER_TALLY = 127  # what the highest lane of a signed sum can count
-# Characters of a piece, and the edits allowed in it, for the cheap proofs that two lines are similar.
+# Words of a piece, and the edits allowed in it, for the cheap proofs that two lines are similar.
 PIECEWISE_TRIALS = ((256, 12), (4096, 96))
 SLICE_ROWS = 256
 
 
 @dataclass(frozen=True)
 class LineSimilarity:
-    """Limits on the normalised lines' SimHashes, of 128 bits, and on their edit distance."""
+    """Limits on the normalised lines' SimHashes, of 128 bits, and on their edit distance in words."""
 
     max_differing_bits: int = 24
     max_edit_percent: int = 15
@@ -170,15 +171,15 @@ def _linked_lines(
     members = likely_among(in_buckets, "bucket", sizes).join(sizes, "bucket")
     members = members.withColumn("n_slices", F.ceil(F.col("size") / slice_rows).cast("int"))
     members = store(members.withColumn("slice", random_group(F.col("n_slices"), "bucket", "line")))
-    texts = store(_normalised_texts(docs, members))
+    texts = store(_coded_lines(docs, members))
 
     def close(one: Column, other: Column) -> Column:
         differing = sum(F.bit_count(one[block].bitwiseXOR(other[block])) for block in range(N_BLOCKS))
         return differing <= similarity.max_differing_bits
 
     def verified(pairs: DataFrame) -> DataFrame:
-        both = pairs.distinct().join(texts, "line").join(texts.toDF("other", "other_plain"), "other")
-        return both.where(_within_edits(F.col("plain"), F.col("other_plain"), similarity)).select("line", "other")
+        both = pairs.distinct().join(texts, "line").join(texts.toDF("other", "other_coded"), "other")
+        return both.where(_within_edits(F.col("coded"), F.col("other_coded"), similarity)).select("line", "other")
 
     in_order = Window.partitionBy("bucket", "slice").orderBy("blocks", "line")
     before = {"other": F.lag("line").over(in_order), "other_blocks": F.lag("blocks").over(in_order)}
@@ -202,8 +203,8 @@ def _linked_lines(
     return components if more_links.isEmpty() else connected_components(components.union(more_links), store)
 
 
-def _normalised_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``line, plain`` for the wanted lines."""
+def _coded_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``line, coded`` for the wanted lines: one character for each word, chosen from a million by its hash."""
     texts = likely_among(docs.select(_document().alias("document"), "text"), "document", wanted.select("line.document"))
     texts = texts.join(_line_numbers(wanted), "document")
     chosen = bind(
@@ -211,7 +212,12 @@ def _normalised_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         lambda lines: F.transform("numbers", lambda at: F.struct(at.alias("number"), F.get(lines, at).alias("raw"))),
     )
     found = texts.dropDuplicates(["document"]).select("document", F.inline(chosen))
-    return found.select(F.struct("document", "number").alias("line"), F.array_join(normalise(F.col("raw")), " ").alias("plain"))
+
+    def code(word: Column) -> Column:
+        return F.lpad(F.hex(F.pmod(F.xxhash64(word), F.lit(len(WORD_CODES))) + WORD_CODES.start), 8, "0")
+
+    coded = F.decode(F.unhex(F.array_join(F.transform(normalise(F.col("raw")), code), "")), "UTF-32")
+    return found.select(F.struct("document", "number").alias("line"), coded.alias("coded"))
 
 
 def _within_edits(one: Column, other: Column, similarity: LineSimilarity) -> Column:
@@ -234,6 +240,6 @@ def _within_edits(one: Column, other: Column, similarity: LineSimilarity) -> Col
         )
 
     within = F.lit(False)
-    for piece_chars, max_edits in PIECEWISE_TRIALS:
-        within = within | piecewise(F.ceil(length / piece_chars), F.lit(max_edits))
+    for piece_words, max_edits in PIECEWISE_TRIALS:
+        within = within | piecewise(F.ceil(length / piece_words), F.lit(max_edits))
     return within | piecewise(F.lit(1).cast("long"), limit)

@@ -49,8 +49,10 @@ def expected_texts(spark, rows):
 
     def are_linked(one, other):
         differing = hashes[one] ^ hashes[other]
-        candidates = any(differing >> shift & 0xFFFFFFFF == 0 for shift in range(0, 128, 32)) and differing.bit_count() <= 24
-        return candidates and 100 * edit_distance(one, other) <= 15 * max(len(one), len(other))
+        in_one_bucket = any(differing >> shift & 0xFFFFFFFF == 0 for shift in range(0, 128, 32))
+        one, other = one.split(), other.split()
+        limit = 15 * max(len(one), len(other))
+        return in_one_bucket and differing.bit_count() <= 24 and 100 * edit_distance(one, other) <= limit
 
     links = [(first[one], first[other]) for one, other in combinations(first, 2) if are_linked(one, other)]
     kept = set(made_up.components(first.values(), links).values())
@@ -71,7 +73,8 @@ def test_groups_equal_a_comparison_of_all_pairs_even_in_tiny_slices(spark):
     # The same words in another order have the same SimHash but are far apart in edits.
     orders = [base, base[::-1], base[12:] + base[:12], sorted(base)]
     lines = [variant(orders[at % 4]) for at in range(48)] + [made_up.prose(at, 12) for at in range(20, 50)] * 2
-    lines += [f"Posted on day {day} of 2024 by the editors" for day in range(12)] + ["", "***", "HELLO,  World!", "hello world"]
+    lines += [f"Posted on day {day} of 2024 by the editors" for day in range(12)]
+    lines += ["", "***", "HELLO,  World!", "hello world"]
     chance.shuffle(lines)
     rows = [(at, "\n".join(lines[at : at + 4])) for at in range(0, len(lines), 4)]
     found = line_dedup.deduplicate_lines(made_up.documents(spark, rows), slice_rows=5).collect()
@@ -110,7 +113,8 @@ def test_odd_rows_and_very_long_lines(spark):
     docs = made_up.documents(spark, rows)
     found = line_dedup.deduplicate_lines(docs).collect()
     assert all(map(made_up.keeps_clashing_columns, found))
-    assert made_up.in_any_order((r.doc_id, r.text, r.n_lines, r.n_removed_lines) for r in found) == made_up.in_any_order(
+    results = [(row.doc_id, row.text, row.n_lines, row.n_removed_lines) for row in found]
+    assert made_up.in_any_order(results) == made_up.in_any_order(
         [
             (None, "Without an id.\n\n---", 3, 0),
             (1, None, 0, 0),
