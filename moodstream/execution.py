@@ -75,23 +75,22 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Write ``rows`` to shared scratch space and read them from there, cutting their lineage."""
+    """Write ``rows`` to shared scratch space and read them from there, cutting their lineage.
+
+    The shuffle files behind them are released at once, so a job of many steps needs the disk of its largest
+    step, not of all of them.
+    """
     return _write_and_read(rows, f"{scratch_path(rows.sparkSession, label)}/rows")
 
 
 @contextmanager
 def scratch_tables(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Give a ``store`` function that works like ``materialize``, for tables that end with the block.
-
-    The shuffle files behind each table are released as soon as it is written, so a job of many steps
-    needs the disk of its largest step, not of all of them.
-    """
+    """Give a ``store`` function that works like ``materialize``, for tables that end with the block."""
     folder, names = Folder(spark, scratch_path(spark, label)), []
 
     def store(rows: DataFrame) -> DataFrame:
         names.append(name := uuid.uuid4().hex)
-        with settings(spark, RELEASE_SHUFFLE_FILES):
-            return _write_and_read(rows, f"{folder.path}/{name}")
+        return _write_and_read(rows, f"{folder.path}/{name}")
 
     try:
         yield store
@@ -101,7 +100,8 @@ def scratch_tables(spark: SparkSession, label: str) -> Iterator[Callable[[DataFr
 
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    with settings(rows.sparkSession, RELEASE_SHUFFLE_FILES):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
