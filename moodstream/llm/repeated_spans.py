@@ -1,6 +1,6 @@
 """Remove the passages that an earlier document already has, by suffix arrays over a prefix-free parse.
 
-Documents are dealt into chunks once. Chunks and buckets then exchange packed records in two rounds:
+Documents are dealt into chunks. Chunks and buckets then exchange packed records in two steps:
 
 1. Chunks count their triggers, and buckets answer which occur more than once. Only phrases that close with
    such a trigger can be part of a repeat, so unique text is never sorted.
@@ -20,8 +20,9 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
+from moodstream.execution import materialize
 from moodstream.llm.batches import binary_array, list_array, mix, odd_multipliers, offsets_of, raw_bytes, run_starts
 from moodstream.llm.frames import group_count, id_and_text, random_group
 from moodstream.llm.prefix_free import Parse, Parser, first_documents
@@ -53,17 +54,18 @@ def remove_repeats(
     ship_library(docs.sparkSession)
     job = _Job(Parser(match_bytes), group_count(rows, "text", chunk_bytes), min(hot_trigger_count, MAX_COUNT))
 
+    def chunks() -> GroupedData:
+        return id_and_text(docs).withColumn("chunk", random_group(job.n_buckets, "doc_id", "text")).groupBy("chunk")
+
     def at_chunks(step: Callable, inbox: DataFrame, schema: str) -> DataFrame:
-        chunks = id_and_text(docs).withColumn("chunk", random_group(job.n_buckets, "doc_id", "text"))
-        with_inboxes = chunks.groupBy("chunk").cogroup(inbox.groupBy("recipient"))
+        with_inboxes = chunks().cogroup(inbox.groupBy("recipient"))
         return with_inboxes.applyInArrow(lambda key, own, messages: step(key[0].as_py(), _Chunk(own), messages), schema)
 
     def at_buckets(step: Callable, inbox: DataFrame) -> DataFrame:
         return inbox.groupBy("recipient").applyInArrow(lambda key, messages: step(key[0].as_py(), messages), MESSAGES)
 
-    # The first round has an empty inbox, so that all three passes read one and the same shuffle of the texts.
-    nothing = docs.sparkSession.createDataFrame(_messages(np.zeros(0, TRIGGER), np.zeros(0, np.int64), 0), MESSAGES)
-    repeated_triggers = at_buckets(job.find_repeated_triggers, at_chunks(job.send_triggers, nothing, MESSAGES))
+    triggers = chunks().applyInArrow(lambda key, own: job.send_triggers(key[0].as_py(), _Chunk(own)), MESSAGES)
+    repeated_triggers = materialize(at_buckets(job.find_repeated_triggers, triggers), "repeated-triggers")
     repeats = at_buckets(job.find_repeats, at_chunks(job.send_phrases, repeated_triggers, MESSAGES))
     return at_chunks(job.cut, repeats, RESULT)
 
@@ -88,7 +90,7 @@ class _Job:
         fields = [("slice", np.uint16), ("doc_id", np.int64), ("trigger", np.uint32)]
         return np.dtype([*fields, ("phrase", self.parser.phrase_type)])
 
-    def send_triggers(self, own: int, chunk: _Chunk, _: pa.Table) -> pa.Table:
+    def send_triggers(self, own: int, chunk: _Chunk) -> pa.Table:
         keys = np.sort(self._trigger_keys(chunk, self.parser.parse(chunk.data, chunk.offsets)))
         starts = run_starts(keys)
         records = np.zeros(len(starts), TRIGGER)
