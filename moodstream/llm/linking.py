@@ -47,9 +47,8 @@ def link_within_groups(
 
     ``members`` is ``group, doc_id, n_bytes`` and ``payloads`` is ``doc_id, payload``.
     """
-    groups = summary_by(
-        members, "group", F.count("*").alias("n_members"), F.min("doc_id").alias("anchor"), size.count().alias("n_blocks")
-    )
+    described = F.count("*").alias("n_members"), F.min("doc_id").alias("anchor"), size.count().alias("n_blocks")
+    groups = summary_by(members, "group", *described)
     shared = store(members.join(groups.where(F.col("n_members") > 1), "group").drop("n_members"))
     own_block = random_group(F.col("n_blocks"), "group", "doc_id")
     is_anchor = F.col("doc_id") == F.col("anchor")

@@ -48,9 +48,8 @@ class MinHash:
     def min_estimate(self) -> float:
         """The least estimate that a pair at the threshold may get. Each unequal sample sets two bits at most."""
         n, differs = self.n_samples, 1 - self.threshold_percent / 100
-        tail, unequal = 0.0, n
-        while (tail := tail + math.comb(n, unequal) * differs**unequal * (1 - differs) ** (n - unequal)) < self.miss_rate:
-            unequal -= 1
+        chances = [math.comb(n, k) * differs**k * (1 - differs) ** (n - k) for k in range(n + 1)]
+        unequal = max(k for k in range(n + 1) if sum(chances[k:]) >= self.miss_rate)
         return float(self.estimate(np.array(2 * unequal)))
 
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:

@@ -22,7 +22,8 @@ def expected_overlaps(rows, items, seeds=SpacedSeeds()):
         width = min(len(item), seeds.window_words)
         for doc_id, words in ((key, plain_words(text)) for key, text in rows if key is not None):
             for start in range(len(words) - width + 1 if width >= seeds.min_words else 0):
-                unequal = min(sum(map(str.__ne__, words[start : start + width], item[at:])) for at in range(len(item) - width + 1))
+                window = words[start : start + width]
+                unequal = min(sum(map(str.__ne__, window, item[at:])) for at in range(len(item) - width + 1))
                 if unequal <= seeds.substitutions(width):
                     key = doc_id, start, start + width
                     found[key] = min(found.get(key, (99, 0)), (unequal, item_id))
@@ -40,7 +41,10 @@ def test_overlaps_equal_a_comparison_of_all_windows(spark):
     planted = [made_up.with_replaced(window, pair) for pair in combinations(range(13), 2)]
     planted += [made_up.with_replaced(window, [0, 6, 12]), long_item.upper().replace(" ", " ,\n"), long_item[60:], tiny]
     planted += [made_up.with_replaced(item, places) for item in (short, shorter) for places in ([], [3], [2, 5])]
-    rows = [(at, f"{made_up.prose(at + 50, at % 3 * 4)} {text} {made_up.prose(at + 500, at % 4)}") for at, text in enumerate(planted)]
+    rows = [
+        (at, f"{made_up.prose(at + 50, at % 3 * 4)} {text} {made_up.prose(at + 500, at % 4)}")
+        for at, text in enumerate(planted)
+    ]
     rows += [(200, window[:30]), (201, window[30:]), (None, window), rows[0], *made_up.odd_rows(300)]
     docs = made_up.documents(spark, rows)
 
@@ -65,7 +69,8 @@ def test_a_passage_at_the_end_of_a_very_long_text_and_an_item_without_id(spark):
 
 
 def test_the_stored_documents_that_quote_an_item_are_flagged_and_few_others(spark, data_dir):
-    texts = {row.doc_id: " ".join(plain_words(row.text)) for row in queries.read_table(spark, data_dir, "documents").collect()}
+    docs = queries.read_table(spark, data_dir, "documents").collect()
+    texts = {row.doc_id: " ".join(plain_words(row.text)) for row in docs}
     items = [plain_words(row.text) for row in queries.read_table(spark, data_dir, "benchmark").collect()]
 
     def quoting(width):

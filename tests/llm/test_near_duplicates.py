@@ -39,7 +39,8 @@ def expected_groups(rows, percent):
 
 def test_components_of_chains_stars_and_loops(spark):
     shuffled = random.Random(1).sample(range(100, 140), 40)
-    links = [*zip(range(40), range(1, 41)), *zip(shuffled, shuffled[1:]), *((300, at) for at in range(200, 230)), (999, 999)]
+    links = [*zip(range(40), range(1, 41)), *zip(shuffled, shuffled[1:]), (999, 999)]
+    links += [(300, at) for at in range(200, 230)]
     with scratch_tables(spark, "test") as store:
         found = dict(connected_components(local_frame(spark, links, "a long, b long"), store).collect())
     expected = made_up.components({node for link in links for node in link}, links)

@@ -31,7 +31,10 @@ def expected_cuts(rows, match_bytes):
 
 def repetitive_rows():
     chance, passage = random.Random(3), made_up.prose(1, 40)
-    rows = [(at, made_up.prose(at + 10, at % 9) + passage[at % 30 : 70 + 5 * at] + made_up.prose(at + 90, 8)) for at in range(40)]
+    rows = [
+        (at, made_up.prose(at + 10, at % 9) + passage[at % 30 : 70 + 5 * at] + made_up.prose(at + 90, 8))
+        for at in range(40)
+    ]
     rows += [(100 + at, "".join(chance.choices(["ab", "a", "\x00", "é" * 9, "b" * 20], k=40))) for at in range(30)]
     exact = "".join(chance.choices("0123456789", k=200))
     rows += [(200, exact), (201, f"<{exact[:50]}>"), (202, f"<{exact[1:50]}>"), (203, exact[50:100] + exact[:50])]
@@ -40,7 +43,8 @@ def repetitive_rows():
 
 
 @pytest.mark.parametrize(
-    ("match_bytes", "chunk_bytes", "hot_trigger_count"), [(50, 1 << 20, 20_000), (50, 3000, 4), (12, 9000, 30), (90, 9000, 9)]
+    ("match_bytes", "chunk_bytes", "hot_trigger_count"),
+    [(50, 1 << 20, 20_000), (50, 3000, 4), (12, 9000, 30), (90, 9000, 9)],
 )
 def test_cuts_equal_a_lookup_of_every_string(spark, match_bytes, chunk_bytes, hot_trigger_count):
     rows = repetitive_rows()
@@ -68,7 +72,8 @@ def test_the_stored_documents_get_the_exact_cuts(spark, data_dir):
         (key, n_bytes, n_bytes - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for key, n_bytes, spans, kept in expected_cuts(rows, 50)
     )
-    assert made_up.in_any_order(queries.remove_repeated_spans(spark, data_dir).collect()) == made_up.in_any_order(expected)
+    found = queries.remove_repeated_spans(spark, data_dir).collect()
+    assert made_up.in_any_order(found) == made_up.in_any_order(expected)
 
 
 def test_no_documents_and_only_empty_ones(spark):

@@ -61,7 +61,8 @@ def test_very_long_texts_and_words_are_counted_whole(spark):
 def test_the_stored_documents_have_the_counts_of_the_library(spark, data_dir):
     texts = dict(queries.read_table(spark, data_dir, "documents").select("doc_id", "text").collect())
     found = queries.count_tokens(spark, data_dir).collect()
-    assert {row.doc_id: row.n_tokens for row in found} == {key: len(LIBRARY.encode(text)) for key, text in texts.items()}
+    expected = {key: len(LIBRARY.encode(text)) for key, text in texts.items()}
+    assert {row.doc_id: row.n_tokens for row in found} == expected
     too_long = [row for row in found if row.over_limit]
     assert too_long and all(row.n_tokens > 4096 for row in too_long)
     assert all(len(LIBRARY.encode(texts[row.doc_id][: row.chars_within_limit])) <= 4096 for row in too_long)

@@ -27,9 +27,11 @@ def write(spark, tmp_path, rows, **settings):
 
 def test_pages_come_back_byte_for_byte_and_copies_become_revisits(spark, tmp_path):
     just_enough, too_small = "é" * 50, "x" * 99
-    htmls = [page(at % 40) for at in range(60)] + [just_enough, just_enough, too_small, too_small, None, "", "\r\n\r\nWARC/1.1"]
+    htmls = [page(at % 40) for at in range(60)]
+    htmls += [just_enough, just_enough, too_small, too_small, None, "", "\r\n\r\nWARC/1.1"]
     rows = [(at, f"http://example.com/{at}", html) for at, html in enumerate([*htmls, page(1) * 2000])]
-    rows += [rows[0], rows[45], (None, "http://example.com/none", page(2)), (900, None, "a"), (901, "http://e/a b\r\nX: é", "b")]
+    rows += [rows[0], rows[45], (None, "http://example.com/none", page(2))]
+    rows += [(900, None, "a"), (901, "http://e/a b\r\nX: é", "b")]
     assert len(write(spark, tmp_path, rows, archive_bytes=1_000_000)) > 1
 
     def expected(page_id, _, html):
@@ -40,7 +42,8 @@ def test_pages_come_back_byte_for_byte_and_copies_become_revisits(spark, tmp_pat
         return (*described, "revisit", first, None) if is_revisit else (*described, "response", None, payload)
 
     records = warc.read_archives(spark, str(tmp_path / "warc"))
-    found = records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload").collect()
+    columns = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload")
+    found = records.select(*columns).collect()
     assert made_up.in_any_order(found) == made_up.in_any_order(expected(*row) for row in rows)
     urls = dict(records.select("page_id", "url").collect())
     assert (urls[3], urls[900], urls[901]) == ("http://example.com/3", "about:blank", "http://e/a%20b%0D%0AX:%20%C3%A9")
