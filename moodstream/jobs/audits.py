@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from moodstream.execution import broadcast_if_small, materialize
 from moodstream.functions.splits import shuffle_key
 from moodstream.functions.times import utc_day
-from moodstream.models.catalog import Catalog
+from moodstream.models.catalog import Catalog, PublishedModel
 from moodstream.models.learners import TWO_CLASSES
 from moodstream.models.linear import LinearModel, verdict
 from moodstream.operators import metrics
@@ -79,9 +79,11 @@ def audit_by_day(sheet: DataFrame, posts: DataFrame) -> DataFrame:
 def audit_models(sheet: DataFrame, catalog: Catalog) -> DataFrame:
     """Weighted F1 and ROC area of each model on the posts that people labelled 0 or 1."""
     labelled = of_two_hands(sheet)
-    counts = catalog.report(
-        lambda group: metrics.margin_counts(margins_by_model(labelled, group, "hand"), "hand", "margin", by=["model_id"])
-    )
+
+    def count_margins(group: list[PublishedModel]) -> DataFrame:
+        return metrics.margin_counts(margins_by_model(labelled, group, "hand"), "hand", "margin", by=["model_id"])
+
+    counts = catalog.report(count_margins)
     cells = counts.withColumn("predicted", verdict(F.col("margin"))).unpivot(
         ["model_id", "predicted"], ["n_negative", "n_positive"], "hand", "n_rows"
     )

@@ -187,7 +187,8 @@ def with_each_pair(
 
                 def fit(learner: str) -> Result:
                     rows = learners.sample_of(data, max_forest_rows if learner == "random_forest" else None)
-                    return use(name, learner, TextClassifier(featuriser, candidates[learner]().fit(rows)), test_features)
+                    model = TextClassifier(featuriser, candidates[learner]().fit(rows))
+                    return use(name, learner, model, test_features)
 
                 threads = max(1, CONCURRENT_FITS // len(FEATURISERS))
                 return dict(zip(candidates, map_concurrently(spark, fit, candidates, threads)))

@@ -27,7 +27,8 @@ def complete_verdicts(
     logged, rescored = F.col("logged"), F.col("predicted")
     source = F.when(logged.isNotNull(), "log").when(rescored.isNotNull(), "rescored").otherwise("tokenless")
     joined = scored.select("post_id", "received_at", "predicted").join(answers, ["post_id", "received_at"], "left")
-    return joined.select("post_id", "received_at", source.alias("source"), F.coalesce(logged, rescored).alias("predicted"))
+    predicted = F.coalesce(logged, rescored).alias("predicted")
+    return joined.select("post_id", "received_at", source.alias("source"), predicted)
 
 
 def write_completed(posts: DataFrame, log: DataFrame, model: LinearModel, path: str) -> None:
@@ -50,11 +51,11 @@ def _earliest_answers(posts: DataFrame, log: DataFrame, wait_micros: int) -> Dat
     usable = log.where(F.col("predicted").isin(*TWO_CLASSES))
     verdicts = usable.groupBy("post_id", F.col("scored_at").alias("at")).agg(F.min("predicted").alias("predicted"))
     own_period = period_number(F.col("at"), wait_micros)
-    verdicts = verdicts.select(
-        "post_id", "at", F.explode(F.array(own_period - 1, own_period)).alias("period"), F.struct("at", "predicted").alias("answer")
-    )
+    periods = F.explode(F.array(own_period - 1, own_period)).alias("period")
+    verdicts = verdicts.select("post_id", "at", periods, F.struct("at", "predicted").alias("answer"))
     backwards = Window.partitionBy("post_id", "period").orderBy(F.desc("at"))
-    events = deliveries.unionByName(verdicts, allowMissingColumns=True).withColumn("next", F.min("answer").over(backwards))
+    events = deliveries.unionByName(verdicts, allowMissingColumns=True)
+    events = events.withColumn("next", F.min("answer").over(backwards))
     in_time = F.unix_micros("next.at") - F.unix_micros("at") <= wait_micros
     return events.where(F.col("answer").isNull() & in_time).select(
         "post_id", F.col("at").alias("received_at"), F.col("next.predicted").alias("logged")

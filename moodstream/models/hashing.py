@@ -40,10 +40,10 @@ class HashedTfIdf:
     def vectorize(self, rows: DataFrame) -> DataFrame:
         """Add ``features``, the weights of ``term_rows`` as a sparse MLlib vector."""
         n_buckets = len(self.rarity)
-        hashed = rows.withColumn("buckets", F.transform("tokens", lambda token: bucket_of(token, n_buckets).cast("string")))
-        counter = CountVectorizerModel.from_vocabulary(list(map(str, range(n_buckets))), "buckets", "bucket_counts")
-        weigher = ElementwiseProduct(scalingVec=Vectors.dense(self.rarity), inputCol="bucket_counts", outputCol="features")
-        return weigher.transform(counter.transform(hashed)).drop("buckets", "bucket_counts")
+        buckets = F.transform("tokens", lambda token: bucket_of(token, n_buckets).cast("string"))
+        counter = CountVectorizerModel.from_vocabulary(list(map(str, range(n_buckets))), "buckets", "counts")
+        weigher = ElementwiseProduct(scalingVec=Vectors.dense(self.rarity), inputCol="counts", outputCol="features")
+        return weigher.transform(counter.transform(rows.withColumn("buckets", buckets))).drop("buckets", "counts")
 
     def term_rows(self, rows: DataFrame, *keep: str) -> DataFrame:
         """One row per distinct ``term`` of a row, with its own count and its bucket's count and weight."""

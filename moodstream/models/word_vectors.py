@@ -103,7 +103,8 @@ class SkipGram:
 
         def add(total: Column, word: Column) -> Column:
             error = word[self.n_dimensions] * _sigmoid(self._dot(own, word))
-            return bind(error, lambda size: F.array(*(total[dim] + size * word[dim] for dim in range(self.n_dimensions))))
+            dims = range(self.n_dimensions)
+            return bind(error, lambda size: F.array(*(total[dim] + size * word[dim] for dim in dims)))
 
         return F.aggregate(constant_array(noise, "array<double>"), self._zeros(), add)
 
@@ -151,7 +152,8 @@ class WordVectors:
                 F.array(*(F.sum(F.col("vector")[dim]) for dim in range(self.n_dimensions))).alias("mean"),
             )
         )
-        mean = (F.coalesce(F.try_divide(F.col("mean")[dim], F.size("tokens")), F.lit(0.0)) for dim in range(self.n_dimensions))
+        means = (F.try_divide(F.col("mean")[dim], F.size("tokens")) for dim in range(self.n_dimensions))
+        mean = (F.coalesce(own, F.lit(0.0)) for own in means)
         found = keyed.join(sums, "text_key", "left").drop("text_key")
         return found.withColumns({"n_known": F.coalesce("n_known", F.lit(0)), "mean": F.array(*mean)})
 

@@ -133,7 +133,8 @@ def model_disagreement(posts: DataFrame, catalog: Catalog) -> DataFrame:
     Posts are first reduced to counts per pattern of verdicts, so the feed is cleaned once and the work on
     pairs of models does not grow with it. Each group of models extends the patterns of the groups before it.
     """
-    worded = keep_with_tokens(posts, catalog.cleaner).select("words", F.array().cast("array<boolean>").alias("positive"))
+    no_verdicts = F.array().cast("array<boolean>").alias("positive")
+    worded = keep_with_tokens(posts, catalog.cleaner).select("words", no_verdicts)
     model_ids: list[int] = []
     for group in catalog.groups():
         if model_ids:

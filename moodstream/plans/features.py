@@ -91,7 +91,8 @@ def reuse_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("post").alias("section"), "post_id", "received_at", "n_known", F.col("scaled").alias("x")
     )
     both = words.unionByName(posts, allowMissingColumns=True)
-    return both.select("section", "word", "post_id", "received_at", "n_known", *_coordinates("x", "x", vectors.n_dimensions))
+    coordinates = _coordinates("x", "x", vectors.n_dimensions)
+    return both.select("section", "word", "post_id", "received_at", "n_known", *coordinates)
 
 
 def min_max_scale(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,7 +89,8 @@ class VersionedTable:
             return {part["name"] for commit in commits for part in commit["parts"]}
 
         unused = parts_of(self._log.expired_documents()) - parts_of(self._log.kept())
-        return [*(f"{self._data.path}/{name}" for name in self._data.names() if name in unused), *self._log.expired_paths()]
+        parts = [f"{self._data.path}/{name}" for name in self._data.names() if name in unused]
+        return [*parts, *self._log.expired_paths()]
 
     def replace(self, rows: DataFrame, note: dict[str, Any]) -> None:
         """Make ``rows`` the whole table."""

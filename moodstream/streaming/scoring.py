@@ -76,7 +76,8 @@ def start_serving_pairs(
 
     def score(batch: DataFrame) -> Iterator[DataFrame]:
         for featuriser, own in models.items():
-            yield score_side_by_side(batch, own).select("post_id", "received_at", F.lit(featuriser).alias("featuriser"), *own)
+            scored = score_side_by_side(batch, own)
+            yield scored.select("post_id", "received_at", F.lit(featuriser).alias("featuriser"), *own)
 
     return runtime.append_batches(posts.select("post_id", "received_at", "value"), score, output, trigger)
 

@@ -59,7 +59,8 @@ def start_joining(
     posts: DataFrame, verdicts: DataFrame, output: str, trigger: Trigger = CONTINUOUSLY
 ) -> StreamingQuery:
     """Append each pair of ``join_verdicts`` to a Parquet table."""
-    return runtime.append_batches(join_verdicts(posts, verdicts), lambda pairs: unfolded(pairs, "n_pairs"), output, trigger)
+    pairs = join_verdicts(posts, verdicts)
+    return runtime.append_batches(pairs, lambda batch: unfolded(batch, "n_pairs"), output, trigger)
 
 
 def read_joined(spark: SparkSession, output: str) -> DataFrame:

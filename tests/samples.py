@@ -148,7 +148,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
         ],
         "corpus_lines": numbered,
         "audit_lines": numbered,
-        "filled_sheets": [(key, at(days=key // 2).date(), sheet) for key, sheet in [*enumerate(sheets), (-1, sheets[0])]],
+        "filled_sheets": [(key, at(days=key // 2).date(), sheet) for key, sheet in enumerate([*sheets, sheets[0]])],
         "saved_models": [
             (2, at(hours=6), 0.0),
             (5, at(days=1, hours=5), -0.5),

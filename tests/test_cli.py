@@ -88,7 +88,8 @@ def test_a_log_is_repaired_and_nothing_of_a_young_table_has_expired(spark, run,
     samples.write_parquet(posts, "posts", [post(1, "good"), post(2, "good")])
     samples.write_parquet(log, "prediction_log", [(1, samples.START, 0.0)])
     run("repair", posts, log, model_path, output)
-    assert rows_of(repairs.read_completed(spark, str(output)), "source", "predicted") == [("log", 0.0), ("rescored", 1.0)]
+    completed = repairs.read_completed(spark, str(output))
+    assert rows_of(completed, "source", "predicted") == [("log", 0.0), ("rescored", 1.0)]
     run("expired", output)
     assert capsys.readouterr().out == ""
 

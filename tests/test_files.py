@@ -103,7 +103,8 @@ def test_sheets_are_replaced_by_day_and_audited_once_filled_in(spark, model, tmp
 
 
 def test_quoted_texts_in_sheets_run_across_lines_to_their_closing_quote_or_the_end(spark, tmp_path):
-    records = ['"a\r\nb,0,0\r\n""c""",1, 0 ,"note\r\nx,1,1"', "", 'plain "quote\\,"1",1e0', "short", '"open,1,1\r\nd,0,0']
+    records = ['"a\r\nb,0,0\r\n""c""",1, 0 ,"note\r\nx,1,1"', "", 'plain "quote\\,"1",1e0', "short"]
+    records.append('"open,1,1\r\nd,0,0')
     (tmp_path / "sheet.csv").write_bytes("\r\n".join(["\ufefftext,pred,hand", *records]).encode())
     assert rows_of(csv_sheets.read_records(spark, str(tmp_path)), "text", "pred", "hand") == [
         ('a\r\nb,0,0\r\n"c"', 1.0, 0.0),
@@ -114,7 +115,7 @@ def test_quoted_texts_in_sheets_run_across_lines_to_their_closing_quote_or_the_e
 
 
 def test_a_repair_keeps_timely_verdicts_and_replaces_the_earlier_table(spark, model, tmp_path):
-    posts = [post(1, None), post(2, "good"), post(2, "good"), post(3, "good"), post(4, "the"), post(5, "bad", minutes=9)]
+    posts = [post(1, None), *[post(2, "good")] * 2, post(3, "good"), post(4, "the"), post(5, "bad", minutes=9)]
     log = [
         *((1, at(minutes=10), verdict) for verdict in (1.0, 0.0)),
         (2, at(), None),

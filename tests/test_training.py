@@ -212,10 +212,12 @@ def test_each_vocabulary_size_is_scored_as_if_fitted_on_its_own(tables, bucketed
 
 def test_all_twelve_pairs_serve_the_feed(tables, bucketed_corpus):
     served, stop_words = defaultdict(dict), tables.cleaner().stop_words
-    posts = [(row.post_id, row.received_at, brute_force.tokens(row.value, stop_words)) for row in tables.posts().collect()]
+    feed = tables.posts().collect()
+    posts = [(row.post_id, row.received_at, brute_force.tokens(row.value, stop_words)) for row in feed]
     tokens = {(key, arrival): tuple(found) for key, arrival, found in posts if found}
     rows = live.serve_compared_models(tables.spark, tables.data_dir).collect()
-    assert sorted(row[:3] for row in rows) == sorted((*post[:2], name) for post in posts if post[2] for name in FEATURISERS)
+    expected = [(key, arrival, name) for key, arrival, found in posts if found for name in FEATURISERS]
+    assert sorted(row[:3] for row in rows) == sorted(expected)
     for row in rows:
         assert set(row[3:]) <= {0.0, 1.0} and served[row.featuriser].setdefault(tokens[row[:2]], row)[3:] == row[3:]
 

@@ -109,7 +109,8 @@ def test_audits_are_dated_by_the_first_delivery(report):
 
 
 def test_the_sample_takes_fifty_of_a_large_group_and_all_of_a_small_one(report):
-    posts = [post(key, " good ") for key in range(60)] + [post(60, "bad")] * 2 + [post(61, None), post(61, "bad", hours=1)]
+    posts = [post(key, " good ") for key in range(60)] + [post(60, "bad")] * 2
+    posts += [post(61, None), post(61, "bad", hours=1)]
     drawn = sorted(range(60), key=lambda key: hashlib.md5(f"42:{key}".encode()).hexdigest())[:50]
     expected = [(key, DAYS[0], 1.0, " good ", 1.2) for key in sorted(drawn)]
     assert report("audit_sample", posts=posts) == [*expected, (60, DAYS[0], 0.0, "bad", 1.0)]
