@@ -66,7 +66,16 @@ def likely_among(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     Only a Bloom filter of at most ``FILTER_WORDS`` words is broadcast. Many millions of wanted keys fill it up,
     and it then lets all rows pass.
     """
+    return rows.join(*_bloom_test(key, wanted), "left_semi")
+
+
+def surely_not_among(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The rows that ``likely_among`` leaves out."""
+    return rows.join(*_bloom_test(key, wanted), "left_anti")
+
+
+def _bloom_test(key: str, wanted: DataFrame) -> tuple[DataFrame, Column]:
     word, bits = F.pmod(F.xxhash64(key), F.lit(FILTER_WORDS)), filter_bits(F.xxhash64(key))
     bloom = wanted.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
     passes = (word == F.col("filter_word")) & (bits.bitwiseAND(F.col("filter_bits")) == bits)
-    return rows.join(F.broadcast(bloom), passes, "left_semi")
+    return F.broadcast(bloom), passes

@@ -1,13 +1,13 @@
 """Keep one occurrence of each group of equal or nearly equal lines, with DataFrame operations alone.
 
-Lines are normalised and given a SimHash. Two are *candidates* if their hashes agree in a whole block; by the
-pigeonhole principle that holds whenever they differ in fewer bits than there are blocks. Candidates are
-linked if their hashes are close overall and few words have to be added, dropped or replaced to make them equal.
+Two normalised lines are linked if their SimHashes are close and few words have to be added, dropped or replaced
+to make them equal. Only lines that share a *bucket* are compared. Buckets are named after runs of words, and each
+line is in so many that, by the pigeonhole principle, any two lines within the edit limit share one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,7 +17,7 @@ from moodstream.execution import materialize, scratch_tables, with_column_once
 from moodstream.functions.arrays import bind
 from moodstream.functions.text import lowercase
 from moodstream.llm.components import Store, component_of, connected_components
-from moodstream.llm.frames import likely_among, random_group, summary_by, unused_name
+from moodstream.llm.frames import likely_among, random_group, summary_by, surely_not_among, unused_name
 
 N_BLOCKS, BLOCK_BITS = 4, 32
 HALVES = range(N_BLOCKS // 2)
@@ -31,6 +31,8 @@ WORDS_PER_TALLY = 127  # what the highest lane of a signed sum can count
 # Words of a piece, and the edits allowed in it, for the cheap proofs that two lines are similar.
 PIECEWISE_TRIALS = ((256, 12), (4096, 96))
 SLICE_ROWS = 256
+RUN_WORDS = 3  # longer runs make smaller buckets, but a line has to be in more of them
+RUN_HASH_BITS = 40
 
 
 @dataclass(frozen=True)
@@ -40,6 +42,10 @@ class LineSimilarity:
     max_differing_bits: int = 24
     max_edit_percent: int = 15
 
+    def __post_init__(self) -> None:
+        if not 0 <= self.max_edit_percent < 100:
+            raise ValueError(f"max_edit_percent must be from 0 to 99, not {self.max_edit_percent}.")
+
 
 def deduplicate_lines(
     docs: DataFrame, similarity: LineSimilarity = LineSimilarity(), slice_rows: int = SLICE_ROWS
@@ -79,13 +85,14 @@ def normalise(line: Column) -> Column:
 def _mark_repeats(docs: DataFrame, similarity: LineSimilarity, slice_rows: int) -> tuple[DataFrame, str]:
     """``docs`` with the numbers of the lines to remove, or null, in a new column; and that column's name."""
     with scratch_tables(docs.sparkSession, "line-dedup") as store:
-        occurrences = store(_fingerprints(docs))
-        equal = occurrences.groupBy("digest", "blocks")
-        lines = store(equal.agg(F.min("line").alias("line"), F.count("*").alias("n_copies")))
+        occurrences = store(_occurrences(docs, similarity))
+        counted = occurrences.groupBy("digest").agg(F.min("line").alias("first"), F.count("*").alias("n_copies"))
+        repeated = store(counted.where(F.col("n_copies") > 1).select("digest", "first"))
+        copies = likely_among(occurrences, "digest", repeated)
+        merged = store(copies.groupBy("digest").agg(F.min("line").alias("line"), F.first("buckets").alias("buckets")))
+        lines = surely_not_among(occurrences, "digest", repeated).unionByName(merged)
         linked = _linked_lines(docs, lines, similarity, slice_rows, store).select(F.col("node").alias("line"))
-        repeated = lines.where(F.col("n_copies") > 1).select("digest", "blocks", F.col("line").alias("first"))
-        copies = likely_among(occurrences, "digest", repeated).join(repeated, ["digest", "blocks"])
-        later = copies.where(F.col("line") != F.col("first")).select("line")
+        later = copies.join(repeated, "digest").where(F.col("line") != F.col("first")).select("line")
         removed = materialize(_line_numbers(later.union(linked)), "removed-lines")
     owner, numbers = unused_name(docs.columns, "owner"), unused_name(docs.columns, "numbers")
     return docs.withColumn(owner, _document()).join(removed.toDF(owner, numbers), owner, "left").drop(owner), numbers
@@ -109,22 +116,78 @@ def _line_numbers(lines: DataFrame) -> DataFrame:
     return lines.groupBy(F.col("line.document").alias("document")).agg(F.collect_set("line.number").alias("numbers"))
 
 
-def _fingerprints(docs: DataFrame) -> DataFrame:
-    """``line, digest, blocks`` for each line with a word: its place, a hash of it, and its SimHash.
+def _raw_lines(docs: DataFrame) -> DataFrame:
+    """``line, raw``: the place and the text of each line."""
+    texts = with_column_once(docs.select("doc_id", "text"), "document", _document())
+    lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("number", "raw"))
+    return lines.select(F.struct("document", "number").alias("line"), "raw")
+
+
+def _occurrences(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """``line, digest, buckets`` for each line with a word; ``digest`` is a hash of 128 bits of its words."""
+    lines = with_column_once(_raw_lines(docs), "words", normalise(F.col("raw"))).where(F.size("words") > 0)
+    digest = F.struct(*(F.xxhash64(F.lit(half), "words").alias(f"half_{half}") for half in HALVES))
+    buckets = _word_buckets(F.col("words"), similarity.max_edit_percent)
+    return lines.select("line", digest.alias("digest"), buckets.alias("buckets"))
+
+
+def _word_buckets(words: Column, percent: int) -> Column:
+    width = _run_width(RUN_WORDS, percent)
+    margin = F.array_repeat(F.lit(""), width - 1)
+
+    def runs(padded: Column) -> Column:
+        def run(start: Column) -> Column:
+            return F.concat_ws(" ", *(F.get(padded, start + at) for at in range(width)))
+
+        return _each_run(F.size(words), width, run)
+
+    return _first_runs(bind(F.concat(margin, words, margin), runs), F.size(words), width, percent)
+
+
+def _run_width(wanted: int, percent: int) -> int:
+    """``wanted``, or less if the allowed edits could spoil all runs of that width."""
+    return min(wanted, 100 // max(percent, 1))
+
+
+def _each_run(length: Column, width: int, run: Callable[[Column], Column]) -> Column:
+    """``run(start)`` for each run of a line that has a margin of ``width - 1`` at both ends."""
+    return F.transform(F.sequence(F.lit(0), length + (width - 2)), run)
+
+
+def _first_runs(runs: Column, length: Column, width: int, percent: int) -> Column:
+    """Hashes of so many of a line's runs that it has one in common with each line within the edit limit.
+
+    An edit spoils at most ``width`` runs, so a line has at most ``width * percent / 100 * length`` runs that a
+    similar line lacks; a longer one is allowed more edits, but brings as many more runs. If all lines sort their runs
+    alike and take one more than that, both take the first run that they share. Long runs go first, as they are rare.
+    """
+
+    def rank(run: Column) -> Column:
+        rarity = F.shiftleft(-F.octet_length(run).cast("long"), RUN_HASH_BITS)
+        return rarity.bitwiseOR(F.shiftrightunsigned(F.xxhash64(run), 64 - RUN_HASH_BITS))
+
+    n_spoilt = F.call_function("div", length.cast("long") * (width * percent), F.lit(100)).cast("int")
+    return F.array_distinct(F.slice(F.sort_array(F.transform(runs, rank)), 1, n_spoilt + 1))
+
+
+def _plain_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``line, plain`` for the wanted lines and a few others: their words with a space between them."""
+    lines = likely_among(_raw_lines(docs), "line", wanted)
+    return lines.select("line", F.array_join(normalise(F.col("raw")), " ").alias("plain")).distinct()
+
+
+def _fingerprints(lines: DataFrame) -> DataFrame:
+    """``line, blocks``: the SimHash of each of ``lines(line, plain)``.
 
     Each distinct word has one vote on every bit, so words that a line repeats do not make it look like
     unrelated lines that repeat them too. Words with equal letters vote alike whatever their digits. A 64-bit sum
-    counts eight bits at once for a stretch of words, and wider sums add up the stretches. The documents are dealt
+    counts eight bits at once for a stretch of words, and wider sums add up the stretches. The lines are dealt
     out beforehand, so that no sums need to be shuffled.
     """
-    keys = ("doc_id", "text_hash")
-    dealt = docs.select(_document().alias("document"), "text").select("document.*", "text").repartition(*keys)
-    lines = dealt.select(*keys, F.posexplode(F.split("text", "\n")).alias("number", "raw"))
-    lines = with_column_once(lines, "words", normalise(F.col("raw")))
-    folded = F.split(F.regexp_replace(F.array_join("words", " "), f"{DIGIT}+", "0"), " ")
-    own_words = F.array_distinct(F.when(F.col("raw").rlike(DIGIT), folded).otherwise(F.col("words")))
-    line = (*keys, "number", "digest")
-    words = with_column_once(lines, "digest", F.xxhash64("words")).select(*line, F.posexplode(own_words))
+    line = ("doc_id", "text_hash", "number")
+    dealt = lines.select("line.document.*", "line.number", "plain").repartition(*line)
+    own_words = F.array_distinct(F.split(F.regexp_replace("plain", f"{DIGIT}+", "0"), " "))
+    words = dealt.select(*line, F.posexplode(own_words))
     votes = words.select(
         *line,
         F.expr(f"pos div {WORDS_PER_TALLY} AS stretch"),
@@ -135,7 +198,7 @@ def _fingerprints(docs: DataFrame) -> DataFrame:
         *(F.expr(f"sum((hash_{h} >> {bit}) & {EIGHT_LANES}) AS tally_{h}_{bit}") for h in HALVES for bit in range(8)),
     )
     return _majorities(tallies, line).select(
-        F.struct(F.struct(*keys).alias("document"), "number").alias("line"), "digest", "blocks"
+        F.struct(F.struct("doc_id", "text_hash").alias("document"), "number").alias("line"), "blocks"
     )
 
 
@@ -165,20 +228,23 @@ def _linked_lines(
     First each line is tried against its neighbour in each bucket, which connects a flood of variants with
     linear work. Then the lines outside a bucket's main component meet all its lines of other components.
     """
-    in_buckets = lines.select("line", "blocks", F.posexplode("blocks").alias("block", "value"))
-    in_buckets = in_buckets.select((F.shiftleft("value", 8) + F.col("block")).alias("bucket"), "line", "blocks")
+    in_buckets = lines.select("line", F.explode("buckets").alias("bucket"))
     sizes = store(in_buckets.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1))
-    members = likely_among(in_buckets, "bucket", sizes).join(sizes, "bucket")
+    members = store(likely_among(in_buckets, "bucket", sizes).join(sizes, "bucket"))
+    texts = store(_plain_lines(docs, members))
+    members = members.join(store(_fingerprints(texts)), "line")
     members = members.withColumn("n_slices", F.ceil(F.col("size") / slice_rows).cast("int"))
     members = store(members.withColumn("slice", random_group(F.col("n_slices"), "bucket", "line")))
-    texts = store(_coded_lines(docs, members))
 
     def close(one: Column, other: Column) -> Column:
         differing = sum(F.bit_count(one[block].bitwiseXOR(other[block])) for block in range(N_BLOCKS))
         return differing <= similarity.max_differing_bits
 
     def verified(pairs: DataFrame) -> DataFrame:
-        both = pairs.distinct().join(texts, "line").join(texts.toDF("other", "other_coded"), "other")
+        pairs = store(pairs.distinct())
+        ends = pairs.select(F.explode(F.array("line", "other")).alias("line"))
+        coded = store(likely_among(texts, "line", ends).select("line", _coded(F.col("plain")).alias("coded")))
+        both = pairs.join(coded, "line").join(coded.toDF("other", "other_coded"), "other")
         return both.where(_within_edits(F.col("coded"), F.col("other_coded"), similarity)).select("line", "other")
 
     in_order = Window.partitionBy("bucket", "slice").orderBy("blocks", "line")
@@ -198,26 +264,18 @@ def _linked_lines(
     )
     outsider, component = F.col("outsider"), F.col("component")
     once = (component == outsider.main) | (component < outsider.component)
-    pairs = labelled.join(outsiders, ["bucket", "slice"]).where(once & close(F.col("blocks"), outsider.blocks))
+    pairs = labelled.join(outsiders, ["bucket", "slice"]).where(close(F.col("blocks"), outsider.blocks) & once)
     more_links = store(verified(pairs.select("line", outsider.line.alias("other"))))
     return components if more_links.isEmpty() else connected_components(components.union(more_links), store)
 
 
-def _coded_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``line, coded`` for the wanted lines: one character for each word, chosen from a million by its hash."""
-    texts = likely_among(docs.select(_document().alias("document"), "text"), "document", wanted.select("line.document"))
-    texts = texts.join(_line_numbers(wanted), "document")
-    chosen = bind(
-        F.split("text", "\n"),
-        lambda lines: F.transform("numbers", lambda at: F.struct(at.alias("number"), F.get(lines, at).alias("raw"))),
-    )
-    found = texts.dropDuplicates(["document"]).select("document", F.inline(chosen))
+def _coded(plain: Column) -> Column:
+    """One character for each word, chosen from a million by its hash."""
 
     def code(word: Column) -> Column:
         return F.lpad(F.hex(F.pmod(F.xxhash64(word), F.lit(len(WORD_CODES))) + WORD_CODES.start), 8, "0")
 
-    coded = F.decode(F.unhex(F.array_join(F.transform(normalise(F.col("raw")), code), "")), "UTF-32")
-    return found.select(F.struct("document", "number").alias("line"), coded.alias("coded"))
+    return F.decode(F.unhex(F.array_join(F.transform(F.split(plain, " "), code), "")), "UTF-32")
 
 
 def _within_edits(one: Column, other: Column, similarity: LineSimilarity) -> Column:

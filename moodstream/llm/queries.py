@@ -69,7 +69,7 @@ def remove_repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that equal or nearly equal an earlier line of the corpus."""
-    deduplicated = line_dedup.deduplicate_lines(read_table(spark, data_dir, "documents"))
+    deduplicated = line_dedup.deduplicate_lines(spread(read_table(spark, data_dir, "documents")))
     return deduplicated.select("doc_id", "n_lines", "n_removed_lines", "text")
 
 

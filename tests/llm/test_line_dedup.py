@@ -4,6 +4,7 @@ import random
 import re
 from itertools import combinations
 
+import pytest
 import regex
 from pyspark.sql import functions as F
 
@@ -38,7 +39,7 @@ def edit_distance(one, other):
     return row[-1]
 
 
-def expected_texts(spark, rows):
+def expected_texts(spark, rows, max_bits=24, percent=15):
     """Compare all pairs of distinct lines."""
     first = {}
     for key, text in sorted(rows):
@@ -49,10 +50,9 @@ def expected_texts(spark, rows):
 
     def are_linked(one, other):
         differing = hashes[one] ^ hashes[other]
-        in_one_bucket = any(differing >> shift & 0xFFFFFFFF == 0 for shift in range(0, 128, 32))
         one, other = one.split(), other.split()
-        limit = 15 * max(len(one), len(other))
-        return in_one_bucket and differing.bit_count() <= 24 and 100 * edit_distance(one, other) <= limit
+        limit = percent * max(len(one), len(other))
+        return differing.bit_count() <= max_bits and 100 * edit_distance(one, other) <= limit
 
     links = [(first[one], first[other]) for one, other in combinations(first, 2) if are_linked(one, other)]
     kept = set(made_up.components(first.values(), links).values())
@@ -81,9 +81,31 @@ def test_groups_equal_a_comparison_of_all_pairs_even_in_tiny_slices(spark):
     assert {row.doc_id: row.text for row in found} == expected_texts(spark, rows)
 
 
+def edited(chance, items, n_edits, new_items):
+    """``items`` with evenly spread edits, which spoil the most runs."""
+    items, kinds = list(items), chance.choice(["r", "a", "d", "rad"])
+    for at in reversed([(2 * edit + 1) * len(items) // (2 * n_edits) for edit in range(n_edits)]):
+        kind = chance.choice(kinds)
+        items[at : at + (kind != "a")] = [] if kind == "d" else [chance.choice(new_items)]
+    return items
+
+
+@pytest.mark.parametrize(("max_bits", "percent"), [(24, 15), (128, 40)])
+def test_lines_are_found_up_to_the_edit_limit(spark, max_bits, percent):
+    chance, rows = random.Random(2), []
+    for seed, length in enumerate([6, 7, 8, 12, 13, 14, 17, 19, 20, 21, 27, 34, 40] * 6):
+        words, n_edits = made_up.words(seed, length), length * percent // 100 + (seed % 4 == 0)
+        # Long new words take the first places among the runs.
+        copy = edited(chance, words, n_edits, [letter * 20 for letter in "abcdefgh"])
+        rows += [(seed, " ".join(words)), (1000 + seed, " ".join(copy))]
+    found = line_dedup.deduplicate_lines(made_up.documents(spark, rows), line_dedup.LineSimilarity(max_bits, percent))
+    assert {row.doc_id: row.text for row in found.collect()} == expected_texts(spark, rows, max_bits, percent)
+
+
 def test_hashes_count_each_distinct_word_once_in_lines_of_any_length(spark):
     lines = [" ".join(made_up.words(n, n)) for n in (1, 2, 127, 128, 300, 5000)] + ["ba de " * 500 + "fi 12 345"]
-    found = line_dedup._fingerprints(made_up.documents(spark, [(1, "\n".join(lines))])).collect()
+    docs = made_up.documents(spark, [(1, "\n".join(lines))])
+    found = line_dedup._fingerprints(line_dedup._plain_lines(docs, line_dedup._raw_lines(docs))).collect()
     hashes = {lines[row.line.number]: sum(block << 32 * at for at, block in enumerate(row.blocks)) for row in found}
     assert hashes == simhashes(spark, lines)
 
