@@ -3,6 +3,9 @@
 Two normalised lines are linked if their SimHashes are close and few words have to be added, dropped or replaced
 to make them equal. Only lines that share a *bucket* are compared. Buckets are named after runs of words, and each
 line is in so many that, by the pigeonhole principle, any two lines within the edit limit share one.
+
+Lines too *short* to be allowed the edit of one word are compared with each other by characters instead, and meet
+in buckets named after runs of characters.
 """
 
 from __future__ import annotations
@@ -31,13 +34,16 @@ WORDS_PER_TALLY = 127  # what the highest lane of a signed sum can count
 # Words of a piece, and the edits allowed in it, for the cheap proofs that two lines are similar.
 PIECEWISE_TRIALS = ((256, 12), (4096, 96))
 SLICE_ROWS = 256
-RUN_WORDS = 3  # longer runs make smaller buckets, but a line has to be in more of them
+RUN_WORDS, RUN_CHARACTERS = 3, 6  # longer runs make smaller buckets, but a line has to be in more of them
 RUN_HASH_BITS = 40
 
 
 @dataclass(frozen=True)
 class LineSimilarity:
-    """Limits on the normalised lines' SimHashes, of 128 bits, and on their edit distance in words."""
+    """Limits on the normalised lines' SimHashes, of 128 bits, and on their edit distance.
+
+    The distance counts words, or characters if both lines are short: by default, under seven words.
+    """
 
     max_differing_bits: int = 24
     max_edit_percent: int = 15
@@ -127,10 +133,33 @@ def _occurrences(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """``line, digest, buckets`` for each line with a word; ``digest`` is a hash of 128 bits of its words."""
     lines = with_column_once(_raw_lines(docs), "words", normalise(F.col("raw"))).where(F.size("words") > 0)
     digest = F.struct(*(F.xxhash64(F.lit(half), "words").alias(f"half_{half}") for half in HALVES))
-    buckets = _word_buckets(F.col("words"), similarity.max_edit_percent)
+    words, percent = F.col("words"), similarity.max_edit_percent
+    by_words, by_characters = _word_buckets(words, percent), _character_buckets(F.array_join(words, " "), percent)
+    # The longest of the short lines can also be similar to a line with one more word.
+    buckets = (
+        F.when(_is_short(F.size(words) + 1, percent), by_characters)
+        .when(_is_short(F.size(words), percent), F.array_union(by_characters, by_words))
+        .otherwise(by_words)
+    )
     return lines.select("line", digest.alias("digest"), buckets.alias("buckets"))
 
 
+def _is_short(n_words: Column, percent: int) -> Column:
+    return n_words.cast("long") * percent < 100
+
+
+def _character_buckets(plain: Column, percent: int) -> Column:
+    width = _run_width(RUN_CHARACTERS, percent)
+
+    def runs(characters: Column) -> Column:
+        def run(start: Column) -> Column:
+            return F.concat_ws("", *(F.get(characters, start - at) for at in reversed(range(width))))
+
+        return _each_run(F.size(characters), width, run)
+
+    return _first_runs(bind(F.regexp_extract_all(plain, F.lit("."), 0), runs), F.length(plain), width, percent)
+
+
 def _word_buckets(words: Column, percent: int) -> Column:
     width = _run_width(RUN_WORDS, percent)
     margin = F.array_repeat(F.lit(""), width - 1)
@@ -243,9 +272,13 @@ def _linked_lines(
     def verified(pairs: DataFrame) -> DataFrame:
         pairs = store(pairs.distinct())
         ends = pairs.select(F.explode(F.array("line", "other")).alias("line"))
-        coded = store(likely_among(texts, "line", ends).select("line", _coded(F.col("plain")).alias("coded")))
-        both = pairs.join(coded, "line").join(coded.toDF("other", "other_coded"), "other")
-        return both.where(_within_edits(F.col("coded"), F.col("other_coded"), similarity)).select("line", "other")
+        coded = likely_among(texts, "line", ends).withColumn("coded", _coded(F.col("plain")))
+        short = F.when(_is_short(F.length("coded"), similarity.max_edit_percent), F.col("plain"))
+        coded = store(coded.select("line", "coded", short.alias("short")))
+        both = pairs.join(coded, "line").join(coded.toDF("other", "other_coded", "other_short"), "other")
+        both_short = F.col("short").isNotNull() & F.col("other_short").isNotNull()
+        one, other = (F.when(both_short, F.col(f"{of}short")).otherwise(F.col(f"{of}coded")) for of in ("", "other_"))
+        return both.where(_within_edits(one, other, similarity)).select("line", "other")
 
     in_order = Window.partitionBy("bucket", "slice").orderBy("blocks", "line")
     before = {"other": F.lag("line").over(in_order), "other_blocks": F.lag("blocks").over(in_order)}

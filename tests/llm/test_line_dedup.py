@@ -50,7 +50,8 @@ def expected_texts(spark, rows, max_bits=24, percent=15):
 
     def are_linked(one, other):
         differing = hashes[one] ^ hashes[other]
-        one, other = one.split(), other.split()
+        if percent * max(len(one.split()), len(other.split())) >= 100:
+            one, other = one.split(), other.split()
         limit = percent * max(len(one), len(other))
         return differing.bit_count() <= max_bits and 100 * edit_distance(one, other) <= limit
 
@@ -102,6 +103,24 @@ def test_lines_are_found_up_to_the_edit_limit(spark, max_bits, percent):
     assert {row.doc_id: row.text for row in found.collect()} == expected_texts(spark, rows, max_bits, percent)
 
 
+def test_short_lines_that_differ_in_a_number_are_linked(spark):
+    lines = ["Copyright 2023 Example Inc", "Copyright 2024 Example Inc", "Page 9 of 120", "Page 10 of 120"]
+    lines += ["No 1", "No 2", "Seen 1041 times", "Seen 1052 times"]
+    found = line_dedup.deduplicate_lines(made_up.documents(spark, list(enumerate(lines)))).collect()
+    assert sorted(row.doc_id for row in found if row.n_removed_lines) == [1, 3, 7]
+
+
+@pytest.mark.parametrize("max_bits", [24, 128])
+def test_short_lines_are_found_up_to_the_limit_in_characters(spark, max_bits):
+    chance, rows = random.Random(3), []
+    for seed in range(120):
+        line = " ".join(made_up.words(seed, 1 + seed % 6))
+        n_edits = len(line) * 15 // 100 + (seed % 5 == 0) if max_bits == 128 else 1
+        rows += [(seed, line), (1000 + seed, "".join(edited(chance, line, n_edits, "xyé漢𐐨 ")))]
+    found = line_dedup.deduplicate_lines(made_up.documents(spark, rows), line_dedup.LineSimilarity(max_bits))
+    assert {row.doc_id: row.text for row in found.collect()} == expected_texts(spark, rows, max_bits)
+
+
 def test_hashes_count_each_distinct_word_once_in_lines_of_any_length(spark):
     lines = [" ".join(made_up.words(n, n)) for n in (1, 2, 127, 128, 300, 5000)] + ["ba de " * 500 + "fi 12 345"]
     docs = made_up.documents(spark, [(1, "\n".join(lines))])
