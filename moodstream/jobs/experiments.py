@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
+from threading import BoundedSemaphore
 from typing import TypeVar
 
 from pyspark.ml.classification import Classifier
@@ -173,25 +174,26 @@ def with_each_pair(
         rows.select("id", "class", cleaner.tokens(F.col("text")).alias("tokens")) for rows in split_corpus(corpus)
     )
     n_rows, label = training.count(), learners.as_label(F.col("class"))
+    free_slot = BoundedSemaphore(CONCURRENT_FITS)
 
     with cached(learners.in_training_order(training, n_rows)) as tokenized, cached(test) as held_out:
         tokenized.count()
 
         def pairs_of(name: str) -> dict[str, Result]:
-            featuriser = TextFeaturiser(cleaner, FEATURISERS[name].fit(tokenized))
-            features = featuriser.fitted.vectorize(tokenized)
-            if not featuriser.fitted.row_by_row:
+            fitted, features = FEATURISERS[name].fit_and_vectorize(tokenized)
+            featuriser = TextFeaturiser(cleaner, fitted)
+            if not fitted.row_by_row:
                 features = learners.in_training_order(features, n_rows)
-            test_features = featuriser.fitted.vectorize(held_out).select(label, "features")
+            test_features = fitted.vectorize(held_out).select(label, "features")
             with cached(features.select("id", label, "features")) as data, cached(test_features):
 
                 def fit(learner: str) -> Result:
                     rows = learners.sample_of(data, max_forest_rows if learner == "random_forest" else None)
-                    model = TextClassifier(featuriser, candidates[learner]().fit(rows))
+                    with free_slot:
+                        model = TextClassifier(featuriser, candidates[learner]().fit(rows))
                     return use(name, learner, model, test_features)
 
-                threads = max(1, CONCURRENT_FITS // len(FEATURISERS))
-                return dict(zip(candidates, map_concurrently(spark, fit, candidates, threads)))
+                return dict(zip(candidates, map_concurrently(spark, fit, candidates, CONCURRENT_FITS)))
 
         return dict(zip(FEATURISERS, map_concurrently(spark, pairs_of, FEATURISERS)))
 

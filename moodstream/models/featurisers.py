@@ -10,6 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodstream.execution import materialize
 from moodstream.functions.tokens import Cleaner
 from moodstream.models.hashing import HashedTfIdf
 from moodstream.models.scaling import MinMaxScale
@@ -20,12 +21,22 @@ from moodstream.sources import artefacts
 KIND = "featuriser"
 
 
+class _RowByRow:
+    """A featuriser that is small enough to be an expression on each row."""
+
+    row_by_row: ClassVar[bool] = True
+
+    @classmethod
+    def fit_and_vectorize(cls, rows: DataFrame) -> tuple[Counts | HashedCounts, DataFrame]:
+        fitted = cls.fit(rows)
+        return fitted, fitted.vectorize(rows)
+
+
 @dataclass(frozen=True)
-class Counts:
+class Counts(_RowByRow):
     """Counts of the most frequent terms."""
 
     name: ClassVar[str] = "counts"
-    row_by_row: ClassVar[bool] = True
     vocabulary: Vocabulary
 
     @classmethod
@@ -44,11 +55,10 @@ class Counts:
 
 
 @dataclass(frozen=True)
-class HashedCounts:
+class HashedCounts(_RowByRow):
     """Counts in hash buckets, weighted by the rarity of each bucket."""
 
     name: ClassVar[str] = "hashed_tf_idf"
-    row_by_row: ClassVar[bool] = True
     weights: HashedTfIdf
 
     @classmethod
@@ -83,12 +93,28 @@ class MeanWordVectors:
         vectors = SkipGram().fit(rows)
         return cls(vectors, MinMaxScale.fit(vectors.with_means(rows.select("tokens")), "mean"))
 
+    @classmethod
+    def fit_and_embed(cls, rows: DataFrame) -> tuple[MeanWordVectors, DataFrame]:
+        """Fit, and ``embed`` the same rows. Their means are computed once, for both the scaling and the result."""
+        vectors = SkipGram().fit(rows)
+        means = materialize(vectors.with_means(rows), "mean-vectors")
+        fitted = cls(vectors, MinMaxScale.fit(means, "mean"))
+        return fitted, fitted._scaled(means)
+
+    @classmethod
+    def fit_and_vectorize(cls, rows: DataFrame) -> tuple[MeanWordVectors, DataFrame]:
+        fitted, embedded = cls.fit_and_embed(rows)
+        return fitted, _as_features(embedded, rows.columns)
+
     def embed(self, rows: DataFrame) -> DataFrame:
         """Add ``n_known``, the ``mean`` and that mean ``scaled``, as arrays."""
-        return self.vectors.with_means(rows).withColumn("scaled", self.scale.scale(F.col("mean")))
+        return self._scaled(self.vectors.with_means(rows))
 
     def vectorize(self, rows: DataFrame) -> DataFrame:
-        return self.embed(rows).select(*rows.columns, array_to_vector(F.col("scaled")).alias("features"))
+        return _as_features(self.embed(rows), rows.columns)
+
+    def _scaled(self, means: DataFrame) -> DataFrame:
+        return means.withColumn("scaled", self.scale.scale(F.col("mean")))
 
     def store(self, folder: str) -> dict[str, Any]:
         self.vectors.save(f"{folder}/vectors")
@@ -100,6 +126,10 @@ class MeanWordVectors:
         return cls(vectors, MinMaxScale(tuple(state["lows"]), tuple(state["highs"])))
 
 
+def _as_features(embedded: DataFrame, columns: list[str]) -> DataFrame:
+    return embedded.select(*columns, array_to_vector(F.col("scaled")).alias("features"))
+
+
 FEATURISERS = {kind.name: kind for kind in (Counts, HashedCounts, MeanWordVectors)}
 
 

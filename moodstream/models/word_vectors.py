@@ -1,22 +1,25 @@
 """Skip-gram vectors for every word of a corpus, and posts as the mean of their words' vectors.
 
 The number of distinct words grows with the corpus, so the vectors stay in a table. Training is skip-gram with
-negative sampling, with one vector for a word in both its roles, by mini-batch gradient ascent: each round joins
-its share of the word pairs with the vectors and sums the gradient per word. The rounds together see each pair once.
+negative sampling, with one vector for a word in both its roles, by mini-batch gradient ascent: each round looks up
+the vectors of its share of the word pairs and sums the gradient per word. The rounds together see each pair once.
+
+Words travel as 64-bit ids. The vectors of a bounded set of frequent words are broadcast, so only pairs with a rare
+word are shuffled, and no word is hot in that shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodstream.execution import materialize, scratch_tables
-from moodstream.functions.arrays import bind
 from moodstream.functions.lookups import constant_array
 from moodstream.functions.splits import SEED
+from moodstream.operators.skew import MAX_BROADCAST_BYTES, SplitLookup, summary_by
 
 _STORED = "word string, n_occurrences bigint, vector array<double>"
 # Values are snapped to this grid, on which sums are exact and so independent of order and partitioning.
@@ -29,96 +32,110 @@ _DAMPING_PAIRS = 4
 class SkipGram:
     """Training settings.
 
-    A word's step is its mean gradient in the round times ``step_size``, so rare words learn as fast as
-    frequent ones. All words share one weighted sample of ``n_noise_words`` as their negatives.
+    A word moves by its mean gradient in the round, so rare words learn as fast as frequent ones. The factor
+    starts at ``step_size`` and falls linearly, so that the last rounds do not overshoot. All words share one
+    weighted sample of ``n_noise_words`` as their negatives. ``max_broadcast_bytes`` bounds the vectors that every
+    executor holds, and does not change the result.
     """
 
     n_dimensions: int = 3
     window: int = 5
     n_rounds: int = 4
-    step_size: float = 7.0
+    step_size: float = 10.0
     n_noise_words: int = 64
     seed: int = SEED
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 
     def fit(self, rows: DataFrame) -> WordVectors:
         """Learn from the column ``tokens``. The result does not depend on how the rows are partitioned."""
+        n_occurrences = F.sum("n_copies").alias("n_occurrences")
         with scratch_tables(rows.sparkSession, "skip-gram") as store:
             texts = store(rows.groupBy("tokens").agg(F.count("*").alias("n_copies")))
             pairs = store(self._pairs(texts))
-            words = texts.select(F.explode("tokens").alias("word"), "n_copies")
-            counts = words.groupBy("word").agg(F.sum("n_copies").alias("n_occurrences"))
-            vectors = counts.withColumn("vector", self.initial_vector(F.col("word")))
+            occurrences = texts.select(F.explode("tokens").alias("word"), "n_copies")
+            counts = occurrences.groupBy(_word_id(F.col("word")).alias("id")).agg(n_occurrences)
+            vectors = store(counts.withColumn("vector", self._random_vector(F.col("id"))))
+            step = _Step(self, vectors)
             for number in range(self.n_rounds):
-                vectors = self._step(store(vectors), self._share(pairs, number))
-            return WordVectors(self.n_dimensions, materialize(vectors, "word-vectors"))
+                size = self.step_size * (1 - number / self.n_rounds)
+                vectors = step(store(vectors) if number else vectors, self._share(pairs, number), size)
+            words = occurrences.groupBy("word").agg(n_occurrences).withColumn("id", _word_id(F.col("word")))
+            table = words.join(vectors.select("id", "vector"), "id").drop("id")
+            return WordVectors(self.n_dimensions, materialize(table, "word-vectors"), self.max_broadcast_bytes)
 
     def initial_vector(self, word: Column) -> Column:
         """A small vector that looks random and depends on the word alone."""
-        return self._vector(lambda dim: (2 * self._uniform(word, dim) - 1) * _INITIAL_RANGE)
+        return self._random_vector(_word_id(word))
+
+    def _random_vector(self, word_id: Column) -> Column:
+        draws = (_uniform(word_id, self.seed, dim) for dim in range(self.n_dimensions))
+        return F.array(*(_snap((2 * draw - 1) * _INITIAL_RANGE) for draw in draws))
 
     def _pairs(self, texts: DataFrame) -> DataFrame:
-        """``one, other, n_pairs``: how often two different words stand within a window of each other."""
-        places = texts.select("n_copies", "tokens", F.posexplode("tokens").alias("position", "word"))
-        following = F.explode(F.slice("tokens", F.col("position") + 2, self.window)).alias("next")
-        near = places.select("n_copies", "word", following).where(F.col("word") != F.col("next"))
-        pair = F.least("word", "next").alias("one"), F.greatest("word", "next").alias("other")
+        """``one, other, n_pairs``: the ids of two different words, and how often they stand within a window."""
+        coded = texts.select("n_copies", F.transform("tokens", _word_id).alias("ids"))
+        places = coded.select("n_copies", "ids", F.posexplode_outer("ids").alias("position", "id"))
+        following = F.explode(F.slice("ids", F.col("position") + 2, self.window)).alias("next")
+        near = places.select("n_copies", "id", following).where(F.col("id") != F.col("next"))
+        pair = F.least("id", "next").alias("one"), F.greatest("id", "next").alias("other")
         return near.groupBy(*pair).agg(F.sum("n_copies").alias("n_pairs"))
 
     def _share(self, pairs: DataFrame, number: int) -> DataFrame:
         """The occurrences of each pair are dealt out to the rounds in turn."""
-        turn = F.pmod(F.hash("one", "other", F.lit(self.seed)).cast("bigint") + number, F.lit(self.n_rounds))
-        dealt = pairs.withColumn("n_pairs", F.call_function("div", F.col("n_pairs") + turn, F.lit(self.n_rounds)))
+        turn = F.pmod(F.hash("one", "other", F.lit(self.seed)) + F.col("round"), F.lit(self.n_rounds))
+        share = F.call_function("div", F.col("n_pairs") + turn, F.lit(self.n_rounds))
+        dealt = pairs.withColumn("round", _parameter(number, "bigint")).select("one", "other", share.alias("n_pairs"))
         return dealt.where(F.col("n_pairs") > 0)
 
-    def _step(self, vectors: DataFrame, pairs: DataFrame) -> DataFrame:
-        """Each word moves towards its neighbours and away from the noise words."""
-        for side in ("one", "other"):
-            pairs = pairs.join(vectors.select(F.col("word").alias(side), F.col("vector").alias(f"{side}_vector")), side)
-        error = _sigmoid(-self._dot(F.col("one_vector"), F.col("other_vector")))
-        both_ways = F.array(
-            F.struct(F.col("one").alias("word"), F.col("other_vector").alias("context")),
-            F.struct(F.col("other").alias("word"), F.col("one_vector").alias("context")),
-        )
-        seen = pairs.withColumn("error", error).select("n_pairs", "error", F.inline(both_ways))
-        pulls = (_snap(F.col("error") * F.col("context")[dim]) * F.col("n_pairs") for dim in range(self.n_dimensions))
-        sums = seen.groupBy("word").agg(F.sum("n_pairs").alias("n_pairs"), F.array(*map(F.sum, pulls)).alias("pull"))
-
-        own, n_pairs = F.col("vector"), F.col("n_pairs")
-        rate = self.step_size / (n_pairs + _DAMPING_PAIRS)
-        moved = bind(
-            self._push(own, vectors),
-            lambda push: self._vector(lambda dim: own[dim] + rate * (F.col("pull")[dim] - n_pairs * push[dim])),
-        )
-        updated = F.when(n_pairs.isNull(), own).otherwise(moved)
-        return vectors.join(sums, "word", "left").select("word", "n_occurrences", updated.alias("vector"))
-
-    def _push(self, own: Column, vectors: DataFrame) -> Column:
-        """The expected gradient of one negative sample, over a priority sample of the words by frequency."""
-        priority = F.col("n_occurrences") / (1 - self._uniform(F.col("word"), -1))
-        ranked = vectors.select(priority.alias("priority"), "word", "n_occurrences", "vector")
-        drawn = ranked.orderBy(F.desc("priority"), "word").take(self.n_noise_words + 1)
-        threshold = drawn.pop().priority if len(drawn) > self.n_noise_words else 0
-        weights = [max(row.n_occurrences, threshold) for row in drawn]
-        noise = [[*row.vector, weight / sum(weights)] for row, weight in zip(drawn, weights)]
 
-        def add(total: Column, word: Column) -> Column:
-            error = word[self.n_dimensions] * _sigmoid(self._dot(own, word))
-            dims = range(self.n_dimensions)
-            return bind(error, lambda size: F.array(*(total[dim] + size * word[dim] for dim in dims)))
+class _Step:
+    """A round of training on ``id, n_occurrences, vector``, as one aggregation of all forces on each word.
 
-        return F.aggregate(constant_array(noise, "array<double>"), self._zeros(), add)
+    A word is pulled towards its neighbours and pushed away from the noise words.
+    """
 
-    def _zeros(self) -> Column:
-        return constant_array([0.0] * self.n_dimensions, "double")
+    def __init__(self, training: SkipGram, vectors: DataFrame):
+        dims, own, noise, n_pairs = range(training.n_dimensions), F.col("vector"), F.col("noise"), F.col("n_pairs")
+        row_bytes = F.lit(_vector_row_bytes(training.n_dimensions))
+        self._lookup = SplitLookup.of(vectors, "n_occurrences", row_bytes, training.max_broadcast_bytes)
+        self._n_noise_words = training.n_noise_words
+        self._priority = F.col("n_occurrences") / (1 - _uniform(F.col("id"), training.seed, -1))
 
-    def _vector(self, coordinate: Callable[[int], Column]) -> Column:
-        return F.array(*(_snap(coordinate(dim)) for dim in range(self.n_dimensions)))
+        def dot(one: Column, other: Column) -> Column:
+            return sum(one[dim] * other[dim] for dim in dims)
 
-    def _dot(self, one: Column, other: Column) -> Column:
-        return sum(one[dim] * other[dim] for dim in range(self.n_dimensions))
+        def force(source: str, dim: int) -> Column:
+            return _snap(F.col("error") * F.col(source)[dim])
 
-    def _uniform(self, word: Column, stream: int) -> Column:
-        return F.pmod(F.xxhash64(word, F.lit(self.seed), F.lit(stream)), F.lit(2**40)) / float(2**40)
+        def moved(dim: int) -> Column:
+            gradient = F.sum(force("context", dim) * n_pairs) - F.sum(n_pairs) * F.sum(force("noise", dim))
+            rate = F.max("size") / (F.sum(n_pairs) + _DAMPING_PAIRS)
+            return _snap(F.max(own[dim]) + F.coalesce(rate * gradient, F.lit(0.0)))
+
+        self._pull_error = _sigmoid(-dot(F.col("one_vector"), F.col("other_vector")))
+        self._push_error = noise[training.n_dimensions] * _sigmoid(dot(own, noise))
+        self._moved = F.array(*map(moved, dims)).alias("vector")
+
+    def __call__(self, vectors: DataFrame, pairs: DataFrame, size: float) -> DataFrame:
+        placed = self._lookup.attach(pairs, {"one_vector": "one", "other_vector": "other"}, vectors, "id", "vector")
+        both_ways = F.array(
+            F.struct(F.col("one").alias("id"), F.col("other_vector").alias("context")),
+            F.struct(F.col("other").alias("id"), F.col("one_vector").alias("context")),
+        )
+        pulls = placed.withColumn("error", self._pull_error).select("n_pairs", "error", F.inline(both_ways))
+        sized = vectors.withColumn("size", _parameter(size, "double"))
+        pushes = sized.withColumn("noise", F.explode(self._noise(vectors))).withColumn("error", self._push_error)
+        forces = pulls.unionByName(pushes, allowMissingColumns=True)
+        return forces.groupBy("id").agg(F.max("n_occurrences").alias("n_occurrences"), self._moved)
+
+    def _noise(self, vectors: DataFrame) -> Column:
+        """A priority sample of the words by frequency: each one's vector, followed by its weight."""
+        ranked = vectors.withColumn("priority", self._priority).orderBy(F.desc("priority"), "id")
+        drawn = ranked.take(self._n_noise_words + 1)
+        threshold = drawn.pop().priority if len(drawn) > self._n_noise_words else 0
+        weights = [max(row.n_occurrences, threshold) for row in drawn]
+        noise = [[*row.vector, weight / sum(weights)] for row, weight in zip(drawn, weights)]
+        return constant_array(noise, "array<double>")
 
 
 @dataclass(frozen=True)
@@ -127,6 +144,7 @@ class WordVectors:
 
     n_dimensions: int
     table: DataFrame
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, n_dimensions: int) -> WordVectors:
@@ -140,23 +158,46 @@ class WordVectors:
         """Add the ``mean`` vector of each row's ``tokens``, and ``n_known``, the tokens that have a vector.
 
         Unknown tokens count as zeros, and so does a row without tokens. Each distinct text is looked up once,
-        and Spark splits the joins where a word or a text is hot. ``rows`` is read twice and cannot be a stream.
+        its frequent words without a shuffle. The join that brings the sums back is one that adaptive execution
+        splits where a text has very many copies. ``rows`` is read twice and cannot be a stream.
         """
+        dims = range(self.n_dimensions)
         keyed = rows.withColumn("text_key", F.unhex(F.md5(F.array_join("tokens", " "))))
         words = keyed.select("text_key", "tokens").distinct().select("text_key", F.explode("tokens").alias("word"))
-        sums = (
-            words.join(self.table, "word")
-            .groupBy("text_key")
-            .agg(
-                F.count("*").cast("int").alias("n_known"),
-                F.array(*(F.sum(F.col("vector")[dim]) for dim in range(self.n_dimensions))).alias("mean"),
-            )
+        sums = summary_by(
+            self._lookup.attach(words, {"vector": "word"}, self.table, "word", "vector"),
+            "text_key",
+            F.count("*").cast("int").alias("n_known"),
+            F.array(*(F.sum(F.col("vector")[dim]) for dim in dims)).alias("mean"),
         )
-        means = (F.try_divide(F.col("mean")[dim], F.size("tokens")) for dim in range(self.n_dimensions))
-        mean = (F.coalesce(own, F.lit(0.0)) for own in means)
+        mean = (F.coalesce(F.try_divide(F.col("mean")[dim], F.size("tokens")), F.lit(0.0)) for dim in dims)
         found = keyed.join(sums, "text_key", "left").drop("text_key")
         return found.withColumns({"n_known": F.coalesce("n_known", F.lit(0)), "mean": F.array(*mean)})
 
+    @cached_property
+    def _lookup(self) -> SplitLookup:
+        row_bytes = F.octet_length("word") + _vector_row_bytes(self.n_dimensions)
+        return SplitLookup.of(self.table, "n_occurrences", row_bytes, self.max_broadcast_bytes)
+
+
+def _parameter(value: float, data_type: str) -> Column:
+    """A constant that stays out of the generated code, so that all rounds share one compiled plan."""
+    return F.explode(constant_array([value], data_type))
+
+
+def _word_id(word: Column) -> Column:
+    """A hash, so that no dictionary is needed. Should two words ever share one, they share a vector."""
+    return F.xxhash64(word)
+
+
+def _uniform(word_id: Column, seed: int, stream: int) -> Column:
+    return F.pmod(F.xxhash64(word_id, F.lit(seed), F.lit(stream)), F.lit(2**40)) / float(2**40)
+
+
+def _vector_row_bytes(n_dimensions: int) -> int:
+    """About what Spark needs for a row of a key and a vector."""
+    return 8 * (n_dimensions + 5)
+
 
 def _sigmoid(value: Column) -> Column:
     return 1 / (1 + F.exp(-value))

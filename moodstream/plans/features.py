@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodstream.execution import cached, materialize
+from moodstream.execution import cached
 from moodstream.functions.splits import TRAIN_PERCENT, split_bucket
 from moodstream.models.featurisers import HashedCounts, MeanWordVectors, TextFeaturiser
 from moodstream.models.hashing import HashedTfIdf
@@ -58,15 +58,12 @@ def word2vec(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled post as the mean of its word vectors (``m``), and that scaled to 0 to 1 (``x``)."""
     with cached(_corpus_tokens(spark, data_dir)) as corpus:
-        vectors = SkipGram().fit(corpus)
-        means = vectors.with_means(corpus).select("id", F.size("tokens").alias("n_tokens"), "mean")
-        means = materialize(means, "mean-vectors")
-    scaled = means.withColumn("scaled", MinMaxScale.fit(means, "mean").scale(F.col("mean")))
-    return scaled.select(
+        fitted, embedded = MeanWordVectors.fit_and_embed(corpus)
+    return embedded.select(
         "id",
-        "n_tokens",
-        *_coordinates("mean", "m", vectors.n_dimensions),
-        *_coordinates("scaled", "x", vectors.n_dimensions),
+        F.size("tokens").alias("n_tokens"),
+        *_coordinates("mean", "m", fitted.vectors.n_dimensions),
+        *_coordinates("scaled", "x", fitted.vectors.n_dimensions),
     )
 
 

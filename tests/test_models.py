@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -22,7 +23,7 @@ from moodstream.models.linear import text_margins
 from moodstream.models.naive_bayes import NaiveBayes
 from moodstream.models.scaling import MinMaxScale
 from moodstream.models.vocabulary import EmptyVocabularyError, Vocabulary, VocabularyRule
-from moodstream.models.word_vectors import SkipGram
+from moodstream.models.word_vectors import SkipGram, WordVectors
 from moodstream.plans import features
 from moodstream.sources.tables import Tables
 from tests import brute_force, samples
@@ -132,6 +133,23 @@ def test_the_rarest_words_are_trained_and_partitioning_changes_nothing(spark):
         assert mean == pytest.approx(sum((vectors[word] for word in texts[key]), np.zeros(3)) / max(len(texts[key]), 1))
 
 
+@pytest.mark.parametrize("max_broadcast_bytes", [1, 1000])
+def test_vectors_and_means_do_not_depend_on_which_words_are_broadcast(spark, max_broadcast_bytes):
+    texts = [["good", "film", f"word{number % 40}", f"word{number % 7}"] for number in range(100)]
+    rows = local_frame(spark, enumerate([*texts, []]), "id int, tokens array<string>")
+    whole, split = (SkipGram(n_rounds=2, max_broadcast_bytes=n).fit(rows) for n in (1 << 20, max_broadcast_bytes))
+    assert rows_of(split.table) == rows_of(whole.table) and split.table.count() == 42
+    unseen = rows.withColumn("tokens", F.array_append("tokens", "zebra"))
+    assert rows_of(split.with_means(unseen)) == rows_of(whole.with_means(unseen))
+
+
+def test_the_means_of_the_training_rows_are_computed_once(films):
+    with mock.patch.object(WordVectors, "with_means", autospec=True, side_effect=WordVectors.with_means) as means:
+        fitted, at_once = FEATURISERS["word2vec"].fit_and_vectorize(films)
+    assert means.call_count == 1 and fitted.scale == FEATURISERS["word2vec"].fit(films).scale
+    assert rows_of(at_once, "id", "features") == rows_of(fitted.vectorize(films), "id", "features")
+
+
 @pytest.mark.parametrize("name", FEATURISERS)
 def test_a_saved_featuriser_gives_unseen_rows_the_same_features(spark, cleaner, tmp_path, name):
     fitted = TextFeaturiser.fit(name, samples.table(spark, "labelled_posts", samples.separable_corpus(60)), cleaner)
