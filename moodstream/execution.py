@@ -83,20 +83,34 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return _write_and_read(rows, f"{scratch_path(rows.sparkSession, label)}/rows")
 
 
-@contextmanager
-def scratch_tables(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Give a ``store`` function that works like ``materialize``, for tables that end with the block."""
-    folder, names = Folder(spark, scratch_path(spark, label)), []
+class ScratchTables:
+    """Works like ``materialize`` when it is called, and can remove the tables that it has written."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._folder = Folder(spark, scratch_path(spark, label))
+        self._tables: dict[str, DataFrame] = {}
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        name = uuid.uuid4().hex
+        self._tables[name] = _write_and_read(rows, f"{self._folder.path}/{name}")
+        return self._tables[name]
 
-    def store(rows: DataFrame) -> DataFrame:
-        names.append(name := uuid.uuid4().hex)
-        return _write_and_read(rows, f"{folder.path}/{name}")
+    def keep_only(self, *needed: DataFrame) -> None:
+        """Remove all other tables, so that a long job does not hold the disk of its early steps."""
+        for name, table in list(self._tables.items()):
+            if not any(table is kept for kept in needed):
+                self._folder.discard(name)
+                del self._tables[name]
 
+
+@contextmanager
+def scratch_tables(spark: SparkSession, label: str) -> Iterator[ScratchTables]:
+    """Give a ``store`` function that works like ``materialize``, for tables that end with the block."""
+    store = ScratchTables(spark, label)
     try:
         yield store
     finally:
-        for name in names:
-            folder.discard(name)
+        store.keep_only()
 
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:

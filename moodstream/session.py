@@ -22,6 +22,8 @@ LOCAL_CHECKPOINTS = {
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     )
 }
+# PySpark notes the calling line of each column expression for its error messages, at several JVM calls apiece.
+QUICK_PLANS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
 
 
 def build_session(app_name: str = "moodstream") -> SparkSession:
@@ -30,6 +32,7 @@ def build_session(app_name: str = "moodstream") -> SparkSession:
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config(map=QUICK_PLANS)
         .getOrCreate()
     )
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from moodstream import Cleaner, LinearModel
-from moodstream.session import LOCAL_CHECKPOINTS
+from moodstream.session import LOCAL_CHECKPOINTS, QUICK_PLANS
 from moodstream.sources.folders import Folder
 from tests import samples
 
@@ -25,7 +25,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory):
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .config(map=LOCAL_CHECKPOINTS)
+        .config(map=LOCAL_CHECKPOINTS | QUICK_PLANS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
