@@ -7,13 +7,16 @@ file, added last, names the folders that make up the table. Each table has a sin
 from __future__ import annotations
 
 import json
+import math
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from moodstream.execution import stored_bytes
 from moodstream.sources.folders import Folder
 
 KEPT_VERSIONS = 10
@@ -58,12 +61,18 @@ class VersionedTable:
     keeping the newest. It must give the same result however the rows are grouped. Superseded folders
     that this object wrote are removed ``KEPT_VERSIONS`` commits later, which lets running reads finish;
     those of earlier runs are left alone, and ``expired_paths`` lists them for whoever owns the storage.
+    Each part has a subfolder for each value of the columns ``partition_by``.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
+        self,
+        spark: SparkSession,
+        path: str,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        partition_by: Sequence[str] = (),
     ):
         self._spark = spark
+        self._partition_by = partition_by
         self._combine = combine
         self._log = CommitLog(spark, f"{path}/commits")
         self._data = Folder(spark, f"{path}/data")
@@ -101,16 +110,19 @@ class VersionedTable:
         head = self._log.latest()
         self._fold(changes, note, head, n_kept=0)
 
-    def upsert(self, changes: DataFrame, note: dict[str, Any]) -> None:
+    def upsert(self, changes: DataFrame, note: dict[str, Any], settled_bytes: float = math.inf) -> None:
         """Combine ``changes`` with the table without rewriting all of it each time.
 
         Recent parts are folded in like the carries of a binary counter. After ``n`` updates a row has
-        been rewritten, and a reader has to combine, at most ``log2(n) + 1`` parts.
+        been rewritten, and a reader has to combine, at most ``log2(n) + 1`` parts. A part that has grown
+        to ``settled_bytes`` is never rewritten, which suits tables whose rows are only added.
         """
         head = self._log.latest()
         parts = head["parts"] if head else []
         n_kept, n_updates = len(parts), 1
         while n_kept and parts[n_kept - 1]["n_updates"] <= n_updates:
+            if parts[n_kept - 1].get("n_bytes", 0) >= settled_bytes:
+                break
             n_kept -= 1
             n_updates += parts[n_kept]["n_updates"]
         self._fold(changes, note, head, n_kept)
@@ -125,8 +137,9 @@ class VersionedTable:
         self, rows: DataFrame, note: dict[str, Any], head: dict | None, kept: list[dict], n_updates: int
     ) -> None:
         name = uuid.uuid4().hex
-        rows.write.parquet(f"{self._data.path}/{name}")
-        parts = [*kept, {"name": name, "n_updates": n_updates}]
+        dealt = rows.hint("rebalance", *self._partition_by) if self._partition_by else rows
+        dealt.write.parquet(f"{self._data.path}/{name}", partitionBy=list(self._partition_by) or None)
+        parts = [*kept, {"name": name, "n_updates": n_updates, "n_bytes": stored_bytes(self._part(name, rows.schema))}]
         self._log.commit({"parts": parts, "schema": rows.schema.jsonValue(), "note": note}, after=head)
 
         self._written.add(name)
@@ -137,4 +150,7 @@ class VersionedTable:
                 self._written.remove(old)
 
     def _scan(self, parts: list[dict], schema: StructType) -> DataFrame:
-        return self._spark.read.schema(schema).parquet(*(f"{self._data.path}/{part['name']}" for part in parts))
+        return reduce(DataFrame.union, (self._part(part["name"], schema) for part in parts))
+
+    def _part(self, name: str, schema: StructType) -> DataFrame:
+        return self._spark.read.schema(schema).parquet(f"{self._data.path}/{name}").select(*schema.names)

@@ -2,30 +2,43 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodstream.execution import local_frame
 from moodstream.functions.times import utc_day
 from moodstream.sources import csv_files, feeds
+from moodstream.sources.versioned import VersionedTable
 from moodstream.streaming import runtime, scoring
 
 TABLE_SCHEMA = "day date, post_id bigint, received_at timestamp, value string, predicted double"
+SETTLED_BYTES = 1 << 30
 
 
 def compact(spark: SparkSession, scored: str, table: str) -> None:
     """Add what the job with the output folder ``scored`` has finished since the last run to ``table``.
 
     The CSV folder is only read, as a stream with a checkpoint of its own, so each file is taken in once while
-    scoring goes on. A run adds well-sized files for each day, and they appear together or not at all. Rows from
-    a feed without arrival times are filed under the time of their scoring.
+    scoring goes on. A run's rows appear together or not at all. They are merged with those of earlier runs until
+    a part has ``SETTLED_BYTES``, so the files that readers open follow the table's size however often this runs.
+    Rows from a feed without arrival times are filed under the time of their scoring.
     """
     reader = spark.readStream.options(**csv_files.READ_OPTIONS, maxBytesPerTrigger=feeds.MAX_BATCH_BYTES)
     rows = reader.csv(runtime.rows_path(scored), scoring.FEED_SCHEMA)
     arrival = F.coalesce("received_at", "scored_at")
     by_day = rows.select(utc_day(arrival).alias("day"), "post_id", arrival.alias("received_at"), "value", "predicted")
-    writer = by_day.hint("rebalance", "day").writeStream.partitionBy("day").option("path", runtime.rows_path(table))
-    runtime.await_all([runtime.start(spark, writer.format("parquet"), table, runtime.CATCH_UP)])
+    stored = _table(spark, table)
+    add = runtime.once_per_batch(stored.note, partial(stored.upsert, settled_bytes=SETTLED_BYTES))
+    runtime.await_all([runtime.start(spark, by_day.writeStream.foreachBatch(add), table, runtime.CATCH_UP)])
 
 
 def read_compacted(spark: SparkSession, table: str) -> DataFrame:
-    return runtime.read_rows(spark, table, TABLE_SCHEMA)
+    """All rows taken in so far. A filter on ``day`` opens only that day's files."""
+    stored = _table(spark, table)
+    return stored.read() if stored.note() else local_frame(spark, [], TABLE_SCHEMA)
+
+
+def _table(spark: SparkSession, path: str) -> VersionedTable:
+    return VersionedTable(spark, path, partition_by=["day"])

@@ -150,6 +150,20 @@ def test_compaction_takes_each_scored_row_once_and_leaves_the_live_job_alone(spa
     ]
 
 
+def test_frequent_compaction_merges_the_files_of_earlier_runs(spark, job, model_path, tmp_path, monkeypatch):
+    running, table = job(partial(scoring.start_sentiment_feed, model_path=model_path)), str(tmp_path / "table")
+
+    def files_after(key):
+        running.deliver([post(key, "good")])
+        compaction.compact(spark, running.output, table)
+        return len(compaction.read_compacted(spark, table).inputFiles())
+
+    assert [files_after(key) for key in range(4)] == [1, 1, 2, 1]
+    monkeypatch.setattr(compaction, "SETTLED_BYTES", 1)
+    assert [files_after(key) for key in (4, 5)] == [2, 3]
+    assert rows_of(compaction.read_compacted(spark, table), "post_id") == [(key,) for key in range(6)]
+
+
 def test_a_failing_output_stops_the_other(spark, tmp_path):
     (tmp_path / "feed").mkdir()
     (tmp_path / "feed" / "lines.txt").write_text("good\n")
