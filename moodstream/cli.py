@@ -7,10 +7,12 @@ from collections.abc import Callable, Sequence
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodstream.execution import spread
 from moodstream.functions.tokens import Cleaner
-from moodstream.jobs import audits, experiments, loading, publishing, repairs
+from moodstream.jobs import audits, experiments, loading, publishing, repairs, reviews
+from moodstream.models.calibration import CalibratedModel
 from moodstream.models.linear import LinearModel
 from moodstream.models.vocabulary import DEFAULT_RULE, VocabularyRule
 from moodstream.plans.directory import named_queries
@@ -18,7 +20,7 @@ from moodstream.session import build_session
 from moodstream.sources import csv_files, csv_records, feeds, stop_lists
 from moodstream.sources.tables import SCHEMAS
 from moodstream.sources.versioned import VersionedTable
-from moodstream.streaming import compaction, monitor, rankings, runtime
+from moodstream.streaming import compaction, monitor, rankings, runtime, scoring
 
 LAYOUTS = {"corpus": csv_records.CORPUS_LAYOUT, "audit": csv_records.AUDIT_LAYOUT}
 SHOWN_ROWS = 30
@@ -74,6 +76,32 @@ def audit(spark: SparkSession, args: Arguments) -> DataFrame:
     return audits.audit_files(spark, args.files) if args.single_line else audits.audit_sheets(spark, args.files)
 
 
+def reconcile(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Settle one hand label per post, write a sheet of the disputed posts, and measure the reviewers' agreement."""
+    found = reviews.reconcile(_table(spark, args.sheet, "audit_sheet"), args.output)
+    return found.posts.groupBy("status").count().withColumn("agreement", F.lit(found.agreement).cast("double"))
+
+
+def shares(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Estimate each day's true shares of the three classes, by correcting the verdicts with hand labels."""
+    posts, sheet = _table(spark, args.posts, "posts"), _table(spark, args.sheet, "audit_sheet")
+    reviews.corrected_shares(posts, sheet, LinearModel.load(spark, args.model)).write.parquet(args.output)
+    return spark.read.parquet(args.output).orderBy(F.desc("day"), "class")
+
+
+def calibrate(spark: SparkSession, args: Arguments) -> None:
+    """Learn from hand labels how likely each margin is to mean positive, and save that with the model."""
+    sheet = _table(spark, args.sheet, "audit_sheet")
+    CalibratedModel.fit(LinearModel.load(spark, args.model), sheet).save(spark, args.model)
+
+
+def probabilities(spark: SparkSession, args: Arguments) -> None:
+    """Give each post that arrives in a Parquet folder its probability under a calibrated model."""
+    feed = feeds.table_feed(spark, args.posts, SCHEMAS["posts"])
+    trigger = runtime.CATCH_UP if args.once else runtime.CONTINUOUSLY
+    runtime.await_all([scoring.start_serving_probabilities(feed, args.model, args.output, trigger)])
+
+
 def repair(spark: SparkSession, args: Arguments) -> None:
     """Complete a verdict log with the model's verdicts on the posts that it missed."""
     posts, log = _table(spark, args.posts, "posts"), _table(spark, args.log, "prediction_log")
@@ -142,6 +170,8 @@ def build_parser() -> argparse.ArgumentParser:
     vocabulary = argparse.ArgumentParser(add_help=False)
     vocabulary.add_argument("--max-terms", type=int, default=DEFAULT_RULE.max_terms, help="the vocabulary's size")
     vocabulary.add_argument("--min-rows", type=int, default=DEFAULT_RULE.min_rows, help="rows that a term must be in")
+    following = argparse.ArgumentParser(add_help=False)
+    following.add_argument("--once", action="store_true", help="catch up with the folder, then stop")
 
     command(holdout, parents=[corpus, cleaning, vocabulary])
     comparing = command(compare, parents=[corpus, cleaning])
@@ -153,15 +183,18 @@ def build_parser() -> argparse.ArgumentParser:
     command(score, "posts", "model", "output")
     command(sheets, "posts", "model", "output")
     command(audit, "files").add_argument("--single-line", action="store_true", help="logs of one record per line")
+    command(reconcile, "sheet", "output")
+    command(shares, "posts", "sheet", "model", "output")
+    command(calibrate, "sheet", "model")
+    command(probabilities, "posts", "model", "output", parents=[following])
     command(repair, "posts", "log", "model", "output")
     command(compact, "scored", "output")
     command(expired, "table")
     command(load, "files", "output").add_argument("--layout", choices=LAYOUTS, default="corpus")
 
-    watching = command(live, "feed", "model", "output")
+    watching = command(live, "feed", "model", "output", parents=[following])
     watching.add_argument("--parquet", action="store_true", help="the folder receives Parquet files of posts")
     watching.add_argument("--snapshot-seconds", type=float, default=rankings.SNAPSHOT_SECONDS)
-    watching.add_argument("--once", action="store_true", help="catch up with the folder, then stop")
 
     querying = command(query)
     querying.formatter_class = argparse.RawDescriptionHelpFormatter
@@ -186,7 +219,7 @@ _PATH_HELP = {
     "log": "a Parquet table of post_id, scored_at and predicted",
     "scored": "the folder 'scored' in the output of the live job",
     "table": "a versioned table's folder, which holds 'commits' and 'data'",
-    "sheet": "a Parquet table of post_id, text and hand",
+    "sheet": "a Parquet table of post_id, text, pred and hand",
     "files": "a CSV file or a folder of them, each with a header",
     "feed": "a folder that receives text files with one post per line, or tcp://HOST:PORT",
     "output": "the folder for the results",

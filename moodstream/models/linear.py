@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import ClassVar
+from typing import Any, ClassVar
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LinearSVCModel
@@ -68,13 +68,18 @@ class LinearModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LinearModel:
-        stored = artefacts.read(spark, path, KIND)
-        return cls(Cleaner.described_by(stored["cleaner"]), stored["weights"], stored["intercept"])
+        return cls.described_by(artefacts.read(spark, path, KIND))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store everything that scoring needs as one file, which replaces an earlier model in one step."""
-        stored = {"cleaner": self.cleaner.describe(), "weights": dict(self.weights), "intercept": self.intercept}
-        artefacts.publish(spark, path, KIND, stored)
+        artefacts.publish(spark, path, KIND, self.describe())
+
+    @classmethod
+    def described_by(cls, stored: Mapping[str, Any]) -> LinearModel:
+        return cls(Cleaner.described_by(stored["cleaner"]), stored["weights"], stored["intercept"])
+
+    def describe(self) -> dict[str, Any]:
+        return {"cleaner": self.cleaner.describe(), "weights": dict(self.weights), "intercept": self.intercept}
 
     @property
     def usable_weights(self) -> dict[str, float]:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodstream.execution import spread
-from moodstream.jobs import audits, loading
+from moodstream.jobs import audits, loading, reviews
 from moodstream.operators import metrics
 from moodstream.session import scratch_path
 from moodstream.sources.csv_records import AUDIT_LAYOUT, CORPUS_LAYOUT
@@ -76,6 +77,19 @@ def capture_audit_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.read_sheets(spark, path)
 
 
+def reconcile_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each audited post's settled label or its dispute, and how far the reviewers agree over all."""
+    found = reviews.reconcile(Tables(spark, data_dir).read("audit_sheet"), scratch_path(spark, "reconciled"))
+    agreement = F.lit(found.agreement).cast("double").alias("agreement")
+    return found.posts.select("post_id", "n_reviews", "label", "status", agreement)
+
+
+def corrected_sentiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's shares of negative, positive and neutral posts, corrected by the hand labels, with their errors."""
+    tables = Tables(spark, data_dir)
+    return reviews.corrected_shares(tables.posts(), tables.read("audit_sheet"), tables.current_model())
+
+
 def _load(lines: DataFrame, layout: dict[str, str]) -> DataFrame:
     loaded = loading.load_lines(lines, layout, f"{scratch_path(lines.sparkSession, 'loaded')}/tables")
     return loaded.records.unionByName(loaded.quarantine.drop("line"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from moodstream.execution import local_frame
 from moodstream.jobs import publishing
+from moodstream.models.calibration import CalibratedModel
 from moodstream.models.learners import LEARNERS
 from moodstream.session import scratch_path
 from moodstream.sources.tables import Tables
@@ -110,6 +111,15 @@ def train_then_serve(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.read_served(spark, _replay_posts(tables).run(partial(scoring.start_serving, model_path=model_path)))
 
 
+def calibrate_live_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivery's probability of being positive, under the current model as calibrated on the hand labels."""
+    tables = Tables(spark, data_dir)
+    model_path = f"{scratch_path(spark, 'calibrated')}/model"
+    CalibratedModel.fit(tables.current_model(), tables.audit_sheet()).save(spark, model_path)
+    job = partial(scoring.start_serving_probabilities, model_path=model_path)
+    return scoring.read_probabilities(spark, _replay_posts(tables).run(job))
+
+
 def serve_compared_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's verdicts under all twelve compared pairs, from a streaming job that knows only their folders."""
     tables = Tables(spark, data_dir)

@@ -60,6 +60,11 @@ vocabulary AS (
     FROM corpus_counts GROUP BY term HAVING count(*) >= 5 QUALIFY term_index < 2000
 ),
 used_labels AS (SELECT * FROM audit_sheet WHERE isfinite(pred) AND isfinite(hand)),
+settled_labels AS (
+    SELECT post_id, hand AS label
+    FROM (SELECT post_id, hand, count(*) AS n FROM audit_sheet WHERE hand IN (0, 1, 2) GROUP BY post_id, hand)
+    QUALIFY n = max(n) OVER (PARTITION BY post_id) AND count(*) OVER (PARTITION BY post_id, n) = 1
+),
 audit_classes AS (
     SELECT class,
            count(*) FILTER (hand = class) AS n_true,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodstream.execution import map_concurrently
+from moodstream.models.calibration import CalibratedModel
 from moodstream.models.catalog import Catalog
 from moodstream.models.classifier import TextClassifier, load_model, score_side_by_side
 from moodstream.models.linear import LinearModel
@@ -60,6 +61,18 @@ def read_served(spark: SparkSession, output: str) -> DataFrame:
     return runtime.read_rows(spark, output, "post_id bigint, received_at timestamp, margin double, predicted double")
 
 
+def start_serving_probabilities(
+    posts: DataFrame, model_path: str, output: str, trigger: Trigger = CONTINUOUSLY
+) -> StreamingQuery:
+    """Append each delivery's margin and probability of being positive, knowing only a calibrated model's folder."""
+    scored = CalibratedModel.load(posts.sparkSession, model_path).score_nonempty(posts)
+    return runtime.append_rows(scored.select("post_id", "received_at", "margin", "probability"), output, trigger)
+
+
+def read_probabilities(spark: SparkSession, output: str) -> DataFrame:
+    return runtime.read_rows(spark, output, "post_id bigint, received_at timestamp, margin double, probability double")
+
+
 def start_serving_pairs(
     posts: DataFrame, model_paths: Mapping[str, Mapping[str, str]], output: str, trigger: Trigger = CONTINUOUSLY
 ) -> StreamingQuery:
