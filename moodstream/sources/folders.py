@@ -17,14 +17,22 @@ class Folder:
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._spark = spark
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, with scheme and escapes, for clients other than Hadoop's."""
+        return self._files.makeQualified(self._root).toUri().toASCIIString()
+
     def create(self) -> None:
         self._files.mkdirs(self._root)
 
-    def create_temporary(self) -> None:
-        """Make the folder, which must be new, and have it removed when the application ends."""
+    def create_new(self) -> None:
         if self._files.exists(self._root):
             raise FileExistsError(self.path)
         self.create()
+
+    def create_temporary(self) -> None:
+        """Make the folder, which must be new, and have it removed when the application ends."""
+        self.create_new()
         self._files.deleteOnExit(self._root)
 
     def names(self) -> list[str]:
