@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+BATCH_ROWS = 10_000
 ENTRY_OVERHEAD = 110  # bytes that Python spends on a dictionary entry of two byte strings
 
 
@@ -22,6 +24,25 @@ def text_slices(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[p
             yield from (batch.slice(start, end - start) for start, end in zip(cuts, cuts[1:]))
 
 
+def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows as plain tuples, of which one batch is held at a time."""
+    return (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+
+
+def batches_of(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The inverse of ``rows_of``, for short rows."""
+    while some := list(islice(rows, BATCH_ROWS)):
+        yield pa.record_batch(list(map(list, zip(*some))), schema=schema)
+
+
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words between ASCII white space of all texts in a row, and the offsets between the texts."""
+    split = pc.ascii_split_whitespace(texts)
+    words = split.flatten()
+    present = pc.binary_length(words).to_numpy() > 0
+    return words.filter(present), offsets_of(present)[offsets_of(pc.list_value_length(split).to_numpy())]
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of several consecutive runs starts, followed by where the last one ends."""
     return np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))

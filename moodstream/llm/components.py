@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodstream.llm.frames import summary_by
+from moodstream.operators.skew import summary_by
 
 Store = Callable[[DataFrame], DataFrame]
 

@@ -30,13 +30,14 @@ def unused_name(taken: Iterable[str], name: str) -> str:
     return name
 
 
-def group_count(rows: DataFrame, column: str, group_bytes: int) -> int:
-    """How many random groups ``rows`` must be dealt into for each to hold about ``group_bytes``.
+def total_bytes(rows: DataFrame, column: str) -> int:
+    """The size of a text column. A row counts a little more than its text, so that many empty texts have weight."""
+    return rows.agg(F.sum(F.coalesce(F.octet_length(column), F.lit(0)).cast("long") + 64)).first()[0] or 0
 
-    A row counts a little more than its text, so that a flood of empty texts is spread as well.
-    """
-    total = rows.agg(F.sum(F.coalesce(F.octet_length(column), F.lit(0)).cast("long") + 64)).first()[0]
-    return max(1, math.ceil((total or 0) / group_bytes))
+
+def group_count(rows: DataFrame, column: str, group_bytes: int) -> int:
+    """How many random groups ``rows`` must be dealt into for each to hold about ``group_bytes``."""
+    return max(1, math.ceil(total_bytes(rows, column) / group_bytes))
 
 
 def random_group(n_groups: int | Column, *keys: str | Column) -> Column:
@@ -44,15 +45,6 @@ def random_group(n_groups: int | Column, *keys: str | Column) -> Column:
     return F.pmod(F.xxhash64(*keys), n_groups).cast("int")
 
 
-def summary_by(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
-    """``key`` and its aggregates, for a join with rows of which one key may hold very many.
-
-    Spark splits a skewed join only if it shuffles both sides for it. Grouping by a struct keeps it from
-    reusing the partitioning of the aggregate instead.
-    """
-    return rows.groupBy(F.struct(key).alias(key)).agg(*aggregates).withColumn(key, F.col(key)[key])
-
-
 def filter_bits(hashed: Column) -> Column:
     """The few bits that a 64-bit hash sets in its word of a blocked Bloom filter. Its low bits choose the word."""
     one = F.lit(1).cast("long")
@@ -66,16 +58,17 @@ def likely_among(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     Only a Bloom filter of at most ``FILTER_WORDS`` words is broadcast. Many millions of wanted keys fill it up,
     and it then lets all rows pass.
     """
-    return rows.join(*_bloom_test(key, wanted), "left_semi")
+    return rows.join(*_bloom_test(rows, key, wanted), "left_semi")
 
 
 def surely_not_among(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     """The rows that ``likely_among`` leaves out."""
-    return rows.join(*_bloom_test(key, wanted), "left_anti")
+    return rows.join(*_bloom_test(rows, key, wanted), "left_anti")
 
 
-def _bloom_test(key: str, wanted: DataFrame) -> tuple[DataFrame, Column]:
-    word, bits = F.pmod(F.xxhash64(key), F.lit(FILTER_WORDS)), filter_bits(F.xxhash64(key))
-    bloom = wanted.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
-    passes = (word == F.col("filter_word")) & (bits.bitwiseAND(F.col("filter_bits")) == bits)
-    return F.broadcast(bloom), passes
+def _bloom_test(rows: DataFrame, key: str, wanted: DataFrame) -> tuple[DataFrame, Column]:
+    hashed = F.xxhash64(F.col(key).cast(wanted.schema[key].dataType))
+    word, bits = F.pmod(hashed, F.lit(FILTER_WORDS)), filter_bits(hashed)
+    word_name, bits_name = (unused_name(rows.columns, name) for name in ("filter_word", "filter_bits"))
+    bloom = wanted.groupBy(word.alias(word_name)).agg(F.bit_or(bits).alias(bits_name))
+    return F.broadcast(bloom), (word == F.col(word_name)) & (bits.bitwiseAND(F.col(bits_name)) == bits)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodstream.llm import frames
+from moodstream.operators.skew import summary_by
 from moodstream.session import settings
 
 
@@ -16,7 +17,7 @@ def test_a_filter_loses_no_wanted_row_even_when_it_is_full(spark, monkeypatch, n
 
 def test_spark_splits_the_join_of_a_hot_key_with_its_summary(spark):
     rows = spark.range(30_000, numPartitions=6).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0))
-    joined = rows.join(frames.summary_by(rows, "key", F.count("*").alias("n")), "key")
+    joined = rows.join(summary_by(rows, "key", F.count("*").alias("n")), "key")
     tiny_limits = {
         "spark.sql.shuffle.partitions": 20,
         "spark.sql.autoBroadcastJoinThreshold": -1,
