@@ -1,31 +1,36 @@
 """Connect the similar documents within groups of candidates, without listing all pairs of a group.
 
 A task compares the documents of one tile, skips pairs that it has connected already, and returns a spanning
-forest. A group too large for a tile is cut into blocks, each with a copy of the group's smallest document,
-its anchor. Documents that reach the anchor need no comparison with each other, so a flood of near copies
-costs linear work. Those that do not are compared with every block, so no link is lost.
+forest. A group too large for a tile is cut into blocks, each with a copy of one document, its anchor. Documents that
+reach the anchor need no comparison with each other. The first anchor is the smallest id; if that leaves many loose,
+the best connected document of the largest component takes over, and so on while that pays. A flood of near copies
+thus costs linear work. Whatever is then outside the largest component meets every block, so no link is lost; that
+work is the product of the two numbers.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby, islice
+from functools import reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodstream.llm.batches import batches_of, rows_of
 from moodstream.llm.components import Store
-from moodstream.llm.frames import random_group, summary_by
+from moodstream.llm.frames import random_group
+from moodstream.operators.skew import summary_by
 
 # Given a tile's payloads, makes a test of which of several members are similar to one member.
 Comparison = Callable[[list], Callable[[int, np.ndarray], np.ndarray]]
 
 TILE = ("group", "block", "other_block")
 FOREST = pa.schema([(name, pa.int64()) for name in ("group", "doc_id", "root")])
-OUTPUT_ROWS = 10_000
+WORTHWHILE_SHRINKING = 0.75  # a group gets one more anchor while each leaves at most this share of the loose blocks
 
 
 @dataclass(frozen=True)
@@ -35,9 +40,9 @@ class BlockSize:
     rows: int
     bytes: int = 4 << 20
 
-    def count(self) -> Column:
-        """An aggregate: the number of blocks for the rows of a group."""
-        return F.greatest(F.ceil(F.count("*") / self.rows), F.ceil(F.sum("n_bytes") / self.bytes)).cast("int")
+    def count(self, n_rows: Column, n_bytes: Column) -> Column:
+        """The number of blocks for so much."""
+        return F.greatest(F.ceil(n_rows / self.rows), F.ceil(n_bytes / self.bytes)).cast("int")
 
 
 def link_within_groups(
@@ -47,31 +52,66 @@ def link_within_groups(
 
     ``members`` is ``group, doc_id, n_bytes`` and ``payloads`` is ``doc_id, payload``.
     """
-    described = F.count("*").alias("n_members"), F.min("doc_id").alias("anchor"), size.count().alias("n_blocks")
-    groups = summary_by(members, "group", *described)
-    shared = store(members.join(groups.where(F.col("n_members") > 1), "group").drop("n_members"))
-    own_block = random_group(F.col("n_blocks"), "group", "doc_id")
-    is_anchor = F.col("doc_id") == F.col("anchor")
-    blocks = F.when(is_anchor, _all_blocks("n_blocks")).otherwise(F.array(own_block))
-    tiles = shared.withColumn("block", F.explode(blocks)).withColumns(
-        {"other_block": F.lit(0), "known_root": F.col("doc_id"), "asks": F.lit(True)}
+    n_blocks, n_loose = size.count(F.count("*"), F.sum("n_bytes")).alias("n_blocks"), F.col("n_loose_blocks")
+    groups = summary_by(members, "group", F.count("*").alias("n_members"), F.min("doc_id").alias("anchor"), n_blocks)
+    anchored = store(members.join(groups.where(F.col("n_members") > 1), "group").drop("n_members")).withColumns(
+        {"known_root": F.col("doc_id"), "was_anchor": F.lit(False), "n_loose_before": F.lit(float("inf"))}
     )
-    forest = store(_span_tiles(tiles, payloads, comparison))
-    links = forest.select("doc_id", "root")
-
-    split = shared.where(F.col("n_blocks") > 1)
-    if split.isEmpty():
-        return links
-    roots = forest.groupBy("group", "doc_id").agg(F.min("root").alias("root"))
-    split = split.join(roots, ["group", "doc_id"], "left").withColumn("known_root", F.coalesce("root", "doc_id"))
-    split = store(split.withColumn("asks", F.col("known_root") != F.col("anchor")))
-    loose_groups = summary_by(split.where("asks"), "group", size.count().alias("n_loose_blocks"))
-    placed = split.join(loose_groups, "group")
-    asking = placed.where("asks").withColumn("block", F.explode(_all_blocks("n_blocks")))
-    asking = asking.withColumn("other_block", random_group(F.col("n_loose_blocks"), "doc_id"))
-    asked = placed.withColumns({"block": own_block, "asks": F.lit(False)})
+    forests, settled = [store(_span_tiles(_anchored_tiles(anchored, F.lit(True)), payloads, comparison))], []
+    anchored = anchored.where(F.col("n_blocks") > 1)
+    while not anchored.isEmpty():
+        if settled:
+            forests.append(store(_span_tiles(_anchored_tiles(anchored, _is_anchor()), payloads, comparison)))
+        ranked = store(_with_next_anchor(anchored, forests[-1], size))
+        pays = F.col("anchor").isNotNull() & (n_loose > 1) & (n_loose <= WORTHWHILE_SHRINKING * F.col("n_loose_before"))
+        settled.append(ranked.where(~pays & (n_loose > 0)))
+        anchored = ranked.where(pays).withColumn("n_loose_before", n_loose).drop("n_loose_blocks", "main")
+    if settled:
+        forests.append(store(_span_tiles(_loose_tiles(reduce(DataFrame.unionByName, settled)), payloads, comparison)))
+    return reduce(DataFrame.union, forests).select("doc_id", "root")
+
+
+def _anchored_tiles(members: DataFrame, asks: Column) -> DataFrame:
+    """Each block of a group together with the group's anchor."""
+    blocks = F.when(_is_anchor(), _all_blocks("n_blocks")).otherwise(F.array(_own_block()))
+    tiles = members.withColumn("block", F.explode(blocks))
+    return tiles.withColumns({"other_block": F.lit(0), "asks": asks, "is_anchor": _is_anchor()})
+
+
+def _loose_tiles(members: DataFrame) -> DataFrame:
+    """Each block of a group together with each block of its members outside the ``main`` component."""
+    loose = members.where(F.col("known_root") != F.col("main")).withColumn("block", F.explode(_all_blocks("n_blocks")))
+    asking = loose.withColumns({"other_block": random_group(F.col("n_loose_blocks"), "doc_id"), "asks": F.lit(True)})
+    asked = members.withColumns({"block": _own_block(), "asks": F.lit(False)})
     asked = asked.withColumn("other_block", F.explode(_all_blocks("n_loose_blocks")))
-    return links.union(store(_span_tiles(asking.unionByName(asked), payloads, comparison).select("doc_id", "root")))
+    return asking.unionByName(asked).withColumn("is_anchor", F.lit(False))
+
+
+def _with_next_anchor(members: DataFrame, forest: DataFrame, size: BlockSize) -> DataFrame:
+    """Bring ``known_root`` up to date, and add each group's ``main`` component and the ``n_loose_blocks`` outside it.
+
+    ``anchor`` becomes the root of the largest component that has links but has had no anchor, if there is one.
+    """
+    roots = summary_by(forest.withColumn("old", F.struct("group", "doc_id")), "old", F.min("root").alias("root"))
+    roots = roots.select("old.*", "root").withColumnRenamed("doc_id", "known_root")
+    updates = {"known_root": F.coalesce("root", "known_root"), "was_anchor": F.col("was_anchor") | _is_anchor()}
+    moved = members.join(roots, ["group", "known_root"], "left").withColumns(updates).drop("root", "anchor")
+    components = moved.groupBy("group", "known_root").agg(
+        F.count("*").alias("n_rows"), F.sum("n_bytes").alias("n_bytes"), F.max("was_anchor").alias("was_anchor")
+    )
+    component = F.struct("n_rows", "n_bytes", "known_root")
+    main, untried = F.max(component), F.max(F.when(~F.col("was_anchor") & (F.col("n_rows") > 1), component))
+    n_loose = size.count(F.sum("n_rows") - main.n_rows, F.sum("n_bytes") - main.n_bytes).alias("n_loose_blocks")
+    groups = summary_by(components, "group", main.known_root.alias("main"), untried.known_root.alias("anchor"), n_loose)
+    return moved.join(groups, "group")
+
+
+def _is_anchor() -> Column:
+    return F.col("doc_id") == F.col("anchor")
+
+
+def _own_block() -> Column:
+    return random_group(F.col("n_blocks"), "group", "doc_id")
 
 
 def _all_blocks(count: str) -> Column:
@@ -82,28 +122,32 @@ def _span_tiles(tiles: DataFrame, payloads: DataFrame, comparison: Comparison) -
     """``group, doc_id, root`` for each link that the tiles add to what ``known_root`` says."""
 
     def span(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
         links = (
             (tile[0], *link)
-            for tile, members in groupby(rows, lambda row: row[: len(TILE)])
+            for tile, members in groupby(rows_of(batches), lambda row: row[: len(TILE)])
             for link in _spanning_links((row[len(TILE) :] for row in members), comparison)
         )
-        while some := list(islice(links, OUTPUT_ROWS)):
-            yield pa.record_batch(list(map(list, zip(*some))), schema=FOREST)
+        return batches_of(links, FOREST)
 
-    filled = tiles.join(payloads, "doc_id").select(*TILE, "known_root", "asks", "payload")
+    filled = tiles.join(payloads, "doc_id").select(*TILE, "known_root", "asks", "is_anchor", "payload")
     in_order = filled.repartition(*TILE).sortWithinPartitions(*TILE, "known_root")
     return in_order.mapInArrow(span, "group long, doc_id long, root long")
 
 
 def _spanning_links(members: Iterable[tuple], comparison: Comparison) -> set[tuple[int, int]]:
-    """Merge the components of a tile's members; give ``(known root, smallest root reached)`` where they differ."""
-    known_roots, asks, payloads = zip(*members)
+    """Merge the components of a tile's members; give ``(known root, new root)`` where they differ.
+
+    A component's new root is that of the anchor, or else that of the member with most links.
+    """
+    known_roots, asks, is_anchor, payloads = zip(*members)
     roots, unasked, similar = np.array(known_roots), np.ones(len(asks), bool), comparison(list(payloads))
+    n_links = np.where(is_anchor, np.inf, 0)
     for member in np.flatnonzero(asks).tolist():
         unasked[member] = False
         others = np.flatnonzero(unasked & (roots != roots[member]))
         if len(others) and len(linked := others[similar(member, others)]):
-            merged = np.append(roots[linked], roots[member])
-            roots[np.isin(roots, merged)] = merged.min()
-    return {(known, root) for known, root in zip(known_roots, roots.tolist()) if known != root}
+            n_links[member] += len(linked)
+            n_links[linked] += 1
+            roots[np.isin(roots, roots[linked])] = roots[member]
+    hubs = {roots[member]: known_roots[member] for member in np.argsort(n_links, kind="stable").tolist()}
+    return {(known, hubs[root]) for known, root in zip(known_roots, roots.tolist()) if known != hubs[root]}

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from moodstream.execution import materialize, scratch_tables
 from moodstream.llm.batches import binary_array, offsets_of, ranges, text_slices
 from moodstream.llm.components import component_of, connected_components
-from moodstream.llm.frames import id_and_text, likely_among, summary_by, unused_name
+from moodstream.llm.frames import id_and_text, likely_among, surely_not_among, unused_name
 from moodstream.llm.linking import BlockSize, link_within_groups
 from moodstream.llm.minhash import MinHash
+from moodstream.operators.skew import summary_by
 from moodstream.session import ship_library
 
 SIGNATURES = "doc_id long, n_bytes long, n_shingles long, set_digest binary, bands array<long>, sketch binary"
@@ -45,7 +46,8 @@ def find_groups(
 
     Null, empty and blank texts have no shingles and are linked with nothing. Rows that share an id are one
     document with the links of all its texts; each keeps its own row. A row without an id is linked with
-    nothing, has no component and is kept. No rows give none.
+    nothing, has no component and is kept. Very long texts are shingled whole. Other columns are ignored whatever
+    their names. No rows give none.
     """
     rows = id_and_text(docs)
     ship_library(docs.sparkSession)
@@ -75,13 +77,17 @@ def find_groups(
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """One row of each group of ``find_groups``, with all its columns: that with the smallest id.
 
-    Of rows that share that id, the one with the smallest text stays. Rows without an id all stay.
+    Of rows that share that id, the one with the smallest text stays. Rows without an id all stay. Which ids go or
+    repeat is found on the ids alone, so that other texts are not shuffled.
     """
-    dropped = find_groups(docs, minhash).where(~F.col("kept")).select("doc_id")
-    copy = unused_name(docs.columns, "copy")
-    named = docs.where(F.col("doc_id").isNotNull()).join(dropped, "doc_id", "left_anti")
+    groups = find_groups(docs, minhash).where(F.col("doc_id").isNotNull())
+    ids = groups.groupBy("doc_id", "kept").count().where(~F.col("kept") | (F.col("count") > 1))
+    ids, copy = materialize(ids, "affected-ids"), unused_name(docs.columns, "copy")
+    staying = likely_among(docs, "doc_id", ids).join(ids.where(~F.col("kept")), "doc_id", "left_anti")
+    named = staying.where(F.col("doc_id").isNotNull())
     numbered = named.withColumn(copy, F.row_number().over(Window.partitionBy("doc_id").orderBy("text")))
-    return docs.where(F.col("doc_id").isNull()).unionByName(numbered.where(F.col(copy) == 1).drop(copy))
+    untouched = surely_not_among(docs, "doc_id", ids).unionByName(staying.where(F.col("doc_id").isNull()))
+    return untouched.unionByName(numbered.where(F.col(copy) == 1).drop(copy))
 
 
 def _sign(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

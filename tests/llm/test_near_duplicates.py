@@ -3,14 +3,14 @@ from __future__ import annotations
 import random
 import re
 import string
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 
 from moodstream.execution import local_frame, scratch_tables
-from moodstream.llm import near_duplicates, queries
+from moodstream.llm import linking, near_duplicates, queries
 from moodstream.llm.components import connected_components
 from moodstream.llm.linking import BlockSize
 from moodstream.llm.minhash import MinHash
@@ -73,6 +73,30 @@ def test_groups_are_exact_even_when_buckets_are_cut_into_tiny_blocks(spark):
     assert made_up.in_any_order(found.collect()) == expected_groups(rows, 85)
 
 
+def test_a_flood_behind_an_outlier_costs_linear_work(spark, monkeypatch):
+    base, span_tiles, shuffled = " ".join(made_up.words(1, 200)), linking._span_tiles, Counter()
+
+    def counting(tiles, payloads, comparison):
+        if dict(payloads.dtypes)["payload"] == "string":
+            shuffled[n_copies] += tiles.count()
+        return span_tiles(tiles, payloads, comparison)
+
+    monkeypatch.setattr(linking, "_span_tiles", counting)
+    for n_copies in (150, 300):
+        copies = [made_up.with_replaced(base, [100 + at % 100], at) for at in range(n_copies)]
+        rows = list(enumerate([made_up.with_replaced(base, [10, 30, 50]), *copies]))
+        found = near_duplicates.find_groups(made_up.documents(spark, rows), MinHash(86), text_block=BlockSize(10))
+        assert made_up.in_any_order(found.collect()) == expected_groups(rows, 86)
+        assert found.where("kept").count() == 2
+    assert 300 < shuffled[300] <= 2.1 * shuffled[150] and shuffled[300] < 4 * 300
+
+
+def test_dropping_takes_ids_of_any_integer_type(spark):
+    rows = [(1, made_up.prose(1, 30)), (2, made_up.prose(1, 30)), (3, "b"), (3, "a"), (None, "a"), (None, "a")]
+    left = near_duplicates.drop_near_duplicates(local_frame(spark, rows, "doc_id int, text string")).collect()
+    assert made_up.in_any_order(left) == made_up.in_any_order([rows[0], *rows[3:]])
+
+
 def test_the_stored_documents_get_the_exact_groups(spark, data_dir):
     rows = queries.read_table(spark, data_dir, "documents").select("doc_id", "text").collect()
     assert made_up.in_any_order(queries.group_near_duplicates(spark, data_dir).collect()) == expected_groups(rows, 85)
