@@ -2,32 +2,47 @@
 
 A ``.warc.zst`` file starts with a skippable frame that holds a dictionary built from its own records.
 Each record is then a frame of its own: it can be fetched by offset, yet shares the markup of its neighbours.
+
+Tasks stream the archives through Arrow's file systems, since Spark's writers cannot name a file. Spark then commits
+the list of the archives, and a manifest that is written last marks the folder as complete.
 """
 
 from __future__ import annotations
 
+import io
+import math
+import re
 import struct
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 from datetime import datetime, timezone
+from itertools import chain
+from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
 import zstandard
+from pyarrow.fs import FileSystem
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from moodstream.llm.frames import group_count, random_group, summary_by, text_or_empty
+from moodstream.llm.batches import rows_of
+from moodstream.llm.frames import text_or_empty, total_bytes
+from moodstream.operators.skew import summary_by
 from moodstream.session import ship_library
+from moodstream.sources import artefacts
 from moodstream.sources.folders import Folder
 
+KIND = "complete set of archives"
+LISTING = "archives.parquet"
+LISTING_SCHEMA = "name string, n_records long"
 SUFFIX = ".warc.zst"
 # Constants of the Zstandard and WARC formats.
 SKIPPABLE_HEADER = struct.Struct("<II")
 SKIPPABLE_MAGICS = range(0x184D2A50, 0x184D2A60)
 DICTIONARY_FRAME_MAGIC = 0x184D2A5D
-EMPTY_SKIPPABLE_FRAME = SKIPPABLE_HEADER.pack(SKIPPABLE_MAGICS[0], 0)
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 BLANK_LINE = b"\r\n\r\n"
 URI_CHARACTERS = "%/:?#[]@!$&'()*+,;="
@@ -35,7 +50,9 @@ URI_CHARACTERS = "%/:?#[]@!$&'()*+,;="
 DICTIONARY_BYTES = 64 << 10
 SAMPLE_BYTES = 1 << 20
 SAMPLED_RECORD_BYTES = 16 << 10
-MIN_SAMPLES = 8
+TRAINER_SAMPLES = 8  # Zstandard trains on no fewer
+MIN_ARCHIVE_BYTES = 4 << 20
+BUFFER_BYTES = 4 << 20
 FEED_BYTES = 16 << 10
 RECORD_BATCH_BYTES = 8 << 20
 RECORDS = pa.schema(
@@ -53,103 +70,134 @@ RECORDS = pa.schema(
 )
 
 
+class _Page(NamedTuple):
+    """A page to write. A row with ``refers_to`` instead announces that the equal rows behind it are revisits."""
+
+    page_id: int | None
+    digest: str
+    refers_to: int | None
+    url: str | None
+    payload: bytes | None
+
+
 def write_archives(
     pages: DataFrame,
     path: str,
     captured_at: datetime | None = None,
     min_revisit_bytes: int = 100,
-    archive_bytes: int = 8 << 20,
+    archive_bytes: int = 256 << 20,
     level: int = 3,
 ) -> None:
     """Write one record for each row of ``pages(page_id, url, html)`` into a new folder.
 
     Of equal payloads of at least ``min_revisit_bytes``, the page with the smallest id is a response and the
     others are revisits of it; smaller payloads are all responses. Pages are dealt at random into archives
-    of about ``archive_bytes`` before compression. Spark commits the files, so a repeated task leaves no trace.
+    of at most about ``archive_bytes`` before compression, and into enough to keep all cores busy. A file appears
+    whole, and a repeated task writes the same one again.
 
-    Null html is an empty payload, and a null url is ``about:blank``. A page without an id is a response that
-    nothing refers to. Repeated rows are written each time, with the same type. No rows give no archives.
+    Null html is an empty payload, very long html is written whole, and a null url is ``about:blank``. A page without
+    an id is a response that nothing refers to. Repeated rows are written each time, with the same type. Other columns
+    are ignored whatever their names. No rows give no archives.
     """
-    spark = pages.sparkSession
+    spark, folder = pages.sparkSession, Folder(pages.sparkSession, path)
     ship_library(spark)
+    folder.create_new()
+    uri, n_bytes = folder.uri, total_bytes(pages, "html")
     date = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    archive = random_group(group_count(pages, "html", archive_bytes), "page_id", "digest").alias("archive")
-    records = _described(pages).select(archive, "*").groupBy("archive")
-    revisits = _revisits(_described(pages), min_revisit_bytes).select(archive, "*").groupBy("archive")
-
-    def compress(members: pa.Table, revisiting: pa.Table) -> pa.Table:
-        originals = {(row["page_id"], row["digest"]): row["refers_to"] for row in revisiting.to_pylist()}
-        ordered = members.sort_by([(name, "ascending") for name in ("url", "page_id", "digest")]).to_pylist()
-        written = [_record(page, originals.get((page["page_id"], page["digest"])), date) for page in ordered]
-        return pa.table({"content": [compress_records(written, level)]})
-
-    archives = records.cogroup(revisits).applyInArrow(compress, "content binary")
-    # The text writer copies bytes as they are. Its line ending is an empty frame, which readers skip.
-    writer = archives.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1)
-    writer.text(path, compression="none", lineSep=EMPTY_SKIPPABLE_FRAME.decode("ascii"))
-    folder = Folder(spark, path)
-    for name in folder.names():
-        folder.move(name, name.removesuffix(".txt") + SUFFIX)
+    n_busy = min(spark.sparkContext.defaultParallelism, n_bytes // MIN_ARCHIVE_BYTES)
+    n_archives = max(1, n_busy, math.ceil(n_bytes / archive_bytes))
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = _records(map(_Page._make, rows_of(batches)), date)
+        if first := next(records, None):
+            (files, root), name = _file_system(uri), f"{TaskContext.get().partitionId():08d}{SUFFIX}"
+            draft = f"{root}/_{uuid.uuid4().hex}"
+            with files.open_output_stream(draft, compression=None, buffer_size=BUFFER_BYTES) as archive:
+                n_records = compress_records(chain([first], records), archive, level)
+            files.move(draft, f"{root}/{name}")
+            yield pa.record_batch({"name": [name], "n_records": [n_records]})
+
+    rows = _described(pages).unionByName(_revisits(_described(pages), min_revisit_bytes), allowMissingColumns=True)
+    place = F.xxhash64("page_id", "digest")
+    dealt = rows.select(*_Page._fields).repartition(n_archives, place)
+    ordered = dealt.sortWithinPartitions(place, "page_id", "digest", F.desc("refers_to"), "url")
+    ordered.mapInArrow(write, LISTING_SCHEMA).hint("rebalance").write.parquet(f"{path}/{LISTING}")
+    artefacts.publish(spark, path, KIND, {"captured_at": date})
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """One row for each record of the archives in a folder; a task holds one compressed archive at a time.
+    """One row for each record of the archives that ``write_archives`` left in a folder. Each is streamed by one task.
 
     ``archive`` and ``offset`` locate the record's frame. ``payload_bytes`` and ``payload_digest`` are
     what the record declares for the full payload; ``payload`` is what it holds, so nothing for a revisit.
-    A damaged frame fails the job.
+    A folder whose writing was stopped is refused. A missing file, a missing record or a damaged frame fails the job.
     """
+    artefacts.read(spark, path, KIND)
     ship_library(spark)
-    files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(path)
+    uri, listing = Folder(spark, path).uri, spark.read.schema(LISTING_SCHEMA).parquet(f"{path}/{LISTING}")
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, n_bytes = [], 0
-        for batch in batches:
-            for name, content in zip(batch["path"].to_pylist(), batch["content"]):
-                for offset, record in decompress_records(content.as_py()):
-                    found.append({"archive": name, "offset": offset, **_parsed(record)})
-                    n_bytes += len(record)
+        (files, root), found, n_bytes = _file_system(uri), [], 0
+        for name, n_missing in rows_of(batches):
+            with io.BufferedReader(files.open_input_file(f"{root}/{name}"), BUFFER_BYTES) as archive:
+                for offset, record in decompress_records(archive):
+                    found.append({"archive": f"{uri}/{name}", "offset": offset, **_parsed(record)})
+                    n_bytes, n_missing = n_bytes + len(record), n_missing - 1
                     if n_bytes > RECORD_BATCH_BYTES:
                         yield pa.RecordBatch.from_pylist(found, RECORDS)
                         found, n_bytes = [], 0
+            if n_missing:
+                raise ValueError(f"{name} does not hold the number of records that were written to it.")
         yield pa.RecordBatch.from_pylist(found, RECORDS)
 
-    return files.select("path", "content").mapInArrow(parse, from_arrow_schema(RECORDS))
+    return listing.repartition(max(1, listing.count())).mapInArrow(parse, from_arrow_schema(RECORDS))
 
 
-def compress_records(records: Sequence[bytes], level: int = 3) -> bytes:
-    """The content of one archive. A handful of records is too few for a dictionary and goes without."""
-    dictionary = _train_dictionary(records, level)
-    frames = map(zstandard.ZstdCompressor(level, dictionary, write_checksum=True).compress, records)
-    if dictionary is None:
-        return b"".join(frames)
+def compress_records(records: Iterable[bytes], archive: BinaryIO, level: int = 3) -> int:
+    """Write a dictionary that is built from the first records, and then all records; give their number."""
+    records, first, n_sampled, n_held = iter(records), [], 0, 0
+    while n_sampled < SAMPLE_BYTES and n_held < RECORD_BATCH_BYTES and (record := next(records, None)):
+        first.append(record)
+        n_sampled, n_held = n_sampled + min(len(record), SAMPLED_RECORD_BYTES), n_held + len(record)
+    if not first:
+        return 0
+    dictionary = _train_dictionary([record[:SAMPLED_RECORD_BYTES] for record in first], level)
     packed = zstandard.ZstdCompressor(level).compress(dictionary.as_bytes())
-    return b"".join([SKIPPABLE_HEADER.pack(DICTIONARY_FRAME_MAGIC, len(packed)), packed, *frames])
-
-
-def decompress_records(archive: bytes) -> Iterator[tuple[int, bytes]]:
-    """Each record of an archive with the offset of its frame."""
-    decompressor, data, position = zstandard.ZstdDecompressor(), memoryview(archive), 0
-    while position < len(data):
-        magic, size = SKIPPABLE_HEADER.unpack_from(data, position)
+    archive.write(SKIPPABLE_HEADER.pack(DICTIONARY_FRAME_MAGIC, len(packed)) + packed)
+    compressor, n_records = zstandard.ZstdCompressor(level, dictionary, write_checksum=True), 0
+    for record in chain(first, records):
+        archive.write(compressor.compress(record))
+        n_records += 1
+    return n_records
+
+
+def decompress_records(archive: BinaryIO) -> Iterator[tuple[int, bytes]]:
+    """Each record of an open archive with the offset of its frame."""
+    decompressor = zstandard.ZstdDecompressor()
+    while header := archive.read(SKIPPABLE_HEADER.size):
+        magic, size = SKIPPABLE_HEADER.unpack(header.ljust(SKIPPABLE_HEADER.size))
         if magic in SKIPPABLE_MAGICS:
-            position += SKIPPABLE_HEADER.size + size
+            content = archive.read(size)
             if magic == DICTIONARY_FRAME_MAGIC:
-                content = bytes(data[position - size : position])
                 if content.startswith(zstandard.FRAME_HEADER):
                     content = zstandard.ZstdDecompressor().decompressobj().decompress(content)
                 decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(content))
             continue
-        frame, start, pieces = decompressor.decompressobj(), position, []
+        frame, start = decompressor.decompressobj(), archive.tell() - len(header)
+        pieces = [frame.decompress(header)]
         while not frame.eof:
-            if not (piece := data[position : position + FEED_BYTES]):
+            if not (piece := archive.read(FEED_BYTES)):
                 raise ValueError(f"The archive ends inside the record at offset {start}.")
             pieces.append(frame.decompress(piece))
-            position += len(piece)
-        position -= len(frame.unused_data)
+        archive.seek(-len(frame.unused_data), io.SEEK_CUR)
         yield start, b"".join(pieces)
 
 
+def _file_system(uri: str) -> tuple[FileSystem, str]:
+    """Arrow's file system for an address of Hadoop's, which has a name of its own for S3."""
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
 def _described(pages: DataFrame) -> DataFrame:
     payload = text_or_empty("html").cast("binary")
     return pages.select(
@@ -168,29 +216,35 @@ def _revisits(described: DataFrame, min_revisit_bytes: int) -> DataFrame:
     return sizeable.join(originals, "digest").where(F.col("page_id") > F.col("refers_to"))
 
 
-def _train_dictionary(records: Sequence[bytes], level: int) -> zstandard.ZstdCompressionDict | None:
-    """Build a dictionary from about ``SAMPLE_BYTES`` of records, drawn evenly from the whole archive."""
-    stride = 1 + sum(min(len(record), SAMPLED_RECORD_BYTES) for record in records) // SAMPLE_BYTES
-    samples = [record[:SAMPLED_RECORD_BYTES] for record in records[::stride]]
-    if len(samples) < MIN_SAMPLES:
-        return None
+def _train_dictionary(samples: list[bytes], level: int) -> zstandard.ZstdCompressionDict:
+    """Too few samples for the trainer are shown to it several times."""
+    samples = samples * math.ceil(TRAINER_SAMPLES / len(samples))
     size = max(1024, min(DICTIONARY_BYTES, sum(map(len, samples)) // 10))
     return zstandard.train_dictionary(size, samples, k=256, d=8, split_point=1.0, level=level)
 
 
-def _record(page: Mapping, refers_to: int | None, date: str) -> bytes:
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {page['size']}"
+def _records(pages: Iterable[_Page], date: str) -> Iterator[bytes]:
+    announced = {}
+    for page in pages:
+        if page.refers_to is None:
+            yield _record(page, announced.get((page.page_id, page.digest)), date)
+        else:
+            announced = {(page.page_id, page.digest): page.refers_to}
+
+
+def _record(page: _Page, refers_to: int | None, date: str) -> bytes:
+    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(page.payload)}"
     is_revisit = refers_to is not None
-    block = http.encode() + BLANK_LINE + (b"" if is_revisit else page["payload"])
+    block = http.encode() + BLANK_LINE + (b"" if is_revisit else page.payload)
     fields = {
         "WARC-Type": "revisit" if is_revisit else "response",
-        "WARC-Record-ID": _record_id(page["page_id"], page["digest"]),
+        "WARC-Record-ID": _record_id(page.page_id, page.digest),
         "WARC-Date": date,
-        "WARC-Target-URI": quote(page["url"] or "about:blank", URI_CHARACTERS),
-        "WARC-Payload-Digest": f"sha256:{page['digest']}",
+        "WARC-Target-URI": quote(page.url or "about:blank", URI_CHARACTERS),
+        "WARC-Payload-Digest": f"sha256:{page.digest}",
         "WARC-Profile": IDENTICAL_PAYLOAD if is_revisit else None,
-        "WARC-Refers-To": _record_id(refers_to, page["digest"]) if is_revisit else None,
-        "Page-ID": page["page_id"],
+        "WARC-Refers-To": _record_id(refers_to, page.digest) if is_revisit else None,
+        "Page-ID": page.page_id,
         "Refers-To-Page-ID": refers_to,
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": len(block),

@@ -1,16 +1,19 @@
 from __future__ import annotations
 
 import hashlib
+import io
 from datetime import datetime, timezone
 
 import pytest
 import zstandard
+from pyspark.errors import PythonException
 
 from moodstream.execution import local_frame
 from moodstream.llm import queries, warc
 from tests.llm import made_up
 
 SCHEMA = "page_id long, url string, html string"
+DICTIONARY_FRAME = bytes.fromhex("5d2a4d18")
 
 
 def page(seed):
@@ -25,6 +28,16 @@ def write(spark, tmp_path, rows, **settings):
     return sorted((tmp_path / "warc").glob("*.warc.zst"))
 
 
+def packed(records):
+    archive = io.BytesIO()
+    assert warc.compress_records(records, archive) == len(records)
+    return archive.getvalue()
+
+
+def unpacked(content):
+    return [record for _, record in warc.decompress_records(io.BytesIO(content))]
+
+
 def test_pages_come_back_byte_for_byte_and_copies_become_revisits(spark, tmp_path):
     just_enough, too_small = "é" * 50, "x" * 99
     htmls = [page(at % 40) for at in range(60)]
@@ -52,31 +65,60 @@ def test_pages_come_back_byte_for_byte_and_copies_become_revisits(spark, tmp_pat
 def test_a_record_can_be_read_alone_with_the_leading_dictionary(spark, tmp_path):
     (file,) = write(spark, tmp_path, [(at, f"http://example.com/{at}", page(at)) for at in range(300)])
     content = file.read_bytes()
-    assert content[:4] == bytes.fromhex("5d2a4d18")
-    packed = content[8 : 8 + int.from_bytes(content[4:8], "little")]
-    dictionary = zstandard.ZstdCompressionDict(zstandard.decompress(packed))
+    assert content[:4] == DICTIONARY_FRAME
+    frame = content[8 : 8 + int.from_bytes(content[4:8], "little")]
+    dictionary = zstandard.ZstdCompressionDict(zstandard.decompress(frame))
     offset = warc.read_archives(spark, str(file.parent)).where("page_id = 17").first().offset
     record = zstandard.ZstdDecompressor(dictionary).decompressobj().decompress(content[offset:])
     assert record.startswith(b"WARC/1.1\r\nWARC-Type: response\r\n") and record.endswith(f"{page(17)}\r\n\r\n".encode())
     assert b"WARC-Date: 2024-03-01T00:00:00Z\r\n" in record
 
-    without_dictionary = sum(len(zstandard.compress(own)) for _, own in warc.decompress_records(content))
+    without_dictionary = sum(len(zstandard.compress(own)) for own in unpacked(content))
     assert len(content) < 0.6 * without_dictionary
 
 
 def test_damage_is_noticed():
     # Archives that are corrupted on purpose.
-    content = warc.compress_records([page(1).encode()])
+    content = packed([page(1).encode()])
     with pytest.raises(ValueError, match="ends inside"):
-        list(warc.decompress_records(content[:-5]))
+        unpacked(content[:-5])
     with pytest.raises(zstandard.ZstdError):
-        list(warc.decompress_records(content[:-1] + bytes([content[-1] ^ 1])))
+        unpacked(content[:-1] + bytes([content[-1] ^ 1]))
 
 
 @pytest.mark.parametrize("n_records", [1, 7, 8, 9, 50])
 def test_few_equal_records_make_an_archive(n_records):
     records = [b"WARC/1.1\r\n" + b"x" * 300] * n_records
-    assert [record for _, record in warc.decompress_records(warc.compress_records(records))] == records
+    assert unpacked(packed(records)) == records and packed(records).startswith(DICTIONARY_FRAME)
+
+
+def test_every_archive_starts_with_a_dictionary_however_few_its_records(spark, tmp_path):
+    rows = [(at, None, page(at) * 800) for at in range(3)] + [(3, None, None)]
+    files = write(spark, tmp_path / "a b%é", rows, archive_bytes=300_000)
+    assert len(files) > 1 and {file.read_bytes()[:4] for file in files} == {DICTIONARY_FRAME}
+    assert warc.read_archives(spark, str(files[0].parent)).count() == 4
+
+
+def test_a_stopped_write_is_refused(spark, tmp_path, full_disk):
+    with full_disk(warc.KIND.encode()), pytest.raises(OSError, match="No space"):
+        write(spark, tmp_path, [(at, None, page(at)) for at in range(40)], archive_bytes=20_000)
+    assert list((tmp_path / "warc").glob("*.warc.zst"))
+    with pytest.raises(ValueError, match="no saved complete set"):
+        warc.read_archives(spark, str(tmp_path / "warc"))
+    with pytest.raises(FileExistsError):
+        write(spark, tmp_path, [])
+
+
+def test_lost_records_and_files_fail_the_read(spark, tmp_path):
+    # An archive is cut between two records, and then removed, on purpose.
+    (file,) = write(spark, tmp_path, [(at, None, page(at)) for at in range(10)])
+    records = warc.read_archives(spark, str(file.parent))
+    file.write_bytes(file.read_bytes()[: max(row.offset for row in records.collect())])
+    with pytest.raises(PythonException, match="number of records"):
+        records.count()
+    file.unlink()
+    with pytest.raises(PythonException, match="FileNotFoundError"):
+        records.count()
 
 
 def test_no_pages_give_no_records(spark, tmp_path):
