@@ -1,6 +1,6 @@
 """Remove the passages that an earlier document already has, by suffix arrays over a prefix-free parse.
 
-Documents are dealt into chunks. Chunks and buckets then exchange packed records in two steps:
+Documents are dealt into chunks. Chunks and buckets then exchange parcels of records in two steps:
 
 1. Chunks count their triggers, and buckets answer which occur more than once. Only phrases that close with
    such a trigger can be part of a repeat, so unique text is never sorted.
@@ -19,16 +19,15 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame, GroupedData
 
 from moodstream.execution import materialize
 from moodstream.llm.batches import binary_array, list_array, mix, odd_multipliers, offsets_of, raw_bytes, run_starts
 from moodstream.llm.frames import group_count, id_and_text, random_group
+from moodstream.llm.parcels import FAN_OUT, PARCELS, Exchange, receive
 from moodstream.llm.prefix_free import Parse, Parser, first_documents
 from moodstream.session import ship_library
 
-MESSAGES = "recipient int, sender int, records binary"
 RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 TRIGGER = np.dtype([("hash", np.uint32), ("count", np.uint16)])
 REPEAT = np.dtype([("trigger", np.uint32), ("suffixes", np.uint32)])
@@ -38,36 +37,41 @@ SORTED_PHRASES = 1 << 14
 
 
 def remove_repeats(
-    docs: DataFrame, match_bytes: int = 50, chunk_bytes: int = 4 << 20, hot_trigger_count: int = 20_000
+    docs: DataFrame,
+    match_bytes: int = 50,
+    chunk_bytes: int = 4 << 20,
+    hot_trigger_count: int = 20_000,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """``doc_id, n_bytes, removed, kept`` for each row of ``docs(doc_id, text)``, whose texts are taken as UTF-8.
 
     A byte is removed if it lies in a string of ``match_bytes`` that also starts in a document with a smaller
     id. Strings are compared byte for byte, on the input. ``removed`` lists the maximal ``[start, end)`` byte
-    ranges and ``kept`` is the rest; it is binary, since a range may end inside a character. The other two
-    arguments bound a task's memory and do not change the result.
+    ranges and ``kept`` is the rest; it is binary, since a range may end inside a character. The other
+    arguments bound a task's memory and rows, and do not change the result.
 
     Null text is empty. A repeat within one document stays, as does one between rows with the same id, and
-    repeated rows get equal results. A null id counts as the greatest. No rows give none.
+    repeated rows get equal results. A null id counts as the greatest. A very long text is searched whole, in one
+    chunk. Other columns are ignored whatever their names. No rows give none.
     """
-    rows = id_and_text(docs)
     ship_library(docs.sparkSession)
-    job = _Job(Parser(match_bytes), group_count(rows, "text", chunk_bytes), min(hot_trigger_count, MAX_COUNT))
+    exchange = Exchange(group_count(id_and_text(docs), "text", chunk_bytes), fan_out)
+    job = _Job(Parser(match_bytes), exchange, min(hot_trigger_count, MAX_COUNT))
 
     def chunks() -> GroupedData:
         return id_and_text(docs).withColumn("chunk", random_group(job.n_buckets, "doc_id", "text")).groupBy("chunk")
 
-    def at_chunks(step: Callable, inbox: DataFrame, schema: str) -> DataFrame:
-        with_inboxes = chunks().cogroup(inbox.groupBy("recipient"))
-        return with_inboxes.applyInArrow(lambda key, own, messages: step(key[0].as_py(), _Chunk(own), messages), schema)
+    def at_chunks(step: Callable, parcels: DataFrame, kind: np.dtype, schema: str) -> DataFrame:
+        with_inboxes = chunks().cogroup(exchange.deliver(parcels, kind))
+        return with_inboxes.applyInArrow(lambda key, own, inbox: step(key[0].as_py(), _Chunk(own), inbox), schema)
 
-    def at_buckets(step: Callable, inbox: DataFrame) -> DataFrame:
-        return inbox.groupBy("recipient").applyInArrow(lambda key, messages: step(key[0].as_py(), messages), MESSAGES)
+    def at_buckets(step: Callable, parcels: DataFrame, kind: np.dtype) -> DataFrame:
+        return exchange.deliver(parcels, kind).applyInArrow(lambda key, inbox: step(key[0].as_py(), inbox), PARCELS)
 
-    triggers = chunks().applyInArrow(lambda key, own: job.send_triggers(key[0].as_py(), _Chunk(own)), MESSAGES)
-    repeated_triggers = materialize(at_buckets(job.find_repeated_triggers, triggers), "repeated-triggers")
-    repeats = at_buckets(job.find_repeats, at_chunks(job.send_phrases, repeated_triggers, MESSAGES))
-    return at_chunks(job.cut, repeats, RESULT)
+    triggers = chunks().applyInArrow(lambda key, own: job.send_triggers(key[0].as_py(), _Chunk(own)), PARCELS)
+    repeated_triggers = materialize(at_buckets(job.find_repeated_triggers, triggers, TRIGGER), "repeated-triggers")
+    phrases = at_chunks(job.send_phrases, repeated_triggers, TRIGGER, PARCELS)
+    return at_chunks(job.cut, at_buckets(job.find_repeats, phrases, job.sent_phrase), REPEAT, RESULT)
 
 
 class _Chunk:
@@ -82,9 +86,13 @@ class _Chunk:
 @dataclass(frozen=True)
 class _Job:
     parser: Parser
-    n_buckets: int
+    exchange: Exchange
     hot_count: int
 
+    @property
+    def n_buckets(self) -> int:
+        return self.exchange.n_parties
+
     @cached_property
     def sent_phrase(self) -> np.dtype:
         fields = [("slice", np.uint16), ("doc_id", np.int64), ("trigger", np.uint32)]
@@ -95,15 +103,15 @@ class _Job:
         starts = run_starts(keys)
         records = np.zeros(len(starts), TRIGGER)
         records["hash"], records["count"] = keys[starts], np.minimum(np.diff(np.append(starts, len(keys))), MAX_COUNT)
-        return _messages(records, keys[starts] >> 32, own)
+        return self.exchange.send(records, keys[starts] >> 32, own)
 
     def find_repeated_triggers(self, bucket: int, inbox: pa.Table) -> pa.Table:
         """Hashes that collide only send some phrases to be sorted in vain."""
-        records, senders = _open(inbox, TRIGGER)
+        records, senders = receive(inbox, TRIGGER)
         which = np.unique(records["hash"], return_inverse=True)[1]
         records["count"] = np.minimum(np.bincount(which, records["count"]), MAX_COUNT)[which]
         repeated = records["count"] > 1
-        return _messages(records[repeated], senders[repeated], bucket)
+        return self.exchange.send(records[repeated], senders[repeated], bucket)
 
     def send_phrases(self, own: int, chunk: _Chunk, inbox: pa.Table) -> pa.Table:
         parse = self.parser.parse(chunk.data, chunk.offsets)
@@ -119,18 +127,18 @@ class _Job:
 
     def find_repeats(self, bucket: int, inbox: pa.Table) -> pa.Table:
         if bucket < 0:
-            return _messages(*_open(inbox, REPEAT), bucket)
-        records, senders = _open(_recoded(inbox, zstandard.ZstdDecompressor().decompress), self.sent_phrase)
+            return self.exchange.send(*receive(inbox, REPEAT), bucket)
+        records, senders = receive(inbox, self.sent_phrase)
         repeats = np.zeros(len(records), REPEAT)
         repeats["trigger"] = records["trigger"]
         slices = records["slice"] % -(-len(records) // SORTED_PHRASES)
         for some in (np.flatnonzero(slices == number) for number in np.unique(slices)):
             repeats["suffixes"][some] = self.parser.repeated_suffixes(records["phrase"][some], records["doc_id"][some])
         found = repeats["suffixes"] > 0
-        return _messages(repeats[found], senders[found], bucket)
+        return self.exchange.send(repeats[found], senders[found], bucket)
 
     def cut(self, _: int, chunk: _Chunk, inbox: pa.Table) -> pa.Table:
-        repeats = _open(inbox, REPEAT)[0]
+        repeats = receive(inbox, REPEAT)[0]
         starts_repeat = np.zeros(len(chunk.data), bool)
         for distance in range(self.parser.gap):
             starts_repeat[repeats["trigger"][repeats["suffixes"] & np.uint32(1 << distance) > 0] - distance] = True
@@ -162,7 +170,6 @@ class _Job:
     def _phrase_messages(self, chunk: _Chunk, parse: Parse, routes: np.ndarray | None, own: int) -> pa.Table:
         """Send each phrase by its route, or else by its bytes. Copies within the chunk are settled at once.
 
-        Phrases are most of the shuffle, and its own codec hardly shrinks short texts, so they go compressed.
         What is settled travels back to the chunk through a bucket of its own, with a negative number.
         """
         records = np.zeros(len(parse.trigger), self.sent_phrase)
@@ -177,9 +184,8 @@ class _Job:
         records = records[first]
         routes = _content_hashes(records["phrase"]["context"]) if routes is None else routes[first]
         records["slice"] = routes >> np.uint64(48)
-        sent = _messages(records, (routes % np.uint64(self.n_buckets)).astype(np.int64), own)
-        sent = _recoded(sent, zstandard.ZstdCompressor(level=1).compress)
-        return pa.concat_tables([sent, _messages(settled, np.full(len(settled), -1 - own), own)])
+        sent = self.exchange.send(records, (routes % np.uint64(self.n_buckets)).astype(np.int64), own)
+        return pa.concat_tables([sent, self.exchange.send(settled, np.full(len(settled), -1 - own), own)])
 
 
 def _content_hashes(contexts: np.ndarray) -> np.ndarray:
@@ -188,34 +194,9 @@ def _content_hashes(contexts: np.ndarray) -> np.ndarray:
 
 def _look_up_counts(keys: np.ndarray, inbox: pa.Table) -> np.ndarray:
     """What the buckets answered for each trigger key, or 0."""
-    answers, buckets = _open(inbox, TRIGGER)
+    answers, buckets = receive(inbox, TRIGGER)
     answered = (buckets << 32) | answers["hash"]
     order = np.argsort(answered)
     answered, counts = np.append(answered[order], LAST_ID), np.append(answers["count"][order], 0)
     places = np.searchsorted(answered, keys)
     return np.where(answered[places] == keys, counts[places], 0)
-
-
-def _messages(records: np.ndarray, recipients: np.ndarray, sender: int) -> pa.Table:
-    """One row for each recipient, with its records packed together."""
-    order = np.argsort(recipients, kind="stable")
-    starts = run_starts(recipients[order])
-    return pa.table(
-        {
-            "recipient": recipients[order[starts]].astype(np.int32),
-            "sender": np.full(len(starts), sender, np.int32),
-            "records": binary_array(records[order].view(np.uint8), np.append(starts, len(order)) * records.itemsize),
-        }
-    )
-
-
-def _recoded(messages: pa.Table, code: Callable[[bytes], bytes]) -> pa.Table:
-    records = pa.array(map(code, messages["records"].to_pylist()), pa.binary())
-    return messages.set_column(messages.column_names.index("records"), "records", records)
-
-
-def _open(inbox: pa.Table, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """The records of all messages, and the sender of each."""
-    data, offsets = raw_bytes(inbox["records"].combine_chunks())
-    senders = np.repeat(inbox["sender"].to_numpy().astype(np.int64), np.diff(offsets) // kind.itemsize)
-    return data.copy().view(kind), senders

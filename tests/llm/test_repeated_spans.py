@@ -6,10 +6,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from moodstream.llm import queries, repeated_spans
+from moodstream.llm import parcels, queries, repeated_spans
 from moodstream.llm.prefix_free import Parser
+from moodstream.session import ship_library
 from tests.llm import made_up
 
 
@@ -53,6 +55,32 @@ def test_cuts_equal_a_lookup_of_every_string(spark, match_bytes, chunk_bytes, ho
     assert made_up.in_any_order(cuts) == made_up.in_any_order(expected_cuts(rows, match_bytes))
 
 
+def test_cuts_are_the_same_when_parcels_take_several_hops(spark):
+    rows = repetitive_rows()
+    found = repeated_spans.remove_repeats(made_up.documents(spark, rows), chunk_bytes=1500, fan_out=3)
+    cuts = [(row.doc_id, row.n_bytes, list(map(tuple, row.removed)), bytes(row.kept)) for row in found.collect()]
+    assert made_up.in_any_order(cuts) == made_up.in_any_order(expected_cuts(rows, 50))
+
+
+def test_four_times_the_parties_exchange_four_times_the_parcels_in_a_hop(spark):
+    def n_parcels(n_parties):
+        exchange, everyone = parcels.Exchange(n_parties, fan_out=4), np.arange(n_parties)
+        sent = pa.concat_tables(exchange.send(1000 * sender + everyone, everyone, sender) for sender in everyone)
+
+        def opened(key, inbox):
+            records, senders = parcels.receive(inbox, np.int64)
+            is_right = sorted(senders) == list(everyone) and (records == 1000 * senders + key[0].as_py()).all()
+            return pa.table({"n": [inbox.num_rows], "is_right": [bool(is_right)]})
+
+        inboxes = exchange.deliver(spark.createDataFrame(sent), np.int64)
+        found = inboxes.applyInArrow(opened, "n long, is_right boolean").collect()
+        assert [row.is_right for row in found] == [True] * n_parties
+        return sent.num_rows, sum(row.n for row in found)
+
+    ship_library(spark)
+    assert (n_parcels(16), n_parcels(64)) == ((64, 64), (256, 256))
+
+
 def test_very_long_texts_are_cut_whole(spark):
     text = made_up.prose(1, 150_000)
     rows = [(1, text), (2, f"#{text}#"), (3, "q" * 300_000), (4, "q" * 200_000)]
