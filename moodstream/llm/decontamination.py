@@ -26,6 +26,8 @@ from moodstream.llm.frames import FILTER_PROBES, filter_bits, id_and_text, text_
 from moodstream.session import ship_library
 
 WINDOWS = "id long, start long, words array<long>, seeds array<long>"
+# The scripts that are written without spaces between words.
+UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
 HASHED_BYTES = 1 << 20
 FILTER_BITS_PER_SEED = 256
 MAX_FILTER_WORDS = 1 << 21
@@ -33,21 +35,18 @@ MAX_FILTER_WORDS = 1 << 21
 
 @dataclass(frozen=True)
 class SpacedSeeds:
-    """Windows have ``window_words``, or as many as a shorter item. Items under ``min_words`` are not sought."""
+    """Windows have ``window_words``, or as many as a shorter item; every item with a word is sought."""
 
     window_words: int = 13
     max_substitutions: int = 2
-    min_words: int = 6
 
     def __post_init__(self) -> None:
-        if not 2 <= self.min_words <= self.window_words or not 0 <= self.max_substitutions <= self.window_words - 2:
+        if not 0 <= self.max_substitutions <= self.window_words - 2:
             raise ValueError("A window needs at least two words that are not substituted.")
 
     def substitutions(self, width: int) -> int:
-        """What a window of ``width`` may differ in: all substitutions at full width, none at the least."""
-        if width == self.window_words:
-            return self.max_substitutions
-        return self.max_substitutions * (width - self.min_words) // (self.window_words - self.min_words)
+        """What a window of ``width`` may differ in: the same share of its words at every width."""
+        return self.max_substitutions * width // self.window_words
 
     def seeds(self, hashes: np.ndarray, width: int) -> Iterator[np.ndarray]:
         """For each mask, the seed of the window that starts at each word."""
@@ -65,14 +64,16 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = Sp
 
     ``docs`` is ``doc_id, text`` and ``benchmark`` is ``item_id, text``. Words are split at ASCII white space,
     lower-cased and stripped of all but letters, marks and digits; ``[start, end)`` counts those that are left.
-    ``item_id`` is the smallest item among the closest matches.
+    In scripts without spaces, each character is a word. ``item_id`` is the smallest item among the closest matches.
+    An item of a few common words overlaps many documents, so leave bare answers out of the benchmark.
 
     A Bloom filter of at most 16 MiB keeps windows without a benchmark seed out of the shuffle. The rest are
     joined with the benchmark's seeds and compared word by word, so the benchmark may have any size.
 
     Null texts have no words. Repeated documents and items change nothing, and rows that share an id pool their
     overlaps. A document without an id cannot be reported and is skipped; an item without one is sought all the
-    same. If either table is empty, so is the result.
+    same. Very long texts are searched whole. Other columns are ignored whatever their names. If either table is
+    empty, so is the result.
     """
     spark = docs.sparkSession
     ship_library(spark)
@@ -92,7 +93,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = Sp
     hits = windows.select("id", "start", "words", F.explode("seeds").alias("seed")).join(sought, "seed")
     width = F.size("words")
     unequal = F.size(F.filter(F.zip_with("words", "item_words", lambda own, item: ~own.eqNullSafe(item)), lambda x: x))
-    allowed = F.get(F.lit([max(0, seeds.substitutions(n)) for n in range(seeds.window_words + 1)]), width)
+    allowed = F.get(F.lit([seeds.substitutions(n) for n in range(seeds.window_words + 1)]), width)
     return (
         hits.withColumn("substitutions", unequal)
         .where(F.col("substitutions") <= allowed)
@@ -131,15 +132,19 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
     return docs.join(contaminated, "doc_id", "left_anti").select(*(f"`{name}`" for name in docs.columns))
 
 
+def _words(texts: pa.Array) -> HashedWords:
+    return HashedWords.of(pc.replace_substring_regex(texts, UNSPACED, r" \0 "), _normalise)
+
+
 def _normalise(words: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(pc.utf8_lower(words), r"[^\pL\pM\pN]+", "")
 
 
 def _item_windows(seeds: SpacedSeeds, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, HASHED_BYTES):
-        words = HashedWords.of(batch["text"], _normalise)
+        words = _words(batch["text"])
         widths = np.minimum(words.counts, seeds.window_words)
-        for width in np.unique(widths[widths >= seeds.min_words]).tolist():
+        for width in np.unique(widths[widths > 0]).tolist():
             starts = ranges(words.offsets[:-1][widths == width], words.counts[widths == width] - width + 1)
             all_seeds = np.column_stack([own[starts] for own in seeds.seeds(words.hashes, width)])
             yield _windows(batch, words, width, starts, all_seeds, np.ones(all_seeds.shape, bool))
@@ -149,7 +154,7 @@ def _hit_windows(
     seeds: SpacedSeeds, widths: Sequence[int], bloom: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, HASHED_BYTES):
-        words = HashedWords.of(batch["text"], _normalise)
+        words = _words(batch["text"])
         for width in widths:
             by_mask = list(seeds.seeds(words.hashes, width))
             passed = [_passing(bloom.value, own) for own in by_mask]

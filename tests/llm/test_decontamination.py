@@ -11,7 +11,8 @@ from tests.llm import made_up
 
 
 def plain_words(text):
-    stripped = (regex.sub(r"[^\p{L}\p{M}\p{N}]", "", word.lower()) for word in regex.split("[ \t-\r]", text or ""))
+    words = regex.findall(r"[\p{Han}\p{Hiragana}]|[^ \t-\r\p{Han}\p{Hiragana}]+", text or "")
+    stripped = (regex.sub(r"[^\p{L}\p{M}\p{N}]", "", word.lower()) for word in words)
     return [word for word in stripped if word]
 
 
@@ -21,10 +22,10 @@ def expected_overlaps(rows, items, seeds=SpacedSeeds()):
     for item_id, item in ((key, plain_words(text)) for key, text in items):
         width = min(len(item), seeds.window_words)
         for doc_id, words in ((key, plain_words(text)) for key, text in rows if key is not None):
-            for start in range(len(words) - width + 1 if width >= seeds.min_words else 0):
+            for start in range(len(words) - width + 1 if width else 0):
                 window = words[start : start + width]
                 unequal = min(sum(map(str.__ne__, window, item[at:])) for at in range(len(item) - width + 1))
-                if unequal <= seeds.substitutions(width):
+                if unequal * seeds.window_words <= seeds.max_substitutions * width:
                     key = doc_id, start, start + width
                     found[key] = min(found.get(key, (99, 0)), (unequal, item_id))
     return sorted((*key, item_id, unequal) for key, (unequal, item_id) in found.items())
@@ -61,6 +62,17 @@ def test_overlaps_equal_a_comparison_of_all_windows(spark):
     assert clean.count() == sum(key not in contaminated for key, _ in rows)
 
 
+def test_short_and_unspaced_items_are_sought(spark):
+    # Made-up quiz questions.
+    questions = ["Who painted the Mona Lisa?", "蒙娜丽莎是谁画的？"]
+    questions += [" ".join(f"w{n_words}x{at}" for at in range(n_words)) for n_words in range(1, 5)]
+    rows = [(at, f"{made_up.prose(at, 9)} {question} {made_up.prose(9, at)}") for at, question in enumerate(questions)]
+    rows += [(10, questions[0]), (11, "他问：蒙娜丽莎是谁画的呢"), (12, "Who painted the barn?"), (13, "丽莎是画家。")]
+    found = decontamination.contamination_report(made_up.documents(spark, rows), benchmark(spark, enumerate(questions)))
+    expected = {**{at: at for at in range(len(questions))}, 10: 0, 11: 1, 12: None, 13: None}
+    assert {row.doc_id: row.first_item_id for row in found.collect()} == expected
+
+
 def test_a_passage_at_the_end_of_a_very_long_text_and_an_item_without_id(spark):
     item = made_up.prose(1, 13)
     docs = made_up.documents(spark, [(1, f"{made_up.prose(2, 300_000)} {item}")])
