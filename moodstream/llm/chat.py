@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from moodstream.execution import materialize, scratch_tables
 from moodstream.functions.arrays import bind
-from moodstream.llm.frames import text_or_empty
+from moodstream.llm.frames import likely_among, surely_not_among, text_or_empty
 
 HASHES = ("hash_a", "hash_b")
 PREFIX = ("n_turns", *HASHES)
-PART = ("conv_id", "part")
+PART, STRETCH, TURN = ("conv_id", "part"), ("conv_id", "stretch"), ("conv_id", "turn", "content")
+FIRST_NUMBER = -(2**63)
 UNKNOWN_ROLE = "unknown"
 
 
@@ -30,6 +31,13 @@ class ChatTemplate:
     after_text: str = "<|im_end|>\n"
     trained_role: str = "assistant"
 
+    def escaped(self, content: Column) -> Column:
+        """Put a backslash behind the first character of each marker in a text, so that it cannot forge a turn."""
+        for marker in dict.fromkeys(own.strip() for own in (self.before_role, self.after_role, self.after_text)):
+            if len(marker) > 1:
+                content = F.replace(content, F.lit(marker), F.lit(f"{marker[0]}\\{marker[1:]}"))
+        return content
+
 
 def format_conversations(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 1024
@@ -39,21 +47,27 @@ def format_conversations(
     A conversation is its turns in order of ``turn``; the numbers themselves do not matter. It is dropped if
     its roles and texts begin a longer conversation, or equal those of one with a smaller ``conv_id``.
 
-    Gives ``conv_id, part, n_turns, text, trained_spans``. Each ``turns_per_part`` turn numbers make one
-    row, so an endless conversation never has to fit one task; join its parts in order to get all of it.
+    Gives ``conv_id, part, n_turns, text, trained_spans``. Each ``turns_per_part`` turns make one row, so an
+    endless conversation never has to fit one task; join its parts in order to get all of it.
     ``trained_spans`` are the ``[start, end)`` character ranges of the trained role's texts with their ending.
+    The template's markers are escaped where a role or text holds them, and a role loses its line breaks.
 
     Repeated rows count once. Rows that share a turn number get a fixed order by their content, and a null
-    number counts as -1. A null role is ``unknown`` and a null text is empty. Rows without ``conv_id`` belong
-    to no conversation and are left out. No rows give none.
+    number comes first. A null role is ``unknown`` and a null text is empty; very long texts are rendered whole. Rows
+    without ``conv_id`` belong to no conversation and are left out. Other columns are ignored whatever their names.
+    No rows give none.
     """
-    rows = _turns_in_parts(turns, turns_per_part)
+    rows = _described_turns(turns, template)
     with scratch_tables(turns.sparkSession, "chat") as store:
-        prefixes = store(_prefix_hashes(store(rows.select(*PART, "turn", "content").distinct())))
-        kept_parts = prefixes.select(*PART).distinct().join(_maximal_conversations(prefixes), "conv_id", "left_semi")
+        stretch = F.call_function("div", F.col("turn"), F.lit(turns_per_part)).alias("stretch")
+        prefixes = store(_prefix_hashes(store(rows.select(*TURN, stretch).distinct())))
+        part = F.call_function("div", F.col("n_turns") - 1, F.lit(turns_per_part)).alias("part")
+        places = prefixes.select(*TURN, part)
+        later_turns = materialize(places.where(F.col("part") > 0), "later-turns")
+        kept_parts = places.select(*PART).distinct().join(_maximal_conversations(prefixes), "conv_id", "left_semi")
         kept_parts = materialize(kept_parts, "maximal-chats")
     in_order = F.sort_array(F.collect_set(F.struct("turn", "content", "role", "text")))
-    parts = rows.groupBy(*PART).agg(in_order.alias("turns"))
+    parts = _in_parts(rows, later_turns).groupBy(*PART).agg(in_order.alias("turns"))
     return parts.join(kept_parts, list(PART), "left_semi").select(
         *PART,
         F.size("turns").cast("long").alias("n_turns"),
@@ -62,41 +76,45 @@ def format_conversations(
     )
 
 
-def _turns_in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    number = F.coalesce(F.col("turn").cast("long"), F.lit(-1))
+def _described_turns(turns: DataFrame, template: ChatTemplate) -> DataFrame:
     role, text = F.coalesce("role", F.lit(UNKNOWN_ROLE)), text_or_empty()
     return turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
-        F.call_function("div", number, F.lit(turns_per_part)).alias("part"),
-        number.alias("turn"),
+        F.coalesce(F.col("turn").cast("long"), F.lit(FIRST_NUMBER)).alias("turn"),
         F.unhex(F.sha2(F.concat_ws(":", F.length(role), role, text), 256)).alias("content"),
-        role.alias("role"),
-        text.alias("text"),
+        template.escaped(F.translate(role, "\r\n", "  ")).alias("role"),
+        template.escaped(text).alias("text"),
     )
 
 
+def _in_parts(rows: DataFrame, later_turns: DataFrame) -> DataFrame:
+    """Add ``part``. Only the few turns that may lie beyond a first part are shuffled to find theirs."""
+    keyed, later = (own.withColumn("key", F.struct(*TURN)) for own in (rows, later_turns))
+    looked_up = likely_among(keyed, "key", later).join(later.select("key", "part"), "key", "left")
+    return surely_not_among(keyed, "key", later).unionByName(looked_up, allowMissingColumns=True).fillna({"part": 0})
+
+
 def _prefix_hashes(digests: DataFrame) -> DataFrame:
-    """``conv_id, part, n_turns, hash_a, hash_b`` for the first one, two, three ... turns of each conversation.
+    """Each turn with ``n_turns, hash_a, hash_b``, the length and the hash of the conversation up to it.
 
-    The 128-bit hash rolls: a prefix's is that of the prefix before it, XOR a hash of the new turn and its
-    position. Positions and hashes run within a part and are then carried on by the parts' totals.
+    The 128-bit hash rolls: a prefix's is that of the prefix before it, XOR a hash of the new turn and its position.
+    Positions and hashes run within a ``stretch`` of turn numbers and are then carried on by the stretches' totals.
     """
-    contents = digests.withColumn("position", F.row_number().over(Window.partitionBy(*PART).orderBy("turn", "content")))
-    earlier_parts = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = digests.groupBy(*PART).agg(F.count("*").alias("size"))
-    offsets = sizes.select(*PART, F.coalesce(F.sum("size").over(earlier_parts), F.lit(0)).alias("offset"))
-    n_turns = F.col("offset") + F.col("position")
-    terms = contents.join(offsets, list(PART)).select(
-        *PART, n_turns.alias("n_turns"), *(F.xxhash64(F.lit(name), n_turns, "content").alias(name) for name in HASHES)
-    )
-
-    totals = terms.groupBy(*PART).agg(*(F.bit_xor(name).alias(name) for name in HASHES))
+    within = Window.partitionBy(*STRETCH)
+    earlier = Window.partitionBy("conv_id").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    contents = digests.withColumn("position", F.row_number().over(within.orderBy("turn", "content")))
+    sizes = digests.groupBy(*STRETCH).agg(F.count("*").alias("size"))
+    offsets = sizes.select(*STRETCH, F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("offset"))
+    placed = contents.join(offsets, list(STRETCH)).withColumn("n_turns", F.col("offset") + F.col("position"))
+    terms = placed.withColumns({name: F.xxhash64(F.lit(name), "n_turns", "content") for name in HASHES})
+
+    totals = terms.groupBy(*STRETCH).agg(*(F.bit_xor(name).alias(name) for name in HASHES))
     carries = totals.select(
-        *PART, *(F.coalesce(F.bit_xor(name).over(earlier_parts), F.lit(0)).alias(f"carried_{name}") for name in HASHES)
+        *STRETCH, *(F.coalesce(F.bit_xor(name).over(earlier), F.lit(0)).alias(f"carried_{name}") for name in HASHES)
     )
-    so_far = Window.partitionBy(*PART).orderBy("n_turns").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = within.orderBy("n_turns").rowsBetween(Window.unboundedPreceding, 0)
     rolled = (F.bit_xor(name).over(so_far).bitwiseXOR(F.col(f"carried_{name}")).alias(name) for name in HASHES)
-    return terms.join(carries, list(PART)).select(*PART, "n_turns", *rolled)
+    return terms.join(carries, list(STRETCH)).select(*TURN, "n_turns", *rolled)
 
 
 def _maximal_conversations(prefixes: DataFrame) -> DataFrame:
