@@ -18,11 +18,17 @@ SYMBOLS = "#*$%&|<>"
 SENTENCE_END = r"""[.!?…;:؟۔।]["'”’»)\]]*(?:\s|$)|[。！？]"""
 MARK_RUN = r"[!?#*$%&<>=~^]{2,}"
 MENU_SEPARATOR = r"(?<!\S)[|>»›•·/](?!\S)"
+NO_WORD = r"[^\p{L}\p{N}]*"
 # Lines that consist of nothing but the label of a link or button, or a counter.
 MENU_LABEL = (
-    r"(?i)^\W*(?:home|menu|next|previous|back to top|skip to (?:main )?content|read more|share|search|log ?in|"
-    r"sign (?:in|up)|contact(?: us)?|about(?: us)?|[\d.,]+[km]? (?:likes|shares|comments|views))\W*$"
+    rf"(?i)^{NO_WORD}(?:home|menu|next|previous|back to top|skip to (?:main )?content|read more|share|search|log ?in|"
+    rf"sign (?:in|up)|contact(?: us)?|about(?: us)?|\d[\d.,]*[km]? (?:likes|shares|comments|views)){NO_WORD}$"
 )
+# The mark of a legal footer in any language: a copyright sign next to a year.
+YEAR = r"(?:19|20)\d\d(?!\d)"
+COPYRIGHT = rf"(?:©\D{{0,40}}|\([cC]\) ?){YEAR}|{YEAR} ?©"
+# Words that are no prose in any language: links, addresses, and those of capitals and digits alone.
+TAG_WORD = r"(?<!\S)(?:[^\s\p{L}\p{N}]*+[\p{Lu}\p{N}][^\s\p{Ll}\p{Lo}]*+(?!\S)|www\.|[^\s:@]*+(?:://|@))"
 # Phrases of cookie banners, legal footers and placeholders.
 BOILERPLATE = (
     "all rights reserved",
@@ -50,6 +56,7 @@ class QualityRules:
     max_lost_percent: int = 40
     max_mark_run_percent: int = 30
     max_separator_percent: int = 15
+    max_tag_percent: int = 50
     max_boilerplate_words: int = 40
     boilerplate: tuple[str, ...] = BOILERPLATE
 
@@ -58,6 +65,7 @@ def assess(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """``doc_id`` and all fields of ``verdict`` for each row of ``docs(doc_id, text)``, without a shuffle.
 
     Rows are judged one by one: repeated rows get equal verdicts, a null id stays null, no rows give none.
+    Null text is empty, very long texts are judged whole, and other columns are ignored whatever their names.
     """
     return docs.select("doc_id", F.inline(F.array(verdict(text_or_empty(), rules))))
 
@@ -79,8 +87,8 @@ def verdict(text: Column, rules: QualityRules = QualityRules()) -> Column:
 
     ``n_boilerplate_lines``, ``n_navigation_lines`` and ``n_punctuation_lines`` count the lines that
     ``line_fault`` fails. ``clean_text`` is the text without them, and ``n_lost_words`` their words. ``kept``
-    is false if the base failed or too many words were lost; a value just at a limit passes. Empty and blank
-    texts have no words and fail the base. Time grows with ``n log n`` of the words, however repetitive.
+    is false if the base failed, too many words were lost or too few are left; a value just at a limit passes. Empty
+    and blank texts have no words and fail the base. Time grows with ``n log n`` of the words, however repetitive.
     """
 
     def judge(lines: Column) -> Column:
@@ -108,7 +116,8 @@ def verdict(text: Column, rules: QualityRules = QualityRules()) -> Column:
         repetitive = 100 * found.n_repeat_words > rules.max_repeat_percent * found.n_words
         base_failed = (found.n_words < rules.min_words) | repetitive
         intact = 100 * found.n_lost_words <= rules.max_lost_percent * found.n_words
-        return found.withField("base_failed", base_failed).withField("kept", ~base_failed & intact)
+        long_enough = found.n_words - found.n_lost_words >= rules.min_words
+        return found.withField("base_failed", base_failed).withField("kept", ~base_failed & intact & long_enough)
 
     def describe(line: Column) -> Column:
         return bind(
@@ -124,21 +133,25 @@ def verdict(text: Column, rules: QualityRules = QualityRules()) -> Column:
 def line_fault(line: Column, n_words: Column, rules: QualityRules = QualityRules()) -> Column:
     """The first kind of rule that a line fails, or null. A blank line fails none.
 
-    ``boilerplate``: a short line with a stock phrase. ``navigation``: a menu label, or two or more
-    free-standing separators that make up too much of the line. ``punctuation``: no sentence ends anywhere
-    in the line, or it has two or more runs of marks such as ``!!`` and ``###``, too many for its words.
+    ``boilerplate``: a short line with a stock phrase or a dated copyright sign. ``navigation``: a menu label, or two
+    or more free-standing separators that make up too much of the line. ``punctuation``: no sentence ends anywhere
+    in the line, or it has two or more runs of marks such as ``!!`` and ``###``, too many for its words. A short line
+    that passes all these is ``boilerplate`` after all if three or more of its words, and too many, are links,
+    addresses, numbers or capitals. Only the stock phrases and the labels depend on a language.
     """
 
-    def crowded_with(pattern: str, max_percent: int) -> Column:
+    def crowded_with(pattern: str, max_percent: int, at_least: int = 2) -> Column:
         found = F.regexp_count(line, F.lit(pattern)).cast("long")
-        return bind(found, lambda count: (count >= 2) & (100 * count > max_percent * n_words.cast("long")))
+        return bind(found, lambda count: (count >= at_least) & (100 * count > max_percent * n_words.cast("long")))
 
+    is_short = n_words <= rules.max_boilerplate_words
     stock_phrase = line.rlike("(?iu)" + "|".join(map(re.escape, rules.boilerplate))) if rules.boilerplate else False
     return (
         F.when(n_words == 0, F.lit(None).cast("string"))
-        .when((n_words <= rules.max_boilerplate_words) & stock_phrase, "boilerplate")
+        .when(is_short & (line.rlike(COPYRIGHT) | stock_phrase), "boilerplate")
         .when(line.rlike(MENU_LABEL) | crowded_with(MENU_SEPARATOR, rules.max_separator_percent), "navigation")
         .when(~line.rlike(SENTENCE_END) | crowded_with(MARK_RUN, rules.max_mark_run_percent), "punctuation")
+        .when(is_short & crowded_with(TAG_WORD, rules.max_tag_percent, at_least=3), "boilerplate")
     )
 
 

@@ -1,8 +1,11 @@
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections import Counter
 
+import regex
+
 from moodstream.llm import quality, queries
 from tests.llm import made_up
 
@@ -20,6 +23,54 @@ def measures(text):
     return len(words), sum(map(len, words)), n_symbols, len(lines) - len(set(lines)), repeated, failed
 
 
+def is_bad_line(line):
+    """The line rules, word by word."""
+    words = WORD.findall(line)
+    label = regex.sub(r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "", line).lower()
+
+    def too_many(count, percent, at_least=2):
+        return count >= at_least and 100 * count > percent * len(words)
+
+    def ends_sentence(word):
+        return word.rstrip("\"'”’»)]").endswith(tuple(".!?…;:؟۔।")) or not set(word).isdisjoint("。！？")
+
+    def is_tag(word):
+        kinds = {unicodedata.category(character) for character in word if character.isalnum()}
+        return bool(kinds) and kinds <= {"Lu", "Nd"} or word.startswith("www.") or "://" in word or "@" in word
+
+    is_dated = re.search(r"(©[^0-9]*|\(c\) ?)(19|20)[0-9]{2}\b|(19|20)[0-9]{2} ?©", line.lower())
+    is_stock = is_dated or any(phrase in line.lower() for phrase in quality.BOILERPLATE)
+    return bool(words) and (
+        (len(words) <= 40 and (bool(is_stock) or too_many(sum(map(is_tag, words)), 50, at_least=3)))
+        or label in ("home", "menu", "next", "previous", "read more", "share", "search", "contact", "about")
+        or too_many(sum(word in set("|>»›•·/") for word in words), 15)
+        or not any(map(ends_sentence, words))
+        or too_many(len(re.findall(r"[!?#*$%&<>=~^]{2,}", line)), 30)
+    )
+
+
+def plain_verdict(text):
+    clean = "\n".join(line for line in text.split("\n") if not is_bad_line(line))
+    n_left = len(WORD.findall(clean))
+    return clean, not measures(text)[-1] and n_left >= 50 and 100 * n_left >= 60 * len(WORD.findall(text))
+
+
+def test_the_stored_documents_are_cleaned_and_judged_as_by_plain_python(spark, data_dir):
+    docs = queries.read_table(spark, data_dir, "documents")
+    found = {row.doc_id: (row.clean_text, row.kept) for row in quality.assess(docs).collect()}
+    assert found == {row.doc_id: plain_verdict(row.text) for row in docs.collect()}
+
+
+def test_footers_go_and_prose_stays_in_any_language(spark):
+    # Made-up footers and sentences.
+    footers = ["© 2024 Beispiel GmbH. Alle Rechte vorbehalten.", "Tous droits réservés (c) 1999 Exemple."]
+    footers += ["© Пример, 2021. Все права защищены.", "Tel. 030 123456, post@example.org, www.example.org."]
+    prose = ["Мы долго обсуждали новый раздел Search.", "他们推出了 Menu 功能。", "I am 5.", "Im Jahr 2024 gilt Absatz (c)."]
+    docs = made_up.documents(spark, [(1, "\n".join([*footers, *prose]))])
+    assert quality.assess(docs).first().clean_text.split("\n") == prose
+    assert [line for line in footers + prose if not is_bad_line(line)] == prose
+
+
 def test_measures_equal_a_plain_count(spark):
     half_repeated = " ".join(made_up.words(1, 15) * 2 + made_up.words(2, 30)) + "."
     texts = ["a b c a b c a", "a a a a", "ab c d a bc d", "x\n\nx\n \n \nx\r\n", "<#1> & $2", half_repeated]
