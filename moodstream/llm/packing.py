@@ -69,7 +69,7 @@ def pack_sequences(
 
     ``token_ids`` holds ``n_tokens`` little-endian unsigned 32-bit ids, without padding. ``pieces`` says, in
     order of ``offset``, which stretch of which document lies where. The result depends on the rows and the
-    ``seed`` alone, not on their order or partitioning.
+    ``seed`` alone, not on their order or partitioning. Other columns are ignored whatever their names.
 
     Null text is empty and gives just ``end_id``. Every row is packed, so a repeated row is there twice and
     a null id stays null. Pieces of equal length are placed in order of id and text. No rows give no sequences.

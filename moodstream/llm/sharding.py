@@ -113,7 +113,8 @@ def assign_shards(rows: DataFrame, ring: Ring, key: str = "doc_id", cell_rows: i
 
     Every row gets its own slot. Null keys hash like one more key. Rows with equal keys start at the same
     point, are spread over cells by their other values, and overflow like any others. Existing columns named
-    ``shard`` or ``slot`` are replaced. No rows give none.
+    ``shard`` or ``slot`` are replaced, and all others pass through. Loads count rows, so an empty or a very long text
+    weighs as much as any other. No rows give none.
     """
     others = [rows[f"`{name}`"] for name in rows.columns if name.lower() not in ("shard", "slot")]
     arc, cell, content, before, rank, stretch = (

@@ -119,7 +119,8 @@ def count_prefixes(docs: DataFrame, model_file: str) -> DataFrame:
     and ask it with ``total_tokens``, ``tokens_of_prefix`` and ``longest_prefix``.
 
     Null text is empty and has no tokens. Rows are counted one by one, so repeated rows stay repeated, a null
-    id stays null, and no rows give none. Texts of any length are counted whole.
+    id stays null, and no rows give none. Texts of any length are counted whole. Other columns are ignored whatever
+    their names.
     """
     ship_library(docs.sparkSession)
     model = broadcast_tokenizer(docs.sparkSession, model_file)

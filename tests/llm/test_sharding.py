@@ -3,7 +3,7 @@ from __future__ import annotations
 import bisect
 import math
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,6 +35,32 @@ def test_keys_start_at_their_point_and_pass_only_full_shards(spark):
     assert 0 < n_moved < 1000
 
 
+def plain_ring(ring, positions):
+    """Walk every key round the ring. A shard that is asked for too much takes evenly from its queue."""
+    capacities, members = ring.capacities(len(positions)), [[] for _ in range(ring.n_shards)]
+    waiting = defaultdict(list)
+    for key, position in sorted(positions.items()):
+        waiting[bisect.bisect_left(ring.points, (position, -1)) % len(ring.points)].append(key)
+    while any(waiting.values()):
+        queues = defaultdict(list)
+        for arc in sorted(waiting):
+            clockwise = (shard for _, shard in ring.points[arc:] + ring.points[:arc])
+            queues[next(own for own in clockwise if len(members[own]) < capacities[own])] += [arc] * len(waiting[arc])
+        for shard, queue in queues.items():
+            room = capacities[shard] - len(members[shard])
+            for place, arc in enumerate(queue):
+                if (place + 1) * room // len(queue) > place * room // len(queue):
+                    members[shard].append(waiting[arc].pop(0))
+    return {key: (shard, slot) for shard, keys in enumerate(members) for slot, key in enumerate(keys)}
+
+
+@pytest.mark.parametrize("ring", [Ring(8), Ring(5, points_per_shard=3, slack=0.1)])
+def test_shards_and_slots_equal_a_plain_ring(spark, ring):
+    keys = spark.range(3001).select(F.col("id").alias("doc_id"), F.xxhash64("id").alias("position"))
+    found = {row.doc_id: (row.shard, row.slot) for row in assign_shards(keys, ring).collect()}
+    assert found == plain_ring(ring, dict(keys.collect()))
+
+
 def test_one_more_shard_moves_few_keys(spark):
     keys = spark.range(20_000).withColumnRenamed("id", "doc_id")
     eight, nine = (dict(assign_shards(keys, Ring(n)).select("doc_id", "shard").collect()) for n in (8, 9))
