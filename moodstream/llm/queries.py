@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodstream.execution import spread
@@ -19,7 +19,9 @@ from moodstream.llm import (
     warc,
 )
 from moodstream.llm.frames import text_or_empty
+from moodstream.llm.language_id import LanguageModel
 from moodstream.llm.minhash import MinHash
+from moodstream.llm.piece_lattice import PieceVocabulary
 from moodstream.llm.tokenizer_files import tokenizer_path
 from moodstream.session import scratch_path
 
@@ -31,6 +33,7 @@ SCHEMAS = {
 }
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
+LANGUAGE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 TOKEN_LIMIT = 4096
 N_SHARDS = 8
 
@@ -39,6 +42,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def id_checksum(name: str) -> Column:
+    """The unsigned CRC-32 of an id in decimal: a draw that any other program can repeat."""
+    return F.crc32(F.col(name).cast("string").cast("binary"))
+
+
 def format_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conversations that no other one continues or repeats, as ChatML with the spans to train on."""
     return chat.format_conversations(read_table(spark, data_dir, "conversations"))
@@ -126,3 +134,10 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_type",
         "refers_to",
     )
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeliest language, under a model that has not seen the quarter that is ``held_out``."""
+    docs, held_out = spread(read_table(spark, data_dir, "documents")), id_checksum("doc_id") % 4 == 2
+    model = LanguageModel.fit(docs.where(~held_out), PieceVocabulary.from_ranks(tokenizer_path(LANGUAGE_VOCABULARY)))
+    return model.predict(docs).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
