@@ -1,56 +1,33 @@
 """Keep one occurrence of each group of equal or nearly equal lines, with DataFrame operations alone.
 
-Two normalised lines are linked if their SimHashes are close and few words have to be added, dropped or replaced
-to make them equal. Only lines that share a *bucket* are compared. Buckets are named after runs of words, and each
-line is in so many that, by the pigeonhole principle, any two lines within the edit limit share one.
-
-Lines too *short* to be allowed the edit of one word are compared with each other by characters instead, and meet
-in buckets named after runs of characters.
+Equal normalised lines are merged first. The distinct ones get SimHashes and meet in the pigeonhole buckets of
+``line_buckets``, where the rule of ``line_similarity`` verifies each pair. Only the connected groups are wanted, not
+all links, so the search spares the pairs that it has connected already:
+
+1. Each line is tried against the *leader* of each of its buckets, the line with most copies. That connects the
+   variants of a common line with linear work.
+2. Crowded buckets that are not yet connected are split by their rarest runs, and the new leaders are tried.
+3. Lines of different components that still share a bucket are compared pair by pair. No bucket is capped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodstream.execution import materialize, scratch_tables, with_column_once
+from moodstream.execution import ScratchTables, materialize, scratch_tables, spread, with_column_once
 from moodstream.functions.arrays import bind
-from moodstream.functions.text import lowercase
-from moodstream.llm.components import Store, component_of, connected_components
-from moodstream.llm.frames import likely_among, random_group, summary_by, surely_not_among, unused_name
-
-N_BLOCKS, BLOCK_BITS = 4, 32
-HALVES = range(N_BLOCKS // 2)
-# A run of letters, marks and digits. Naming a to z first spares most characters the slower tests.
-WORD = r"[a-z\p{L}\p{M}\p{N}]++"
-DIGIT = "[0-9]"
-WORD_CODES = range(0x10000, 0x110000)  # the code points that stand for words in an edit distance
-# The lowest bit of each lane of a 64-bit sum.
-EIGHT_LANES, TWO_LANES = 0x0101010101010101, 0x0000000100000001
-WORDS_PER_TALLY = 127  # what the highest lane of a signed sum can count
-# Words of a piece, and the edits allowed in it, for the cheap proofs that two lines are similar.
-PIECEWISE_TRIALS = ((256, 12), (4096, 96))
-SLICE_ROWS = 256
-RUN_WORDS, RUN_CHARACTERS = 3, 6  # longer runs make smaller buckets, but a line has to be in more of them
-RUN_HASH_BITS = 40
-
+from moodstream.llm import line_buckets
+from moodstream.llm.components import component_of, connected_components
+from moodstream.llm.frames import likely_among, random_group, unused_name
+from moodstream.llm.line_similarity import LineSimilarity, coded, has_word, normalise
+from moodstream.llm.simhash import simhashes
+from moodstream.operators.skew import summary_by
 
-@dataclass(frozen=True)
-class LineSimilarity:
-    """Limits on the normalised lines' SimHashes, of 128 bits, and on their edit distance.
-
-    The distance counts words, or characters if both lines are short: by default, under seven words.
-    """
-
-    max_differing_bits: int = 24
-    max_edit_percent: int = 15
-
-    def __post_init__(self) -> None:
-        if not 0 <= self.max_edit_percent < 100:
-            raise ValueError(f"max_edit_percent must be from 0 to 99, not {self.max_edit_percent}.")
+SLICE_ROWS = 256
+_SIDES, _PAIR = ("one", "other"), ("one_id", "other_id")
 
 
 def deduplicate_lines(
@@ -60,56 +37,64 @@ def deduplicate_lines(
 
     Adds ``n_lines`` and ``n_removed_lines``, replacing columns of those names; other columns pass through.
     Of each connected group of lines the occurrence stays that comes first by ``doc_id`` and line number,
-    even within one document. Buckets are split into slices of about ``slice_rows`` and never capped.
+    even within one document. A bucket of more than ``slice_rows`` is crowded; that does not change the result.
 
-    Lines without a letter or digit always stay. Null text stays null and has no lines. Repeated rows get equal
-    results; different texts under one id are told apart and ordered by their hashes. Rows without an id
-    come first. A document may lose all its lines and is then empty. No rows give none.
+    Lines without a letter or digit always stay. Null text stays null and has no lines. Very long texts and lines
+    are compared whole. Repeated rows get equal results; different texts under one id are told apart and ordered by
+    their hashes. Rows without an id come first. A document may lose all its lines and is then empty. No rows give
+    none.
     """
     marked, numbers = _mark_repeats(docs, similarity, slice_rows)
     return marked.withColumns(
         {
             "text": _without_lines(F.col(numbers)),
             "n_lines": F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).cast("long"),
-            "n_removed_lines": F.coalesce(F.size(numbers), F.lit(0)).cast("long"),
+            "n_removed_lines": F.size(numbers).cast("long"),
         }
     ).drop(numbers)
 
 
-def drop_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
-    """Like ``deduplicate_lines``, but with no new columns and without the documents that it leaves blank."""
+def drop_repeated_lines(
+    docs: DataFrame, similarity: LineSimilarity = LineSimilarity(), min_words: int = 1, max_lost_percent: int = 100
+) -> DataFrame:
+    """Like ``deduplicate_lines``, but with no new columns and without the documents of which too little is left.
+
+    A document that loses a line goes altogether if fewer than ``min_words`` words remain, or if the lines made up
+    more than ``max_lost_percent`` of its bytes: such a remnant of a copy is no coherent text.
+    """
     marked, numbers = _mark_repeats(docs, similarity, SLICE_ROWS)
-    shortened = with_column_once(marked, "text", _without_lines(F.col(numbers)))
-    return shortened.where(F.col(numbers).isNull() | F.col("text").rlike(r"\S")).drop(numbers)
+    rest = unused_name(marked.columns, "rest")
+    enough_words = F.col(rest).rlike(rf"\A(?:\s*+\S++){{{min_words}}}+")
+    bytes_before, bytes_after = (F.octet_length(name).cast("long") for name in ("text", rest))
+    enough_bytes = 100 * (bytes_before - bytes_after) <= max_lost_percent * bytes_before
+    shortened = with_column_once(marked, rest, _without_lines(F.col(numbers)))
+    staying = shortened.where((F.size(numbers) == 0) | (enough_bytes & enough_words))
+    return staying.withColumn("text", F.col(rest)).drop(numbers, rest)
+
 
+def distinct_lines(docs: DataFrame) -> DataFrame:
+    """``line, first, plain, n_words`` for each normalised line; ``first`` is its earliest ``document, number``.
 
-def normalise(line: Column) -> Column:
-    """The words of a line: its runs of letters and digits, in lower case."""
-    return F.regexp_extract_all(lowercase(line), F.lit(WORD), 0)
+    ``line`` is an id that is smaller for lines with more copies. It holds only once the result is stored.
+    """
+    texts = with_column_once(docs.select("doc_id", "text"), "document", _document())
+    raw = texts.select("document", F.posexplode(F.split("text", "\n")).alias("number", "raw"))
+    worded = with_column_once(raw, "plain", normalise(F.col("raw"))).where(F.col("plain") != "")
+    merged = worded.groupBy("plain").agg(F.min(F.struct("document", "number")).alias("first"), F.count("*").alias("n"))
+    line = F.monotonically_increasing_id() - F.shiftleft(F.floor(F.log2("n")), 56)
+    return merged.select(line.alias("line"), "first", "plain", F.size(F.split("plain", " ")).alias("n_words"))
 
 
 def _mark_repeats(docs: DataFrame, similarity: LineSimilarity, slice_rows: int) -> tuple[DataFrame, str]:
-    """``docs`` with the numbers of the lines to remove, or null, in a new column; and that column's name."""
+    """``docs`` with the numbers of the lines to remove in a new column; and that column's name."""
     with scratch_tables(docs.sparkSession, "line-dedup") as store:
-        occurrences = store(_occurrences(docs, similarity))
-        counted = occurrences.groupBy("digest").agg(F.min("line").alias("first"), F.count("*").alias("n_copies"))
-        repeated = store(counted.where(F.col("n_copies") > 1).select("digest", "first"))
-        copies = likely_among(occurrences, "digest", repeated)
-        merged = store(copies.groupBy("digest").agg(F.min("line").alias("line"), F.first("buckets").alias("buckets")))
-        lines = surely_not_among(occurrences, "digest", repeated).unionByName(merged)
-        linked = _linked_lines(docs, lines, similarity, slice_rows, store).select(F.col("node").alias("line"))
-        later = copies.join(repeated, "digest").where(F.col("line") != F.col("first")).select("line")
-        removed = materialize(_line_numbers(later.union(linked)), "removed-lines")
+        lines = store(distinct_lines(docs))
+        grouped = component_of(lines, "line", _components(lines, similarity, slice_rows, store), "component")
+        firsts = grouped.groupBy("component").agg(F.min("first").alias("first")).select("first.*")
+        kept = materialize(firsts.groupBy("document").agg(F.collect_list("number").alias("numbers")), "kept-lines")
     owner, numbers = unused_name(docs.columns, "owner"), unused_name(docs.columns, "numbers")
-    return docs.withColumn(owner, _document()).join(removed.toDF(owner, numbers), owner, "left").drop(owner), numbers
-
-
-def _without_lines(numbers: Column) -> Column:
-    def join_rest(lines: Column) -> Column:
-        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
-        return F.array_join(F.transform(staying, lambda number: F.get(lines, number)), "\n")
-
-    return F.when(numbers.isNull(), F.col("text")).otherwise(bind(F.split("text", "\n"), join_rest))
+    joined = docs.withColumn(owner, _document()).join(kept.toDF(owner, numbers), owner, "left").drop(owner)
+    return with_column_once(joined, numbers, _other_worded_lines(F.col(numbers))), numbers
 
 
 def _document() -> Column:
@@ -117,220 +102,129 @@ def _document() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
-def _line_numbers(lines: DataFrame) -> DataFrame:
-    """``document, numbers``: the given lines of each document."""
-    return lines.groupBy(F.col("line.document").alias("document")).agg(F.collect_set("line.number").alias("numbers"))
+def _other_numbers(lines: Column, numbers: Column) -> Column:
+    return F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.coalesce(numbers, F.array()))
 
 
-def _raw_lines(docs: DataFrame) -> DataFrame:
-    """``line, raw``: the place and the text of each line."""
-    texts = with_column_once(docs.select("doc_id", "text"), "document", _document())
-    lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("number", "raw"))
-    return lines.select(F.struct("document", "number").alias("line"), "raw")
-
+def _other_worded_lines(numbers: Column) -> Column:
+    def find(lines: Column) -> Column:
+        return F.filter(_other_numbers(lines, numbers), lambda number: has_word(F.get(lines, number)))
 
-def _occurrences(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """``line, digest, buckets`` for each line with a word; ``digest`` is a hash of 128 bits of its words."""
-    lines = with_column_once(_raw_lines(docs), "words", normalise(F.col("raw"))).where(F.size("words") > 0)
-    digest = F.struct(*(F.xxhash64(F.lit(half), "words").alias(f"half_{half}") for half in HALVES))
-    words, percent = F.col("words"), similarity.max_edit_percent
-    by_words, by_characters = _word_buckets(words, percent), _character_buckets(F.array_join(words, " "), percent)
-    # The longest of the short lines can also be similar to a line with one more word.
-    buckets = (
-        F.when(_is_short(F.size(words) + 1, percent), by_characters)
-        .when(_is_short(F.size(words), percent), F.array_union(by_characters, by_words))
-        .otherwise(by_words)
-    )
-    return lines.select("line", digest.alias("digest"), buckets.alias("buckets"))
+    return bind(F.split(F.coalesce("text", F.lit("")), "\n"), find)
 
 
-def _is_short(n_words: Column, percent: int) -> Column:
-    return n_words.cast("long") * percent < 100
-
-
-def _character_buckets(plain: Column, percent: int) -> Column:
-    width = _run_width(RUN_CHARACTERS, percent)
-
-    def runs(characters: Column) -> Column:
-        def run(start: Column) -> Column:
-            return F.concat_ws("", *(F.get(characters, start - at) for at in reversed(range(width))))
-
-        return _each_run(F.size(characters), width, run)
-
-    return _first_runs(bind(F.regexp_extract_all(plain, F.lit("."), 0), runs), F.length(plain), width, percent)
-
+def _without_lines(numbers: Column) -> Column:
+    def join_rest(lines: Column) -> Column:
+        return F.array_join(F.transform(_other_numbers(lines, numbers), lambda number: F.get(lines, number)), "\n")
 
-def _word_buckets(words: Column, percent: int) -> Column:
-    width = _run_width(RUN_WORDS, percent)
-    margin = F.array_repeat(F.lit(""), width - 1)
+    return F.when(F.size(numbers) == 0, F.col("text")).otherwise(bind(F.split("text", "\n"), join_rest))
 
-    def runs(padded: Column) -> Column:
-        def run(start: Column) -> Column:
-            return F.concat_ws(" ", *(F.get(padded, start + at) for at in range(width)))
 
-        return _each_run(F.size(words), width, run)
+def _components(lines: DataFrame, similarity: LineSimilarity, slice_rows: int, store: ScratchTables) -> DataFrame:
+    """``node, component`` for each distinct line that is connected to one with a smaller id."""
+    hashes = store(simhashes(lines))
+    followers = store(_followers(line_buckets.buckets(lines, hashes, similarity), store))
+    close = store(_with_both(followers.select("line", "leader"), hashes).where(_are_close(similarity)).select(*_PAIR))
+    peers = followers.where("has_peers")
+    ends = close.union(peers.select("line", "leader")).select(F.explode(F.array(*_PAIR)).alias("line"))
+    texts, hashes = (likely_among(own, "line", ends) for own in (lines.select("line", "plain"), hashes))
+    search = _Search(store(texts.join(hashes, "line")), similarity, slice_rows, store)
+    store.keep_only(lines, followers, close, search.texts)
+    components = search.connect(close)
 
-    return _first_runs(bind(F.concat(margin, words, margin), runs), F.size(words), width, percent)
+    # The many buckets of a passage have one leader, and count as one bucket from here on.
+    merged = line_buckets.marked(F.xxhash64("leader"), F.col("by_characters")).alias("bucket")
+    members = peers.select(merged, F.explode(F.array("line", "leader")).alias("line")).distinct()
+    members = search.open_buckets(members, components)
+    crowded = members.where(F.col("size") > slice_rows)
+    if not crowded.isEmpty():
+        split = search.open_buckets(search.split(crowded), components)
+        strangers = split.where(F.col("component") != F.col("leader.component"))
+        components = search.connect(strangers.select("line", "leader.line"), components)
+        members = members.where(F.col("size") <= slice_rows).union(split)
+        members = search.open_buckets(members.select("bucket", "line"), components)
+    return search.connect(search.remaining_pairs(members), components)
 
 
-def _run_width(wanted: int, percent: int) -> int:
-    """``wanted``, or less if the allowed edits could spoil all runs of that width."""
-    return min(wanted, 100 // max(percent, 1))
+def _with_both(pairs: DataFrame, described: DataFrame) -> DataFrame:
+    """The distinct pairs of line ids, with what ``described`` says of each in the structs ``one`` and ``other``."""
+    filled = pairs.toDF(*_PAIR).distinct()
+    for key, side in zip(_PAIR, _SIDES):
+        filled = filled.join(described.select(F.col("line").alias(key), F.struct("*").alias(side)), key)
+    return filled
 
 
-def _each_run(length: Column, width: int, run: Callable[[Column], Column]) -> Column:
-    """``run(start)`` for each run of a line that has a margin of ``width - 1`` at both ends."""
-    return F.transform(F.sequence(F.lit(0), length + (width - 2)), run)
+def _are_close(similarity: LineSimilarity) -> Column:
+    return similarity.are_close(*(F.col(side).simhash for side in _SIDES))
 
 
-def _first_runs(runs: Column, length: Column, width: int, percent: int) -> Column:
-    """Hashes of so many of a line's runs that it has one in common with each line within the edit limit.
+def _followers(buckets: DataFrame, store: ScratchTables) -> DataFrame:
+    """``line, leader, by_characters, has_peers``; the last says that one of those buckets holds a third line.
 
-    An edit spoils at most ``width`` runs, so a line has at most ``width * percent / 100 * length`` runs that a
-    similar line lacks; a longer one is allowed more edits, but brings as many more runs. If all lines sort their runs
-    alike and take one more than that, both take the first run that they share. Long runs go first, as they are rare.
+    Most buckets hold a single line. They are counted on their keys alone, which is cheaper than storing them.
     """
+    shared = store(buckets.groupBy("bucket").count().where(F.col("count") > 1))
+    members = store(likely_among(buckets, "bucket", shared).join(shared, "bucket"))
+    led = members.join(summary_by(members, "bucket", F.min("line").alias("leader")), "bucket")
+    by_characters = line_buckets.is_by_characters(F.col("bucket")).alias("by_characters")
+    pairs = led.where(F.col("line") != F.col("leader")).groupBy("line", "leader", by_characters)
+    return pairs.agg((F.max("count") > 2).alias("has_peers"))
 
-    def rank(run: Column) -> Column:
-        rarity = F.shiftleft(-F.octet_length(run).cast("long"), RUN_HASH_BITS)
-        return rarity.bitwiseOR(F.shiftrightunsigned(F.xxhash64(run), 64 - RUN_HASH_BITS))
-
-    n_spoilt = F.call_function("div", length.cast("long") * (width * percent), F.lit(100)).cast("int")
-    return F.array_distinct(F.slice(F.sort_array(F.transform(runs, rank)), 1, n_spoilt + 1))
-
-
-def _plain_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``line, plain`` for the wanted lines and a few others: their words with a space between them."""
-    lines = likely_among(_raw_lines(docs), "line", wanted)
-    return lines.select("line", F.array_join(normalise(F.col("raw")), " ").alias("plain")).distinct()
 
-
-def _fingerprints(lines: DataFrame) -> DataFrame:
-    """``line, blocks``: the SimHash of each of ``lines(line, plain)``.
-
-    Each distinct word has one vote on every bit, so words that a line repeats do not make it look like
-    unrelated lines that repeat them too. Words with equal letters vote alike whatever their digits. A 64-bit sum
-    counts eight bits at once for a stretch of words, and wider sums add up the stretches. The lines are dealt
-    out beforehand, so that no sums need to be shuffled.
-    """
-    line = ("doc_id", "text_hash", "number")
-    dealt = lines.select("line.document.*", "line.number", "plain").repartition(*line)
-    own_words = F.array_distinct(F.split(F.regexp_replace("plain", f"{DIGIT}+", "0"), " "))
-    words = dealt.select(*line, F.posexplode(own_words))
-    votes = words.select(
-        *line,
-        F.expr(f"pos div {WORDS_PER_TALLY} AS stretch"),
-        *(F.xxhash64(F.lit(half), "col").alias(f"hash_{half}") for half in HALVES),
-    )
-    tallies = votes.groupBy(*line, "stretch").agg(
-        F.count("*").alias("n_words"),
-        *(F.expr(f"sum((hash_{h} >> {bit}) & {EIGHT_LANES}) AS tally_{h}_{bit}") for h in HALVES for bit in range(8)),
-    )
-    return _majorities(tallies, line).select(
-        F.struct(F.struct("doc_id", "text_hash").alias("document"), "number").alias("line"), "blocks"
-    )
-
-
-def _majorities(tallies: DataFrame, line: Sequence[str]) -> DataFrame:
-    """Add up each line's tallies; in its ``blocks`` a bit is set if more than half of the words voted for it."""
-
-    def votes(half: int, bit: int) -> Column:
-        lanes = f"(tally_{half}_{bit % 8} >> {bit - bit % 8}) & {0xFF * TWO_LANES}"
-        return F.expr(f"coalesce(sum({lanes}), 0) AS votes_{half}_{bit}")
-
-    # With this bias, a lane carries into its bit 30 just when it has the majority.
-    bias = F.expr(f"({(1 << 30) - 1} - (coalesce(sum(n_words), 0) >> 1)) * {TWO_LANES} AS bias")
-    hashed = tallies.groupBy(*line).agg(bias, *(votes(half, bit) for half in HALVES for bit in range(BLOCK_BITS)))
-    # One step for each half: in a single step, the generated code is too long for the JVM to compile.
-    for half in HALVES:
-        won = (f"((((votes_{half}_{bit} + bias) >> 30) & {TWO_LANES}) << {bit})" for bit in range(BLOCK_BITS))
-        hashed = with_column_once(hashed, f"half_{half}", F.expr(" | ".join(won)))
-    blocks = (F.expr(f"(half_{half} >>> {at}) & {(1 << BLOCK_BITS) - 1}") for half in HALVES for at in (0, BLOCK_BITS))
-    return hashed.select(*line, F.array(*blocks).alias("blocks"))
-
-
-def _linked_lines(
-    docs: DataFrame, lines: DataFrame, similarity: LineSimilarity, slice_rows: int, store: Store
-) -> DataFrame:
-    """``node, component`` for each distinct line that is connected to an earlier one.
-
-    First each line is tried against its neighbour in each bucket, which connects a flood of variants with
-    linear work. Then the lines outside a bucket's main component meet all its lines of other components.
-    """
-    in_buckets = lines.select("line", F.explode("buckets").alias("bucket"))
-    sizes = store(in_buckets.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1))
-    members = store(likely_among(in_buckets, "bucket", sizes).join(sizes, "bucket"))
-    texts = store(_plain_lines(docs, members))
-    members = members.join(store(_fingerprints(texts)), "line")
-    members = members.withColumn("n_slices", F.ceil(F.col("size") / slice_rows).cast("int"))
-    members = store(members.withColumn("slice", random_group(F.col("n_slices"), "bucket", "line")))
-
-    def close(one: Column, other: Column) -> Column:
-        differing = sum(F.bit_count(one[block].bitwiseXOR(other[block])) for block in range(N_BLOCKS))
-        return differing <= similarity.max_differing_bits
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        pairs = store(pairs.distinct())
-        ends = pairs.select(F.explode(F.array("line", "other")).alias("line"))
-        coded = likely_among(texts, "line", ends).withColumn("coded", _coded(F.col("plain")))
-        short = F.when(_is_short(F.length("coded"), similarity.max_edit_percent), F.col("plain"))
-        coded = store(coded.select("line", "coded", short.alias("short")))
-        both = pairs.join(coded, "line").join(coded.toDF("other", "other_coded", "other_short"), "other")
-        both_short = F.col("short").isNotNull() & F.col("other_short").isNotNull()
-        one, other = (F.when(both_short, F.col(f"{of}short")).otherwise(F.col(f"{of}coded")) for of in ("", "other_"))
-        return both.where(_within_edits(one, other, similarity)).select("line", "other")
-
-    in_order = Window.partitionBy("bucket", "slice").orderBy("blocks", "line")
-    before = {"other": F.lag("line").over(in_order), "other_blocks": F.lag("blocks").over(in_order)}
-    neighbours = members.withColumns(before).where(close(F.col("blocks"), F.col("other_blocks")))
-    first_links = store(verified(neighbours.select("line", "other")))
-    components = connected_components(first_links, store)
-
-    labelled = store(component_of(members.where(F.col("size") > 2), "line", components, "component"))
-    shares = labelled.groupBy("bucket", "component").count()
-    main = summary_by(shares, "bucket", F.max(F.struct("count", "component")).component.alias("main"))
-    outsiders = labelled.join(main, "bucket").where(F.col("component") != F.col("main"))
-    outsiders = outsiders.select(
-        "bucket",
-        F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)).alias("slice"),
-        F.struct("line", "blocks", "component", "main").alias("outsider"),
-    )
-    outsider, component = F.col("outsider"), F.col("component")
-    once = (component == outsider.main) | (component < outsider.component)
-    pairs = labelled.join(outsiders, ["bucket", "slice"]).where(close(F.col("blocks"), outsider.blocks) & once)
-    more_links = store(verified(pairs.select("line", outsider.line.alias("other"))))
-    return components if more_links.isEmpty() else connected_components(components.union(more_links), store)
-
-
-def _coded(plain: Column) -> Column:
-    """One character for each word, chosen from a million by its hash."""
-
-    def code(word: Column) -> Column:
-        return F.lpad(F.hex(F.pmod(F.xxhash64(word), F.lit(len(WORD_CODES))) + WORD_CODES.start), 8, "0")
-
-    return F.decode(F.unhex(F.array_join(F.transform(F.split(plain, " "), code), "")), "UTF-32")
-
-
-def _within_edits(one: Column, other: Column, similarity: LineSimilarity) -> Column:
-    """Whether the edit distance is within the limit. Its cost grows with the square of the length.
-
-    Edits that match the lines piece by piece also match them as a whole, so cheap proofs are tried first.
-    """
-    length = F.greatest(F.length(one), F.length(other)).cast("long")
-    limit = F.call_function("div", length * similarity.max_edit_percent, F.lit(100))
-
-    def piecewise(n_pieces: Column, max_edits: Column) -> Column:
-        def piece(line: Column, number: Column) -> Column:
-            start, end = (F.call_function("div", at * F.length(line), n_pieces) for at in (number, number + 1))
-            return F.substring(line, (start + 1).cast("int"), (end - start).cast("int"))
-
-        bound = F.least(max_edits, F.call_function("div", limit, n_pieces)).cast("int")
-        return F.forall(
-            F.sequence(F.lit(0), n_pieces - 1),
-            lambda number: F.call_function("levenshtein", piece(one, number), piece(other, number), bound) >= 0,
+@dataclass(frozen=True)
+class _Search:
+    """The steps among the lines that share a bucket, which ``texts`` holds as ``line, plain, simhash``."""
+
+    texts: DataFrame
+    similarity: LineSimilarity
+    slice_rows: int
+    store: ScratchTables
+
+    def connect(self, pairs: DataFrame, known: DataFrame | None = None) -> DataFrame:
+        """The ``known`` components, joined by those of the pairs of lines that prove to be linked."""
+        close = _with_both(pairs, self.texts).where(_are_close(self.similarity))
+        for side in _SIDES:
+            close = with_column_once(close, side, F.col(side).withField("coded", coded(F.col(side).plain)))
+        links = self.store(close.where(self.similarity.are_linked(*map(F.col, _SIDES))).select(*_PAIR))
+        if known is None:
+            return connected_components(links, self.store)
+        return known if links.isEmpty() else connected_components(known.union(links), self.store)
+
+    def open_buckets(self, members: DataFrame, components: DataFrame) -> DataFrame:
+        """The rows of ``members(bucket, line)`` whose bucket spans several components, each with its ``component``.
+
+        They also get the bucket's ``size``, its ``main`` component and its ``leader``.
+        """
+        labelled = component_of(members, "line", components, "component")
+        shares = labelled.groupBy("bucket", "component").agg(F.count("*").alias("size"), F.min("line").alias("line"))
+        buckets = summary_by(
+            shares,
+            "bucket",
+            (F.count("*") > 1).alias("is_open"),
+            F.sum("size").alias("size"),
+            F.max(F.struct("size", "component")).component.alias("main"),
+            F.min(F.struct("line", "component")).alias("leader"),
         )
-
-    within = F.lit(False)
-    for piece_words, max_edits in PIECEWISE_TRIALS:
-        within = within | piecewise(F.ceil(length / piece_words), F.lit(max_edits))
-    return within | piecewise(F.lit(1).cast("long"), limit)
+        return self.store(labelled.join(buckets.where("is_open").drop("is_open"), "bucket"))
+
+    def split(self, crowded: DataFrame) -> DataFrame:
+        """``bucket, line``: a smaller bucket for each crowded one and each rare run that its lines take."""
+        members = crowded.withColumn("by_characters", line_buckets.is_by_characters(F.col("bucket")))
+        texts = self.store(members.select("line", "by_characters").distinct().join(self.texts, "line"))
+        taking = members.join(line_buckets.rarest_runs(spread(texts), self.similarity), ["line", "by_characters"])
+        return self.store(taking.select(F.xxhash64("bucket", "run").alias("bucket"), "line"))
+
+    def remaining_pairs(self, members: DataFrame) -> DataFrame:
+        """The pairs of different components with close SimHashes. A bucket is dealt into slices for many tasks."""
+        n_slices = F.ceil(F.col("size") / self.slice_rows).cast("int")
+        hashed = members.join(self.texts.select("line", "simhash"), "line")
+        outsiders = hashed.where(F.col("component") != F.col("main")).select(
+            "bucket",
+            F.explode(F.sequence(F.lit(0), n_slices - 1)).alias("slice"),
+            F.struct("line", "simhash", "component").alias("outsider"),
+        )
+        met = hashed.withColumn("slice", random_group(n_slices, "bucket", "line")).join(outsiders, ["bucket", "slice"])
+        outsider, component = F.col("outsider"), F.col("component")
+        once = (component == F.col("main")) | (component < outsider.component)
+        close = self.similarity.are_close(F.col("simhash"), outsider.simhash)
+        return met.where(once & close).select("line", outsider.line)

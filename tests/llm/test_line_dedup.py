@@ -2,14 +2,17 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from itertools import combinations
+from pathlib import Path
 
 import pytest
 import regex
 from pyspark.sql import functions as F
 
 from moodstream.execution import local_frame
-from moodstream.llm import line_dedup
+from moodstream.llm import line_dedup, line_similarity, queries, simhash
+from moodstream.llm.line_similarity import LineSimilarity
 from tests.llm import made_up
 
 
@@ -39,7 +42,7 @@ def edit_distance(one, other):
     return row[-1]
 
 
-def expected_texts(spark, rows, max_bits=24, percent=15):
+def expected_texts(spark, rows, max_bits=24, percent=15, twin_bits=3):
     """Compare all pairs of distinct lines."""
     first = {}
     for key, text in sorted(rows):
@@ -48,12 +51,18 @@ def expected_texts(spark, rows, max_bits=24, percent=15):
     first.pop("", None)
     hashes = simhashes(spark, first)
 
-    def are_linked(one, other):
-        differing = hashes[one] ^ hashes[other]
-        if percent * max(len(one.split()), len(other.split())) >= 100:
-            one, other = one.split(), other.split()
+    def are_similar(one, other):
         limit = percent * max(len(one), len(other))
-        return differing.bit_count() <= max_bits and 100 * edit_distance(one, other) <= limit
+        return 100 * (Counter(one) - Counter(other)).total() <= limit and 100 * edit_distance(one, other) <= limit
+
+    def are_linked(one, other):
+        if (differing := (hashes[one] ^ hashes[other]).bit_count()) > max_bits:
+            return False
+        words = one.split(), other.split()
+        if are_similar(*words):
+            return True
+        twins = differing <= twin_bits or (max(map(len, words)) > 1 and edit_distance(*words) == 1)
+        return twins and are_similar(one, other)
 
     links = [(first[one], first[other]) for one, other in combinations(first, 2) if are_linked(one, other)]
     kept = set(made_up.components(first.values(), links).values())
@@ -99,7 +108,7 @@ def test_lines_are_found_up_to_the_edit_limit(spark, max_bits, percent):
         # Long new words take the first places among the runs.
         copy = edited(chance, words, n_edits, [letter * 20 for letter in "abcdefgh"])
         rows += [(seed, " ".join(words)), (1000 + seed, " ".join(copy))]
-    found = line_dedup.deduplicate_lines(made_up.documents(spark, rows), line_dedup.LineSimilarity(max_bits, percent))
+    found = line_dedup.deduplicate_lines(made_up.documents(spark, rows), LineSimilarity(max_bits, percent))
     assert {row.doc_id: row.text for row in found.collect()} == expected_texts(spark, rows, max_bits, percent)
 
 
@@ -117,15 +126,75 @@ def test_short_lines_are_found_up_to_the_limit_in_characters(spark, max_bits):
         line = " ".join(made_up.words(seed, 1 + seed % 6))
         n_edits = len(line) * 15 // 100 + (seed % 5 == 0) if max_bits == 128 else 1
         rows += [(seed, line), (1000 + seed, "".join(edited(chance, line, n_edits, "xyé漢𐐨 ")))]
-    found = line_dedup.deduplicate_lines(made_up.documents(spark, rows), line_dedup.LineSimilarity(max_bits))
-    assert {row.doc_id: row.text for row in found.collect()} == expected_texts(spark, rows, max_bits)
+    found = line_dedup.deduplicate_lines(made_up.documents(spark, rows), LineSimilarity(max_bits, twin_bits=max_bits))
+    expected = expected_texts(spark, rows, max_bits, twin_bits=max_bits)
+    assert {row.doc_id: row.text for row in found.collect()} == expected
+
+
+@pytest.mark.parametrize("slice_rows", [2, 256])
+def test_dense_families_of_all_lengths_equal_all_pairs_whether_or_not_buckets_are_split(spark, slice_rows):
+    chance, lines = random.Random(4), []
+    for seed in range(60):
+        base = made_up.words(seed, 1 + seed % 30)
+        for _ in range(8):
+            words = list(base)
+            for _ in range(chance.randint(1, 1 + len(base) // 6)):
+                at = chance.randrange(len(words) + 1)
+                new = chance.choice([[], ["ba"], [str(chance.randrange(200))], [f"{word}s" for word in words[at:][:1]]])
+                words[at : at + chance.randrange(2)] = new
+            lines.append(" ".join(words))
+    chance.shuffle(lines)
+    rows = list(enumerate(lines))
+    found = line_dedup.deduplicate_lines(made_up.documents(spark, rows), slice_rows=slice_rows)
+    assert {row.doc_id: row.text for row in found.collect()} == expected_texts(spark, rows)
+
+
+def test_lines_that_differ_in_three_numbers_are_linked_at_every_length(spark):
+    stamps = ("2023 11 28", "2024 12 29")
+    lines = [f"{' '.join(made_up.words(n, n))} updated {stamp}" for stamp in stamps for n in range(2, 20)]
+    found = line_dedup.deduplicate_lines(made_up.documents(spark, list(enumerate(lines)))).collect()
+    assert sorted(row.doc_id for row in found if row.n_removed_lines) == list(range(18, 36))
+
+
+def test_floods_and_quotations_are_not_compared_pair_by_pair(spark, monkeypatch):
+    base, passage, n_copies = made_up.prose(1, 12), made_up.prose(2, 20), 1500
+    variants = [made_up.with_replaced(base, [at % 12], at) for at in range(n_copies)]
+    strays = [made_up.with_replaced(base, [at % 3, 4], at) for at in range(n_copies, 2 * n_copies)]
+    quotations = [f"{made_up.prose(at, 10)} {passage}" for at in range(10, 10 + n_copies)]
+    remaining_pairs, n_pairs = line_dedup._Search.remaining_pairs, []
+
+    def counting(search, members):
+        n_pairs.append(members.where(F.col("component") != F.col("main")).agg(F.sum("size")).first()[0] or 0)
+        return remaining_pairs(search, members)
+
+    monkeypatch.setattr(line_dedup._Search, "remaining_pairs", counting)
+    docs = made_up.documents(spark, list(enumerate([base, base, *variants, *strays, *quotations])))
+    found = line_dedup.deduplicate_lines(docs, LineSimilarity(max_differing_bits=128), slice_rows=32)
+    removed = {row.doc_id for row in found.collect() if row.n_removed_lines}
+    assert set(range(1, n_copies + 2)) <= removed <= set(range(1, 2 * n_copies + 2))
+    assert n_pairs[0] < 20 * docs.count()
+
+
+def test_the_stored_documents_lose_the_lines_that_all_pairs_would_remove(spark, data_dir):
+    folder = str(Path(data_dir).with_name("sf0.001"))
+    rows = [(row.doc_id, row.text) for row in queries.read_table(spark, folder, "documents").collect()]
+    found = queries.remove_repeated_lines(spark, folder).collect()
+    assert {row.doc_id: row.text for row in found} == expected_texts(spark, rows)
+
+
+def test_remnants_go_and_untouched_documents_stay(spark):
+    shared = made_up.prose(1, 40)
+    rows = [(key, f"{shared}\n{made_up.prose(key, n_words)}") for key, n_words in ((2, 20), (3, 55), (4, 100))]
+    rows += [(1, shared), (5, None)]
+    left = line_dedup.drop_repeated_lines(made_up.documents(spark, rows), min_words=50, max_lost_percent=35).collect()
+    assert {row.doc_id: row.text for row in left} == {1: shared, 4: made_up.prose(4, 100), 5: None}
 
 
 def test_hashes_count_each_distinct_word_once_in_lines_of_any_length(spark):
     lines = [" ".join(made_up.words(n, n)) for n in (1, 2, 127, 128, 300, 5000)] + ["ba de " * 500 + "fi 12 345"]
-    docs = made_up.documents(spark, [(1, "\n".join(lines))])
-    found = line_dedup._fingerprints(line_dedup._plain_lines(docs, line_dedup._raw_lines(docs))).collect()
-    hashes = {lines[row.line.number]: sum(block << 32 * at for at, block in enumerate(row.blocks)) for row in found}
+    rows = [(at, line, len(line.split())) for at, line in enumerate(lines)]
+    found = simhash.simhashes(local_frame(spark, rows, "line long, plain string, n_words int")).collect()
+    hashes = {lines[at]: low % 2**64 | high % 2**64 << 64 for at, (low, high) in found}
     assert hashes == simhashes(spark, lines)
 
 
@@ -133,7 +202,7 @@ def test_proofs_by_pieces_agree_with_the_whole_edit_distance(spark):
     base = " ".join(made_up.words(2, 200))[:1000]
     others = [base[n:] for n in (10, 150, 151)] + [base[:400] + "#" * n + base[400 + n :] for n in (5, 150, 151)]
     pairs = local_frame(spark, [(base, other) for other in others], "one string, other string")
-    within = line_dedup._within_edits(F.col("one"), F.col("other"), line_dedup.LineSimilarity())
+    within = line_similarity.within_edits(F.col("one"), F.col("other"), F.lit(150))
     assert [row[0] for row in pairs.select(within).collect()] == [True, True, False] * 2
 
 
