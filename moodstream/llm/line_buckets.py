@@ -7,15 +7,18 @@ words from it. The lowest bit of a bucket's key says whether its lines are to be
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodstream.functions.arrays import bind
 from moodstream.llm import simhash
 from moodstream.llm.line_similarity import LineSimilarity
 from moodstream.operators.skew import summary_by
 
 RUN_WORDS = 4
-RARE_RUN_WORDS, RARE_RUN_CHARACTERS = 2, 4
+TOKEN_CHARACTERS = 4
+TOKEN_HASH_BITS = 40
+COUNTED_LINES = 64
 
 
 def buckets(lines: DataFrame, hashes: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -30,20 +33,34 @@ def buckets(lines: DataFrame, hashes: DataFrame, similarity: LineSimilarity) ->
     return by_blocks.union(by_runs).union(by_rest)
 
 
-def rarest_runs(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """``line, by_characters, run`` for ``lines(line, by_characters, plain)``, such that similar lines share a run.
+def split(members: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Deal ``members(bucket, size, line, plain)`` into smaller buckets, without parting any similar lines.
 
-    An edit spoils only a few runs of words or characters. If all lines sort their runs alike and take one more than
-    edits can spoil, two similar ones both take the first run that they share. Runs are sorted by how often these
-    lines have them, so lines that merely quote the same passage take different ones.
+    An edit spoils only a few of a line's *tokens*: its words, or its short runs of characters. If all lines of a
+    bucket sort their tokens alike and take one more than edits can spoil, two similar ones both take the first token
+    that they share. That holds for any order. Here the tokens that are common in the bucket go last, so lines that
+    merely quote the same passage part ways; about ``COUNTED_LINES`` lines suffice to tell which those are.
+
+    Gives ``bucket, line`` and the old size as ``parent_size``.
     """
-    runs = _all_runs(lines.where("by_characters"), "", RARE_RUN_CHARACTERS, similarity)
-    runs = runs.union(_all_runs(lines.where(~F.col("by_characters")), " ", RARE_RUN_WORDS, similarity))
-    repeated = runs.join(summary_by(runs, "run", F.count("*").alias("uses")).where(F.col("uses") > 1), "run")
-    # Counting from the commonest run spares those that occur only once, which come first and meet nothing.
-    place = F.row_number().over(Window.partitionBy("line", "by_characters").orderBy(F.desc("uses"), "run"))
-    taken = repeated.withColumn("place", place).where(F.col("place") > F.col("n_spared"))
-    return taken.select("line", "by_characters", "run").distinct()
+    bucket, percent = F.col("bucket"), max(1, similarity.max_edit_percent)
+    width, by_characters, words = min(TOKEN_CHARACTERS, 100 // percent), is_by_characters(bucket), F.split("plain", " ")
+    tokens = F.transform(F.when(by_characters, _character_runs(F.col("plain"), width)).otherwise(words), _rank)
+    counted = members.where(F.pmod(F.xxhash64(bucket, "line"), F.col("size")) < COUNTED_LINES)
+    uses = counted.select(bucket, F.explode(F.array_distinct(tokens)).alias("token")).groupBy(bucket, "token").count()
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "token"))).token.alias("common")
+    informed = members.join(summary_by(uses.where(F.col("count") > 1), "bucket", rarest_first), "bucket", "left")
+
+    def in_order(own: Column) -> Column:
+        common = F.coalesce("common", F.array())
+        return F.concat(F.sort_array(F.array_except(own, common)), F.array_intersect(common, own))
+
+    # A longer line is allowed more edits, but brings as many more tokens.
+    spoilt_runs = similarity.allowed_edits(F.length("plain").cast("long") * width)
+    n_spoilt = F.when(by_characters, spoilt_runs).otherwise(similarity.word_edits(F.size(words)))
+    taken = informed.withColumn("token", F.explode(F.slice(bind(tokens, in_order), 1, n_spoilt.cast("int") + 1)))
+    smaller = marked(F.xxhash64(bucket, "token"), by_characters)
+    return taken.select(smaller.alias("bucket"), "line", F.col("size").alias("parent_size"))
 
 
 def marked(key: Column, by_characters: Column) -> Column:
@@ -82,15 +99,19 @@ def _without_one_word(lines: DataFrame, half: int) -> DataFrame:
     return rest.where(F.size("words") > 0).select("line", bucket.alias("bucket"))
 
 
-def _all_runs(lines: DataFrame, separator: str, width: int, similarity: LineSimilarity) -> DataFrame:
-    """Each ``run`` of ``width`` units, those that reach past an end too, and how many of them a line need not take."""
-    percent = max(1, similarity.max_edit_percent)
-    width, length = min(width, 100 // percent), F.size("units")
-    n_edits = F.greatest(F.lit(1), similarity.allowed_edits(length))
-    # A longer line may be allowed one more edit, but each unit that it adds spoils one run fewer.
-    next_length = F.ceil((n_edits + 1) * 100 / percent)
-    n_spoilt = width * n_edits + F.greatest(F.lit(0), width - (next_length - length))
-    split = lines.withColumn("units", F.split("plain", separator)).withColumn("n_spared", length + width - 2 - n_spoilt)
-    places = split.withColumn("start", F.explode(F.sequence(F.lit(1 - width), length - 1)))
-    units = (F.coalesce(F.get("units", F.col("start") + step), F.lit("")) for step in range(width))
-    return places.select("line", "by_characters", "n_spared", F.xxhash64(*units).alias("run"))
+def _character_runs(plain: Column, width: int) -> Column:
+    """All runs of ``width`` characters, and the shorter ones at both ends."""
+
+    def runs(characters: Column) -> Column:
+        def run(start: Column) -> Column:
+            return F.concat_ws("", *(F.get(characters, start + step) for step in range(width)))
+
+        return F.transform(F.sequence(F.lit(1 - width), F.size(characters) - 1), run)
+
+    return bind(F.regexp_extract_all(plain, F.lit("."), 0), runs)
+
+
+def _rank(token: Column) -> Column:
+    """A hash that sorts long tokens first, as they are the rarer ones."""
+    rarity = F.shiftleft(-F.octet_length(token).cast("long"), TOKEN_HASH_BITS)
+    return rarity.bitwiseOR(F.shiftrightunsigned(F.xxhash64(token), 64 - TOKEN_HASH_BITS))

@@ -6,7 +6,8 @@ all links, so the search spares the pairs that it has connected already:
 
 1. Each line is tried against the *leader* of each of its buckets, the line with most copies. That connects the
    variants of a common line with linear work.
-2. Crowded buckets that are not yet connected are split by their rarest runs, and the new leaders are tried.
+2. Crowded buckets that are not yet connected are split by their lines' rarest words, and the new leaders are
+   tried. This goes on while it makes the buckets much smaller.
 3. Lines of different components that still share a bucket are compared pair by pair. No bucket is capped.
 """
 
@@ -17,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodstream.execution import ScratchTables, materialize, scratch_tables, spread, with_column_once
+from moodstream.execution import ScratchTables, materialize, scratch_tables, with_column_once
 from moodstream.functions.arrays import bind
 from moodstream.llm import line_buckets
 from moodstream.llm.components import component_of, connected_components
@@ -26,7 +27,8 @@ from moodstream.llm.line_similarity import LineSimilarity, coded, has_word, norm
 from moodstream.llm.simhash import simhashes
 from moodstream.operators.skew import summary_by
 
-SLICE_ROWS = 256
+SLICE_ROWS = 1024  # to split a bucket costs about as much for each line as to compare this many SimHashes
+WORTHWHILE_SHRINKING = 8
 _SIDES, _PAIR = ("one", "other"), ("one_id", "other_id")
 
 
@@ -123,26 +125,23 @@ def _without_lines(numbers: Column) -> Column:
 def _components(lines: DataFrame, similarity: LineSimilarity, slice_rows: int, store: ScratchTables) -> DataFrame:
     """``node, component`` for each distinct line that is connected to one with a smaller id."""
     hashes = store(simhashes(lines))
-    followers = store(_followers(line_buckets.buckets(lines, hashes, similarity), store))
-    close = store(_with_both(followers.select("line", "leader"), hashes).where(_are_close(similarity)).select(*_PAIR))
-    peers = followers.where("has_peers")
-    ends = close.union(peers.select("line", "leader")).select(F.explode(F.array(*_PAIR)).alias("line"))
-    texts, hashes = (likely_among(own, "line", ends) for own in (lines.select("line", "plain"), hashes))
+    followers = store(_followers(_shared(line_buckets.buckets(lines, hashes, similarity), store)))
+    close = store(_close_to_leader(followers, hashes, similarity))
+    pairs = close.union(followers.where("has_peers").select("line", "leader"))
+    ends = pairs.select(F.explode(F.array(*_PAIR)).alias("line"))
+    texts, hashes = (likely_among(own, "line", ends) for own in (lines.drop("first"), hashes))
     search = _Search(store(texts.join(hashes, "line")), similarity, slice_rows, store)
     store.keep_only(lines, followers, close, search.texts)
-    components = search.connect(close)
-
-    # The many buckets of a passage have one leader, and count as one bucket from here on.
-    merged = line_buckets.marked(F.xxhash64("leader"), F.col("by_characters")).alias("bucket")
-    members = peers.select(merged, F.explode(F.array("line", "leader")).alias("line")).distinct()
-    members = search.open_buckets(members, components)
-    crowded = members.where(F.col("size") > slice_rows)
-    if not crowded.isEmpty():
-        split = search.open_buckets(search.split(crowded), components)
-        strangers = split.where(F.col("component") != F.col("leader.component"))
-        components = search.connect(strangers.select("line", "leader.line"), components)
-        members = members.where(F.col("size") <= slice_rows).union(split)
-        members = search.open_buckets(members.select("bucket", "line"), components)
+
+    components, level = search.connect(close), 0
+    members = search.open_buckets(_by_leader(followers, level), components)
+    is_crowded = (F.col("size") > slice_rows) & (F.col("size") * WORTHWHILE_SHRINKING <= F.col("parent_size"))
+    while not members.where(is_crowded).isEmpty():
+        split = store(line_buckets.split(members.where(is_crowded).join(search.texts, "line"), similarity))
+        followers, level = store(_followers(split)), level + 1
+        components = search.connect(_close_to_leader(followers, search.texts, similarity), components)
+        settled = members.where(~is_crowded).select("bucket", "line", "parent_size")
+        members = search.open_buckets(settled.union(_by_leader(followers, level)), components)
     return search.connect(search.remaining_pairs(members), components)
 
 
@@ -158,22 +157,37 @@ def _are_close(similarity: LineSimilarity) -> Column:
     return similarity.are_close(*(F.col(side).simhash for side in _SIDES))
 
 
-def _followers(buckets: DataFrame, store: ScratchTables) -> DataFrame:
-    """``line, leader, by_characters, has_peers``; the last says that one of those buckets holds a third line.
-
-    Most buckets hold a single line. They are counted on their keys alone, which is cheaper than storing them.
-    """
+def _shared(buckets: DataFrame, store: ScratchTables) -> DataFrame:
+    """Leave out the buckets of a single line, which are most. Making all keys twice costs less than storing them."""
     shared = store(buckets.groupBy("bucket").count().where(F.col("count") > 1))
-    members = store(likely_among(buckets, "bucket", shared).join(shared, "bucket"))
-    led = members.join(summary_by(members, "bucket", F.min("line").alias("leader")), "bucket")
-    by_characters = line_buckets.is_by_characters(F.col("bucket")).alias("by_characters")
-    pairs = led.where(F.col("line") != F.col("leader")).groupBy("line", "leader", by_characters)
-    return pairs.agg((F.max("count") > 2).alias("has_peers"))
+    members = store(likely_among(buckets, "bucket", shared).join(shared, "bucket", "left_semi"))
+    return members.withColumn("parent_size", F.lit(float("inf")))
+
+
+def _followers(members: DataFrame) -> DataFrame:
+    """Each ``line`` with each ``leader`` of its buckets; ``has_peers`` says that such a bucket holds a third line."""
+    leaders = summary_by(members, "bucket", F.min("line").alias("leader"), F.count("*").alias("size"))
+    following = members.join(leaders.where(F.col("size") > 1), "bucket").where(F.col("line") != F.col("leader"))
+    pairs = following.groupBy("line", "leader", line_buckets.is_by_characters(F.col("bucket")).alias("by_characters"))
+    return pairs.agg((F.max("size") > 2).alias("has_peers"), F.max("parent_size").alias("parent_size"))
+
+
+def _close_to_leader(followers: DataFrame, hashes: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    pairs = _with_both(followers.select("line", "leader"), hashes.select("line", "simhash"))
+    return pairs.where(_are_close(similarity)).select(*_PAIR)
+
+
+def _by_leader(followers: DataFrame, level: int) -> DataFrame:
+    """``bucket, line, parent_size``. The many buckets of a passage have one leader, and so become one bucket."""
+    merged = line_buckets.marked(F.xxhash64("leader", F.lit(level)), F.col("by_characters")).alias("bucket")
+    peers = followers.where("has_peers")
+    both = peers.select(merged, F.explode(F.array("line", "leader")).alias("line"), "parent_size")
+    return both.groupBy("bucket", "line").agg(F.max("parent_size").alias("parent_size"))
 
 
 @dataclass(frozen=True)
 class _Search:
-    """The steps among the lines that share a bucket, which ``texts`` holds as ``line, plain, simhash``."""
+    """The steps among the lines that share a bucket, which ``texts`` holds as ``line, plain, n_words, simhash``."""
 
     texts: DataFrame
     similarity: LineSimilarity
@@ -191,40 +205,35 @@ class _Search:
         return known if links.isEmpty() else connected_components(known.union(links), self.store)
 
     def open_buckets(self, members: DataFrame, components: DataFrame) -> DataFrame:
-        """The rows of ``members(bucket, line)`` whose bucket spans several components, each with its ``component``.
+        """The ``members`` of the buckets that span several components, each with its ``component``.
 
-        They also get the bucket's ``size``, its ``main`` component and its ``leader``.
+        They also get their bucket's ``size``, its largest component as ``main``, and its greatest ``parent_size``.
         """
-        labelled = component_of(members, "line", components, "component")
-        shares = labelled.groupBy("bucket", "component").agg(F.count("*").alias("size"), F.min("line").alias("line"))
+        labelled, parent_size = component_of(members, "line", components, "component"), F.max("parent_size")
+        shares = labelled.groupBy("bucket", "component").agg(F.count("*").alias("n"), parent_size.alias("parent_size"))
         buckets = summary_by(
             shares,
             "bucket",
             (F.count("*") > 1).alias("is_open"),
-            F.sum("size").alias("size"),
-            F.max(F.struct("size", "component")).component.alias("main"),
-            F.min(F.struct("line", "component")).alias("leader"),
+            F.sum("n").alias("size"),
+            F.max(F.struct("n", "component")).component.alias("main"),
+            parent_size.alias("parent_size"),
         )
-        return self.store(labelled.join(buckets.where("is_open").drop("is_open"), "bucket"))
-
-    def split(self, crowded: DataFrame) -> DataFrame:
-        """``bucket, line``: a smaller bucket for each crowded one and each rare run that its lines take."""
-        members = crowded.withColumn("by_characters", line_buckets.is_by_characters(F.col("bucket")))
-        texts = self.store(members.select("line", "by_characters").distinct().join(self.texts, "line"))
-        taking = members.join(line_buckets.rarest_runs(spread(texts), self.similarity), ["line", "by_characters"])
-        return self.store(taking.select(F.xxhash64("bucket", "run").alias("bucket"), "line"))
+        return self.store(labelled.drop("parent_size").join(buckets.where("is_open").drop("is_open"), "bucket"))
 
     def remaining_pairs(self, members: DataFrame) -> DataFrame:
-        """The pairs of different components with close SimHashes. A bucket is dealt into slices for many tasks."""
+        """The pairs of different components that SimHashes and lengths allow. Buckets are dealt into slices."""
         n_slices = F.ceil(F.col("size") / self.slice_rows).cast("int")
-        hashed = members.join(self.texts.select("line", "simhash"), "line")
+        hashed = members.join(self.texts.drop("plain"), "line")
         outsiders = hashed.where(F.col("component") != F.col("main")).select(
             "bucket",
             F.explode(F.sequence(F.lit(0), n_slices - 1)).alias("slice"),
-            F.struct("line", "simhash", "component").alias("outsider"),
+            F.struct("line", "n_words", "simhash", "component").alias("outsider"),
         )
         met = hashed.withColumn("slice", random_group(n_slices, "bucket", "line")).join(outsiders, ["bucket", "slice"])
-        outsider, component = F.col("outsider"), F.col("component")
+        outsider, component, n_words = F.col("outsider"), F.col("component"), F.col("n_words")
         once = (component == F.col("main")) | (component < outsider.component)
         close = self.similarity.are_close(F.col("simhash"), outsider.simhash)
-        return met.where(once & close).select("line", outsider.line)
+        fits = F.abs(n_words - outsider.n_words) <= self.similarity.word_edits(F.greatest(n_words, outsider.n_words))
+        possible = once & close & (fits | line_buckets.is_by_characters(F.col("bucket")))
+        return met.where(possible).select("line", outsider.line)

@@ -40,6 +40,10 @@ class LineSimilarity:
     def allowed_edits(self, length: Column) -> Column:
         return F.call_function("div", length.cast("long") * self.max_edit_percent, F.lit(100))
 
+    def word_edits(self, n_words: Column) -> Column:
+        """In how many words linked lines can differ, unless their SimHashes make them near twins."""
+        return F.greatest(F.lit(1), self.allowed_edits(n_words))
+
     def are_close(self, one: Column, other: Column) -> Column:
         """Whether two SimHashes allow a link."""
         return differing_bits(one, other) <= self.max_differing_bits
