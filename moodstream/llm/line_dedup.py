@@ -90,8 +90,7 @@ def distinct_lines(docs: DataFrame) -> DataFrame:
 def _mark_repeats(docs: DataFrame, similarity: LineSimilarity, slice_rows: int) -> tuple[DataFrame, str]:
     """``docs`` with the numbers of the lines to remove in a new column; and that column's name."""
     with scratch_tables(docs.sparkSession, "line-dedup") as store:
-        lines = store(distinct_lines(docs))
-        grouped = component_of(lines, "line", _components(lines, similarity, slice_rows, store), "component")
+        grouped = _grouped(store(distinct_lines(docs)), similarity, slice_rows, store)
         firsts = grouped.groupBy("component").agg(F.min("first").alias("first")).select("first.*")
         kept = materialize(firsts.groupBy("document").agg(F.collect_list("number").alias("numbers")), "kept-lines")
     owner, numbers = unused_name(docs.columns, "owner"), unused_name(docs.columns, "numbers")
@@ -122,39 +121,44 @@ def _without_lines(numbers: Column) -> Column:
     return F.when(F.size(numbers) == 0, F.col("text")).otherwise(bind(F.split("text", "\n"), join_rest))
 
 
-def _components(lines: DataFrame, similarity: LineSimilarity, slice_rows: int, store: ScratchTables) -> DataFrame:
-    """``node, component`` for each distinct line that is connected to one with a smaller id."""
+def _grouped(lines: DataFrame, similarity: LineSimilarity, slice_rows: int, store: ScratchTables) -> DataFrame:
+    """``line, first, component`` for each of the stored ``distinct_lines``, whose table is released on the way."""
+    firsts = store(lines.select("line", "first"))
     hashes = store(simhashes(lines))
     followers = store(_followers(_shared(line_buckets.buckets(lines, hashes, similarity), store)))
-    close = store(_close_to_leader(followers, hashes, similarity))
-    pairs = close.union(followers.where("has_peers").select("line", "leader"))
-    ends = pairs.select(F.explode(F.array(*_PAIR)).alias("line"))
-    texts, hashes = (likely_among(own, "line", ends) for own in (lines.drop("first"), hashes))
-    search = _Search(store(texts.join(hashes, "line")), similarity, slice_rows, store)
-    store.keep_only(lines, followers, close, search.texts)
+    close = store(_close_pairs(followers.select("line", "leader"), hashes, similarity))
+    peers = _ends(followers.where("has_peers").select("line", "leader"))
+    texts = store(likely_among(lines.drop("first"), "line", peers.union(_ends(close.select(*_PAIR)))))
+    search = _Search(texts, store(likely_among(hashes, "line", texts)), similarity, slice_rows, store)
+    store.keep_only(firsts, followers, close, search.texts, search.hashes)
 
     components, level = search.connect(close), 0
     members = search.open_buckets(_by_leader(followers, level), components)
     is_crowded = (F.col("size") > slice_rows) & (F.col("size") * WORTHWHILE_SHRINKING <= F.col("parent_size"))
     while not members.where(is_crowded).isEmpty():
-        split = store(line_buckets.split(members.where(is_crowded).join(search.texts, "line"), similarity))
-        followers, level = store(_followers(split)), level + 1
-        components = search.connect(_close_to_leader(followers, search.texts, similarity), components)
+        followers, level = store(_followers(search.split(members.where(is_crowded)))), level + 1
+        components = search.connect(search.close(followers.select("line", "leader")), components)
         settled = members.where(~is_crowded).select("bucket", "line", "parent_size")
         members = search.open_buckets(settled.union(_by_leader(followers, level)), components)
-    return search.connect(search.remaining_pairs(members), components)
+    components = search.connect(search.close(search.remaining_pairs(members)), components)
+    return component_of(firsts, "line", components, "component")
 
 
-def _with_both(pairs: DataFrame, described: DataFrame) -> DataFrame:
-    """The distinct pairs of line ids, with what ``described`` says of each in the structs ``one`` and ``other``."""
-    filled = pairs.toDF(*_PAIR).distinct()
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array(*pairs.columns)).alias("line"))
+
+
+def _with_both(pairs: DataFrame, described: DataFrame, name: str) -> DataFrame:
+    """Add the column ``name`` that ``described`` has for each line of a pair, as ``one_name`` and ``other_name``."""
     for key, side in zip(_PAIR, _SIDES):
-        filled = filled.join(described.select(F.col("line").alias(key), F.struct("*").alias(side)), key)
-    return filled
+        pairs = pairs.join(described.select("line", name).toDF(key, f"{side}_{name}"), key)
+    return pairs
 
 
-def _are_close(similarity: LineSimilarity) -> Column:
-    return similarity.are_close(*(F.col(side).simhash for side in _SIDES))
+def _close_pairs(pairs: DataFrame, hashes: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The distinct pairs of line ids whose SimHashes allow a link, with those hashes."""
+    hashed = _with_both(pairs.toDF(*_PAIR), hashes, "simhash")
+    return hashed.where(similarity.are_close(F.col("one_simhash"), F.col("other_simhash"))).distinct()
 
 
 def _shared(buckets: DataFrame, store: ScratchTables) -> DataFrame:
@@ -172,11 +176,6 @@ def _followers(members: DataFrame) -> DataFrame:
     return pairs.agg((F.max("size") > 2).alias("has_peers"), F.max("parent_size").alias("parent_size"))
 
 
-def _close_to_leader(followers: DataFrame, hashes: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    pairs = _with_both(followers.select("line", "leader"), hashes.select("line", "simhash"))
-    return pairs.where(_are_close(similarity)).select(*_PAIR)
-
-
 def _by_leader(followers: DataFrame, level: int) -> DataFrame:
     """``bucket, line, parent_size``. The many buckets of a passage have one leader, and so become one bucket."""
     merged = line_buckets.marked(F.xxhash64("leader", F.lit(level)), F.col("by_characters")).alias("bucket")
@@ -187,19 +186,25 @@ def _by_leader(followers: DataFrame, level: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Search:
-    """The steps among the lines that share a bucket, which ``texts`` holds as ``line, plain, n_words, simhash``."""
+    """The steps among the lines that share a bucket: ``texts(line, plain, n_words)``, ``hashes(line, simhash)``."""
 
     texts: DataFrame
+    hashes: DataFrame
     similarity: LineSimilarity
     slice_rows: int
     store: ScratchTables
 
-    def connect(self, pairs: DataFrame, known: DataFrame | None = None) -> DataFrame:
-        """The ``known`` components, joined by those of the pairs of lines that prove to be linked."""
-        close = _with_both(pairs, self.texts).where(_are_close(self.similarity))
+    def close(self, pairs: DataFrame) -> DataFrame:
+        return self.store(_close_pairs(pairs, self.hashes, self.similarity))
+
+    def connect(self, close: DataFrame, known: DataFrame | None = None) -> DataFrame:
+        """The ``known`` components, joined by those of the ``close`` pairs that prove to be linked."""
+        filled = _with_both(close, likely_among(self.texts, "line", _ends(close.select(*_PAIR))), "plain")
         for side in _SIDES:
-            close = with_column_once(close, side, F.col(side).withField("coded", coded(F.col(side).plain)))
-        links = self.store(close.where(self.similarity.are_linked(*map(F.col, _SIDES))).select(*_PAIR))
+            plain, simhash = F.col(f"{side}_plain"), F.col(f"{side}_simhash")
+            described = F.struct(plain.alias("plain"), coded(plain).alias("coded"), simhash.alias("simhash"))
+            filled = with_column_once(filled, side, described)
+        links = self.store(filled.where(self.similarity.are_linked(*map(F.col, _SIDES))).select(*_PAIR))
         if known is None:
             return connected_components(links, self.store)
         return known if links.isEmpty() else connected_components(known.union(links), self.store)
@@ -221,10 +226,14 @@ class _Search:
         )
         return self.store(labelled.drop("parent_size").join(buckets.where("is_open").drop("is_open"), "bucket"))
 
+    def split(self, crowded: DataFrame) -> DataFrame:
+        filled = crowded.join(likely_among(self.texts, "line", crowded), "line")
+        return self.store(line_buckets.split(filled, self.similarity))
+
     def remaining_pairs(self, members: DataFrame) -> DataFrame:
         """The pairs of different components that SimHashes and lengths allow. Buckets are dealt into slices."""
         n_slices = F.ceil(F.col("size") / self.slice_rows).cast("int")
-        hashed = members.join(self.texts.drop("plain"), "line")
+        hashed = members.join(self.texts.drop("plain"), "line").join(self.hashes, "line")
         outsiders = hashed.where(F.col("component") != F.col("main")).select(
             "bucket",
             F.explode(F.sequence(F.lit(0), n_slices - 1)).alias("slice"),
