@@ -95,6 +95,13 @@ class ScratchTables:
         self._tables[name] = _write_and_read(rows, f"{self._folder.path}/{name}")
         return self._tables[name]
 
+    def side_by_side(self, *frames: DataFrame) -> list[DataFrame]:
+        """Store independent tables at the same time."""
+        spark = frames[0].sparkSession
+        # Set around all threads, so that none of them takes another's value for the one to put back.
+        with settings(spark, RELEASE_SHUFFLE_FILES):
+            return map_concurrently(spark, self.__call__, frames)
+
     def keep_only(self, *needed: DataFrame) -> None:
         """Remove all other tables, so that a long job does not hold the disk of its early steps."""
         for name, table in list(self._tables.items()):

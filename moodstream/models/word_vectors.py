@@ -51,10 +51,10 @@ class SkipGram:
         n_occurrences = F.sum("n_copies").alias("n_occurrences")
         with scratch_tables(rows.sparkSession, "skip-gram") as store:
             texts = store(rows.groupBy("tokens").agg(F.count("*").alias("n_copies")))
-            pairs = store(self._pairs(texts))
             occurrences = texts.select(F.explode("tokens").alias("word"), "n_copies")
             counts = occurrences.groupBy(_word_id(F.col("word")).alias("id")).agg(n_occurrences)
-            vectors = store(counts.withColumn("vector", self._random_vector(F.col("id"))))
+            initial = counts.withColumn("vector", self._random_vector(F.col("id")))
+            pairs, vectors = store.side_by_side(self._pairs(texts), initial)
             step = _Step(self, vectors)
             for number in range(self.n_rounds):
                 size = self.step_size * (1 - number / self.n_rounds)
