@@ -48,20 +48,18 @@ class SkipGram:
 
     def fit(self, rows: DataFrame) -> WordVectors:
         """Learn from the column ``tokens``. The result does not depend on how the rows are partitioned."""
-        n_occurrences = F.sum("n_copies").alias("n_occurrences")
         with scratch_tables(rows.sparkSession, "skip-gram") as store:
             texts = store(rows.groupBy("tokens").agg(F.count("*").alias("n_copies")))
-            occurrences = texts.select(F.explode("tokens").alias("word"), "n_copies")
-            counts = occurrences.groupBy(_word_id(F.col("word")).alias("id")).agg(n_occurrences)
-            initial = counts.withColumn("vector", self._random_vector(F.col("id")))
-            pairs, vectors = store.side_by_side(self._pairs(texts), initial)
+            pairs, vectors = store.side_by_side(self._pairs(texts), self._initial(texts))
             step = _Step(self, vectors)
             for number in range(self.n_rounds):
                 size = self.step_size * (1 - number / self.n_rounds)
-                vectors = step(store(vectors) if number else vectors, self._share(pairs, number), size)
-            words = occurrences.groupBy("word").agg(n_occurrences).withColumn("id", _word_id(F.col("word")))
-            table = words.join(vectors.select("id", "vector"), "id").drop("id")
-            return WordVectors(self.n_dimensions, materialize(table, "word-vectors"), self.max_broadcast_bytes)
+                vectors = store(step(vectors, self._share(pairs, number), size))
+                store.keep_only(texts, pairs, vectors)
+            words = _occurrences(texts).groupBy("word").agg(F.sum("n_copies").alias("n_occurrences"))
+            table = words.withColumn("id", _word_id(F.col("word"))).join(vectors.select("id", "vector"), "id")
+            stored = materialize(table.drop("id"), "word-vectors")
+            return WordVectors(self.n_dimensions, stored, self.max_broadcast_bytes)
 
     def initial_vector(self, word: Column) -> Column:
         """A small vector that looks random and depends on the word alone."""
@@ -71,6 +69,10 @@ class SkipGram:
         draws = (_uniform(word_id, self.seed, dim) for dim in range(self.n_dimensions))
         return F.array(*(_snap((2 * draw - 1) * _INITIAL_RANGE) for draw in draws))
 
+    def _initial(self, texts: DataFrame) -> DataFrame:
+        by_id = _occurrences(texts).groupBy(_word_id(F.col("word")).alias("id"))
+        return by_id.agg(F.sum("n_copies").alias("n_occurrences"), self._random_vector(F.col("id")).alias("vector"))
+
     def _pairs(self, texts: DataFrame) -> DataFrame:
         """``one, other, n_pairs``: the ids of two different words, and how often they stand within a window."""
         coded = texts.select("n_copies", F.transform("tokens", _word_id).alias("ids"))
@@ -91,51 +93,59 @@ class SkipGram:
 class _Step:
     """A round of training on ``id, n_occurrences, vector``, as one aggregation of all forces on each word.
 
-    A word is pulled towards its neighbours and pushed away from the noise words.
+    A word is pulled towards its neighbours and pushed away from the noise words. Forces far outnumber words, so they
+    enter the aggregation as plain numbers, which Spark copies much faster than arrays.
     """
 
     def __init__(self, training: SkipGram, vectors: DataFrame):
-        dims, own, noise, n_pairs = range(training.n_dimensions), F.col("vector"), F.col("noise"), F.col("n_pairs")
+        dims, n_pairs, error = range(training.n_dimensions), F.col("n_pairs"), F.col("error")
         row_bytes = F.lit(_vector_row_bytes(training.n_dimensions))
         self._lookup = SplitLookup.of(vectors, "n_occurrences", row_bytes, training.max_broadcast_bytes)
         self._n_noise_words = training.n_noise_words
         self._priority = F.col("n_occurrences") / (1 - _uniform(F.col("id"), training.seed, -1))
+        self._noise_fields = [*(f"noise{dim}" for dim in dims), "weight"]
+
+        def coordinates(vector: str, name: str) -> list[Column]:
+            return [F.get(vector, dim).alias(f"{name}{dim}") for dim in dims]
 
-        def dot(one: Column, other: Column) -> Column:
-            return sum(one[dim] * other[dim] for dim in dims)
+        def dot(one: str, other: str) -> Column:
+            return sum(F.col(f"{one}{dim}") * F.col(f"{other}{dim}") for dim in dims)
 
-        def force(source: str, dim: int) -> Column:
-            return _snap(F.col("error") * F.col(source)[dim])
+        def pull(target: str, source: str) -> Column:
+            forces = (_snap(error * F.col(f"{source}{dim}")).alias(f"pull{dim}") for dim in dims)
+            return F.struct(F.col(target).alias("id"), *forces)
 
         def moved(dim: int) -> Column:
-            gradient = F.sum(force("context", dim) * n_pairs) - F.sum(n_pairs) * F.sum(force("noise", dim))
+            gradient = F.sum(F.col(f"pull{dim}") * n_pairs) - F.sum(n_pairs) * F.sum(f"push{dim}")
             rate = F.max("size") / (F.sum(n_pairs) + _DAMPING_PAIRS)
-            return _snap(F.max(own[dim]) + F.coalesce(rate * gradient, F.lit(0.0)))
-
-        self._pull_error = _sigmoid(-dot(F.col("one_vector"), F.col("other_vector")))
-        self._push_error = noise[training.n_dimensions] * _sigmoid(dot(own, noise))
+            return _snap(F.max(f"own{dim}") + F.coalesce(rate * gradient, F.lit(0.0)))
+
+        self._own = coordinates("vector", "own")
+        self._both = [*coordinates("one_vector", "one"), *coordinates("other_vector", "other")]
+        self._pull_error = _sigmoid(-dot("one", "other"))
+        self._pulls = F.inline(F.array(pull("one", "other"), pull("other", "one")))
+        self._push_error = F.col("weight") * _sigmoid(dot("own", "noise"))
+        self._pushes = [_snap(error * F.col(f"noise{dim}")).alias(f"push{dim}") for dim in dims]
         self._moved = F.array(*map(moved, dims)).alias("vector")
 
     def __call__(self, vectors: DataFrame, pairs: DataFrame, size: float) -> DataFrame:
         placed = self._lookup.attach(pairs, {"one_vector": "one", "other_vector": "other"}, vectors, "id", "vector")
-        both_ways = F.array(
-            F.struct(F.col("one").alias("id"), F.col("other_vector").alias("context")),
-            F.struct(F.col("other").alias("id"), F.col("one_vector").alias("context")),
-        )
-        pulls = placed.withColumn("error", self._pull_error).select("n_pairs", "error", F.inline(both_ways))
-        sized = vectors.withColumn("size", _parameter(size, "double"))
-        pushes = sized.withColumn("noise", F.explode(self._noise(vectors))).withColumn("error", self._push_error)
+        attracted = placed.select("one", "other", "n_pairs", *self._both).withColumn("error", self._pull_error)
+        own = vectors.select("id", "n_occurrences", *self._own, _parameter(size, "double").alias("size"))
+        repelled = own.select("*", F.inline(self._noise(vectors))).withColumn("error", self._push_error)
+        pulls, pushes = attracted.select("n_pairs", self._pulls), repelled.select(*own.columns, *self._pushes)
         forces = pulls.unionByName(pushes, allowMissingColumns=True)
         return forces.groupBy("id").agg(F.max("n_occurrences").alias("n_occurrences"), self._moved)
 
     def _noise(self, vectors: DataFrame) -> Column:
-        """A priority sample of the words by frequency: each one's vector, followed by its weight."""
+        """A priority sample of the words by frequency: each one's coordinates and its weight."""
         ranked = vectors.withColumn("priority", self._priority).orderBy(F.desc("priority"), "id")
         drawn = ranked.take(self._n_noise_words + 1)
         threshold = drawn.pop().priority if len(drawn) > self._n_noise_words else 0
         weights = [max(row.n_occurrences, threshold) for row in drawn]
-        noise = [[*row.vector, weight / sum(weights)] for row, weight in zip(drawn, weights)]
-        return constant_array(noise, "array<double>")
+        noise = ([*row.vector, weight / sum(weights)] for row, weight in zip(drawn, weights))
+        fields = ", ".join(f"{name}: double" for name in self._noise_fields)
+        return constant_array((dict(zip(self._noise_fields, values)) for values in noise), f"struct<{fields}>")
 
 
 @dataclass(frozen=True)
@@ -180,6 +190,10 @@ class WordVectors:
         return SplitLookup.of(self.table, "n_occurrences", row_bytes, self.max_broadcast_bytes)
 
 
+def _occurrences(texts: DataFrame) -> DataFrame:
+    return texts.select(F.explode("tokens").alias("word"), "n_copies")
+
+
 def _parameter(value: float, data_type: str) -> Column:
     """A constant that stays out of the generated code, so that all rounds share one compiled plan."""
     return F.explode(constant_array([value], data_type))

@@ -133,6 +133,26 @@ def test_the_rarest_words_are_trained_and_partitioning_changes_nothing(spark):
         assert mean == pytest.approx(sum((vectors[word] for word in texts[key]), np.zeros(3)) / max(len(texts[key]), 1))
 
 
+@pytest.mark.parametrize("n_dimensions", [1, 3, 8])
+def test_one_round_moves_each_word_by_its_mean_gradient(spark, n_dimensions):
+    texts = [["good", "film", "good", "plot", "fine"], ["bad", "film"], ["bad", "film"], ["alone"], []]
+    training = SkipGram(n_dimensions, window=2, n_rounds=1)
+    table = training.fit(local_frame(spark, enumerate(texts), "id int, tokens array<string>")).table
+    found = table.select("word", "vector", training.initial_vector(F.col("word"))).collect()
+    initial, uses = {word: np.array(start) for word, _, start in found}, Counter(sum(texts, []))
+    assert initial.keys() == uses.keys()
+
+    def force(word, other, sign):
+        return initial[other] / (1 + np.exp(sign * initial[word] @ initial[other]))
+
+    for word, vector, _ in found:
+        windows = (text[max(0, at - 2) : at + 3] for text in texts for at, own in enumerate(text) if own == word)
+        neighbours = [other for window in windows for other in window if other != word]
+        push = sum(n_uses / uses.total() * force(word, other, -1) for other, n_uses in uses.items())
+        gradient = sum(force(word, other, 1) - push for other in neighbours)
+        assert vector == pytest.approx(initial[word] + training.step_size * gradient / (len(neighbours) + 4), abs=1e-4)
+
+
 @pytest.mark.parametrize("max_broadcast_bytes", [1, 1000])
 def test_vectors_and_means_do_not_depend_on_which_words_are_broadcast(spark, max_broadcast_bytes):
     texts = [["good", "film", f"word{number % 40}", f"word{number % 7}"] for number in range(100)]
