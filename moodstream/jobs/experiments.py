@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
-from threading import BoundedSemaphore
 from typing import TypeVar
 
 from pyspark.ml.classification import Classifier
@@ -32,7 +31,6 @@ from moodstream.operators.words import with_words
 
 Result = TypeVar("Result")
 
-CONCURRENT_FITS = 6
 PENALTIES = (0.001, 0.01, 0.1, 1.0)
 VOCABULARY_SIZES = (100, 500, 2000, 10_000)
 
@@ -166,15 +164,15 @@ def with_each_pair(
     """Fit every pair of featuriser and learner on the training rows, and give what ``use`` makes of each.
 
     ``use`` gets the two names, the model, and the test rows as ``label`` and ``features``. The text is cleaned
-    once, each featuriser is fitted once, and at most ``CONCURRENT_FITS`` learners run at a time. A forest needs
-    a dense row of bins for each training row; ``max_forest_rows`` bounds that by a sample.
+    once and each featuriser is fitted once. Word vectors take longest, so the other featurisers try their learners
+    one by one meanwhile and leave them cores; their own learners then run side by side. A forest needs a dense row
+    of bins for each training row; ``max_forest_rows`` bounds that by a sample.
     """
     spark = corpus.sparkSession
     training, test = (
         rows.select("id", "class", cleaner.tokens(F.col("text")).alias("tokens")) for rows in split_corpus(corpus)
     )
     n_rows, label = training.count(), learners.as_label(F.col("class"))
-    free_slot = BoundedSemaphore(CONCURRENT_FITS)
 
     with cached(learners.in_training_order(training, n_rows)) as tokenized, cached(test) as held_out:
         tokenized.count()
@@ -189,11 +187,11 @@ def with_each_pair(
 
                 def fit(learner: str) -> Result:
                     rows = learners.sample_of(data, max_forest_rows if learner == "random_forest" else None)
-                    with free_slot:
-                        model = TextClassifier(featuriser, candidates[learner]().fit(rows))
+                    model = TextClassifier(featuriser, candidates[learner]().fit(rows))
                     return use(name, learner, model, test_features)
 
-                return dict(zip(candidates, map_concurrently(spark, fit, candidates, CONCURRENT_FITS)))
+                threads = 1 if fitted.row_by_row else max(1, len(candidates))
+                return dict(zip(candidates, map_concurrently(spark, fit, candidates, threads)))
 
         return dict(zip(FEATURISERS, map_concurrently(spark, pairs_of, FEATURISERS)))
 
@@ -205,8 +203,10 @@ def compare_models(corpus: DataFrame, cleaner: Cleaner, max_forest_rows: int | N
     better has learned nothing.
     """
     spark = corpus.sparkSession
+    sides = of_classes(corpus).groupBy(is_training(F.col("id")), "class").count()
+    sizes = collect_bounded(sides, 3 * len(learners.TWO_CLASSES), "cells")
     training_rows, test_rows = (
-        Counter(dict(collect_bounded(rows.groupBy("class").count(), 2, "classes"))) for rows in split_corpus(corpus)
+        Counter({label: n_rows for trains, label, n_rows in sizes if trains is side}) for side in (True, False)
     )
     found = with_each_pair(corpus, cleaner, _test_cells, max_forest_rows=max_forest_rows)
     cells = [cell for by_learner in found.values() for own in by_learner.values() for cell in own]
