@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
@@ -95,12 +95,13 @@ class ScratchTables:
         self._tables[name] = _write_and_read(rows, f"{self._folder.path}/{name}")
         return self._tables[name]
 
-    def side_by_side(self, *frames: DataFrame) -> list[DataFrame]:
-        """Store independent tables at the same time."""
-        spark = frames[0].sparkSession
-        # Set around all threads, so that none of them takes another's value for the one to put back.
-        with settings(spark, RELEASE_SHUFFLE_FILES):
-            return map_concurrently(spark, self.__call__, frames)
+    @contextmanager
+    def meanwhile(self, rows: DataFrame) -> Iterator[Future[DataFrame]]:
+        """Store ``rows`` while the block does other work. The block ends only when they are stored."""
+        spark = rows.sparkSession
+        # Set around both threads, so that neither takes the other's value for the one to put back.
+        with settings(spark, RELEASE_SHUFFLE_FILES), ThreadPoolExecutor(1) as pool:
+            yield pool.submit(inheritable_thread_target(spark)(self.__call__), rows)
 
     def keep_only(self, *needed: DataFrame) -> None:
         """Remove all other tables, so that a long job does not hold the disk of its early steps."""

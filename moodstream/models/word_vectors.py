@@ -47,17 +47,23 @@ class SkipGram:
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 
     def fit(self, rows: DataFrame) -> WordVectors:
-        """Learn from the column ``tokens``. The result does not depend on how the rows are partitioned."""
+        """Learn from the column ``tokens``. The result does not depend on how the rows are partitioned.
+
+        ``rows`` is read twice at the same time, for its words and for its pairs. Both are counted before they are
+        shuffled, so no text is shuffled or stored, and its copies may lie anywhere.
+        """
         with scratch_tables(rows.sparkSession, "skip-gram") as store:
-            texts = store(rows.groupBy("tokens").agg(F.count("*").alias("n_copies")))
-            pairs, vectors = store.side_by_side(self._pairs(texts), self._initial(texts))
-            step = _Step(self, vectors)
+            with store.meanwhile(self._pairs(rows)) as all_pairs, store.meanwhile(self._initial(rows)) as all_words:
+                step = _Step(self)
+                vectors = words = all_words.result()
+                row_bytes = F.lit(_vector_row_bytes(self.n_dimensions))
+                lookup = SplitLookup.of(words, "n_occurrences", row_bytes, self.max_broadcast_bytes)
+            pairs = all_pairs.result()
             for number in range(self.n_rounds):
                 size = self.step_size * (1 - number / self.n_rounds)
-                vectors = store(step(vectors, self._share(pairs, number), size))
-                store.keep_only(texts, pairs, vectors)
-            words = _occurrences(texts).groupBy("word").agg(F.sum("n_copies").alias("n_occurrences"))
-            table = words.withColumn("id", _word_id(F.col("word"))).join(vectors.select("id", "vector"), "id")
+                vectors = store(step(vectors, lookup, self._share(pairs, number), size))
+                store.keep_only(words, pairs, vectors)
+            table = words.drop("vector").join(vectors.select("id", "vector"), "id")
             stored = materialize(table.drop("id"), "word-vectors")
             return WordVectors(self.n_dimensions, stored, self.max_broadcast_bytes)
 
@@ -69,18 +75,21 @@ class SkipGram:
         draws = (_uniform(word_id, self.seed, dim) for dim in range(self.n_dimensions))
         return F.array(*(_snap((2 * draw - 1) * _INITIAL_RANGE) for draw in draws))
 
-    def _initial(self, texts: DataFrame) -> DataFrame:
-        by_id = _occurrences(texts).groupBy(_word_id(F.col("word")).alias("id"))
-        return by_id.agg(F.sum("n_copies").alias("n_occurrences"), self._random_vector(F.col("id")).alias("vector"))
+    def _initial(self, rows: DataFrame) -> DataFrame:
+        """``word, id, n_occurrences, vector`` for each distinct word."""
+        # From an inner explode Catalyst would infer a filter, and compute the tokens once more for it.
+        used = rows.select(F.explode_outer("tokens").alias("word")).where(F.col("word").isNotNull())
+        words = used.groupBy("word").agg(_word_id(F.col("word")).alias("id"), F.count("*").alias("n_occurrences"))
+        return words.withColumn("vector", self._random_vector(F.col("id")))
 
-    def _pairs(self, texts: DataFrame) -> DataFrame:
+    def _pairs(self, rows: DataFrame) -> DataFrame:
         """``one, other, n_pairs``: the ids of two different words, and how often they stand within a window."""
-        coded = texts.select("n_copies", F.transform("tokens", _word_id).alias("ids"))
-        places = coded.select("n_copies", "ids", F.posexplode_outer("ids").alias("position", "id"))
+        coded = rows.select(F.transform("tokens", _word_id).alias("ids"))
+        places = coded.select("ids", F.posexplode_outer("ids").alias("position", "id"))
         following = F.explode(F.slice("ids", F.col("position") + 2, self.window)).alias("next")
-        near = places.select("n_copies", "id", following).where(F.col("id") != F.col("next"))
+        near = places.select("id", following).where(F.col("id") != F.col("next"))
         pair = F.least("id", "next").alias("one"), F.greatest("id", "next").alias("other")
-        return near.groupBy(*pair).agg(F.sum("n_copies").alias("n_pairs"))
+        return near.groupBy(*pair).agg(F.count("*").alias("n_pairs"))
 
     def _share(self, pairs: DataFrame, number: int) -> DataFrame:
         """The occurrences of each pair are dealt out to the rounds in turn."""
@@ -91,16 +100,15 @@ class SkipGram:
 
 
 class _Step:
-    """A round of training on ``id, n_occurrences, vector``, as one aggregation of all forces on each word.
+    """A round of training on ``id, n_occurrences, vector``, with one shuffle by word.
 
-    A word is pulled towards its neighbours and pushed away from the noise words. Forces far outnumber words, so they
-    enter the aggregation as plain numbers, which Spark copies much faster than arrays.
+    A word is pulled towards its neighbours and pushed away from the noise words. Pulls are summed before the shuffle.
+    Pushes need no other row, so they are summed behind it, and only for the words that have a pair in this round.
+    Forces far outnumber words, so they are plain numbers, which Spark copies much faster than arrays.
     """
 
-    def __init__(self, training: SkipGram, vectors: DataFrame):
+    def __init__(self, training: SkipGram):
         dims, n_pairs, error = range(training.n_dimensions), F.col("n_pairs"), F.col("error")
-        row_bytes = F.lit(_vector_row_bytes(training.n_dimensions))
-        self._lookup = SplitLookup.of(vectors, "n_occurrences", row_bytes, training.max_broadcast_bytes)
         self._n_noise_words = training.n_noise_words
         self._priority = F.col("n_occurrences") / (1 - _uniform(F.col("id"), training.seed, -1))
         self._noise_fields = [*(f"noise{dim}" for dim in dims), "weight"]
@@ -116,31 +124,36 @@ class _Step:
             return F.struct(F.col(target).alias("id"), *forces)
 
         def moved(dim: int) -> Column:
-            gradient = F.sum(F.col(f"pull{dim}") * n_pairs) - F.sum(n_pairs) * F.sum(f"push{dim}")
-            rate = F.max("size") / (F.sum(n_pairs) + _DAMPING_PAIRS)
+            gradient = F.max(f"pull{dim}") - F.max(n_pairs) * F.sum(_snap(error * F.col(f"noise{dim}")))
+            rate = F.max("size") / (F.max(n_pairs) + _DAMPING_PAIRS)
             return _snap(F.max(f"own{dim}") + F.coalesce(rate * gradient, F.lit(0.0)))
 
         self._own = coordinates("vector", "own")
         self._both = [*coordinates("one_vector", "one"), *coordinates("other_vector", "other")]
         self._pull_error = _sigmoid(-dot("one", "other"))
         self._pulls = F.inline(F.array(pull("one", "other"), pull("other", "one")))
+        self._totals = [
+            *(F.sum(name).alias(name) for name in ("n_occurrences", "n_pairs")),
+            *(F.max(f"own{dim}").alias(f"own{dim}") for dim in dims),
+            *(F.sum(F.col(f"pull{dim}") * n_pairs).alias(f"pull{dim}") for dim in dims),
+        ]
         self._push_error = F.col("weight") * _sigmoid(dot("own", "noise"))
-        self._pushes = [_snap(error * F.col(f"noise{dim}")).alias(f"push{dim}") for dim in dims]
         self._moved = F.array(*map(moved, dims)).alias("vector")
 
-    def __call__(self, vectors: DataFrame, pairs: DataFrame, size: float) -> DataFrame:
-        placed = self._lookup.attach(pairs, {"one_vector": "one", "other_vector": "other"}, vectors, "id", "vector")
+    def __call__(self, vectors: DataFrame, lookup: SplitLookup, pairs: DataFrame, size: float) -> DataFrame:
+        placed = lookup.attach(pairs, {"one_vector": "one", "other_vector": "other"}, vectors, "id", "vector")
         attracted = placed.select("one", "other", "n_pairs", *self._both).withColumn("error", self._pull_error)
-        own = vectors.select("id", "n_occurrences", *self._own, _parameter(size, "double").alias("size"))
-        repelled = own.select("*", F.inline(self._noise(vectors))).withColumn("error", self._push_error)
-        pulls, pushes = attracted.select("n_pairs", self._pulls), repelled.select(*own.columns, *self._pushes)
-        forces = pulls.unionByName(pushes, allowMissingColumns=True)
-        return forces.groupBy("id").agg(F.max("n_occurrences").alias("n_occurrences"), self._moved)
+        pulls, own = attracted.select("n_pairs", self._pulls), vectors.select("id", "n_occurrences", *self._own)
+        pulled = pulls.unionByName(own, allowMissingColumns=True).groupBy("id").agg(*self._totals)
+        noise = F.inline_outer(F.when(F.col("n_pairs").isNotNull(), self._noise(vectors)))
+        repelled = pulled.withColumn("size", _parameter(size, "double")).select("*", noise)
+        by_word = repelled.withColumn("error", self._push_error).groupBy("id")
+        return by_word.agg(F.max("n_occurrences").alias("n_occurrences"), self._moved)
 
     def _noise(self, vectors: DataFrame) -> Column:
         """A priority sample of the words by frequency: each one's coordinates and its weight."""
-        ranked = vectors.withColumn("priority", self._priority).orderBy(F.desc("priority"), "id")
-        drawn = ranked.take(self._n_noise_words + 1)
+        ranked = vectors.select("id", "n_occurrences", "vector", self._priority.alias("priority"))
+        drawn = ranked.orderBy(F.desc("priority"), "id").take(self._n_noise_words + 1)
         threshold = drawn.pop().priority if len(drawn) > self._n_noise_words else 0
         weights = [max(row.n_occurrences, threshold) for row in drawn]
         noise = ([*row.vector, weight / sum(weights)] for row, weight in zip(drawn, weights))
@@ -190,10 +203,6 @@ class WordVectors:
         return SplitLookup.of(self.table, "n_occurrences", row_bytes, self.max_broadcast_bytes)
 
 
-def _occurrences(texts: DataFrame) -> DataFrame:
-    return texts.select(F.explode("tokens").alias("word"), "n_copies")
-
-
 def _parameter(value: float, data_type: str) -> Column:
     """A constant that stays out of the generated code, so that all rounds share one compiled plan."""
     return F.explode(constant_array([value], data_type))

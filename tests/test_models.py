@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter, defaultdict
 from pathlib import Path
 from unittest import mock
@@ -15,7 +16,7 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import functions as F
 
 from moodstream import Cleaner, LinearModel
-from moodstream.execution import local_frame
+from moodstream.execution import ScratchTables, local_frame
 from moodstream.models import learners
 from moodstream.models.featurisers import FEATURISERS, TextFeaturiser
 from moodstream.models.hashing import HashedTfIdf
@@ -163,6 +164,20 @@ def test_vectors_and_means_do_not_depend_on_which_words_are_broadcast(spark, max
     assert rows_of(split.with_means(unseen)) == rows_of(whole.with_means(unseen))
 
 
+def test_training_shuffles_no_text_and_each_round_only_once(spark):
+    rows, plans = spark.range(100).select(F.array(F.col("id").cast("string"), F.lit("film")).alias("tokens")), []
+    store = ScratchTables.__call__
+
+    def record(tables, frame):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return store(tables, frame)
+
+    with mock.patch.object(ScratchTables, "__call__", record):
+        assert SkipGram(n_rounds=2).fit(rows).table.count() == 101
+    shuffle_keys = sorted(re.findall(r"Exchange hashpartitioning\((\w+)", plan) for plan in plans)
+    assert [len(keys) for keys in shuffle_keys] == [1] * 4 and shuffle_keys[1:] == [["id"], ["id"], ["word"]]
+
+
 def test_the_means_of_the_training_rows_are_computed_once(films):
     with mock.patch.object(WordVectors, "with_means", autospec=True, side_effect=WordVectors.with_means) as means:
         fitted, at_once = FEATURISERS["word2vec"].fit_and_vectorize(films)
