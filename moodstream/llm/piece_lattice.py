@@ -53,42 +53,50 @@ class PieceVocabulary:
 class Lattice:
     """A node at each byte boundary of several words, and an arc for each piece between two of them.
 
-    Arcs are ordered by how far into its word they end, so that one numpy step advances all words by a byte.
+    Where no piece reaches across a boundary, every segmentation passes through it, so the *stretches* between such
+    boundaries are summed independently. Arcs are ordered by how far into its stretch they end, and one numpy step
+    advances all stretches by a byte. Text without spaces thus takes about as few steps as text with them.
+
     ``pieces`` and ``words`` say whose each arc is. Weights are log probabilities, one for each arc.
     """
 
     def __init__(self, vocabulary: PieceVocabulary, data: np.ndarray, offsets: np.ndarray):
-        word = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-        depth = np.arange(1, len(data) + 1) - offsets[word]
+        word, ends = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets)), np.arange(1, len(data) + 1)
+        by_length = list(vocabulary.endings(data, ends, ends - offsets[word]))
+        stretches = _uncrossed_boundaries(by_length, len(data))
+        depth = ends - np.repeat(stretches[:-1], np.diff(stretches))
         last_bytes = np.argsort(depth.astype(np.min_scalar_type(depth.max())), kind="stable")
-        word, depth = word[last_bytes], depth[last_bytes]
-        # Nodes are numbered like ``last_bytes``. One more node is the start of all words.
+        # Nodes are numbered like ``last_bytes``. One more node is the start of all stretches.
         node_after, start = np.empty(len(data), np.int64), len(data)
         node_after[last_bytes] = np.arange(len(data))
 
-        by_length = list(vocabulary.endings(data, last_bytes + 1, depth))
-        n_arcs = np.bincount(np.concatenate([nodes for nodes, _ in by_length]))
+        n_arcs = np.bincount(np.concatenate([last for last, _ in by_length]))[last_bytes]
         self._first_arc = offsets_of(n_arcs)
         self._sources, self.pieces = np.empty((2, self._first_arc[-1]), np.int64)
-        free = self._first_arc[:-1].copy()
-        for length, (nodes, pieces) in enumerate(by_length, 1):
-            arcs = free[nodes]
-            self._sources[arcs] = np.where(depth[nodes] > length, node_after[last_bytes[nodes] - length], start)
-            self.pieces[arcs], free[nodes] = pieces, arcs + 1
+        free = self._first_arc[node_after]
+        for length, (last, pieces) in enumerate(by_length, 1):
+            arcs = free[last]
+            self._sources[arcs] = np.where(depth[last] > length, node_after[last - length], start)
+            self.pieces[arcs], free[last] = pieces, arcs + 1
         self._targets = np.repeat(np.arange(len(data)), n_arcs)
-        self._steps = list(pairwise([*run_starts(depth).tolist(), len(data)]))
-        self._finals = node_after[offsets[1:] - 1]
-        self.words = word[self._targets]
+        self._steps = list(pairwise([*run_starts(depth[last_bytes]).tolist(), len(data)]))
+        self._finals, self._final_words = node_after[stretches[1:] - 1], word[stretches[:-1]]
+        self.words = np.repeat(word[last_bytes], n_arcs)
+
+    @property
+    def n_steps(self) -> int:
+        """How many steps one sum takes: the bytes of the longest stretch."""
+        return len(self._steps)
 
     def log_likelihoods(self, weights: np.ndarray) -> np.ndarray:
         """For each word, the log of the summed probabilities of all its segmentations."""
-        return self._forward(weights)[self._finals]
+        return np.bincount(self._final_words, self._forward(weights)[self._finals])
 
     def expected_uses(self, weights: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """How often each arc is used on average if each word is segmented ``counts`` times."""
         forward, visits = self._forward(weights), np.zeros(len(self._first_arc))
         uses = np.exp(forward[self._sources] + weights - forward[self._targets])
-        visits[self._finals] = counts
+        visits[self._finals] = counts[self._final_words]
         for low, high in reversed(self._steps):
             arcs = slice(self._first_arc[low], self._first_arc[high])
             uses[arcs] *= visits[self._targets[arcs]]
@@ -102,3 +110,12 @@ class Lattice:
             paths = forward[self._sources[arcs]] + weights[arcs]
             forward[low:high] = np.logaddexp.reduceat(paths, self._first_arc[low:high] - arcs.start)
         return forward
+
+
+def _uncrossed_boundaries(by_length: list[tuple[np.ndarray, np.ndarray]], n_bytes: int) -> np.ndarray:
+    """The offsets, from 0 to ``n_bytes``, that lie inside none of the pieces that ``endings`` has found."""
+    first_byte = np.arange(n_bytes)
+    for length, (last, _) in enumerate(by_length, 1):
+        first_byte[last] = last + 1 - length
+    earliest_from_here = np.minimum.accumulate(first_byte[::-1])[::-1]
+    return np.append(np.flatnonzero(earliest_from_here == np.arange(n_bytes)), n_bytes)

@@ -7,11 +7,14 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from moodstream.execution import local_frame
 from moodstream.llm import queries
+from moodstream.llm.batches import raw_bytes
 from moodstream.llm.language_id import LanguageModel
-from moodstream.llm.piece_lattice import PieceVocabulary
+from moodstream.llm.piece_lattice import Lattice, PieceVocabulary
 from moodstream.llm.tokenizer_files import tokenizer_path
 from tests.llm import made_up
 
@@ -69,6 +72,28 @@ def test_scores_sum_over_all_segmentations(spark, tiny_model):
     ]
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("abcé", min_size=1, max_size=7), min_size=1, max_size=4), st.integers(0, 99))
+def test_stretches_sum_to_the_listed_segmentations_of_their_words(words, seed):
+    probabilities, counts = np.random.default_rng(seed).uniform(0.01, 1, len(TINY.pieces)), np.arange(len(words)) + 1
+    lattice = Lattice(TINY, *raw_bytes(pa.array([f" {word}" for word in words])))
+    weights, sums, uses = np.log(probabilities)[lattice.pieces], [], np.zeros(len(TINY.pieces))
+    for word, count in zip(words, counts):
+        ways = weighted_segmentations(word, probabilities)
+        sums.append(sum(probability for _, probability in ways))
+        for pieces, probability in ways:
+            np.add.at(uses, pieces, count * probability / sums[-1])
+    assert lattice.log_likelihoods(weights) == pytest.approx(np.log(sums), abs=1e-9)
+    assert np.bincount(lattice.pieces, lattice.expected_uses(weights, counts), len(uses)) == pytest.approx(uses)
+
+
+def test_a_long_text_without_spaces_takes_few_steps():
+    vocabulary = PieceVocabulary.from_ranks(tokenizer_path(queries.LANGUAGE_VOCABULARY))
+    # A made-up Chinese sentence, over and over.
+    lattice = Lattice(vocabulary, *raw_bytes(pa.array([" " + "狗在睡觉，猫不在家里。" * 10_000])))
+    assert lattice.n_steps < 100
+
+
 def test_odd_and_very_long_texts(spark, tiny_model):
     rows = [*made_up.odd_rows(1), (20, "12 + 3 ½ 😀"), (21, "aé" * 20_000), (22, "ab " * 1000 + "bbbb " * 200_000)]
     found = tiny_model.predict(made_up.documents(spark, rows)).collect()
