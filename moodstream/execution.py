@@ -97,7 +97,11 @@ class ScratchTables:
 
     @contextmanager
     def meanwhile(self, rows: DataFrame) -> Iterator[Future[DataFrame]]:
-        """Store ``rows`` while the block does other work. The block ends only when they are stored."""
+        """Store ``rows`` while the block does other work. The block ends only when they are stored.
+
+        What both read must be cached or stored. Catalyst evaluates the expressions over local data while it plans,
+        and two threads that evaluate the same lambda function get each other's values.
+        """
         spark = rows.sparkSession
         # Set around both threads, so that neither takes the other's value for the one to put back.
         with settings(spark, RELEASE_SHUFFLE_FILES), ThreadPoolExecutor(1) as pool:

@@ -16,7 +16,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodstream.execution import materialize, scratch_tables
+from moodstream.execution import cached, materialize, scratch_tables
 from moodstream.functions.lookups import constant_array
 from moodstream.functions.splits import SEED
 from moodstream.operators.skew import MAX_BROADCAST_BYTES, SplitLookup, summary_by
@@ -49,11 +49,15 @@ class SkipGram:
     def fit(self, rows: DataFrame) -> WordVectors:
         """Learn from the column ``tokens``. The result does not depend on how the rows are partitioned.
 
-        ``rows`` is read twice at the same time, for its words and for its pairs. Both are counted before they are
-        shuffled, so no text is shuffled or stored, and its copies may lie anywhere.
+        The tokens are cached while their words and pairs are counted side by side. Both are counted before they
+        are shuffled, so no text is shuffled, and its copies may lie anywhere.
         """
         with scratch_tables(rows.sparkSession, "skip-gram") as store:
-            with store.meanwhile(self._pairs(rows)) as all_pairs, store.meanwhile(self._initial(rows)) as all_words:
+            with (
+                cached(rows.select("tokens")) as texts,
+                store.meanwhile(self._pairs(texts)) as all_pairs,
+                store.meanwhile(self._initial(texts)) as all_words,
+            ):
                 step = _Step(self)
                 vectors = words = all_words.result()
                 row_bytes = F.lit(_vector_row_bytes(self.n_dimensions))
@@ -77,9 +81,8 @@ class SkipGram:
 
     def _initial(self, rows: DataFrame) -> DataFrame:
         """``word, id, n_occurrences, vector`` for each distinct word."""
-        # From an inner explode Catalyst would infer a filter, and compute the tokens once more for it.
-        used = rows.select(F.explode_outer("tokens").alias("word")).where(F.col("word").isNotNull())
-        words = used.groupBy("word").agg(_word_id(F.col("word")).alias("id"), F.count("*").alias("n_occurrences"))
+        by_word = _occurrences(rows).groupBy("word")
+        words = by_word.agg(_word_id(F.col("word")).alias("id"), F.count("*").alias("n_occurrences"))
         return words.withColumn("vector", self._random_vector(F.col("id")))
 
     def _pairs(self, rows: DataFrame) -> DataFrame:
@@ -186,7 +189,7 @@ class WordVectors:
         """
         dims = range(self.n_dimensions)
         keyed = rows.withColumn("text_key", F.unhex(F.md5(F.array_join("tokens", " "))))
-        words = keyed.select("text_key", "tokens").distinct().select("text_key", F.explode("tokens").alias("word"))
+        words = _occurrences(keyed.select("text_key", "tokens").distinct(), "text_key")
         sums = summary_by(
             self._lookup.attach(words, {"vector": "word"}, self.table, "word", "vector"),
             "text_key",
@@ -203,6 +206,11 @@ class WordVectors:
         return SplitLookup.of(self.table, "n_occurrences", row_bytes, self.max_broadcast_bytes)
 
 
+def _occurrences(rows: DataFrame, *keep: str) -> DataFrame:
+    """A ``word`` for each token. From an inner explode Catalyst would infer a filter that cleans each text again."""
+    return rows.select(*keep, F.explode_outer("tokens").alias("word")).where(F.col("word").isNotNull())
+
+
 def _parameter(value: float, data_type: str) -> Column:
     """A constant that stays out of the generated code, so that all rounds share one compiled plan."""
     return F.explode(constant_array([value], data_type))

@@ -105,6 +105,18 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert first != second and first.startswith(root) and Path(first.removeprefix("file:")).is_dir()
 
 
+def test_tables_are_stored_side_by_side_and_a_failure_reaches_the_caller(spark):
+    (setting,) = execution.RELEASE_SHUFFLE_FILES
+    before, failing = spark.conf.get(setting), spark.range(1).select(F.raise_error("no luck").cast("int").alias("id"))
+    with execution.scratch_tables(spark, "test") as store:
+        with store.meanwhile(spark.range(3)) as one, store.meanwhile(failing) as other:
+            own = store(spark.range(2))
+        assert one.done() and (one.result().count(), own.count()) == (3, 2)
+        with pytest.raises(Exception, match="no luck"):
+            other.result()
+    assert spark.conf.get(setting) == before
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(sparkContext=context, conf={})

@@ -164,6 +164,13 @@ def test_vectors_and_means_do_not_depend_on_which_words_are_broadcast(spark, max
     assert rows_of(split.with_means(unseen)) == rows_of(whole.with_means(unseen))
 
 
+def test_local_texts_that_are_cleaned_during_planning_are_counted_rightly(spark, cleaner):
+    texts = local_frame(spark, [("The good, good film",), ("the bad plot",)] * 10_000, "text string")
+    table = SkipGram(n_rounds=1).fit(texts.select(cleaner.tokens(F.col("text")).alias("tokens"))).table
+    counts = dict(table.select("word", "n_occurrences").collect())
+    assert counts == {"good": 20_000, "film": 10_000, "bad": 10_000, "plot": 10_000}
+
+
 def test_training_shuffles_no_text_and_each_round_only_once(spark):
     rows, plans = spark.range(100).select(F.array(F.col("id").cast("string"), F.lit("film")).alias("tokens")), []
     store = ScratchTables.__call__
