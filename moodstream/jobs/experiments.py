@@ -233,5 +233,5 @@ def _test_cells(featuriser: str, learner: str, model: TextClassifier, test: Data
 
 def _cell_scores(spark: SparkSession, cells: list[tuple]) -> DataFrame:
     schema = "featuriser string, learner string, truth double, predicted double, n_rows bigint"
-    table = local_frame(spark, cells, schema)
+    table = local_frame(spark, cells, schema).coalesce(1)  # a few cells for each pair, which need no shuffle
     return metrics.weighted_scores(table, "truth", "predicted", by=["featuriser", "learner"], weight="n_rows")
