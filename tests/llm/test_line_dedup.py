@@ -10,8 +10,8 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from moodstream.execution import local_frame
-from moodstream.llm import line_dedup, line_similarity, queries, simhash
+from moodstream.execution import local_frame, materialize
+from moodstream.llm import line_buckets, line_dedup, line_similarity, queries, simhash
 from moodstream.llm.line_similarity import LineSimilarity
 from tests.llm import made_up
 
@@ -175,6 +175,41 @@ def test_floods_and_quotations_are_not_compared_pair_by_pair(spark, monkeypatch)
     assert n_pairs[0] < 20 * docs.count()
 
 
+def test_lines_that_share_words_by_chance_are_dropped_before_leaders_are_chosen(spark, monkeypatch):
+    lines = [f"{made_up.prose(at % 20, 6)} {made_up.prose(100 + at, 24)}" for at in range(400)]
+    lines.append(made_up.with_replaced(lines[0], [20]))
+    followers, n_lines = line_dedup._followers, []
+
+    def counting(members):
+        n_lines.append(members.select("line").distinct().count())
+        return followers(members)
+
+    monkeypatch.setattr(line_dedup, "_followers", counting)
+    found = line_dedup.deduplicate_lines(made_up.documents(spark, list(enumerate(lines)))).collect()
+    assert [row.doc_id for row in found if row.n_removed_lines] == [400] and n_lines == [2]
+
+
+def test_waves_hold_each_bucket_whole_and_once(spark):
+    shared = spark.range(300).selectExpr("id % 50 AS bucket", "id AS line", "id % 50 = 7 AS is_crowded")
+    waves = [Counter(row.bucket for row in wave.collect()) for wave in line_dedup._waves(shared, 3)]
+    assert all(waves) and sorted(item for wave in waves for item in wave.items()) == [
+        (bucket, 6) for bucket in range(50) if bucket != 7
+    ]
+
+
+def test_bucket_keys_are_shuffled_once(spark):
+    texts = [made_up.prose(1, 12), made_up.with_replaced(made_up.prose(1, 12), [0]), made_up.prose(2, 12)]
+    lines = materialize(line_dedup.distinct_lines(made_up.documents(spark, list(enumerate(texts)))), "lines")
+    buckets = line_buckets.buckets(lines, materialize(simhash.simhashes(lines), "hashes"), LineSimilarity())
+    keys = Counter(row.bucket for row in buckets.collect())
+    crowded = min(keys, key=keys.get)
+    shared = line_dedup._shared(buckets, materialize(local_frame(spark, [(crowded,)], "bucket long"), "crowded"))
+    found = Counter((row.bucket, row.is_crowded) for row in shared.collect())
+    assert found == {(key, key == crowded): n for key, n in keys.items() if n > 1 or key == crowded}
+    plan = shared._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert re.search(r"ReusedExchange \[slot", plan), plan
+
+
 def test_the_stored_documents_lose_the_lines_that_all_pairs_would_remove(spark, data_dir):
     folder = str(Path(data_dir).with_name("sf0.001"))
     rows = [(row.doc_id, row.text) for row in queries.read_table(spark, folder, "documents").collect()]
