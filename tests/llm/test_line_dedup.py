@@ -233,6 +233,20 @@ def test_hashes_count_each_distinct_word_once_in_lines_of_any_length(spark):
     assert hashes == simhashes(spark, lines)
 
 
+def test_wide_counters_see_portions_of_a_long_line_and_not_its_words(spark, monkeypatch):
+    widened, n_votes = simhash._widened, []
+
+    def counting(portions):
+        n_votes.extend(row.n_votes for row in portions.collect())
+        return widened(portions)
+
+    monkeypatch.setattr(simhash, "_widened", counting)
+    line = " ".join("".join(letters) for letters in combinations("abcdefghijklmnopqrstuvwxy", 2))
+    lines = local_frame(spark, [(1, line, 300)], "line long, plain string, n_words int")
+    [(_, (low, high))] = simhash.simhashes(lines).collect()
+    assert sorted(n_votes) == [46, 127, 127] and {line: low % 2**64 | high % 2**64 << 64} == simhashes(spark, [line])
+
+
 def test_proofs_by_pieces_agree_with_the_whole_edit_distance(spark):
     base = " ".join(made_up.words(2, 200))[:1000]
     others = [base[n:] for n in (10, 150, 151)] + [base[:400] + "#" * n + base[400 + n :] for n in (5, 150, 151)]
