@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from moodstream.execution import cached
 
+BUNDLE_ROWS = 250_000
+
 
 def fold_copies(rows: DataFrame, count: str) -> DataFrame:
     """Equal rows that one task reads together become one, with their number in the column ``count``.
@@ -28,6 +30,34 @@ def fold_copies(rows: DataFrame, count: str) -> DataFrame:
     return rows.mapInArrow(fold, StructType([*rows.schema, StructField(count, LongType())]))
 
 
+def bundle_rows(rows: DataFrame, keys: Sequence[str], count: str, max_rows: int = BUNDLE_ROWS) -> DataFrame:
+    """Rows with equal ``keys`` that one task reads together become one, with an array for each other column.
+
+    Copies are folded, and the array ``count`` has their numbers. A bundle holds about ``max_rows`` rows at most.
+    Like ``fold_copies`` it needs neither a shuffle nor state.
+    """
+    columns = rows.columns
+    listed = [*(field for field in rows.schema if field.name not in keys), StructField(count, LongType())]
+    names = [field.name for field in listed]
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while True:
+            held, n_held = [], 0
+            while n_held < max_rows and (batch := next(batches, None)) is not None:
+                held.append(batch)
+                n_held += batch.num_rows
+            if not held:
+                return
+            counted = pa.Table.from_batches(held).group_by(columns, use_threads=False).aggregate([([], "count_all")])
+            folded = counted.select([*columns, "count_all"]).rename_columns([*columns, count])
+            bundles = folded.group_by(keys, use_threads=False).aggregate([(name, "list") for name in names])
+            ordered = bundles.select([*keys, *(f"{name}_list" for name in names)])
+            yield from ordered.rename_columns([*keys, *names]).to_batches()
+
+    arrays = (StructField(field.name, ArrayType(field.dataType)) for field in listed)
+    return rows.mapInArrow(bundle, StructType([*(rows.schema[key] for key in keys), *arrays]))
+
+
 def repeat_rows(rows: DataFrame, count: str, chunk: int = 100_000) -> DataFrame:
     """Each row ``count`` times. Huge counts are cut into chunks, and all chunks are dealt out evenly."""
     n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

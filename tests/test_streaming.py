@@ -303,6 +303,19 @@ def test_the_last_posts_are_reported_once_the_feeds_are_marked_complete(spark, j
     assert rows_of(verdicts.read_unscored(spark, running.output), "post_id", "reason") == [(2, "missing")]
 
 
+def test_posts_wait_for_their_verdicts_in_a_few_rows_of_state(spark, job):
+    running = job(verdicts.start_unscored_report, "posts", "prediction_log")
+    posts = [post(number, None, minutes=1, microseconds=number) for number in range(2000)]
+    [query] = running.deliver(posts + posts[:1] * 500, [(number, at(minutes=2), 1.0) for number in range(2, 2000)])
+    assert rows_in_state(query) == 3
+    running.deliver(posts[:1], [(1, at(minutes=11), None)])
+    running.deliver(posts[:1], [])
+    verdicts.mark_complete(spark, running.output, at(minutes=2))
+    running.deliver([], [])
+    reported = rows_of(verdicts.read_unscored(spark, running.output), "post_id", "reason")
+    assert reported == [(0, "missing")] * 503 + [(1, "failed")]
+
+
 def test_the_running_audit_scores_all_labels_so_far(spark, job):
     running = job(labels.start_audit_scores, "audit_sheet")
     running.deliver([(1, None, 1.0, None)])
